@@ -39,11 +39,11 @@ def active_users(facts: DataFrame, windows: tuple[int, ...] = (1, 7, 30)) -> Dat
         .agg(F.count("*").alias("users"), F.count_if("is_first").alias("new_users"))
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.col("lasts") - 1)))
     )
-    age = F.col("age")
+    age, users = F.col("age"), F.col("users")
     return (
         stints.groupBy(F.date_add("day", "age").alias("event_date"))
         .agg(
-            *(F.sum(F.when(age < days, F.col("users"))).alias(f"users_{days}d") for days in windows),
+            *(F.sum(F.when(age < days, users)).alias(f"users_{days}d") for days in windows),
             F.sum(F.when(age == 0, F.col("new_users"))).alias("new_users"),
         )
         .where(F.col("new_users").isNotNull())
@@ -51,7 +51,7 @@ def active_users(facts: DataFrame, windows: tuple[int, ...] = (1, 7, 30)) -> Dat
 
 
 def retention_by_week(facts: DataFrame) -> DataFrame:
-    """The share of each weekly cohort that is active ``week_no`` weeks later. Weeks start on Monday."""
+    """The share of each cohort that is active ``week_no`` weeks later. Weeks start on Monday."""
     weeks = facts.select("user_id", F.trunc(day_of("event_ts"), "week").alias("week")).distinct()
     week_no = (F.datediff("week", "cohort_week") / 7).cast("int")
     # Everyone is active in the week of their cohort, which makes it the largest.

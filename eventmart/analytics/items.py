@@ -49,7 +49,7 @@ def cart_outcomes(clicks: DataFrame, within: timedelta = timedelta(days=1)) -> D
     At equal times the purchase wins.
     """
     keys = ["visitorid", "itemid"]
-    # With time running backwards, the latest version at or before a cart is the next action after it.
+    # With time running backwards, the latest version up to a cart is the next action after it.
     actions = _with_type(interactions(clicks)).withColumn("backwards", F.bitwise_not("timestamp"))
     carts = actions.where(F.col("type") == ADD_TO_CART)
     closings = (
@@ -104,8 +104,8 @@ def centrality(clicks: DataFrame, pause: timedelta = DEFAULT_PAUSE) -> DataFrame
         .agg(F.count("*").alias("weight"))
     )
     arriving = F.when(F.col("source").isNotNull(), F.col("weight")).otherwise(0)
-    in_weights = edges.groupBy(F.col("target").alias("node")).agg(F.sum(arriving).alias("in_weight"))
-    return pagerank(edges).join(in_weights, "node").withColumnRenamed("node", "itemid")
+    in_weights = edges.groupBy("target").agg(F.sum(arriving)).toDF("itemid", "in_weight")
+    return pagerank(edges).withColumnRenamed("node", "itemid").join(in_weights, "itemid")
 
 
 def _with_type(clicks: DataFrame) -> DataFrame:

@@ -110,9 +110,9 @@ def fastest_users(facts: DataFrame, count: int = 100) -> DataFrame:
     return top.select("user_id", place.alias("place"), "peak", "peak_at", "events")
 
 
-def _next_step(facts: DataFrame, reached: DataFrame, event_type: str, within: timedelta) -> DataFrame:
+def _next_step(facts: DataFrame, reached: DataFrame, step: str, within: timedelta) -> DataFrame:
     """Move the users who ``reached`` a step on to their first later event of a type, if in time."""
-    events = facts.where(F.col("event_type") == event_type).select("event_id", "user_id", "event_ts")
+    events = facts.where(F.col("event_type") == step).select("event_id", "user_id", "event_ts")
     time = F.col("event_ts")
     return (
         join_lookup(events, reached, "user_id", spread_by="event_id")

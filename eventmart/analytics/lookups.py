@@ -34,7 +34,8 @@ def user_histories(facts: DataFrame, user_ids: list[int]) -> DataFrame:
 
 def facts_of_type(facts: DataFrame, dim_users: DataFrame, event_type: str) -> DataFrame:
     """The facts of one type with their users' current email and country, where these are known."""
-    events = facts.where(F.col("event_type") == event_type).select("event_id", "user_id", "event_ts")
+    of_type = facts.where(F.col("event_type") == event_type)
+    events = of_type.select("event_id", "user_id", "event_ts")
     users = dim_users.select("user_id", F.lit(True).alias("known"), "email", "country")
     return join_lookup(events, users, "user_id", spread_by="event_id", how="left").select(
         *events.columns, F.col("known").isNotNull().alias("known_user"), "email", "country"

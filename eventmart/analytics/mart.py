@@ -37,8 +37,8 @@ def apply_load(warehouse: Warehouse, load_ts: datetime) -> None:
     with warehouse.publishing() as draft:
         draft.create(DAILY_ACTIVITY)
         load = draft.read(FACT_EVENTS).where(F.col("load_ts") == time_literal(load_ts))
-        days = [day for (day,) in load.select(day_of("event_ts")).distinct().collect()]
-        touched = F.col(DAY).isin(days)
+        days = load.select(F.unix_date(day_of("event_ts"))).distinct().collect()
+        touched = F.unix_date(DAY).isin([day for (day,) in days])
         recounted = _summarize(draft.read(FACT_EVENTS, days=touched), F.lit(True))
         draft.replace(DAILY_ACTIVITY, draft.read(DAILY_ACTIVITY).where(~touched).union(recounted))
 

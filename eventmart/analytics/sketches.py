@@ -11,7 +11,9 @@ from eventmart.functions.times import day_of, micros_between
 from eventmart.sources.warehouse import DAY, Warehouse
 from eventmart.tables import FACT_EVENTS, Table
 
-DAILY_USERS = Table("mart.daily_user_sketches", {DAY: "date", "events": "bigint", "users": "binary"})
+DAILY_USERS = Table(
+    "mart.daily_user_sketches", {DAY: "date", "events": "bigint", "users": "binary"}
+)
 
 # A theta sketch with 2^14 entries (128 kB) has a standard error of 0.8%. Unlike the estimate of an
 # HLL sketch, it does not depend on the order of the rows.
@@ -59,7 +61,7 @@ def estimate_active_users(warehouse: Warehouse) -> DataFrame:
 
 
 def gap_quantiles(facts: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Quantiles of the microseconds that pass between a user's event and the one before, by type."""
+    """Quantiles of the microseconds between a user's event and the one before, by type."""
     gap = micros_between(F.col("previous"), F.col("event_ts"))
     quantiles = (
         F.struct(
@@ -93,7 +95,7 @@ def heavy_visitors(clicks: DataFrame, share: float = 0.002, error: float = 0.001
         clicks.where(F.col("visitorid").isNotNull())
         .groupBy(_merge_group())
         .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
-        # Grouping by a constant yields no row for an empty input, where there is no sketch to merge.
+        # Grouping by a constant gives no row for an empty input, which has no sketch to merge.
         .groupBy(F.lit("all"))
         .agg(merged.alias("sketch"), F.sum("rows").alias("total_rows"))
         .select(F.inline(estimates), "total_rows")

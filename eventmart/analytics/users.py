@@ -96,7 +96,7 @@ def link_by_email(*user_tables: DataFrame) -> DataFrame:
 def extract_sample(source: Warehouse, target: Warehouse, share: float = 0.1, seed: int = 0) -> None:
     """Copy a ``share`` of the users with all their facts, as a small star that still joins.
 
-    A hash of id and seed decides, so the sample is repeatable and most facts are dropped at the scan.
+    A hash of id and seed decides, so the sample is repeatable and most facts drop out at the scan.
     """
     star, picked = source.snapshot(), _is_picked(share, seed)
     with target.publishing() as draft:

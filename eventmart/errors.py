@@ -29,7 +29,3 @@ class ConcurrentWriteError(WarehouseError):
 
 class StreamProgressError(WarehouseError):
     """The saved progress of a stream does not belong to the rows that it stored."""
-
-
-class NotEnoughDataError(WarehouseError):
-    """A model has no rows to learn from."""

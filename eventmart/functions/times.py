@@ -43,7 +43,7 @@ def micros_between(start: Column, end: Column) -> Column:
 
 
 def period_number(time: Column, length: timedelta) -> Column:
-    """Number the consecutive periods of ``length`` (whole seconds) and tell which holds ``time``."""
+    """Number the consecutive periods of ``length``, whole seconds, and tell that of ``time``."""
     seconds, fraction = divmod(length, timedelta(seconds=1))
     if fraction or seconds < 1:
         raise ValueError(f"a period must be a positive number of whole seconds, not {length}")

@@ -5,44 +5,34 @@ visitors that lie far from it, so that the abnormal ones cannot stretch it to in
 Rates, not totals, are used because a loyal customer also has many events.
 """
 
-import json
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.errors import NotEnoughDataError
 from eventmart.functions.nulls import none_null
-from eventmart.sources import files
+from eventmart.learning.stored import StoredAsJson
 
 FEATURES = ("peak_per_minute", "hours_per_day", "items_per_day")
 
 # Distances are in standard deviations.
-ABNORMAL_DISTANCE = 7.0
+ABNORMAL_DISTANCE = 6.0
 _ORDINARY_DISTANCE = 5.0
 _REFITS = 2
 # Added to every variance, so that a rate on which nearly all visitors agree cannot dominate.
-_LEAST_VARIANCE = 0.05
+_LEAST_VARIANCE = 0.01
+# One long day does not make a shared id, so so many days of a single hour join every average.
+_QUIET_DAYS = 3
 
 
 @dataclass(frozen=True)
-class OrdinaryBehaviour:
+class OrdinaryBehaviour(StoredAsJson):
     """The mean and covariance of the logarithms of ``FEATURES`` among ordinary visitors."""
 
     mean: list[float]
     covariance: list[list[float]]
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model as a new JSON file."""
-        if not files.create_text(spark, path, json.dumps(asdict(self))):
-            raise FileExistsError(path)
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "OrdinaryBehaviour":
-        """Read a model that :meth:`save` stored."""
-        return cls(**json.loads(files.read_text(spark, path)))
-
     def excess(self, feature: str) -> Column:
         """By how many standard deviations one feature lies above its mean."""
         at = FEATURES.index(feature)
@@ -59,7 +49,8 @@ class OrdinaryBehaviour:
 def visitor_rates(clicks: DataFrame) -> DataFrame:
     """Each visitor's events, most events in a minute, and hours and items per active day."""
     timed = clicks.where(none_null(["visitorid", "timestamp"]))
-    minutes = timed.groupBy("visitorid", F.floor(F.col("timestamp") / 60_000).alias("minute")).count()
+    minute = F.floor(F.col("timestamp") / 60_000)
+    minutes = timed.groupBy("visitorid", minute.alias("minute")).count()
     hour = F.floor(F.col("minute") / 60)
     hour_bit = F.pow(F.lit(2), F.pmod(hour, F.lit(24))).cast("int")
     pace = (
@@ -74,7 +65,7 @@ def visitor_rates(clicks: DataFrame) -> DataFrame:
             F.sum("events").alias("events"),
             F.count("*").alias("active_days"),
             F.max("peak").alias("peak_per_minute"),
-            F.avg("hours").alias("hours_per_day"),
+            ((F.sum("hours") + _QUIET_DAYS) / (F.count("*") + _QUIET_DAYS)).alias("hours_per_day"),
         )
     )
     breadth = timed.groupBy("visitorid").agg(F.count_distinct("itemid").alias("items"))
@@ -109,12 +100,9 @@ def score(
 
 def _fit(visitors: DataFrame) -> OrdinaryBehaviour:
     logs = [F.log1p(name) for name in FEATURES]
-    count, mean, covariance = visitors.agg(
-        F.count("*"),
-        F.array(*map(F.avg, logs)),
-        F.array(*(F.array(*(F.covar_pop(row, column) for column in logs)) for row in logs)),
+    mean, covariance = visitors.agg(
+        F.array(*(F.zeroifnull(F.avg(x)) for x in logs)),
+        F.array(*(F.array(*(F.zeroifnull(F.covar_pop(x, y)) for y in logs)) for x in logs)),
     ).first()
-    if not count:
-        raise NotEnoughDataError("there are no visitors to learn from")
     widened = np.array(covariance) + _LEAST_VARIANCE * np.eye(len(FEATURES))
     return OrdinaryBehaviour(mean, widened.tolist())

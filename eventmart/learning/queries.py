@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventmart.functions.times import epoch_ms
 from eventmart.learning import abnormal, recommendations, returns, segments
+from eventmart.learning.stored import StoredAsJson
 from eventmart.sources import scratch
 from eventmart.sources.dataset import read_table, trial_warehouse
 
@@ -14,7 +15,9 @@ from eventmart.sources.dataset import read_table, trial_warehouse
 def segment_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every user of the fact with their counts and the one of five segments that they fall in."""
     users = scratch.materialize(segments.behaviour(read_table(spark, sf_dir, "fact_events")))
-    return segments.assign(users, segments.train(users, _model_path(spark)))
+    model = segments.train(users)
+    _save(spark, segments=model)
+    return model.assign(users)
 
 
 def predict_user_return(
@@ -22,8 +25,9 @@ def predict_user_return(
 ) -> DataFrame:
     """For users active before ``cutoff``, the chance of a return in two weeks and what happened."""
     users = scratch.materialize(returns.examples(read_table(spark, sf_dir, "fact_events"), cutoff))
-    scored = returns.predict(users, returns.train(users, _model_path(spark)))
-    returns.evaluate(scored)
+    model = returns.train(users)
+    scored = model.predict(users)
+    _save(spark, return_model=model, held_out_quality=returns.evaluate(scored))
     return scored.select("user_id", "returned", "held_out", "score")
 
 
@@ -48,9 +52,11 @@ def score_abnormal_visitors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every visitor's rates, their distance from ordinary behaviour and a verdict."""
     visitors = scratch.materialize(abnormal.visitor_rates(read_table(spark, sf_dir, "clickstream")))
     model = abnormal.train(visitors)
-    model.save(spark, _model_path(spark))
+    _save(spark, ordinary_behaviour=model)
     return abnormal.score(visitors, model)
 
 
-def _model_path(spark: SparkSession) -> str:
-    return f"{scratch.new_folder(spark, 'model')}/model"
+def _save(spark: SparkSession, **results: StoredAsJson) -> None:
+    folder = scratch.new_folder(spark, "model")
+    for name, result in results.items():
+        result.save(spark, f"{folder}/{name}.json")

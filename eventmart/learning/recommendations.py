@@ -8,10 +8,11 @@ Learning from consecutive steps keeps the work linear even for a visitor who has
 import logging
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.analytics.items import interactions, item_paths
+from eventmart.operators.merge import top_per_key
 from eventmart.operators.ordered import number_rows
 from eventmart.operators.skew import join_lookup
 from eventmart.sources.scratch import materialize, materialize_measured
@@ -109,6 +110,7 @@ def evaluate(
         .join(popular.select(*pair, F.col("place").alias("in_popular")), pair, "left")
         .groupBy("visitorid")
         .agg(F.min("in_model").alias("in_model"), F.min("in_popular").alias("in_popular"))
+        .join(lists.where(F.col("place") == 1), "visitorid", "left_semi")
         .agg(F.count("*"), F.count("in_model"), F.count("in_popular"))
     )
     hits = HitCounts(*counts.first())
@@ -130,7 +132,7 @@ def _nearest_items(clicks: DataFrame, neighbours: int) -> DataFrame:
     evidence = links.groupBy("item").agg((F.sum("visitors") + _SHRINKAGE).alias("evidence"))
     neighbour = F.struct("itemid", (F.col("visitors") / F.col("evidence")).alias("score"))
     return (
-        _top(links, "item", F.col("visitors"), neighbours)
+        top_per_key(links, ["item"], [F.desc("visitors"), "itemid"], neighbours, "place")
         .join(evidence, "item")
         .groupBy("item")
         .agg(F.collect_list(neighbour).alias("neighbours"))
@@ -140,7 +142,8 @@ def _nearest_items(clicks: DataFrame, neighbours: int) -> DataFrame:
 
 def _popularity(history: DataFrame) -> DataFrame:
     items, totals = materialize_measured(history.groupBy("itemid").count(), pairs=F.sum("count"))
-    ranked = number_rows(items.withColumn("rarity", -F.col("count")), [], ["rarity", "itemid"], "rank")
+    by_rarity = items.withColumn("rarity", -F.col("count"))
+    ranked = number_rows(by_rarity, [], ["rarity", "itemid"], "rank")
     return ranked.withColumn("score", F.col("count") / F.lit(totals["pairs"]))
 
 
@@ -156,11 +159,5 @@ def _best_unseen(candidates: DataFrame, history: DataFrame, length: int) -> Data
         .agg((F.sum("points") / 1e12).alias("score"), F.max("seen").alias("seen"))
         .where(~F.col("seen"))
     )
-    best = _top(totals, "visitorid", F.col("score"), length)
+    best = top_per_key(totals, ["visitorid"], [F.desc("score"), "itemid"], length, "place")
     return best.select("visitorid", "place", "itemid", "score")
-
-
-def _top(rows: DataFrame, key: str, merit: Column, count: int) -> DataFrame:
-    """The best items of each key. Spark applies the limit in every task before the shuffle."""
-    place = F.row_number().over(Window.partitionBy(key).orderBy(merit.desc(), "itemid"))
-    return rows.withColumn("place", place).where(F.col("place") <= count)

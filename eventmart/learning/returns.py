@@ -4,15 +4,15 @@ import logging
 from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.analytics.activity import user_days
-from eventmart.errors import NotEnoughDataError
 from eventmart.functions.times import MICROSECOND, micros_between, time_literal
+from eventmart.learning.stored import StoredAsJson
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +26,20 @@ _LONGEST_AGE_DAYS = 365
 
 
 @dataclass(frozen=True)
-class Quality:
+class ReturnModel(StoredAsJson):
+    """The log odds of a return as a weighted sum of ln(1 + x) of ``FEATURES``."""
+
+    weights: dict[str, float]
+    intercept: float
+
+    def predict(self, users: DataFrame) -> DataFrame:
+        """Add each user's probability of returning as ``score`` to rows of :func:`examples`."""
+        terms = (F.log1p(name) * weight for name, weight in self.weights.items())
+        return users.withColumn("score", 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept)))))
+
+
+@dataclass(frozen=True)
+class Quality(StoredAsJson):
     """How a model does on the held-out users. A figure is None if they cannot give it."""
 
     users: int
@@ -36,7 +49,7 @@ class Quality:
 
 
 def examples(facts: DataFrame, cutoff: datetime, horizon: timedelta = HORIZON) -> DataFrame:
-    """The users active before ``cutoff``: features from that time, and whether they ``returned``."""
+    """The users active before ``cutoff``: features of that time, and whether they ``returned``."""
     time, now = F.col("event_ts"), time_literal(cutoff)
 
     def age_in_days(moment: Column) -> Column:
@@ -67,29 +80,21 @@ def examples(facts: DataFrame, cutoff: datetime, horizon: timedelta = HORIZON) -
     )
 
 
-def train(users: DataFrame, model_path: str) -> LogisticRegressionModel:
-    """Learn from the :func:`examples` that are not held out and save the model in a new folder."""
-    training = _with_vector(users.where(~F.col("held_out"))).withColumn("label", _label())
+def train(users: DataFrame) -> ReturnModel:
+    """Learn from the :func:`examples` that are not held out. Without any, the odds are even."""
+    features = array_to_vector(F.array(*map(F.log1p, FEATURES)))
+    training = users.where(~F.col("held_out")).select(features.alias("features"), _label())
     if training.isEmpty():
-        raise NotEnoughDataError("no user outside the held-out ones was active before the cutoff")
-    model = LogisticRegression(regParam=0.01, tol=1e-4).fit(training)
-    model.save(model_path)
-    return model
-
-
-def predict(users: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    """Add each user's probability of returning as ``score``.
-
-    The model is applied as a column expression, which needs no vectors and stays in generated code.
-    """
-    weighted = zip(FEATURES, model.coefficients.toArray().tolist(), strict=True)
-    log_odds = sum((F.log1p(name) * weight for name, weight in weighted), F.lit(model.intercept))
-    return users.withColumn("score", 1 / (1 + F.exp(-log_odds)))
+        log.warning("the return model has no users to learn from")
+        return ReturnModel({}, 0.0)
+    fitted = LogisticRegression(regParam=0.01, tol=1e-4).fit(training)
+    weights = dict(zip(FEATURES, fitted.coefficients.toArray().tolist(), strict=True))
+    return ReturnModel(weights, fitted.intercept)
 
 
 def evaluate(scored: DataFrame) -> Quality:
-    """Measure and log the ranking and calibration of :func:`predict` on the held-out users."""
-    held_out = scored.where("held_out").select("score", _label().alias("label"))
+    """Measure and log the ranking and calibration of predictions on the held-out users."""
+    held_out = scored.where("held_out").select("score", _label())
     users, rate, mean_score = held_out.agg(F.count("*"), F.avg("label"), F.avg("score")).first()
     has_both_outcomes = users and 0 < rate < 1
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
@@ -100,8 +105,4 @@ def evaluate(scored: DataFrame) -> Quality:
 
 
 def _label() -> Column:
-    return F.col("returned").cast("double")
-
-
-def _with_vector(users: DataFrame) -> DataFrame:
-    return users.withColumn("features", array_to_vector(F.array(*map(F.log1p, FEATURES))))
+    return F.col("returned").cast("double").alias("label")

@@ -1,16 +1,32 @@
 """Behavioural segments of users, learned by k-means from how much they do."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from dataclasses import dataclass
+
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.analytics.activity import user_days
-from eventmart.errors import NotEnoughDataError
+from eventmart.learning.stored import StoredAsJson
+from eventmart.sources import scratch
 
 FEATURES = ("events", "active_days", "purchases")
 
 
+@dataclass(frozen=True)
+class Segments(StoredAsJson):
+    """The centres of the segments, as ln(1 + x) of ``FEATURES``, from least to most active."""
+
+    centres: list[list[float]]
+
+    def assign(self, users: DataFrame) -> DataFrame:
+        """Add the nearest ``segment`` to rows of :func:`behaviour`, also those of new users."""
+        distances = F.array(*map(_squared_distance, self.centres)).cast("array<double>")
+        nearest = F.array_position(distances, F.array_min(distances)) - 1
+        return users.withColumn("segment", nearest.cast("int"))
+
+
 def behaviour(facts: DataFrame) -> DataFrame:
     """Each user's numbers of events, active days and purchases."""
     return (
@@ -24,29 +40,24 @@ def behaviour(facts: DataFrame) -> DataFrame:
     )
 
 
-def train(users: DataFrame, model_path: str, segments: int = 5, attempts: int = 3) -> KMeansModel:
-    """Learn segments from :func:`behaviour` and save the model in a new folder.
+def train(users: DataFrame, segments: int = 5, attempts: int = 2) -> Segments:
+    """Learn segments from :func:`behaviour`; fewer if the users hardly differ.
 
     Most users share their counts with many others, so k-means runs on the distinct points, weighted
     by their users. That makes it cheap to try several starts and keep the tightest result.
     """
-    points = _with_point(users.groupBy(*FEATURES).count()).orderBy(*FEATURES).persist()
-    try:
-        if points.isEmpty():
-            raise NotEnoughDataError("there are no users to segment")
-        k_means = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=100)
+    with scratch.scope():
+        distinct = users.groupBy(F.array(*map(F.log1p, FEATURES)).alias("point")).count()
+        points, found = scratch.materialize_measured(distinct.orderBy("point"), size=F.count("*"))
+        if found["size"] <= segments:
+            return Segments(sorted(row.point for row in points.take(segments)))
+        points = points.withColumn("features", array_to_vector(F.col("point")))
+        # Every seeding step adds candidates, so this many steps find enough even among outliers.
+        k_means = KMeans(k=segments, initSteps=segments, weightCol="count", maxIter=100)
         models = [k_means.setSeed(seed).fit(points) for seed in range(attempts)]
-    finally:
-        points.unpersist()
     best = min(models, key=lambda model: model.summary.trainingCost)
-    best.save(model_path)
-    return best
-
-
-def assign(users: DataFrame, model: KMeansModel) -> DataFrame:
-    """Add the nearest ``segment`` to rows of :func:`behaviour`, also for users the model never saw."""
-    return model.transform(_with_point(users)).drop("features")
+    return Segments(sorted(centre.tolist() for centre in best.clusterCenters()))
 
 
-def _with_point(users: DataFrame) -> DataFrame:
-    return users.withColumn("features", array_to_vector(F.array(*map(F.log1p, FEATURES))))
+def _squared_distance(centre: list[float]) -> Column:
+    return sum((F.log1p(name) - at) ** 2 for name, at in zip(FEATURES, centre, strict=True))

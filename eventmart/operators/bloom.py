@@ -1,12 +1,14 @@
 """A Bloom filter kept as a table, so that it can outgrow the memory of any one machine.
 
 Each id sets two bits in each of the four words of one block (Putze et al., "Cache-, Hash- and
-Space-Efficient Bloom Filters", 2007). Building is an aggregation and probing is a join on the block.
+Space-Efficient Bloom Filters", 2007). Building is an aggregation, probing a join on the block.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventmart.operators.id_sets import bit_at
+
 # At this load a filter takes 2.5 bytes per id and passes about 0.15% of absent ids.
 IDS_PER_BLOCK = 16
 
@@ -21,7 +23,8 @@ def blocks_for(ids: int) -> int:
 
 def build(rows: DataFrame, key: str, blocks: int, earlier: DataFrame | None = None) -> DataFrame:
     """A filter of the keys of ``rows``, and of those in an ``earlier`` one with as many blocks."""
-    bits = rows.select(_block(key, blocks), *(mask.alias(word) for word, mask in _masks(key).items()))
+    words = (mask.alias(word) for word, mask in _masks(key).items())
+    bits = rows.select(_block(key, blocks), *words)
     if earlier is not None:
         bits = bits.unionByName(earlier)
     return bits.groupBy("block").agg(*(F.bit_or(word).alias(word) for word in _WORDS))
@@ -43,9 +46,5 @@ def _block(key: str, blocks: int) -> Column:
 def _masks(key: str) -> dict[str, Column]:
     """The bits of a key in each word. Each takes its place from six bits of a second hash."""
     places = F.xxhash64(key, F.lit("bits"))
-
-    def bit(number: int) -> Column:
-        place = F.shiftright(places, 6 * number).bitwiseAND(63).cast("int")
-        return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
-
-    return {word: bit(2 * at).bitwiseOR(bit(2 * at + 1)) for at, word in enumerate(_WORDS)}
+    bits = [bit_at(F.shiftright(places, 6 * number)) for number in range(2 * len(_WORDS))]
+    return {word: bits[2 * at].bitwiseOR(bits[2 * at + 1]) for at, word in enumerate(_WORDS)}

@@ -1,7 +1,7 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Each
-step moves edges toward smaller nodes and never adds one; a chain of n nodes needs about log n steps.
+step moves edges toward smaller nodes and adds none; a chain of n nodes needs about log n steps.
 """
 
 from itertools import cycle

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventmart.errors import ConstraintError, MissingColumnsError
 from eventmart.functions.nulls import none_null
 from eventmart.functions.text import names_where
+from eventmart.operators import id_sets
 
 _EXAMPLES_IN_MESSAGE = 5
 
@@ -38,9 +39,9 @@ def key_violations(rows: DataFrame, key: str, *details: Column) -> DataFrame:
 
 
 def enforce_key(rows: DataFrame, key: str, table_name: str) -> None:
-    """Fail if a key of ``rows`` is null or repeated."""
-    examples = [row.key_value for row in key_violations(rows, key).take(_EXAMPLES_IN_MESSAGE)]
-    if examples:
+    """Fail if an integer key of ``rows`` is null or repeated."""
+    if not id_sets.pack(rows, key).where(id_sets.has_repeats()).isEmpty():
+        examples = [row.key_value for row in key_violations(rows, key).take(_EXAMPLES_IN_MESSAGE)]
         raise ConstraintError(f"{table_name}: {key} is null or repeated, for example {examples}")
 
 

@@ -1,31 +1,50 @@
 """Merging a batch of rows into a keyed table."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# The most ids that are ever broadcast: 16 MB of values.
-BROADCAST_IDS = 2_000_000
+from eventmart.operators import id_sets
+from eventmart.operators.id_sets import IDS_PER_WORD, WORD
+from eventmart.sources.scratch import materialize_measured
+
+# The most ids that are ever broadcast: 8 MB of values.
+BROADCAST_IDS = 1_000_000
+
+
+def top_per_key(
+    rows: DataFrame, keys: list[str], order: Iterable[Column | str], count: int, name: str
+) -> DataFrame:
+    """The first ``count`` rows of each key, with their place as ``name``.
+
+    Spark applies this limit in every task before the shuffle (a partial ``WindowGroupLimit``), so
+    even a key with most of the rows sends no more than ``count`` of them from each task.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(name, place).where(F.col(name) <= count)
 
 
 def first_per_key(rows: DataFrame, keys: list[str], order: Iterable[str]) -> DataFrame:
-    """The earliest row of each key. Every task thins its own rows first, so hot keys are cheap."""
-    return _one_per_key(rows, keys, order, F.min_by)
+    """The earliest row of each key."""
+    return top_per_key(rows, keys, order, 1, "_place").drop("_place")
 
 
 def last_per_key(rows: DataFrame, keys: list[str], order: Iterable[str]) -> DataFrame:
-    """The latest row of each key; see :func:`first_per_key`."""
-    return _one_per_key(rows, keys, order, F.max_by)
+    """The latest row of each key."""
+    return top_per_key(rows, keys, map(F.desc, order), 1, "_place").drop("_place")
 
 
-def upsert(stored: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """``stored`` with the rows of ``batch`` added or put in place of those with the same key.
+def upsert(
+    stored: DataFrame, batch: DataFrame, keys: list[str], last_by: Iterable[str] = ()
+) -> DataFrame:
+    """``stored`` with the rows of ``batch``, or with ``last_by`` the last of each key, put in.
 
-    A batch row wins whole, even with nulls or older values. No key is ever removed.
+    A batch row replaces the stored one whole, even with nulls or older values. No key is removed.
     """
-    untouched = stored.join(batch.select(*keys), keys, "left_anti")
-    return batch.select(*stored.columns).unionByName(untouched)
+    untouched = stored.join(batch.select(*keys).distinct(), keys, "left_anti")
+    winners = last_per_key(batch, keys, last_by) if last_by else batch
+    return winners.select(*stored.columns).unionByName(untouched)
 
 
 def unseen(
@@ -35,27 +54,42 @@ def unseen(
     first_by: Iterable[str] = (),
     broadcast_ids: int = BROADCAST_IDS,
 ) -> DataFrame:
-    """The rows of ``batch`` whose id is not stored; with ``first_by``, the first row of each.
+    """The rows of ``batch`` whose integer id is not stored; with ``first_by``, the first of each.
 
     A plain anti join would shuffle every stored id for even the smallest batch. Here only stored
     ids within the range of the batch are read, which skips most files when ids grow over time.
-    If the batch is counted and found small, the stored ids are not shuffled at all.
+    They meet the ids of a small batch by broadcast, and those of a large one as packed sets.
     """
     size, low, high = batch.agg(F.count(key), F.min(key), F.max(key)).first()
-    known = stored.select(key).where(F.col(key).between(low, high))
-    if size <= broadcast_ids:
-        # Stored ids are unique, so no more of them match than the batch has rows.
-        known = F.broadcast(known.join(F.broadcast(batch.select(key)), key, "left_semi"))
-    candidates = first_per_key(batch, [key], first_by) if first_by else batch
-    return candidates.join(known, key, "left_anti")
-
-
-def _one_per_key(
-    rows: DataFrame,
-    keys: list[str],
-    order: Iterable[str],
-    pick: Callable[[Column, Column], Column],
+    in_range = stored.select(key).where(F.col(key).between(low, high))
+    if size > broadcast_ids:
+        return _unseen_by_sets(batch, in_range, key, first_by)
+    # Stored ids are unique, so no more of them match than the batch has rows.
+    known = F.broadcast(in_range.join(F.broadcast(batch.select(key)), key, "left_semi"))
+    new_rows = batch.join(known, key, "left_anti")
+    return first_per_key(new_rows, [key], first_by) if first_by else new_rows
+
+
+def _unseen_by_sets(
+    batch: DataFrame, stored: DataFrame, key: str, first_by: Iterable[str]
 ) -> DataFrame:
-    values = F.struct(*(name for name in rows.columns if name not in keys))
-    picked = rows.groupBy(*keys).agg(pick(values, F.struct(*order)).alias("_picked"))
-    return picked.select(*keys, "_picked.*")
+    """Find the new ids first, so that rows are shuffled only if some are repeated or known."""
+    known = id_sets.pack(stored, key).select(WORD, F.col("bits").alias("known"))
+    new_bits = F.col("bits").bitwiseAND(F.bitwise_not(F.zeroifnull("known")))
+    new_word = F.when(F.col("_new") != 0, F.col(WORD))
+    words, found = materialize_measured(
+        id_sets.pack(batch, key).join(known, WORD, "left").withColumn("_new", new_bits),
+        repeats=F.bool_or(id_sets.has_repeats()),
+        known=F.bool_or(F.col("_new") != F.col("bits")),
+        low=F.min(new_word) * IDS_PER_WORD,
+        high=F.max(new_word) * IDS_PER_WORD + (IDS_PER_WORD - 1),
+    )
+    if found["known"]:
+        batch = batch.where(F.col(key).between(found["low"], found["high"]))
+    if found["repeats"] and first_by:
+        batch = first_per_key(batch, [key], first_by)
+    if found["known"]:
+        new_words = words.where(F.col("_new") != 0).select(WORD, "_new")
+        is_new = F.col("_new").bitwiseAND(id_sets.bit_at(F.col(key))) != 0
+        batch = batch.join(new_words, (id_sets.word_of(key) == F.col(WORD)) & is_new, "left_semi")
+    return batch

@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from eventmart.operators.search import SortedList
 from eventmart.operators.skew import SAMPLES_PER_PIECE, sorted_sample
 
 _SLICE = "_slice"
@@ -78,41 +79,31 @@ def _fold_earlier(
     fold_of_slice: Column,
     slices: int | None,
 ) -> DataFrame:
-    """Fold ``value`` over a row's predecessors in its own slice, and apart from that in the others."""
-    positions = rows.select(*keys, *order)
-    sample = sorted_sample(positions, slices)
+    """Fold ``value`` over a row's predecessors, separately in its own slice and in the others."""
+    sample = sorted_sample(rows.select(*keys, *order), slices)
     cut_rows = sample.take(np.arange(SAMPLES_PER_PIECE, len(sample), SAMPLES_PER_PIECE))
-    cuts = rows.sparkSession.createDataFrame(cut_rows, positions.schema)
+    if not cut_rows.num_rows:
+        whole = fold(value).over(_earlier(keys, order))
+        return rows.withColumns({_IN_SLICE: whole, _CARRIED: F.lit(None)})
+    cuts = SortedList(rows.sparkSession, cut_rows, [*keys, *order])
     group = F.struct(*keys) if keys else F.lit("all")
 
     # Both broadcasts have at most two rows per cut, and the number of cuts is capped.
-    cut_groups = F.broadcast(cuts.select(group.alias("_group")))
+    cut_groups = F.broadcast(cuts.entries.select(group.alias("_group")))
     in_cut_group = rows.join(cut_groups, group == F.col("_group"), "left_semi") if keys else rows
     earlier_slices = _earlier(["_group"], ["_of_slice"])
     carried = F.broadcast(
-        _with_slice(in_cut_group, cuts, len(cut_rows))
+        cuts.with_rank(in_cut_group, _SLICE)
         .groupBy(group.alias("_group"), F.col(_SLICE).alias("_of_slice"))
         .agg(fold_of_slice.alias(_CARRIED))
         .withColumn(_CARRIED, fold(F.col(_CARRIED)).over(earlier_slices))
     )
     return (
-        _with_slice(rows, cuts, len(cut_rows))
+        cuts.with_rank(rows, _SLICE)
         .withColumn(_IN_SLICE, fold(value).over(_earlier([*keys, _SLICE], order)))
         .join(carried, (group == F.col("_group")) & (F.col(_SLICE) == F.col("_of_slice")), "left")
     )
 
 
-def _with_slice(rows: DataFrame, cuts: DataFrame, cut_count: int) -> DataFrame:
-    """Count the cuts at or before each row, by a binary search that is unrolled for codegen."""
-    position = F.struct(*cuts.columns)
-    sorted_cuts = cuts.coalesce(1).agg(F.sort_array(F.collect_list(position))).scalar()
-    searching = rows.withColumns({"_cuts": sorted_cuts, "_position": position, _SLICE: F.lit(0)})
-    for bit in reversed(range(cut_count.bit_length())):
-        step = 1 << bit
-        passed = F.try_element_at("_cuts", F.col(_SLICE) + step) <= F.col("_position")
-        searching = searching.withColumn(_SLICE, F.col(_SLICE) + F.when(passed, step).otherwise(0))
-    return searching.drop("_cuts", "_position")
-
-
 def _earlier(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

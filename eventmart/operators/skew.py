@@ -4,6 +4,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 # Work is cut into pieces: several per shuffle partition, so that they even out, and more where
 # pieces would get too big for a task. Only a bounded sample is needed to place the cuts.
@@ -17,14 +18,16 @@ SAMPLES_PER_PIECE = 16
 def sorted_sample(rows: DataFrame, pieces: int | None = None) -> pa.Table:
     """A sorted sample in which every ``SAMPLES_PER_PIECE`` rows stand for one piece of work.
 
-    It has about a million rows at most, like the sample that Spark takes for a sort. It only
-    steers where rows are processed; no result depends on what it holds.
+    It has about a million rows at most, like the sample that Spark takes for a sort, and none if
+    the rows are too few to cut. It only steers where rows are processed, never a result.
     """
     total = rows.count()
     if pieces is None:
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         for_balance = min(partitions * _PIECES_PER_PARTITION, total // _FEWEST_ROWS_PER_PIECE)
-        pieces = max(1, for_balance, total // _MOST_ROWS_PER_PIECE)
+        pieces = max(for_balance, total // _MOST_ROWS_PER_PIECE)
+    if pieces <= 1:
+        return to_arrow_schema(rows.schema).empty_table()
     size = min(pieces, MOST_PIECES) * SAMPLES_PER_PIECE
     sample = rows.sample(fraction=size / max(total, size), seed=0)
     return sample.orderBy(*rows.columns).limit(2 * size).toArrow()
@@ -45,8 +48,8 @@ def join_lookup(
     the join is an aggregate. ``how`` may be any join type that adds no unmatched lookup rows.
     """
     counts = sorted_sample(rows.select(key), pieces).group_by(key).aggregate([([], "count_all")])
-    salts = pa.table({key: counts[key], "_salts": pc.divide(counts["count_all"], SAMPLES_PER_PIECE)})
-    salts = salts.filter(pc.field("_salts") > 1)
+    filled_pieces = pc.divide(counts["count_all"], SAMPLES_PER_PIECE)
+    salts = pa.table({key: counts[key], "_salts": filled_pieces}).filter(pc.field("_salts") > 1)
     if not salts.num_rows:
         return rows.join(lookup, key, how)
 

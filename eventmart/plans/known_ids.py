@@ -1,4 +1,4 @@
-"""A compact, stored summary of the event ids in RAW, for screening deliveries without reading RAW."""
+"""A compact summary of the event ids in RAW, for screening deliveries without reading RAW."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ _HEADROOM = 1.25
 
 
 def refresh(warehouse: Warehouse) -> None:
-    """Make the summary cover all of RAW, reading only the new folders while it has room for them."""
+    """Make the summary cover all of RAW, reading only new folders while it has room for them."""
     with warehouse.publishing() as draft:
         folders, stored = draft.folders(RAW_EVENTS), draft.read(RAW_EVENTS)
         state = draft.marks.get(_MARK, {"blocks": 0, "folders": None})

@@ -17,7 +17,7 @@ from eventmart.tables import EVENT_COLUMNS, USER_COLUMNS
 log = logging.getLogger(__name__)
 
 # Preparation takes any whole epoch that is a real time. It demands the item and transaction
-# columns, as a sign that the file is an export, but does not judge their values.
+# columns, as a sign that the file is an export, but does not look at their values.
 PREPARATION_LAYOUT: Layout = {
     **EXPORT_LAYOUT,
     "timestamp": parse_id,

@@ -25,4 +25,5 @@ def set_aside(draft: Draft, table: Table, rows: DataFrame, origin: str) -> int:
     ``origin`` tells a later reader which input or load they belonged to.
     """
     noted = rows.withColumns({"origin": F.lit(origin), "rejected_at": time_literal(utc_now())})
-    return draft.append(table, noted)
+    # Without the hint, every task of a large load would leave a file with a few rows.
+    return draft.append(table, noted.hint("rebalance"))

@@ -1,4 +1,4 @@
-"""The batch jobs as named queries: each runs on a trial warehouse and returns what it left there."""
+"""The batch jobs as named queries: each runs on a trial warehouse and returns its outcome."""
 
 from contextlib import suppress
 from functools import reduce
@@ -22,6 +22,15 @@ from eventmart.plans import (
     star,
     writes,
 )
+from eventmart.plans.trials import (
+    RAW,
+    STAR,
+    lineage_counts,
+    load_waiting_deliveries,
+    side_by_side,
+    staged_warehouse,
+    users_and_events,
+)
 from eventmart.quality import profiles
 from eventmart.sources.database import embedded_database
 from eventmart.sources.dataset import (
@@ -32,12 +41,10 @@ from eventmart.sources.dataset import (
     trial_warehouse,
 )
 from eventmart.sources.scratch import materialize
-from eventmart.sources.warehouse import Warehouse
 from eventmart.tables import (
     DIM_USERS,
     EVENT_COLUMNS,
     FACT_EVENTS,
-    LINEAGE_COLUMNS,
     RAW_EVENTS,
     RAW_USERS,
     STG_EVENTS,
@@ -45,9 +52,6 @@ from eventmart.tables import (
     Table,
 )
 
-RAW = ("raw_users", "raw_events")
-STAR = ("dim_users", "fact_events")
-
 
 def create_layer_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Set up a partly filled warehouse, twice, and describe every column of every table."""
@@ -68,7 +72,7 @@ def load_raw_strict(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def load_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The rows that each waiting delivery has rejected, submits and inserts, with running totals."""
+    """The rejected, submitted and inserted rows of each waiting delivery, with running totals."""
     accounts = (
         raw.account_for(read_table(spark, sf_dir, feed), read_table(spark, sf_dir, stored), table)
         for feed, stored, table in (
@@ -177,9 +181,7 @@ def build_staging(spark: SparkSession, sf_dir: str) -> DataFrame:
 def incremental_staging(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Both staging tables after the waiting deliveries reached RAW and staging caught up."""
     warehouse = staged_warehouse(spark, sf_dir)
-    with warehouse.publishing() as draft:
-        raw.load_users(draft, read_delivered(spark, sf_dir, "user_feed"), "user_feed")
-        raw.load_events(draft, read_delivered(spark, sf_dir, "event_feed"), "event_feed")
+    load_waiting_deliveries(warehouse, sf_dir)
     staging.catch_up(warehouse, SECOND_LOAD)
     return users_and_events(warehouse, STG_USERS, STG_EVENTS).drop("source")
 
@@ -223,37 +225,3 @@ def backfill_orphan_users(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repair_user_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every user's activity span after it was widened to cover all their facts."""
     return star.repair_spans(trial_warehouse(spark, sf_dir, *STAR))
-
-
-def staged_warehouse(spark: SparkSession, sf_dir: str, *also: str) -> Warehouse:
-    """A trial warehouse with RAW, staging built from it and any further tables."""
-    warehouse = trial_warehouse(spark, sf_dir, *RAW, *also)
-    staging.rebuild(warehouse, FIRST_LOAD)
-    return warehouse
-
-
-def lineage_counts(warehouse: Warehouse) -> DataFrame:
-    """The rows of the dimension and the fact, counted by source and load time."""
-    snapshot = warehouse.snapshot()
-    lineages = (
-        snapshot.read(table).select(F.lit(table.name).alias("table_name"), *LINEAGE_COLUMNS)
-        for table in (DIM_USERS, FACT_EVENTS)
-    )
-    rows = reduce(DataFrame.union, lineages)
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("cnt"))
-
-
-def users_and_events(warehouse: Warehouse, users: Table, events: Table) -> DataFrame:
-    """The two published tables of a layer, :func:`side_by_side`."""
-    snapshot = warehouse.snapshot()
-    return side_by_side(users.name, snapshot.read(users), events.name, snapshot.read(events))
-
-
-def side_by_side(users_name: str, users: DataFrame, events_name: str, events: DataFrame) -> DataFrame:
-    """Users and events as one result, labelled by ``table_name`` and with their keys as ``id``."""
-    users = users.withColumns({"table_name": F.lit(users_name), "id": F.col("user_id")})
-    events = events.withColumns({"table_name": F.lit(events_name), "id": F.col("event_id")})
-    values = ["email", "country", "created_at", "updated_at", "user_id", "event_type", "event_ts"]
-    lineage = [name for name in LINEAGE_COLUMNS if name in users.columns]
-    both = users.unionByName(events, allowMissingColumns=True)
-    return both.select("table_name", "id", *values, *lineage)

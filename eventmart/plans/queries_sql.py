@@ -85,7 +85,8 @@ LOAD_ROW_COUNTS_SQL = """
     per_batch AS (
         SELECT table_name, batch_no, stored_before,
                count(*) - count(id) AS rows_rejected, count(id) AS rows_submitted,
-               count(DISTINCT id) FILTER (NOT was_stored AND batch_no = first_batch) AS rows_inserted
+               count(DISTINCT id) FILTER (NOT was_stored AND batch_no = first_batch)
+                   AS rows_inserted
         FROM (SELECT *, min(batch_no) OVER (PARTITION BY table_name, id) AS first_batch
               FROM delivered)
         GROUP BY ALL)
@@ -154,7 +155,8 @@ VALIDATE_EXPORT_FILES_SQL = f"""
 
 SCAN_EXPORT_CSV_SQL = f"""
     WITH lines AS (FROM {data_lines("export_lines", _EXPORT_CELLS)} WHERE missing_columns = '')
-    SELECT line_pos, lines.file_name, lines.well_formed AS ok, epoch_ms(good."timestamp") AS event_ts,
+    SELECT line_pos, lines.file_name, lines.well_formed AS ok,
+           epoch_ms(good."timestamp") AS event_ts,
            good.visitorid, good.event, good.itemid, good.transactionid
     FROM lines LEFT JOIN (FROM lines WHERE well_formed) AS good USING (line_pos)"""
 
@@ -272,6 +274,7 @@ REPAIR_USER_SPANS_SQL = """
     SELECT user_id, least(stored.created_at, min(event_ts)) AS created_at,
            greatest(stored.updated_at, max(event_ts)) AS updated_at,
            least(stored.created_at, min(event_ts)) IS DISTINCT FROM stored.created_at
-           OR greatest(stored.updated_at, max(event_ts)) IS DISTINCT FROM stored.updated_at AS changed
+           OR greatest(stored.updated_at, max(event_ts)) IS DISTINCT FROM stored.updated_at
+               AS changed
     FROM dim_users AS stored LEFT JOIN fact_events USING (user_id)
     GROUP BY user_id, stored.created_at, stored.updated_at"""

@@ -7,7 +7,7 @@ the last row of a user and the first row of an event win, so loading a feed agai
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventmart.functions.cells import EVENTS_LAYOUT, USERS_LAYOUT
@@ -42,15 +42,23 @@ def load_csv(
     warehouse: Warehouse, users_path: str, events_path: str, form: CsvFormat = PLAIN_CSV
 ) -> dict[str, LoadCounts]:
     """Load a users CSV and then an events CSV, publishing both or neither."""
-    users = csv_files.scan(warehouse.spark, users_path, USERS_LAYOUT, form)
-    events = csv_files.scan(warehouse.spark, events_path, EVENTS_LAYOUT, form)
     with scratch.scope(), warehouse.publishing() as draft:
+        users, events = read_delivery(warehouse.spark, users_path, events_path, form)
         return {
-            RAW_USERS.name: load_users(draft, as_feed(users), users_path),
-            RAW_EVENTS.name: load_events(draft, as_feed(events), events_path),
+            RAW_USERS.name: load_users(draft, users, users_path),
+            RAW_EVENTS.name: load_events(draft, events, events_path),
         }
 
 
+def read_delivery(
+    spark: SparkSession, users_path: str, events_path: str, form: CsvFormat = PLAIN_CSV
+) -> tuple[DataFrame, DataFrame]:
+    """A users CSV and an events CSV as feeds. Both headers are checked before either is read."""
+    users = csv_files.scan(spark, users_path, USERS_LAYOUT, form)
+    events = csv_files.scan(spark, events_path, EVENTS_LAYOUT, form)
+    return as_feed(users), as_feed(events)
+
+
 def as_feed(scanned: DataFrame, batch_no: int = 1) -> DataFrame:
     """Make one delivery, in file order, of the rows of a CSV scan."""
     return number_in_file_order(scanned, "row_pos").withColumn("batch_no", F.lit(batch_no))

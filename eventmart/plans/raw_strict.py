@@ -10,9 +10,11 @@ import logging
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventmart.errors import ConstraintError
 from eventmart.operators.ordered import total_before
 from eventmart.plans import raw, writes
 from eventmart.sources import scratch
+from eventmart.sources.csv_files import PLAIN_CSV, CsvFormat
 from eventmart.sources.warehouse import Warehouse
 from eventmart.tables import FEED_ORDER, RAW_EVENTS, RAW_USERS, Table
 
@@ -34,6 +36,17 @@ STRICT_RUNS = Table(
 )
 
 
+def load_csv(
+    warehouse: Warehouse, users_path: str, events_path: str, form: CsvFormat = PLAIN_CSV
+) -> None:
+    """Load one delivery of CSV files, failing with the reason if it stops. What it loaded stays."""
+    with scratch.scope():
+        users, events = raw.read_delivery(warehouse.spark, users_path, events_path, form)
+        run = load_strictly(warehouse, users, events).first()
+    if run and run.reason:
+        raise ConstraintError(run.reason)
+
+
 def load_strictly(
     warehouse: Warehouse, user_feed: DataFrame, event_feed: DataFrame, chunk_rows: int = CHUNK_ROWS
 ) -> DataFrame:
@@ -59,38 +72,45 @@ def load_strictly(
 
         writes.upsert(draft, RAW_USERS, users, FEED_ORDER)
         writes.insert_unseen(draft, RAW_EVENTS, events, FEED_ORDER)
-        log.info("%d deliveries are listed in %s", draft.append(STRICT_RUNS, report), STRICT_RUNS.name)
+        deliveries = draft.append(STRICT_RUNS, report)
+    log.info("%s tells how each of %d deliveries ended", STRICT_RUNS.name, deliveries)
     return draft.read_added(STRICT_RUNS, audited)
 
 
 def _find_stops(feed: DataFrame, chunk_rows: int) -> DataFrame:
     """Per delivery: its first row without an id, its last loadable row and the rows up to that."""
-    deliveries = scratch.materialize(
+    has_failed = F.col("bad_pos").isNotNull()
+    deliveries, found = scratch.materialize_measured(
         feed.groupBy("batch_no").agg(
             F.min(F.when(~raw.has_ids(feed), F.col("row_pos"))).alias("bad_pos"),
             F.max("row_pos").alias("last_pos"),
             F.count("*").alias("submitted"),
-        )
+        ),
+        long_failures=F.count_if(has_failed & (F.col("submitted") > chunk_rows)),
     )
-    failed = deliveries.where(F.col("bad_pos").isNotNull()).select("batch_no", "bad_pos")
+    failed = deliveries.where(has_failed).select("batch_no", "bad_pos")
+    if found["long_failures"]:
+        failed = failed.join(_sound_chunks(feed, failed, chunk_rows), "batch_no", "left")
+    return deliveries.where(~has_failed).unionByName(failed, allowMissingColumns=True)
 
+
+def _sound_chunks(feed: DataFrame, failed: DataFrame, chunk_rows: int) -> DataFrame:
+    """Where the last whole chunk before the bad row of a delivery ends, and after how many rows."""
     # Rows sent twice share their position, and every copy takes up room in a chunk.
-    sound_rows = scratch.materialize(
-        feed.groupBy(*FEED_ORDER)
-        .agg(F.count("*").alias("copies"))
-        .join(failed, "batch_no")
+    positions = scratch.materialize(
+        feed.join(failed, "batch_no")
         .where(F.col("row_pos") < F.col("bad_pos"))
+        .groupBy(*FEED_ORDER)
+        .agg(F.count("*").alias("copies"))
     )
-    counted = total_before(sound_rows, ["batch_no"], ["row_pos"], F.col("copies"), "before")
+    counted = total_before(positions, ["batch_no"], ["row_pos"], F.col("copies"), "before")
     through = F.col("before") + F.col("copies")
-    full_chunks = (
+    return scratch.materialize(
         counted.withColumn("chunk_end", through - through % chunk_rows)
         .where(F.col("chunk_end") > F.col("before"))
         .groupBy("batch_no")
         .agg(F.max("row_pos").alias("last_pos"), F.max("chunk_end").alias("submitted"))
     )
-    complete = deliveries.where(F.col("bad_pos").isNull())
-    return scratch.materialize(complete.unionByName(failed.join(full_chunks, "batch_no", "left")))
 
 
 def _before_stop(feed: DataFrame, stops: DataFrame) -> DataFrame:
@@ -109,16 +129,22 @@ def _outcomes(
     )
 
 
-def _report(users: DataFrame, events: DataFrame, users_before: int, events_before: int) -> DataFrame:
+def _report(
+    users: DataFrame, events: DataFrame, users_before: int, events_before: int
+) -> DataFrame:
     bad_pos = F.coalesce("users_bad_pos", "events_bad_pos")
-    failed_side = F.when(F.col("users_bad_pos").isNotNull(), "users").when(bad_pos.isNotNull(), "events")
-    so_far = Window.orderBy("batch_no")
+    side = F.when(F.col("users_bad_pos").isNull(), "events").otherwise("users")
+    reason = F.format_string("%s: no id in the row at %s", side, bad_pos)
+
+    def so_far(inserted: str) -> Column:
+        return F.sum(F.zeroifnull(inserted)).over(Window.orderBy("batch_no"))
+
     return users.join(events, "batch_no", "full").select(
         "batch_no",
-        F.coalesce(F.concat(failed_side, F.lit("_failed")), F.lit("ok")).alias("status"),
+        F.when(bad_pos.isNull(), "ok").otherwise(F.concat(side, F.lit("_failed"))).alias("status"),
         F.zeroifnull("users_submitted").alias("users_submitted"),
         F.zeroifnull("events_submitted").alias("events_submitted"),
-        (users_before + F.sum(F.zeroifnull("users_inserted")).over(so_far)).alias("users_stored"),
-        (events_before + F.sum(F.zeroifnull("events_inserted")).over(so_far)).alias("events_stored"),
-        F.concat(failed_side, F.lit(": no id in the row at "), bad_pos.cast("string")).alias("reason"),
+        (users_before + so_far("users_inserted")).alias("users_stored"),
+        (events_before + so_far("events_inserted")).alias("events_stored"),
+        F.when(bad_pos.isNotNull(), reason).alias("reason"),
     )

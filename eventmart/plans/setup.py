@@ -13,7 +13,7 @@ from eventmart.tables import LAYER_TABLES, Table
 def create_tables(warehouse: Warehouse) -> None:
     """Create the RAW, staging and DDS tables that are absent. Existing ones are not touched."""
     with warehouse.publishing() as draft:
-        draft.create(*LAYER_TABLES)
+        draft.create(*LAYER_TABLES.values())
 
 
 def describe(warehouse: Warehouse) -> DataFrame:

@@ -27,7 +27,7 @@ _STAGED_MARK = "staging/raw_folders"
 
 
 def clean_users(users: DataFrame) -> DataFrame:
-    """Strip the outer spaces of email and country, a blank one becoming null. No user is dropped."""
+    """Strip the outer spaces of email and country; a blank one becomes null. No user is dropped."""
     return users.withColumns({name: blank_to_null(F.col(name)) for name in ("email", "country")})
 
 
@@ -81,7 +81,7 @@ def insert(
 
 
 def _restamp_changes(draft: Draft, table: Table, cleaned: DataFrame, lineage: Lineage) -> None:
-    """Replace ``table`` with ``cleaned``; a row that equals its staged version keeps its lineage."""
+    """Replace ``table`` with ``cleaned``; a row equal to its staged version keeps its lineage."""
     values = F.struct(*cleaned.columns)
     staged = draft.read(table).select(table.key, values.alias("_staged"), *LINEAGE_COLUMNS)
     unchanged = values == F.col("_staged")

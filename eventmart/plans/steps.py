@@ -8,7 +8,7 @@ from eventmart.lineage import Lineage
 from eventmart.operators import constraints
 from eventmart.operators.ordered import number_rows
 from eventmart.plans import database_export, prepare, raw, staging, star, writes
-from eventmart.plans.queries import RAW, STAR, lineage_counts, staged_warehouse
+from eventmart.plans.trials import RAW, STAR, lineage_counts, staged_warehouse
 from eventmart.sources import csv_files, csv_lines, scratch, views
 from eventmart.sources.database import embedded_database
 from eventmart.sources.dataset import FIRST_LOAD, read_delivered, read_table, trial_warehouse
@@ -116,8 +116,9 @@ def write_jdbc(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def enforce_primary_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The event ids that keep RAW and the fact from being stored in one table as they are."""
-    ids = (read_table(spark, sf_dir, name).select("event_id") for name in (RAW[1], STAR[1]))
-    return constraints.key_violations(DataFrame.union(*ids), "event_id")
+    raw_ids = read_table(spark, sf_dir, "raw_events").select("event_id")
+    fact_ids = read_table(spark, sf_dir, "fact_events").select("event_id")
+    return constraints.key_violations(raw_ids.union(fact_ids), "event_id")
 
 
 def enforce_not_null(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -18,7 +18,8 @@ from eventmart.sql_parts import (
 )
 from eventmart.tables import USER_COLUMNS
 
-REQUIRE_COLUMNS_SQL = f"SELECT file_name, missing_columns FROM {headers('user_lines', USER_COLUMNS)}"
+REQUIRE_COLUMNS_SQL = f"""
+    SELECT file_name, missing_columns FROM {headers("user_lines", USER_COLUMNS)}"""
 
 CAST_ID_SQL = f"""
     SELECT line_pos, if(well_formed, event_id, NULL) AS event_id

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 
 from eventmart.errors import ConstraintError
 from eventmart.operators import constraints, merge
+from eventmart.sources import scratch
 from eventmart.sources.warehouse import Draft
 from eventmart.tables import Table
 
@@ -33,8 +34,7 @@ def upsert(draft: Draft, table: Table, rows: DataFrame, last_by: Iterable[str] =
     With ``last_by``, the last of several rows of a key wins; without it they are an error.
     """
     draft.create(table)
-    batch = merge.last_per_key(rows, [table.key], last_by) if last_by else rows
-    merged = merge.upsert(draft.read(table), batch, [table.key])
+    merged = merge.upsert(draft.read(table), rows, [table.key], last_by)
     return draft.replace(table, merged, check_key=not last_by)
 
 
@@ -44,5 +44,6 @@ def insert_unseen(draft: Draft, table: Table, rows: DataFrame, first_by: Iterabl
     With ``first_by``, the first of several rows of a key wins; without it they are an error.
     """
     draft.create(table)
-    new_rows = merge.unseen(rows, draft.read(table), table.key, first_by)
-    return draft.append(table, new_rows, check_key=not first_by)
+    with scratch.scope():
+        new_rows = merge.unseen(rows, draft.read(table), table.key, first_by)
+        return draft.append(table, new_rows, check_key=not first_by)

@@ -36,7 +36,7 @@ def type_spellings(raw_events: DataFrame) -> DataFrame:
 
 
 def repeated_actions(facts: DataFrame) -> DataFrame:
-    """Groups of facts with the same user, type and time, which differ only in their surrogate ids."""
+    """Groups of facts with the same user, type and time, stored under different surrogate ids."""
     # Few loads ever hold the same action, so a set of them saves the shuffle of a distinct count.
     loads = F.size(F.collect_set("load_ts")).cast("bigint")
     return (
@@ -97,7 +97,7 @@ def day_contents(facts: DataFrame) -> DataFrame:
 
 
 def volume_anomalies(facts: DataFrame, factor: float = 2) -> DataFrame:
-    """Flag days with over ``factor`` times more, or fewer, facts than the median of the week before.
+    """Flag days whose facts are over ``factor`` times above or below the previous week's median.
 
     Each day hands its count to the following seven, which also brings up the days without facts.
     """

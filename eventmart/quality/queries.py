@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.plans import star
-from eventmart.plans.queries import STAR, staged_warehouse
+from eventmart.plans import staging, star
 from eventmart.plans.steps import stage_events, stage_users
+from eventmart.plans.trials import RAW, STAR, load_waiting_deliveries, staged_warehouse
 from eventmart.quality import profiles, reconciliation, reports
-from eventmart.sources.dataset import read_delivered, read_table, trial_warehouse
+from eventmart.sources.dataset import FIRST_LOAD, read_delivered, read_table, trial_warehouse
 from eventmart.tables import RAW_EVENTS, RAW_USERS, STG_EVENTS, STG_USERS
 
 
@@ -16,6 +16,14 @@ def check_staging(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.staging_findings(staged_warehouse(spark, sf_dir))
 
 
+def check_staging_after_deliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The four reports on staging that is rebuilt once the waiting deliveries are in RAW."""
+    warehouse = trial_warehouse(spark, sf_dir, *RAW)
+    load_waiting_deliveries(warehouse, sf_dir)
+    staging.rebuild(warehouse, FIRST_LOAD)
+    return reports.staging_findings(warehouse)
+
+
 def check_dds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The three reports on the star as it is: sizes, orphan events and event types."""
     return reports.star_findings(trial_warehouse(spark, sf_dir, *STAR))

@@ -4,12 +4,15 @@ from eventmart.sql_parts import (
     DELIVERED_EVENTS,
     FIRST_DELIVERED_EVENTS,
     IS_VALID_EVENT,
+    LOADED_EVENTS,
+    LOADED_USERS,
     MERGED_EVENTS,
     MERGED_USERS,
     STAGED_EVENTS,
     STAGED_USERS,
     normalized,
     preferring,
+    staged_events,
 )
 
 
@@ -48,6 +51,8 @@ def star_findings(users: str, events: str) -> str:
 
 CHECK_STAGING_SQL = staging_findings(STAGED_USERS, STAGED_EVENTS)
 
+CHECK_STAGING_AFTER_DELIVERIES_SQL = staging_findings(LOADED_USERS, staged_events(LOADED_EVENTS))
+
 CHECK_DDS_SQL = star_findings("dim_users", "fact_events")
 
 CHECK_DDS_AFTER_MERGE_SQL = star_findings(MERGED_USERS, MERGED_EVENTS)

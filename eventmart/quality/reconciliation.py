@@ -81,7 +81,7 @@ def pending_user_changes(raw_users: DataFrame, dim_users: DataFrame) -> DataFram
 
 
 def type_drift(raw_events: DataFrame, facts: DataFrame) -> DataFrame:
-    """Compare each type's share of the events that wait for the merge with its share of the fact."""
+    """Compare each type's share of the events waiting for the merge with its share of the fact."""
     incoming = clean_events(raw_events).join(facts.select("event_id"), "event_id", "left_anti")
     sides = facts.select("event_type", F.lit(True).alias("is_stored")).union(
         incoming.select("event_type", F.lit(False))

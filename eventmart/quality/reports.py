@@ -115,6 +115,13 @@ def record_findings(warehouse: Warehouse, load_ts: datetime) -> DataFrame:
     return draft.read_added(FINDINGS, history)
 
 
+def in_reading_order(findings: DataFrame) -> DataFrame:
+    """Sort findings for a reader: the totals first, then the types from the most frequent down."""
+    layers = [F.desc("layer")] if "layer" in findings.columns else []
+    is_type = F.col("place").isNotNull()
+    return findings.orderBy(is_type, *layers, F.desc("report"), "place", "item")
+
+
 def _null_sums() -> list[Column]:
     return [F.sum(null_indicator(F.col(name))).alias(item) for item, name in _NULL_CHECKS.items()]
 

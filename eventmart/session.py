@@ -20,6 +20,8 @@ SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. No result depends on these settings, so any session will do."""
+    """The running session, as it is, or else a new one. No result depends on its settings."""
+    if running := SparkSession.getActiveSession():
+        return running
     builder = SparkSession.builder.appName("eventmart").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

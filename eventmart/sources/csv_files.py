@@ -91,17 +91,20 @@ def typed(cells: DataFrame, layout: Layout, form: CsvFormat) -> DataFrame:
     """Parse a batch or streaming scan that was read with :func:`text_schema`."""
     uneven = F.col(_UNEVEN_ROW)
     is_short = F.array_size(split_cells(uneven)) < len(cells.columns) - 1
+    fits = F.when(uneven.isNull() | is_short, True).otherwise(_refuse("bad row", uneven))
+    texts = {name: missing_tokens_to_null(F.col(name), form.missing_tokens) for name in layout}
 
     def value(name: str) -> Column:
-        text = missing_tokens_to_null(F.col(name), form.missing_tokens)
+        text = F.col(name)
         if form.time_format and layout[name] is parse_time:
             parsed = F.to_timestamp_ntz(text, F.lit(form.time_format))
         else:
             parsed = layout[name](text)
-        checked = F.coalesce(parsed, F.when(text.isNotNull(), _refuse(f"ill-formed {name}", text)))
-        return F.when(uneven.isNull() | is_short, checked).otherwise(_refuse("bad row", uneven))
+        checked = F.coalesce(parsed, _refuse(f"ill-formed {name}", text))
+        return F.when(F.col("_fits") & text.isNotNull(), checked).alias(name)
 
-    return with_split(cells).select(*(value(name).alias(name) for name in layout), *SPLIT_COLUMNS)
+    read = with_split(cells).withColumns(texts).withColumn("_fits", fits)
+    return read.select(*map(value, layout), *SPLIT_COLUMNS)
 
 
 def write(rows: DataFrame, path: str) -> int:

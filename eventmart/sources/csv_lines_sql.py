@@ -26,7 +26,8 @@ def as_epoch(text: str) -> str:
 def as_time(text: str) -> str:
     """A well-formed time, otherwise null."""
     shape = r"^\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?)?$"
-    return f"CASE WHEN {text} >= '0001' THEN try_cast(regexp_extract({text}, '{shape}') AS TIMESTAMP) END"
+    parsed = f"try_cast(regexp_extract({text}, '{shape}') AS TIMESTAMP)"
+    return f"CASE WHEN {text} >= '0001' THEN {parsed} END"
 
 
 def as_text(text: str) -> str:

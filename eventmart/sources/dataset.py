@@ -48,7 +48,7 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 
 
 def read_delivered(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    """A table of delivered CSV rows (the clickstream or a feed), its missing tokens read as null."""
+    """A table of delivered CSV rows (the clickstream or a feed), with missing tokens as null."""
     return without_missing_tokens(read_table(spark, sf_dir, name))
 
 

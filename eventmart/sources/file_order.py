@@ -1,9 +1,11 @@
 """Gap-free row numbers in the order of the files, without shuffling the rows."""
 
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventmart.operators.search import SortedList
 from eventmart.sources.scratch import materialize
 
 FILE = "_file"
@@ -32,20 +34,20 @@ def number_in_file_order(tagged: DataFrame, name: str, first: int = 1) -> DataFr
     """Number rows from :func:`with_split` consecutively, however Spark splits the files.
 
     The files are read once, into scratch space, and each task counts its rows as it goes. What
-    turns those counters into row numbers is one shift per split, found from the sizes of the splits.
+    turns those counters into row numbers is one shift per split, found from the splits' sizes.
     """
     rows = materialize(tagged.withColumn(name, F.monotonically_increasing_id()))
     splits = (
         rows.groupBy(*SPLIT_COLUMNS)
-        .agg(F.count("*").alias("size"), F.max(name).alias("last_counter"))
+        .agg(F.count("*").alias("size"), F.min(name).alias(name))
         .toArrow()
         .sort_by([(column, "ascending") for column in SPLIT_COLUMNS])
     )
-    last_number = pc.cumulative_sum(splits["size"], start=first - 1)
-    shift = pc.subtract(last_number, splits["last_counter"])
-    shifts = splits.select([FILE, _OFFSET]).append_column("_shift", shift)
+    first_numbers = pc.subtract(pc.cumulative_sum(splits["size"], start=first), splits["size"])
+    shifts = pa.table({name: splits[name], "shift": pc.subtract(first_numbers, splits[name])})
+    starts = SortedList(rows.sparkSession, shifts, by=[name])
     return (
-        rows.join(rows.sparkSession.createDataFrame(shifts), [FILE, _OFFSET])
-        .withColumn(name, F.col(name) + F.col("_shift"))
-        .drop("_shift", *SPLIT_COLUMNS)
+        starts.with_rank(rows.drop(*SPLIT_COLUMNS), "_split")
+        .withColumn(name, F.col(name) + starts.value_at(F.col("_split"), "shift"))
+        .drop("_split")
     )

@@ -11,7 +11,8 @@ FIRST_LOAD_TS = "TIMESTAMP '2024-02-01 00:00:00'"
 SECOND_LOAD_TS = "TIMESTAMP '2024-02-02 00:00:00'"
 LINEAGE = f"'{DEFAULT_SOURCE}' AS source, {FIRST_LOAD_TS} AS load_ts"
 IS_VALID_EVENT = (
-    "event_id IS NOT NULL AND user_id IS NOT NULL AND event_type IS NOT NULL AND event_ts IS NOT NULL"
+    "event_id IS NOT NULL AND user_id IS NOT NULL"
+    " AND event_type IS NOT NULL AND event_ts IS NOT NULL"
 )
 
 _TOKENS = ", ".join(f"'{token}'" for token in MISSING_TOKENS)

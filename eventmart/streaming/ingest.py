@@ -46,7 +46,8 @@ def prepare_events(job: StreamJob, exports: DataFrame) -> None:
     def append(draft: Draft, batch: DataFrame, _number: int) -> None:
         first_id = draft.marks.get(_NEXT_ID_MARK, 1)
         events = number_in_file_order(batch, "event_id", first_id)
-        draft.marks[_NEXT_ID_MARK] = first_id + draft.append(PREPARED_EVENTS, events, check_key=False)
+        added = draft.append(PREPARED_EVENTS, events, check_key=False)
+        draft.marks[_NEXT_ID_MARK] = first_id + added
 
     job.run(prepare.project_events(exports, *SPLIT_COLUMNS), PREPARED_EVENTS, append)
 

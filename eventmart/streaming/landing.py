@@ -24,7 +24,7 @@ def csv_stream(
     header: Sequence[str] | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Typed rows of CSV files that all have one ``header``, by default the columns of ``layout``."""
+    """Typed rows of CSV files that share one ``header``, by default the columns of ``layout``."""
     header = header or list(layout)
     require_columns(header, layout, folder)
     reader = _reader(spark, files_per_batch).options(**form.reader_options())

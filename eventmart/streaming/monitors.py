@@ -64,7 +64,7 @@ def count_flaws(job: StreamJob, events: DataFrame, known_users: DataFrame) -> No
         # Counting per user first lets the join see the busiest user once per delivery.
         per_user = batch.groupBy("batch_no", "user_id").agg(
             F.count("*").alias("rows_seen"),
-            *(F.count_if(F.isnull(name)).alias(counter) for counter, name in _NULL_COUNTERS.items()),
+            *(F.count_if(F.isnull(column)).alias(name) for name, column in _NULL_COUNTERS.items()),
             F.count_if(none_null(EVENT_COLUMNS)).alias("valid_rows"),
         )
         orphans = F.when(F.col("known"), 0).otherwise(F.col("valid_rows"))
@@ -74,7 +74,9 @@ def count_flaws(job: StreamJob, events: DataFrame, known_users: DataFrame) -> No
     DELIVERY_COUNTERS.maintain(job, events.select("batch_no", *EVENT_COLUMNS), counters_of)
 
 
-def match_users(job: StreamJob, events: DataFrame, users: DataFrame, known_users: DataFrame) -> None:
+def match_users(
+    job: StreamJob, events: DataFrame, users: DataFrame, known_users: DataFrame
+) -> None:
     """Keep in ``live.user_arrivals`` when each new user came, relative to their first event.
 
     ``status`` is ``on_time``, ``late``, ``orphan`` (no user yet) or ``no_events``. The two streams

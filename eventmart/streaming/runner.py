@@ -72,7 +72,8 @@ class StreamJob:
         return f"streams/{self.name}"
 
     def _stream_id(self) -> str:
-        return json.loads(files.read_text(self.warehouse.spark, f"{self.checkpoint}/metadata"))["id"]
+        metadata = files.read_text(self.warehouse.spark, f"{self.checkpoint}/metadata")
+        return json.loads(metadata)["id"]
 
     def _was_applied(self, progress: dict, draft: Draft) -> bool:
         applied = draft.marks.get(self._mark)

@@ -37,7 +37,8 @@ class Summary:
         """
 
         def add(draft: Draft, batch: DataFrame, _number: int) -> None:
-            draft.append(self._pending if draft.folders(self.table) else self.table, summarize(batch))
+            target = self._pending if draft.folders(self.table) else self.table
+            draft.append(target, summarize(batch))
             if self._waiting(draft) >= fold_every:
                 self._fold(draft)
 
@@ -58,7 +59,8 @@ class Summary:
         return replace(self.table, name=f"{self.table.name}_pending")
 
     def _waiting(self, snapshot: Snapshot) -> int:
-        return len(snapshot.folders(self._pending)) if self._pending.name in snapshot.tables() else 0
+        has_side_table = self._pending.name in snapshot.tables()
+        return len(snapshot.folders(self._pending)) if has_side_table else 0
 
     def _fold(self, draft: Draft) -> None:
         draft.replace(self.table, self.current(draft))

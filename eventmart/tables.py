@@ -76,4 +76,7 @@ STG_EVENTS = Table("stg.events", **_CLEAN_EVENTS)
 DIM_USERS = Table("dds.dim_users", **_CLEAN_USERS)
 FACT_EVENTS = Table("dds.fact_events", **_CLEAN_EVENTS, by_day=True)
 
-LAYER_TABLES = (RAW_USERS, RAW_EVENTS, STG_USERS, STG_EVENTS, DIM_USERS, FACT_EVENTS)
+LAYER_TABLES = {
+    table.name: table
+    for table in (RAW_USERS, RAW_EVENTS, STG_USERS, STG_EVENTS, DIM_USERS, FACT_EVENTS)
+}

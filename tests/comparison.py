@@ -21,6 +21,11 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def sql_rows(folder: str, statement: str) -> list[tuple]:
+    """The rows of :func:`run_sql` as tuples."""
+    return [tuple(row.values()) for row in run_sql(folder, statement).to_pylist()]
+
+
 def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
     """Demand the same columns, types and rows in any order, and floats equal to nine digits."""
     actual, expected = result.toArrow(), run_sql(folder, statement)
