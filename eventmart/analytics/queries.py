@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventmart.analytics import activity, items, journeys, lookups, mart, sketches, users
 from eventmart.event_types import PURCHASE
 from eventmart.functions.times import time_literal
-from eventmart.plans import star
+from eventmart.plans import maintenance
 from eventmart.sources.dataset import FIRST_LOAD, read_delivered, read_table, trial_warehouse
 from eventmart.tables import DIM_USERS, FACT_EVENTS
 
@@ -27,7 +27,7 @@ def lookup_time_range(
 ) -> DataFrame:
     """The facts of a time range, read from a fact that is first laid out by day."""
     warehouse = trial_warehouse(spark, sf_dir, "fact_events")
-    star.recluster_facts(warehouse)
+    maintenance.compact(warehouse, FACT_EVENTS)
     return lookups.facts_between(warehouse, start, end)
 
 

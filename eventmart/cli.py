@@ -36,6 +36,8 @@ _ARGUMENTS: dict[str, dict[str, dict[str, Any]]] = {
     "table": {"table": {"choices": LAYER_TABLES}},
     "name": {"name": {"choices": sorted(NAMED_QUERIES), "metavar": "name", "help": "%(choices)s"}},
     "first_id": {"--first-id": {"type": int, "default": 1, "help": "the id of the first event"}},
+    "incremental": {"--incremental": {"action": "store_true", "help": "stage only what is new"}},
+    "keep_versions": {"--keep-versions": {"type": int, "default": 10}},
     "every": {"--every": {"help": "keep running with this interval, such as '5 minutes'"}},
     "url": {"--url": {"help": "a JDBC address; by default PostgreSQL as PGHOST etc. give it"}},
     "lineage": {

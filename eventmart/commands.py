@@ -15,6 +15,7 @@ from eventmart.plans import (
     database_export,
     dirty_files,
     end_to_end,
+    maintenance,
     prepare,
     raw,
     raw_strict,
@@ -88,18 +89,28 @@ def check_dds(warehouse: Warehouse) -> DataFrame:
 
 
 def load_export(
-    warehouse: Warehouse, export: str, lineage: Lineage, first_id: int, form: CsvFormat
+    warehouse: Warehouse,
+    export: str,
+    lineage: Lineage,
+    first_id: int,
+    form: CsvFormat,
+    incremental: bool,
 ) -> DataFrame:
     """Carry a clickstream export through every layer and report on the result."""
-    findings = end_to_end.load_export(warehouse, export, lineage, first_id, form)
+    findings = end_to_end.load_export(warehouse, export, lineage, first_id, form, incremental)
     return reports.in_reading_order(findings)
 
 
 def load_delivery(
-    warehouse: Warehouse, users: str, events: str, lineage: Lineage, form: CsvFormat
+    warehouse: Warehouse,
+    users: str,
+    events: str,
+    lineage: Lineage,
+    form: CsvFormat,
+    incremental: bool,
 ) -> DataFrame:
     """Carry a users CSV and an events CSV through every layer and report on the result."""
-    findings = end_to_end.load_delivery(warehouse, users, events, lineage, form)
+    findings = end_to_end.load_delivery(warehouse, users, events, lineage, form, incremental)
     return reports.in_reading_order(findings)
 
 
@@ -132,9 +143,15 @@ def stream_events(warehouse: Warehouse, folder: str, every: str | None, form: Cs
     ingest.load_raw_events(StreamJob(warehouse, "raw_events", every), deliveries)
 
 
-def recluster(warehouse: Warehouse) -> None:
-    """Rewrite the fact as one folder, laid out by day, type and user."""
-    star.recluster_facts(warehouse)
+def compact(warehouse: Warehouse, table: str) -> None:
+    """Rewrite a layer table as one folder in its proper layout."""
+    maintenance.compact(warehouse, LAYER_TABLES[table])
+
+
+def list_expired(warehouse: Warehouse, keep_versions: int) -> None:
+    """Print the folders that no recent version needs, so that they can be removed."""
+    for folder in maintenance.expired_folders(warehouse, keep_versions):
+        print(folder)
 
 
 def backfill_orphans(warehouse: Warehouse) -> DataFrame:

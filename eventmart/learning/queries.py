@@ -44,7 +44,8 @@ def recommend_items(
     model = warehouse.snapshot()
     popular = recommendations.most_popular(model, history)
     lists = recommendations.recommend(model, history, popular)
-    recommendations.evaluate(model, history, lists, popular, later=clicks.where(~is_earlier))
+    later = clicks.where(~is_earlier)
+    _save(spark, hit_rates=recommendations.evaluate(model, history, lists, popular, later))
     return lists.select("visitorid", "place", "itemid")
 
 

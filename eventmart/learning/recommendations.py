@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.analytics.items import interactions, item_paths
+from eventmart.learning.stored import StoredAsJson
 from eventmart.operators.merge import top_per_key
 from eventmart.operators.ordered import number_rows
-from eventmart.operators.skew import join_lookup
+from eventmart.operators.skew import HotKeys, join_lookup
 from eventmart.sources.scratch import materialize, materialize_measured
 from eventmart.sources.warehouse import Snapshot, Warehouse
 from eventmart.tables import Table
@@ -35,15 +36,16 @@ NEIGHBOURS_PER_ITEM = 20
 # Added to the evidence for an item, so that the neighbours of a rarely seen one count for less.
 _SHRINKAGE = 10
 _RANKS_PER_ROW = 1024
+_POINTS_PER_UNIT = 1e12
 
 
 @dataclass(frozen=True)
-class HitCounts:
-    """Of the visitors who later took a known item that was new to them, how many had it listed."""
+class HitRates(StoredAsJson):
+    """How many visitors later took a known item new to them, and which share had it listed."""
 
     judged: int
-    model_hits: int
-    popularity_hits: int
+    model: float | None
+    popularity: float | None
 
 
 def histories(clicks: DataFrame) -> DataFrame:
@@ -80,27 +82,24 @@ def most_popular(model: Snapshot, history: DataFrame, length: int = LIST_LENGTH)
         .select("visitorid", ranks.alias("rank"))
     )
     candidates = join_lookup(wanted, model.read(POPULARITY), "rank", spread_by="visitorid")
-    return materialize(_best_unseen(candidates, history, length))
+    return _best_unseen(_as_ballots(candidates), history, length)
 
 
 def recommend(
     model: Snapshot, history: DataFrame, popular: DataFrame, length: int = LIST_LENGTH
 ) -> DataFrame:
     """Each visitor's best unseen items by ``place``, given their :func:`most_popular` ones."""
-    votes = (
-        join_lookup(history, model.read(NEIGHBOURS), "itemid", spread_by="visitorid")
-        .select("visitorid", "visits", F.inline("neighbours"))
-        .withColumn("score", F.col("score") * F.sqrt("visits"))
-    )
-    candidates = votes.unionByName(popular, allowMissingColumns=True)
-    return materialize(_best_unseen(candidates, history, length))
+    of_history = join_lookup(history, model.read(NEIGHBOURS), "itemid", spread_by="visitorid")
+    ballots = of_history.select("visitorid", F.sqrt("visits"), "neighbours")
+    return _best_unseen(_as_ballots(popular).union(ballots), history, length)
 
 
 def evaluate(
     model: Snapshot, history: DataFrame, lists: DataFrame, popular: DataFrame, later: DataFrame
-) -> HitCounts:
-    """Count and log how often ``lists`` and the ``popular`` ones foresaw the ``later`` clicks."""
+) -> HitRates:
+    """Measure and log how often ``lists`` and the ``popular`` ones foresaw the ``later`` clicks."""
     pair = ["visitorid", "itemid"]
+    listed = ("in_model", "in_popular")
     taken = materialize(interactions(later).select(*pair).distinct())
     known_items = model.read(POPULARITY).select("itemid")
     counts = (
@@ -109,12 +108,12 @@ def evaluate(
         .join(lists.select(*pair, F.col("place").alias("in_model")), pair, "left")
         .join(popular.select(*pair, F.col("place").alias("in_popular")), pair, "left")
         .groupBy("visitorid")
-        .agg(F.min("in_model").alias("in_model"), F.min("in_popular").alias("in_popular"))
+        .agg(*(F.min(name).alias(name) for name in listed))
         .join(lists.where(F.col("place") == 1), "visitorid", "left_semi")
-        .agg(F.count("*"), F.count("in_model"), F.count("in_popular"))
+        .agg(F.count("*"), *(F.try_divide(F.count(name), F.count("*")) for name in listed))
     )
-    hits = HitCounts(*counts.first())
-    log.info("hits of the recommendations: %s", asdict(hits))
+    hits = HitRates(*counts.first())
+    log.info("hit rates of the recommendations: %s", asdict(hits))
     return hits
 
 
@@ -147,17 +146,34 @@ def _popularity(history: DataFrame) -> DataFrame:
     return ranked.withColumn("score", F.col("count") / F.lit(totals["pairs"]))
 
 
-def _best_unseen(candidates: DataFrame, history: DataFrame, length: int) -> DataFrame:
-    """Add up the scores of each visitor's candidates and list the best that they have not seen."""
-    pair = ["visitorid", "itemid"]
+def _as_ballots(scored_items: DataFrame) -> DataFrame:
+    """A ballot is a ``weight`` and the ``votes`` (item and score) cast for a visitor's list."""
+    votes = F.array(F.struct("itemid", "score"))
+    return scored_items.select("visitorid", F.lit(1.0).alias("weight"), votes.alias("votes"))
+
+
+def _best_unseen(ballots: DataFrame, history: DataFrame, length: int) -> DataFrame:
+    """List the items with the most votes among those that a visitor has not seen.
+
+    The ballots of an ordinary visitor are brought together unopened and counted in one task. Only
+    the votes of the few visitors who are too big for that are shuffled one by one.
+    """
+    vetoes = _as_ballots(history.withColumn("score", F.lit(None).cast("double")))
+    heavy, ordinary = HotKeys(history, "visitorid").split(ballots.union(vetoes))
+    counted = _count_votes(ordinary.repartition("visitorid"), length)
+    return materialize(counted.union(_count_votes(heavy, length)))
+
+
+def _count_votes(ballots: DataFrame, length: int) -> DataFrame:
+    """Add up and rank the votes; one without a score strikes its item out."""
     # Whole numbers add up to the same total in any order, so ties always break the same way.
-    points = (F.col("score") * 1e12).cast("bigint")
+    points = (F.col("weight") * F.col("score") * _POINTS_PER_UNIT).cast("bigint")
     totals = (
-        candidates.select(*pair, points.alias("points"), F.lit(False).alias("seen"))
-        .union(history.select(*pair, F.lit(0), F.lit(True)))
-        .groupBy(*pair)
-        .agg((F.sum("points") / 1e12).alias("score"), F.max("seen").alias("seen"))
-        .where(~F.col("seen"))
+        ballots.select("visitorid", "weight", F.inline("votes"))
+        .groupBy("visitorid", "itemid")
+        .agg(F.sum(points).alias("points"), F.bool_or(F.col("score").isNull()).alias("vetoed"))
+        .where(~F.col("vetoed"))
     )
-    best = top_per_key(totals, ["visitorid"], [F.desc("score"), "itemid"], length, "place")
-    return best.select("visitorid", "place", "itemid", "score")
+    best = top_per_key(totals, ["visitorid"], [F.desc("points"), "itemid"], length, "place")
+    score = F.col("points") / _POINTS_PER_UNIT
+    return best.select("visitorid", "place", "itemid", score.alias("score"))

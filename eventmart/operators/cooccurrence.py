@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.operators.ordered import number_rows
+from eventmart.operators.skew import shuffle_partitions
 from eventmart.sources.scratch import materialize
 
 BLOCK_MEMBERS = 256
@@ -32,7 +33,7 @@ def count_together(
     )
     # A stated number of partitions keeps Spark from merging them: these rows are small, but each
     # stands for many pairs.
-    partitions = int(memberships.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(memberships.sparkSession)
     across_blocks = (
         later_blocks.join(blocks, [group, "_block"])
         .select("_lower", "_upper")

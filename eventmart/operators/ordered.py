@@ -11,13 +11,16 @@ Rows with equal positions share a slice; end ``order`` with a unique column to s
 from collections.abc import Callable, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from eventmart.operators.search import SortedList
 from eventmart.operators.skew import SAMPLES_PER_PIECE, sorted_sample
 
+_GROUP = "_group"
 _SLICE = "_slice"
+_INTO = "_into_slice"
 _IN_SLICE = "_in_slice"
 _CARRIED = "_carried"
 
@@ -85,23 +88,29 @@ def _fold_earlier(
     if not cut_rows.num_rows:
         whole = fold(value).over(_earlier(keys, order))
         return rows.withColumns({_IN_SLICE: whole, _CARRIED: F.lit(None)})
-    cuts = SortedList(rows.sparkSession, cut_rows, [*keys, *order])
+    opened_slices = pa.array(range(1, cut_rows.num_rows + 1), pa.int32())
+    entries = cut_rows.append_column(_INTO, opened_slices)
+    cuts = SortedList(rows.sparkSession, entries, by=[*keys, *order])
     group = F.struct(*keys) if keys else F.lit("all")
 
-    # Both broadcasts have at most two rows per cut, and the number of cuts is capped.
-    cut_groups = F.broadcast(cuts.entries.select(group.alias("_group")))
-    in_cut_group = rows.join(cut_groups, group == F.col("_group"), "left_semi") if keys else rows
-    earlier_slices = _earlier(["_group"], ["_of_slice"])
-    carried = F.broadcast(
-        cuts.with_rank(in_cut_group, _SLICE)
-        .groupBy(group.alias("_group"), F.col(_SLICE).alias("_of_slice"))
+    # Both broadcasts have one row per cut, and the number of cuts is capped.
+    at_cuts = cuts.entries.select(group.alias(_GROUP), _INTO, F.lit(True).alias("_is_cut"))
+    same_group = group == F.col(_GROUP)
+    in_cut_group = rows.join(F.broadcast(at_cuts), same_group, "left_semi") if keys else rows
+    handed_on = (
+        cuts.with_rank(in_cut_group.where(value.isNotNull()), _SLICE)
+        .groupBy(group.alias(_GROUP), (F.col(_SLICE) + 1).alias(_INTO))
         .agg(fold_of_slice.alias(_CARRIED))
-        .withColumn(_CARRIED, fold(F.col(_CARRIED)).over(earlier_slices))
+    )
+    carried = F.broadcast(
+        handed_on.unionByName(at_cuts, allowMissingColumns=True)
+        .withColumn(_CARRIED, fold(F.col(_CARRIED)).over(Window.partitionBy(_GROUP).orderBy(_INTO)))
+        .where("_is_cut")
     )
     return (
         cuts.with_rank(rows, _SLICE)
         .withColumn(_IN_SLICE, fold(value).over(_earlier([*keys, _SLICE], order)))
-        .join(carried, (group == F.col("_group")) & (F.col(_SLICE) == F.col("_of_slice")), "left")
+        .join(carried, same_group & (F.col(_SLICE) == F.col(_INTO)), "left")
     )
 
 

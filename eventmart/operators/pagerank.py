@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.operators.skew import join_lookup
-from eventmart.sources.scratch import materialize, materialize_measured
+from eventmart.operators.skew import HotKeys, shuffle_partitions
+from eventmart.sources.scratch import materialize_measured
+
+# A small graph gets fewer partitions than the session would give it.
+_EDGES_PER_PARTITION = 100_000
 
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -14,31 +17,42 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     occur as a target; a row with a null source adds one without adding an edge. A node without
     outgoing edges divides its score among all nodes.
     """
-    links = edges.where(F.col("source").isNotNull())
-    outgoing = links.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    shares = materialize(
-        join_lookup(links, outgoing, "source", spread_by="target").select(
-            F.col("source").alias("node"),
-            "target",
-            (damping * F.col("weight") / F.col("outgoing")).alias("share"),
-        )
-    )
     nodes, totals = materialize_measured(
-        edges.select(F.col("target").alias("node")).distinct(), nodes=F.count("*")
+        edges.groupBy(F.col("target").alias("node")).count(),
+        nodes=F.greatest(F.count("*"), F.lit(1)),
+        edges=F.zeroifnull(F.sum("count")),
     )
-    node_count = max(totals["nodes"], 1)
+    links = edges.where(F.col("source").isNotNull()).withColumnRenamed("source", "node")
+    hubs = HotKeys(links, "node")
+    shares = _shares(links, hubs, totals["edges"]).persist()
 
     # A score is a base that all nodes share plus what the node received over edges. Scores add up
     # to 1, so the base follows from the total received, which is measured while that is written.
-    received, base = nodes.withColumn("received", F.lit(0.0)), 1 / node_count
-    for _ in range(iterations):
-        passed_on = F.col("share") * (base + F.zeroifnull("received"))
-        received, totals = materialize_measured(
-            shares.join(received, "node", "left")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(passed_on).alias("received")),
-            received=F.sum("received"),
-        )
-        base = (1 - (totals["received"] or 0)) / node_count
+    received, base = nodes.select("node", F.lit(0.0).alias("received")), 1 / totals["nodes"]
+    try:
+        for _ in range(iterations):
+            passed_on = damping * F.col("share") * (base + F.zeroifnull("received"))
+            received, measured = materialize_measured(
+                shares.join(hubs.repeat(received), hubs.join_keys, "left")
+                .groupBy(F.col("target").alias("node"))
+                .agg(F.sum(passed_on).alias("received")),
+                total=F.zeroifnull(F.sum("received")),
+            )
+            base = (1 - measured["total"]) / totals["nodes"]
+    finally:
+        shares.unpersist()
     score = base + F.zeroifnull("received")
     return nodes.join(received, "node", "left").select("node", score.alias("score"))
+
+
+def _shares(links: DataFrame, hubs: HotKeys, size: int) -> DataFrame:
+    """Each edge's share of its source's score, arranged so that no iteration shuffles the edges."""
+    outgoing = links.groupBy("node").agg(F.sum("weight").alias("outgoing"))
+    partitions = min(size // _EDGES_PER_PARTITION + 1, shuffle_partitions(links.sparkSession))
+    return (
+        hubs.salt(links, spread_by="target")
+        .join(hubs.repeat(outgoing), hubs.join_keys)
+        .select(*hubs.join_keys, "target", (F.col("weight") / F.col("outgoing")).alias("share"))
+        .repartition(partitions, *hubs.join_keys)
+        .sortWithinPartitions(*hubs.join_keys)
+    )

@@ -1,8 +1,10 @@
 """Finding out how rows are distributed, and joining them when a few keys dominate."""
 
+import math
+from collections import Counter, defaultdict
+
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -14,6 +16,13 @@ _MOST_ROWS_PER_PIECE = 5_000_000
 MOST_PIECES = 65_536
 SAMPLES_PER_PIECE = 16
 
+SALT = "_salt"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
 
 def sorted_sample(rows: DataFrame, pieces: int | None = None) -> pa.Table:
     """A sorted sample in which every ``SAMPLES_PER_PIECE`` rows stand for one piece of work.
@@ -23,9 +32,9 @@ def sorted_sample(rows: DataFrame, pieces: int | None = None) -> pa.Table:
     """
     total = rows.count()
     if pieces is None:
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        for_balance = min(partitions * _PIECES_PER_PARTITION, total // _FEWEST_ROWS_PER_PIECE)
-        pieces = max(for_balance, total // _MOST_ROWS_PER_PIECE)
+        for_balance = shuffle_partitions(rows.sparkSession) * _PIECES_PER_PARTITION
+        for_size = total // _MOST_ROWS_PER_PIECE
+        pieces = min(max(for_balance, for_size), total // _FEWEST_ROWS_PER_PIECE)
     if pieces <= 1:
         return to_arrow_schema(rows.schema).empty_table()
     size = min(pieces, MOST_PIECES) * SAMPLES_PER_PIECE
@@ -33,6 +42,40 @@ def sorted_sample(rows: DataFrame, pieces: int | None = None) -> pa.Table:
     return sample.orderBy(*rows.columns).limit(2 * size).toArrow()
 
 
+class HotKeys:
+    """The integer or text keys that fill several pieces of a table, and how to spread their rows.
+
+    Attributes:
+        join_keys: The columns on which salted rows are joined to a repeated lookup table.
+    """
+
+    def __init__(self, rows: DataFrame, key: str, pieces: int | None = None):
+        sampled = Counter(sorted_sample(rows.select(key), pieces)[key].drop_null().to_pylist())
+        # Salts come in powers of two, so a few set lookups find those of any number of hot keys.
+        keys_by_salts = defaultdict(list)
+        for value, count in sampled.items():
+            if count >= 2 * SAMPLES_PER_PIECE:
+                keys_by_salts[2 ** math.ceil(math.log2(count / SAMPLES_PER_PIECE))].append(value)
+        choices = (F.when(F.col(key).isin(keys), salts) for salts, keys in keys_by_salts.items())
+        self._salts = F.coalesce(*choices, F.lit(1))
+        self.join_keys = [key, SALT] if keys_by_salts else [key]
+
+    def salt(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        """Deal the rows of each hot key to its salts by a column that varies within a key."""
+        return self._with_salt(rows, F.pmod(F.xxhash64(spread_by), self._salts).cast("int"))
+
+    def repeat(self, lookup: DataFrame) -> DataFrame:
+        """Repeat the row of each hot key for each of its salts."""
+        return self._with_salt(lookup, F.explode(F.sequence(F.lit(0), self._salts - 1)))
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows with a hot key, and the others."""
+        return rows.where(self._salts > 1), rows.where(self._salts == 1)
+
+    def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.withColumn(SALT, salt) if SALT in self.join_keys else rows
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -41,25 +84,10 @@ def join_lookup(
     how: str = "inner",
     pieces: int | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a table with one row per key, spreading each hot key over many tasks.
+    """Join ``rows`` to a table with one row per key, salting its :class:`HotKeys` by ``spread_by``.
 
-    The rows of a hot key are salted by a hash of ``spread_by``, a column that varies within a key,
-    and its lookup row is repeated for every salt. Adaptive execution cannot do this where a side of
-    the join is an aggregate. ``how`` may be any join type that adds no unmatched lookup rows.
+    Adaptive execution cannot split a hot key where a side of the join is an aggregate; this can.
+    ``how`` may be any join type that adds no unmatched lookup rows.
     """
-    counts = sorted_sample(rows.select(key), pieces).group_by(key).aggregate([([], "count_all")])
-    filled_pieces = pc.divide(counts["count_all"], SAMPLES_PER_PIECE)
-    salts = pa.table({key: counts[key], "_salts": filled_pieces}).filter(pc.field("_salts") > 1)
-    if not salts.num_rows:
-        return rows.join(lookup, key, how)
-
-    # There are fewer hot keys than pieces, which bounds this broadcast.
-    hot_keys = F.broadcast(rows.sparkSession.createDataFrame(salts))
-    ways = F.coalesce("_salts", F.lit(1))
-    salted = rows.join(hot_keys, key, "left").select(
-        *rows.columns, F.pmod(F.xxhash64(spread_by), ways).alias("_salt")
-    )
-    repeated = lookup.join(hot_keys, key, "left").select(
-        *lookup.columns, F.explode(F.sequence(F.lit(0), ways - 1)).alias("_salt")
-    )
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+    hot = HotKeys(rows, key, pieces)
+    return hot.salt(rows, spread_by).join(hot.repeat(lookup), hot.join_keys, how).drop(SALT)

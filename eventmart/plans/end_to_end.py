@@ -18,16 +18,19 @@ def load_export(
     lineage: Lineage | None = None,
     first_id: int = 1,
     form: CsvFormat = PLAIN_CSV,
+    incremental: bool = False,
 ) -> DataFrame:
     """Carry a clickstream export into the star schema and return the quality findings.
 
     Its events are numbered from ``first_id``. A follow-on export needs one above the stored ids,
     or its events are taken for those that are already loaded.
     """
-    output = f"{warehouse.location}/prepared"
+    output = f"{warehouse.location}/_prepared"
     prepared = prepare.split_export(warehouse.spark, export_path, output, first_id, form)
     as_written = CsvFormat(form.missing_tokens, form.multi_line)
-    return load_delivery(warehouse, prepared.users_path, prepared.events_path, lineage, as_written)
+    return load_delivery(
+        warehouse, prepared.users_path, prepared.events_path, lineage, as_written, incremental
+    )
 
 
 def load_delivery(
@@ -36,11 +39,17 @@ def load_delivery(
     events_path: str,
     lineage: Lineage | None = None,
     form: CsvFormat = PLAIN_CSV,
+    incremental: bool = False,
 ) -> DataFrame:
-    """Carry a users CSV and an events CSV into the star schema and return the quality findings."""
+    """Carry a users CSV and an events CSV into the star schema and return the quality findings.
+
+    Staging is rebuilt from all of RAW. With ``incremental`` it takes in only what is new, which is
+    the choice for a large warehouse; unchanged users then keep their earlier lineage.
+    """
+    stage = staging.catch_up if incremental else staging.rebuild
     lineage = lineage or Lineage()
     raw.load_csv(warehouse, users_path, events_path, form)
     setup.create_tables(warehouse)
-    staging.rebuild(warehouse, lineage)
+    stage(warehouse, lineage)
     star.merge_staging(warehouse)
     return reports.record_findings(warehouse, lineage.load_ts)

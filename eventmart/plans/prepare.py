@@ -50,7 +50,7 @@ def split_export(
     """
     output = files.qualified(spark, output)
     export = csv_files.scan(spark, export_path, PREPARATION_LAYOUT, form)
-    version = versions.latest(spark, output)[0] + 1
+    version = versions.latest(spark, output) + 1
     folder = f"{output}/v{version}-{uuid4().hex[:12]}"
     with scratch.scope():
         events = number_in_file_order(project_events(export, *SPLIT_COLUMNS), "event_id", first_id)
@@ -68,8 +68,8 @@ def split_export(
 
 def current_output(spark: SparkSession, output: str) -> Prepared:
     """What the last successful :func:`split_export` into ``output`` wrote."""
-    version, note = versions.latest(spark, output)
-    if not version:
+    note = versions.read(spark, output, versions.latest(spark, output))
+    if not note:
         raise FileNotFoundError(f"no export has been prepared in {output}")
     return Prepared(**note)
 

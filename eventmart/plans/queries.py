@@ -1,12 +1,10 @@
 """The batch jobs as named queries: each runs on a trial warehouse and returns its outcome."""
 
-from contextlib import suppress
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.errors import ConstraintError
 from eventmart.lineage import Lineage
 from eventmart.operators import constraints
 from eventmart.plans import (
@@ -14,6 +12,7 @@ from eventmart.plans import (
     dirty_files,
     drills,
     known_ids,
+    maintenance,
     raw,
     raw_exports,
     raw_strict,
@@ -147,9 +146,8 @@ def primary_key_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     def violations_of(name: str, table: Table) -> DataFrame:
         feed = read_table(spark, sf_dir, name)
-        with suppress(ConstraintError), warehouse.publishing() as draft:
-            writes.insert(draft, table, feed)
-        violations = constraints.key_violations(feed, table.key, *batches)
+        refused = feed.limit(0) if writes.offer(warehouse, table, feed) else feed
+        violations = constraints.key_violations(refused, table.key, *batches)
         return violations.select(F.lit(name).alias("table_name"), "*")
 
     return violations_of("user_feed", RAW_USERS).union(violations_of("event_feed", RAW_EVENTS))
@@ -158,9 +156,9 @@ def primary_key_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
 def not_null_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The RAW events for which an unfiltered insert into staging is refused."""
     events = read_table(spark, sf_dir, "raw_events")
-    with suppress(ConstraintError):
-        staging.insert(trial_warehouse(spark, sf_dir), STG_EVENTS, events, FIRST_LOAD)
-    return constraints.null_violations(events, list(EVENT_COLUMNS))
+    accepted = writes.offer(trial_warehouse(spark, sf_dir), STG_EVENTS, FIRST_LOAD.stamp(events))
+    refused = events.limit(0) if accepted else events
+    return constraints.null_violations(refused, list(EVENT_COLUMNS))
 
 
 def insert_with_defaults(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -212,7 +210,7 @@ def rerun_dds_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 def cluster_fact_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each day of the fact holds once it is laid out by day, type and user."""
     warehouse = trial_warehouse(spark, sf_dir, "fact_events")
-    star.recluster_facts(warehouse)
+    maintenance.compact(warehouse, FACT_EVENTS)
     return profiles.day_contents(warehouse.read(FACT_EVENTS))
 
 

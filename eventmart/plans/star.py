@@ -29,15 +29,6 @@ def merge_staging(warehouse: Warehouse) -> None:
     log.info("the star has %d users and gained %d events", users, events)
 
 
-def recluster_facts(warehouse: Warehouse) -> int:
-    """Rewrite the fact as one folder, laid out by day, type and user, and return its size.
-
-    Run it on an attached fact, or when many small loads have scattered each day over many files.
-    """
-    with warehouse.publishing() as draft:
-        return draft.replace(FACT_EVENTS, draft.read(FACT_EVENTS), check_key=False)
-
-
 def backfill_orphans(warehouse: Warehouse, lineage: Lineage | None = None) -> DataFrame:
     """Add a user, derived from their events, for every id that only the fact knows.
 

@@ -7,7 +7,7 @@ from eventmart.functions import cells, nulls, text, times
 from eventmart.lineage import Lineage
 from eventmart.operators import constraints
 from eventmart.operators.ordered import number_rows
-from eventmart.plans import database_export, prepare, raw, staging, star, writes
+from eventmart.plans import database_export, maintenance, prepare, raw, staging, star, writes
 from eventmart.plans.trials import RAW, STAR, lineage_counts, staged_warehouse
 from eventmart.sources import csv_files, csv_lines, scratch, views
 from eventmart.sources.database import embedded_database
@@ -115,10 +115,8 @@ def write_jdbc(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def enforce_primary_key(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The event ids that keep RAW and the fact from being stored in one table as they are."""
-    raw_ids = read_table(spark, sf_dir, "raw_events").select("event_id")
-    fact_ids = read_table(spark, sf_dir, "fact_events").select("event_id")
-    return constraints.key_violations(raw_ids.union(fact_ids), "event_id")
+    """The null and repeated ids among the delivered events."""
+    return constraints.key_violations(read_table(spark, sf_dir, "event_feed"), "event_id")
 
 
 def enforce_not_null(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -217,7 +215,7 @@ def publish_dds(spark: SparkSession, sf_dir: str) -> DataFrame:
 def cluster_event_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fact as read back from its layout by day, type and user."""
     warehouse = trial_warehouse(spark, sf_dir, "fact_events")
-    star.recluster_facts(warehouse)
+    maintenance.compact(warehouse, FACT_EVENTS)
     return warehouse.read(FACT_EVENTS)
 
 

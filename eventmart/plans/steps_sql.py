@@ -56,8 +56,9 @@ SCAN_LAYER_TABLE_SQL = "SELECT * FROM fact_events"
 WRITE_JDBC_SQL = "SELECT * FROM dim_users"
 
 ENFORCE_PRIMARY_KEY_SQL = """
-    SELECT 'duplicate_key' AS problem, event_id AS key_value, 2::BIGINT AS cnt
-    FROM raw_events SEMI JOIN fact_events USING (event_id)"""
+    SELECT if(event_id IS NULL, 'null_key', 'duplicate_key') AS problem, event_id AS key_value,
+           count(*) AS cnt
+    FROM event_feed GROUP BY event_id HAVING event_id IS NULL OR cnt > 1"""
 
 ENFORCE_NOT_NULL_SQL = """
     SELECT count(*) - count(event_id) AS event_id, count(*) - count(user_id) AS user_id,

@@ -1,5 +1,6 @@
 """The three ways in which a load changes a keyed table: insert, upsert and insert if unseen."""
 
+import logging
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -7,9 +8,11 @@ from pyspark.sql import Column, DataFrame
 from eventmart.errors import ConstraintError
 from eventmart.operators import constraints, merge
 from eventmart.sources import scratch
-from eventmart.sources.warehouse import Draft
+from eventmart.sources.warehouse import Draft, Warehouse
 from eventmart.tables import Table
 
+log = logging.getLogger(__name__)
+
 
 def insert(
     draft: Draft, table: Table, rows: DataFrame, defaults: Mapping[str, Column] | None = None
@@ -28,6 +31,22 @@ def insert(
     return draft.append(table, rows, check_key=False)
 
 
+def offer(
+    warehouse: Warehouse,
+    table: Table,
+    rows: DataFrame,
+    defaults: Mapping[str, Column] | None = None,
+) -> bool:
+    """Publish an :func:`insert` if the table accepts it. A refusal is logged instead of raised."""
+    try:
+        with warehouse.publishing() as draft:
+            insert(draft, table, rows, defaults)
+    except ConstraintError as refusal:
+        log.warning("refused an insert into %s", refusal)
+        return False
+    return True
+
+
 def upsert(draft: Draft, table: Table, rows: DataFrame, last_by: Iterable[str] = ()) -> int:
     """Add new keys and overwrite stored ones, returning the new size of the table.
 

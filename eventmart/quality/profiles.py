@@ -37,15 +37,13 @@ def type_spellings(raw_events: DataFrame) -> DataFrame:
 
 def repeated_actions(facts: DataFrame) -> DataFrame:
     """Groups of facts with the same user, type and time, stored under different surrogate ids."""
-    # Few loads ever hold the same action, so a set of them saves the shuffle of a distinct count.
-    loads = F.size(F.collect_set("load_ts")).cast("bigint")
     return (
         facts.groupBy("user_id", "event_type", "event_ts")
         .agg(
             F.count("*").alias("copies"),
             F.min("event_id").alias("first_event_id"),
             F.max("event_id").alias("last_event_id"),
-            loads.alias("loads"),
+            F.count_distinct("load_ts").alias("loads"),
         )
         .where(F.col("copies") > 1)
     )

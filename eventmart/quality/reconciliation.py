@@ -8,7 +8,7 @@ from eventmart.functions.text import names_where, normalize_text
 from eventmart.operators.merge import first_per_key
 from eventmart.operators.skew import join_lookup
 from eventmart.plans.staging import clean_events, clean_users
-from eventmart.sources.scratch import materialize_measured
+from eventmart.sources.scratch import materialize, materialize_measured
 from eventmart.tables import FEED_ORDER, USER_COLUMNS
 
 _EVENT_VALUES = ("user_id", "event_type", "event_ts")
@@ -43,7 +43,7 @@ def ignored_conflicts(feed: DataFrame, raw_events: DataFrame) -> DataFrame:
     ``kept_from`` says whether that version is ``stored`` or the first in the ``feed``. A row
     ``completes`` an event if the kept version has a null and it has none: staging loses that event.
     """
-    delivered = feed.where(none_null(["event_id", "user_id"]))
+    delivered = materialize(feed.where(none_null(["event_id", "user_id"])).distinct())
     values = F.struct(*_EVENT_VALUES)
     kept = (
         first_per_key(delivered, ["event_id"], FEED_ORDER)
@@ -54,7 +54,7 @@ def ignored_conflicts(feed: DataFrame, raw_events: DataFrame) -> DataFrame:
             F.when(F.col("stored").isNull(), "feed").otherwise("stored").alias("kept_from"),
         )
     )
-    compared = join_lookup(delivered.distinct(), kept, "event_id", spread_by="row_pos")
+    compared = join_lookup(delivered, kept, "event_id", spread_by="row_pos")
     kept_is_whole = none_null(f"kept.{name}" for name in _EVENT_VALUES)
     return compared.where(values != F.col("kept")).select(
         "row_pos",

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A year of day folders is listed faster directly than by a job with a task per folder.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
+    # A load compiles several hundred classes; with the default of 100, repeats compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -66,7 +66,8 @@ def scan(spark: SparkSession, path: str, layout: Layout, form: CsvFormat = PLAIN
     if not files.exists(spark, path):
         raise FileNotFoundError(f"there is no CSV input at {path}")
     lines = spark.read.text(path)
-    first_line = lines.where(F.trim("value") != "").first()
+    in_first_split = F.col("_metadata.file_block_start") == 0
+    first_line = lines.where(in_first_split & (F.trim("value") != "")).first()
     header = next(csv.reader([first_line.value])) if first_line else []
     require_columns(header, layout, path)
 

@@ -17,11 +17,17 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that match ``pattern``."""
+    file_system, path = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(path) or []]
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The path that sorts last among those matching ``pattern``."""
+    """The last of the :func:`matches`, without fetching the others."""
     file_system, path = _resolve(spark, pattern)
-    matches = file_system.globStatus(path)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+    found = file_system.globStatus(path)
+    return found[len(found) - 1].getPath().toString() if found else None
 
 
 def read_text(spark: SparkSession, location: str) -> str:

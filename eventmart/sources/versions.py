@@ -14,16 +14,22 @@ from eventmart.errors import ConcurrentWriteError
 from eventmart.sources import files
 
 
-def latest(spark: SparkSession, location: str) -> tuple[int, dict[str, Any]]:
-    """The highest version under ``location`` and its note; version 0 is empty."""
+def latest(spark: SparkSession, location: str) -> int:
+    """The highest version under ``location``; 0 before the first one."""
     path = files.last_match(spark, f"{location}/_versions/*.json")
-    if path is None:
-        return 0, {}
-    return int(PurePosixPath(path).stem), json.loads(files.read_text(spark, path))
+    return int(PurePosixPath(path).stem) if path else 0
+
+
+def read(spark: SparkSession, location: str, version: int) -> dict[str, Any]:
+    """The note of a version. That of version 0 is empty."""
+    return json.loads(files.read_text(spark, _path(location, version))) if version else {}
 
 
 def publish(spark: SparkSession, location: str, version: int, note: dict[str, Any]) -> None:
     """Add a version, unless another job has taken its number."""
-    path = f"{location}/_versions/{version:012d}.json"
-    if not files.create_text(spark, path, json.dumps(note, indent=1)):
+    if not files.create_text(spark, _path(location, version), json.dumps(note, indent=1)):
         raise ConcurrentWriteError(f"another job published version {version} of {location}")
+
+
+def _path(location: str, version: int) -> str:
+    return f"{location}/_versions/{version:012d}.json"

@@ -36,17 +36,21 @@ class Snapshot:
         marks: Progress that restartable jobs publish together with their rows.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, version: int | None = None):
         self.spark = spark
         self.location = location
-        self.version, note = versions.latest(spark, location)
+        self.version = versions.latest(spark, location) if version is None else version
+        note = versions.read(spark, location, self.version)
         self.marks: dict[str, Any] = note.get("marks", {})
         self._definitions: dict[str, dict] = note.get("definitions", {})
         self._folders: dict[str, list[str]] = note.get("folders", {})
 
     def tables(self) -> dict[str, Table]:
         """The tables that exist, by name."""
-        return {name: Table(**definition) for name, definition in self._definitions.items()}
+        return {
+            name: Table(**definition | {"required": tuple(definition["required"])})
+            for name, definition in self._definitions.items()
+        }
 
     def folders(self, table: Table) -> list[str]:
         """The paths that hold the rows of ``table``."""
@@ -166,9 +170,9 @@ class Warehouse:
         self.spark = spark
         self.location = files.qualified(spark, location)
 
-    def snapshot(self) -> Snapshot:
-        """The latest version. Tables that must fit together are read from one snapshot."""
-        return Snapshot(self.spark, self.location)
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """A version, by default the latest. Tables that must fit together are read from one."""
+        return Snapshot(self.spark, self.location, version)
 
     def read(self, table: Table, days: Column | None = None) -> DataFrame:
         """The published rows of one table; see :meth:`Snapshot.read`."""
@@ -188,5 +192,10 @@ class Warehouse:
             versions.publish(self.spark, self.location, draft.version + 1, draft.note())
 
 
+def version_of_run(folder: str) -> int:
+    """The version that the draft which wrote a folder was to become."""
+    return int(folder.rpartition(f"/{_RUN}v")[2].partition("-")[0])
+
+
 def _with_day(events: DataFrame) -> DataFrame:
     return events if DAY in events.columns else events.withColumn(DAY, day_of("event_ts"))

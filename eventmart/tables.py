@@ -1,7 +1,7 @@
 """The tables of the three layers: RAW (as delivered), staging (cleaned) and DDS (the star)."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 
 @dataclass(frozen=True)
@@ -17,9 +17,9 @@ class Table:
     """
 
     name: str
-    columns: Mapping[str, str] = field(hash=False)
+    columns: Mapping[str, str]
     key: str | None = None
-    required: Sequence[str] = field(default=(), compare=False)
+    required: tuple[str, ...] = ()
     by_day: bool = False
 
     @property

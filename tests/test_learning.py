@@ -160,7 +160,7 @@ def test_a_visitor_who_has_seen_nearly_everything_gets_the_rest(spark, warehouse
     taken = [(0, 2, 0, who, None, item, None) for who, item in [(1, 3002), (2, 900), (3, 1)]]
     later = frame(spark, COLUMNS["clickstream"], taken)
     hits = recommendations.evaluate(model, history, lists, popular, later)
-    assert hits == recommendations.HitCounts(judged=2, model_hits=1, popularity_hits=1)
+    assert hits == recommendations.HitRates(judged=2, model=0.5, popularity=0.5)
 
 
 def test_crawlers_and_shared_ids_stand_out_but_a_loyal_customer_does_not(spark):

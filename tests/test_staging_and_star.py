@@ -170,6 +170,6 @@ def test_an_export_runs_through_every_layer_and_a_follow_on_needs_new_ids(wareho
     end_to_end.load_export(warehouse, export, TUESDAY)
     assert rows_of(warehouse.read(FACT_EVENTS)) == first_facts
 
-    end_to_end.load_export(warehouse, export, TUESDAY, first_id=6)
+    end_to_end.load_export(warehouse, export, TUESDAY, first_id=6, incremental=True)
     assert values_of(warehouse.read(FACT_EVENTS), "event_id") == [1, 2, 3, 4, 6, 7, 8, 9]
     assert warehouse.read(reports.FINDINGS).count() == 3 * 13

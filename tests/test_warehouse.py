@@ -12,7 +12,7 @@ from eventmart.errors import (
     MissingTableError,
     WarehouseError,
 )
-from eventmart.plans import setup, writes
+from eventmart.plans import maintenance, setup, writes
 from eventmart.sources import scratch, views
 from eventmart.tables import DIM_USERS, FACT_EVENTS, LAYER_TABLES, RAW_EVENTS, RAW_USERS
 from tests.rows import at, frame, rows_of, store, values_of
@@ -69,6 +69,12 @@ def test_a_plain_insert_refuses_a_stored_key(spark, warehouse):
     assert rows_of(warehouse.read(FACT_EVENTS)) == facts(1)
 
 
+def test_an_offer_is_taken_whole_or_not_at_all(spark, warehouse):
+    assert writes.offer(warehouse, FACT_EVENTS, frame(spark, FACT_EVENTS.columns, facts(1)))
+    assert not writes.offer(warehouse, FACT_EVENTS, frame(spark, FACT_EVENTS.columns, facts(2, 2)))
+    assert rows_of(warehouse.read(FACT_EVENTS)) == facts(1)
+
+
 def test_the_slower_of_two_writers_fails_instead_of_undoing_the_faster(warehouse):
     with pytest.raises(ConcurrentWriteError), warehouse.publishing() as slower:
         slower.create(RAW_USERS)
@@ -92,6 +98,21 @@ def test_sql_finds_attached_appended_and_empty_tables_by_name(spark, warehouse,
     assert spark.table("stg.users").isEmpty()
 
 
+def test_compacting_keeps_the_rows_and_lets_their_old_folders_expire(spark, warehouse):
+    events = [(key, 7, "view", at()) for key in (3, 1, 2)]
+    for event in events:
+        with warehouse.publishing() as draft:
+            draft.append(RAW_EVENTS, frame(spark, RAW_EVENTS.columns, [event]))
+    scattered = warehouse.snapshot().folders(RAW_EVENTS)
+    assert maintenance.compact(warehouse, RAW_EVENTS) == 3
+    still_running = warehouse.draft()
+    still_running.append(RAW_EVENTS, frame(spark, RAW_EVENTS.columns, [(4, 7, "view", at())]))
+
+    assert rows_of(warehouse.read(RAW_EVENTS)) == sorted(events)
+    assert maintenance.expired_folders(warehouse, keep_versions=2) == []
+    assert maintenance.expired_folders(warehouse, keep_versions=1) == scattered
+
+
 def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
     outer = urlparse(scratch.new_folder(spark, "test")).path
     with scratch.scope():
