@@ -14,7 +14,6 @@ from eventmart.operators.cooccurrence import count_together
 from eventmart.operators.ordered import last_before
 from eventmart.operators.pagerank import pagerank
 from eventmart.operators.sessions import DEFAULT_PAUSE
-from eventmart.operators.skew import join_lookup
 from eventmart.sources.scratch import materialize
 
 
@@ -73,13 +72,11 @@ def bought_together(clicks: DataFrame) -> DataFrame:
     """The pairs of items that share a transaction, and their ``lift`` over chance."""
     baskets = materialize(clicks.select("transactionid", "itemid").dropna().distinct())
     all_baskets = baskets.agg(F.count_distinct("transactionid")).scalar()
-    per_item = baskets.groupBy("itemid").count()
-    pairs = count_together(baskets, "transactionid", "itemid").toDF("item_a", "item_b", "baskets")
-    for side, other in (("a", "b"), ("b", "a")):
-        counts = per_item.toDF(f"item_{side}", f"baskets_{side}")
-        pairs = join_lookup(materialize(pairs), counts, f"item_{side}", spread_by=f"item_{other}")
-    lift = (F.col("baskets") / F.col("baskets_a")) * (all_baskets / F.col("baskets_b"))
-    return pairs.select("item_a", "item_b", "baskets", "baskets_a", "baskets_b", lift.alias("lift"))
+    pairs = count_together(baskets, "transactionid", "itemid")
+    lift = (F.col("both") / F.col("with_a")) * (all_baskets / F.col("with_b"))
+    return pairs.withColumn("lift", lift).toDF(
+        "item_a", "item_b", "baskets", "baskets_a", "baskets_b", "lift"
+    )
 
 
 def item_paths(clicks: DataFrame) -> DataFrame:

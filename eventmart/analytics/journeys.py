@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmart.event_types import ADD_TO_CART, PURCHASE, VIEW
-from eventmart.functions.times import day_of, micros_between, period_number
-from eventmart.operators.ordered import last_before
+from eventmart.functions.times import day_of, micros_between
+from eventmart.operators.ordered import last_before, total_before
 from eventmart.operators.sessions import DEFAULT_PAUSE, sessionize
 from eventmart.operators.skew import join_lookup
 from eventmart.sources.scratch import materialize
@@ -70,34 +70,21 @@ def transitions(facts: DataFrame) -> DataFrame:
 def peak_rates(facts: DataFrame, span: timedelta = timedelta(minutes=1)) -> DataFrame:
     """Each user's most events in any ``span`` that starts at one of them, and its earliest start.
 
-    A span that starts in one period ends in the next. So each period is swept on its own: it begins
-    with all its events, loses them as the start moves on, and gains those of the next period.
+    As the start moves through time, an event enters the span that long before it happens and leaves
+    just after. So the count at any start is a running total, however dense a burst is.
     """
-    length = F.lit(span)
-    leaves = F.struct(F.col("event_ts").alias("at"), (-F.col("count")).alias("change"))
-    enters = F.struct((F.col("event_ts") - length).alias("at"), F.col("count").alias("change"))
-    changes = (
-        facts.groupBy("user_id", "event_ts")
-        .count()
-        .select("user_id", "event_ts", F.inline(F.array(leaves, enters)))
-    )
-    is_own = F.col("change") < 0
-    own_events = F.when(is_own, -F.col("change"))
-    period = period_number(F.col("event_ts"), span) - F.when(is_own, 0).otherwise(1)
-
-    sweep = Window.partitionBy("user_id", "period").orderBy("at", "change")
-    whole = sweep.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    passed = sweep.rowsBetween(Window.unboundedPreceding, -1)
-    in_span = F.sum(own_events).over(whole) + F.zeroifnull(F.sum("change").over(passed))
+    time = F.col("event_ts")
+    enters = F.struct((time - F.lit(span)).alias("at"), F.lit(1).alias("change"))
+    leaves = F.struct(time.alias("at"), F.lit(-1).alias("change"))
+    changes = facts.select("user_id", "event_id", F.inline(F.array(enters, leaves)))
     return (
-        changes.withColumn("period", period)
-        .withColumn("in_span", in_span)
-        .where(is_own)
+        total_before(changes, ["user_id"], ["at", "change", "event_id"], F.col("change"), "in_span")
+        .where(F.col("change") < 0)
         .groupBy("user_id")
         .agg(
             F.max("in_span").alias("peak"),
             F.min_by("at", F.struct(-F.col("in_span"), "at")).alias("peak_at"),
-            F.sum(own_events).alias("events"),
+            F.count("*").alias("events"),
         )
     )
 

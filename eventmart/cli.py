@@ -19,6 +19,7 @@ from eventmart.session import build_session
 from eventmart.sources.csv_files import CsvFormat
 from eventmart.sources.warehouse import Warehouse
 from eventmart.tables import LAYER_TABLES
+from eventmart.warehouse_reports import REPORTS
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +35,7 @@ _ARGUMENTS: dict[str, dict[str, dict[str, Any]]] = {
     "folder": {"folder": {}},
     "statement": {"statement": {}},
     "table": {"table": {"choices": LAYER_TABLES}},
+    "report": {"report": {"choices": REPORTS, "metavar": "report", "help": "%(choices)s"}},
     "name": {"name": {"choices": sorted(NAMED_QUERIES), "metavar": "name", "help": "%(choices)s"}},
     "first_id": {"--first-id": {"type": int, "default": 1, "help": "the id of the first event"}},
     "incremental": {"--incremental": {"action": "store_true", "help": "stage only what is new"}},

@@ -8,6 +8,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventmart import warehouse_reports
 from eventmart.functions.cells import EVENTS_LAYOUT, USERS_LAYOUT
 from eventmart.lineage import Lineage
 from eventmart.named_queries import NAMED_QUERIES
@@ -170,6 +171,11 @@ def export_raw(warehouse: Warehouse, url: str | None) -> None:
     database_export.export_tables(warehouse, database)
 
 
+def analyze(warehouse: Warehouse, report: str) -> DataFrame:
+    """Run a report or an analysis on the layer tables."""
+    return warehouse_reports.run(warehouse, report)
+
+
 def sql(warehouse: Warehouse, statement: str) -> DataFrame:
     """Run a Spark SQL query over the tables, under names such as stg.events."""
     views.register_in_catalog(warehouse.snapshot())

@@ -4,6 +4,7 @@ import logging
 from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
@@ -88,8 +89,9 @@ def train(users: DataFrame) -> ReturnModel:
         log.warning("the return model has no users to learn from")
         return ReturnModel({}, 0.0)
     fitted = LogisticRegression(regParam=0.01, tol=1e-4).fit(training)
-    weights = dict(zip(FEATURES, fitted.coefficients.toArray().tolist(), strict=True))
-    return ReturnModel(weights, fitted.intercept)
+    # The last digits follow the order in which tasks finish; without them a rerun is identical.
+    *weights, intercept = np.round([*fitted.coefficients.toArray(), fitted.intercept], 8).tolist()
+    return ReturnModel(dict(zip(FEATURES, weights, strict=True)), intercept)
 
 
 def evaluate(scored: DataFrame) -> Quality:

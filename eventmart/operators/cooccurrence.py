@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.operators.ordered import number_rows
-from eventmart.operators.skew import shuffle_partitions
+from eventmart.operators.skew import HotKeys, shuffle_partitions
 from eventmart.sources.scratch import materialize
 
 BLOCK_MEMBERS = 256
@@ -13,18 +13,13 @@ BLOCK_MEMBERS = 256
 def count_together(
     memberships: DataFrame, group: str, member: str, block_members: int = BLOCK_MEMBERS
 ) -> DataFrame:
-    """One row per two members ``a`` < ``b`` that share a group, with the number of such ``groups``.
+    """One row per two members ``a`` < ``b`` that share a group: ``both``, ``with_a``, ``with_b``.
 
-    ``memberships`` must be distinct. Every pair that is produced belongs to the result. Groups are
-    cut into blocks, and each two blocks of a group are a unit of work that any task can take, so
-    no task ever holds or pairs up a large group alone.
+    Those count the groups that hold both members and each one. ``memberships`` must be distinct.
+    Every pair that is produced belongs to the result. Groups are cut into blocks, and each two
+    blocks of a group are a unit of work, so no task ever holds or pairs up a large group alone.
     """
-    numbered = number_rows(memberships, [group], [member], "_place", first=0)
-    blocks = materialize(
-        numbered.groupBy(group, F.floor(F.col("_place") / block_members).alias("_block")).agg(
-            F.collect_list(member).alias("_lower")
-        )
-    )
+    blocks = materialize(_blocks(memberships, group, member, block_members))
     within_blocks = blocks.select("_lower", F.col("_lower").alias("_upper"))
     later_blocks = blocks.where(F.col("_block") > 0).select(
         group,
@@ -33,17 +28,30 @@ def count_together(
     )
     # A stated number of partitions keeps Spark from merging them: these rows are small, but each
     # stands for many pairs.
-    partitions = shuffle_partitions(memberships.sparkSession)
     across_blocks = (
         later_blocks.join(blocks, [group, "_block"])
         .select("_lower", "_upper")
-        .repartition(partitions, F.array_min("_lower"), F.array_min("_upper"))
+        .repartition(shuffle_partitions(memberships.sparkSession), "_lower", "_upper")
     )
     return (
         within_blocks.union(across_blocks)
-        .select(F.explode("_lower").alias("a"), "_upper")
-        .select("a", F.explode("_upper").alias("b"))
+        .select(F.inline("_lower").alias("a", "with_a"), "_upper")
+        .select("a", "with_a", F.inline("_upper").alias("b", "with_b"))
         .where(F.col("a") < F.col("b"))
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("groups"))
+        .groupBy("a", "b", "with_a", "with_b")
+        .count()
+        .select("a", "b", F.col("count").alias("both"), "with_a", "with_b")
+    )
+
+
+def _blocks(memberships: DataFrame, group: str, member: str, size: int) -> DataFrame:
+    """Ascending runs of a group's members. Each carries its count, so the pairs need no join."""
+    common = HotKeys(memberships, member)
+    counts = common.repeat(memberships.groupBy(member).count())
+    numbered = number_rows(memberships, [group], [member], "_place", first=0)
+    return (
+        common.salt(numbered, spread_by=group)
+        .join(counts, common.join_keys)
+        .groupBy(group, F.floor(F.col("_place") / size).alias("_block"))
+        .agg(F.collect_list(F.struct(member, "count")).alias("_lower"))
     )

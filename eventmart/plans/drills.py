@@ -31,11 +31,14 @@ def interrupt_raw_load(warehouse: Warehouse, feed: DataFrame, name: str) -> Data
     failing = _FailsToPublish(warehouse, raw.progress_mark(name), last_delivery)
     with suppress(PlannedFailure):
         raw.load_event_deliveries(failing, feed, name)
-    visible = warehouse.read(RAW_EVENTS).select("event_id", F.lit(True).alias("visible_after_stop"))
+    visible = set(warehouse.snapshot().folders(RAW_EVENTS))
 
     raw.load_event_deliveries(warehouse, feed, name)
-    finished = warehouse.read(RAW_EVENTS).join(visible, "event_id", "left")
-    return finished.fillna({"visible_after_stop": False})
+    finished = warehouse.snapshot()
+    added = set(finished.folders(RAW_EVENTS)) - visible
+    earlier = finished.read(RAW_EVENTS, skip=added).withColumn("visible_after_stop", F.lit(True))
+    later = finished.read(RAW_EVENTS, skip=visible).withColumn("visible_after_stop", F.lit(False))
+    return earlier.union(later)
 
 
 def interrupt_star_load(warehouse: Warehouse, lineage: Lineage) -> DataFrame:

@@ -1,13 +1,19 @@
-"""The jobs that run every layer in order. Each layer is published before the next one starts.
+"""The jobs that run every layer in order and return the quality findings.
 
-Every step can be repeated, so after a failure the whole job is simply run again.
+Each layer is published before the next one starts, and every step can be repeated, so after a
+failure the whole job is simply run again.
+
+Staging is rebuilt from all of RAW. With ``incremental`` it takes in only what is new, which is the
+choice for a large warehouse; unchanged users then keep their earlier lineage.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from eventmart.lineage import Lineage
 from eventmart.plans import prepare, raw, setup, staging, star
 from eventmart.quality import reports
+from eventmart.sources import scratch
 from eventmart.sources.csv_files import PLAIN_CSV, CsvFormat
 from eventmart.sources.warehouse import Warehouse
 
@@ -20,17 +26,18 @@ def load_export(
     form: CsvFormat = PLAIN_CSV,
     incremental: bool = False,
 ) -> DataFrame:
-    """Carry a clickstream export into the star schema and return the quality findings.
+    """Carry a clickstream export into the star schema.
 
     Its events are numbered from ``first_id``. A follow-on export needs one above the stored ids,
-    or its events are taken for those that are already loaded.
+    or its events are taken for those that are already loaded. The prepared CSVs are kept under
+    ``_prepared`` as a record of the delivery; RAW gets the same rows without parsing them again.
     """
-    output = f"{warehouse.location}/_prepared"
-    prepared = prepare.split_export(warehouse.spark, export_path, output, first_id, form)
-    as_written = CsvFormat(form.missing_tokens, form.multi_line)
-    return load_delivery(
-        warehouse, prepared.users_path, prepared.events_path, lineage, as_written, incremental
-    )
+    with scratch.scope(), warehouse.publishing() as draft:
+        users, events = prepare.read_export(warehouse.spark, export_path, first_id, form)
+        prepare.write_output(users, events, f"{warehouse.location}/_prepared")
+        raw.load_users(draft, _as_delivery(users, "user_id"), export_path)
+        raw.load_events(draft, _as_delivery(events, "event_id"), export_path)
+    return _from_raw_on(warehouse, lineage or Lineage(), incremental)
 
 
 def load_delivery(
@@ -41,15 +48,19 @@ def load_delivery(
     form: CsvFormat = PLAIN_CSV,
     incremental: bool = False,
 ) -> DataFrame:
-    """Carry a users CSV and an events CSV into the star schema and return the quality findings.
+    """Carry a users CSV and an events CSV into the star schema."""
+    raw.load_csv(warehouse, users_path, events_path, form)
+    return _from_raw_on(warehouse, lineage or Lineage(), incremental)
 
-    Staging is rebuilt from all of RAW. With ``incremental`` it takes in only what is new, which is
-    the choice for a large warehouse; unchanged users then keep their earlier lineage.
-    """
+
+def _from_raw_on(warehouse: Warehouse, lineage: Lineage, incremental: bool) -> DataFrame:
     stage = staging.catch_up if incremental else staging.rebuild
-    lineage = lineage or Lineage()
-    raw.load_csv(warehouse, users_path, events_path, form)
     setup.create_tables(warehouse)
     stage(warehouse, lineage)
     star.merge_staging(warehouse)
     return reports.record_findings(warehouse, lineage.load_ts)
+
+
+def _as_delivery(prepared: DataFrame, key: str) -> DataFrame:
+    """Prepared rows are one delivery, in the order of their keys."""
+    return prepared.withColumns({"batch_no": F.lit(1), "row_pos": F.col(key)})

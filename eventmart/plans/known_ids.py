@@ -25,7 +25,7 @@ def refresh(warehouse: Warehouse) -> None:
             return
         size, blocks = stored.count(), state["blocks"]
         if bloom.blocks_for(size) <= blocks:
-            added = draft.read_added(RAW_EVENTS, state["folders"])
+            added = draft.read(RAW_EVENTS, skip=state["folders"])
             summary = bloom.build(added, "event_id", blocks, earlier=draft.read(KNOWN_IDS))
         else:
             blocks = bloom.blocks_for(int(size * _HEADROOM))

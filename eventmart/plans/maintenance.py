@@ -1,7 +1,8 @@
 """Keeping a long-lived warehouse fast and its storage in check."""
 
 from eventmart.sources import files
-from eventmart.sources.warehouse import Warehouse, version_of_run
+from eventmart.sources.versions import RUN_PREFIX, version_of_run
+from eventmart.sources.warehouse import Warehouse
 from eventmart.tables import Table
 
 
@@ -34,5 +35,5 @@ def expired_folders(warehouse: Warehouse, keep_versions: int = 10) -> list[str]:
         for table in snapshot.tables().values()
         for folder in snapshot.folders(table)
     }
-    written = files.matches(warehouse.spark, f"{warehouse.location}/*/*/run=v*")
+    written = files.matches(warehouse.spark, f"{warehouse.location}/*/*/{RUN_PREFIX}*")
     return [path for path in written if path not in needed and version_of_run(path) <= latest]

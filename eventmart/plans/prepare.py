@@ -2,7 +2,6 @@
 
 import logging
 from dataclasses import asdict, dataclass
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,24 +42,36 @@ def split_export(
     first_id: int = 1,
     form: CsvFormat = PLAIN_CSV,
 ) -> Prepared:
-    """Write an export's events, numbered in file order, and its users as the output of ``output``.
+    """Read an export and make its users and events the output of the folder ``output``."""
+    with scratch.scope():
+        return write_output(*read_export(spark, export_path, first_id, form), output)
 
-    The whole export is read and checked before anything is written. Both data sets then replace
-    the earlier ones in one step, so :func:`current_output` never names a half-written pair.
-    """
-    output = files.qualified(spark, output)
+
+def read_export(
+    spark: SparkSession, export_path: str, first_id: int = 1, form: CsvFormat = PLAIN_CSV
+) -> tuple[DataFrame, DataFrame]:
+    """An export's users, and its events numbered in file order. All of it is checked at once."""
     export = csv_files.scan(spark, export_path, PREPARATION_LAYOUT, form)
+    events = number_in_file_order(project_events(export, *SPLIT_COLUMNS), "event_id", first_id)
+    users = project_users(scratch.materialize(activity_spans(events)))
+    return users, events.select(*EVENT_COLUMNS)
+
+
+def write_output(users: DataFrame, events: DataFrame, output: str) -> Prepared:
+    """Write both CSV data sets, the users by ascending id, replacing the older output in one step.
+
+    They go to a new folder, and only then does :func:`current_output` name them. So a failure
+    leaves the older pair in force, and a loader never gets one half of each.
+    """
+    spark = users.sparkSession
     version = versions.latest(spark, output) + 1
-    folder = f"{output}/v{version}-{uuid4().hex[:12]}"
-    with scratch.scope():
-        events = number_in_file_order(project_events(export, *SPLIT_COLUMNS), "event_id", first_id)
-        users = project_users(activity_spans(events))
-        prepared = Prepared(
-            users_path=f"{folder}/users",
-            events_path=f"{folder}/events",
-            users=csv_files.write(users.orderBy("user_id"), f"{folder}/users"),
-            events=csv_files.write(events.select(*EVENT_COLUMNS), f"{folder}/events"),
-        )
+    folder = files.qualified(spark, f"{output}/{versions.new_run_name(version)}")
+    prepared = Prepared(
+        users_path=f"{folder}/users",
+        events_path=f"{folder}/events",
+        users=csv_files.write(users.orderBy("user_id"), f"{folder}/users"),
+        events=csv_files.write(events, f"{folder}/events"),
+    )
     versions.publish(spark, output, version, asdict(prepared))
     log.info("prepared %d users and %d events in %s", prepared.users, prepared.events, folder)
     return prepared

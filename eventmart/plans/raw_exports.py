@@ -60,7 +60,7 @@ def append_with_new_ids(warehouse: Warehouse, exports: DataFrame) -> DataFrame:
         first_id = next_event_id(draft.read(RAW_EVENTS))
         events = number_rows(_as_event_feed(exports), [], list(FEED_ORDER), "event_id", first_id)
         raw.load_events(draft, scratch.materialize(events), _ORIGIN)
-    return draft.read_added(RAW_EVENTS, stored_folders)
+    return draft.read(RAW_EVENTS, skip=stored_folders)
 
 
 def next_event_id(events: DataFrame) -> int:

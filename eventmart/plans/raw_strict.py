@@ -74,7 +74,7 @@ def load_strictly(
         writes.insert_unseen(draft, RAW_EVENTS, events, FEED_ORDER)
         deliveries = draft.append(STRICT_RUNS, report)
     log.info("%s tells how each of %d deliveries ended", STRICT_RUNS.name, deliveries)
-    return draft.read_added(STRICT_RUNS, audited)
+    return draft.read(STRICT_RUNS, skip=audited)
 
 
 def _find_stops(feed: DataFrame, chunk_rows: int) -> DataFrame:

@@ -65,7 +65,7 @@ def catch_up(warehouse: Warehouse, lineage: Lineage | None = None) -> None:
 
         seen = set(staged.get(RAW_EVENTS.name, ()))
         if seen and seen.issubset(current[RAW_EVENTS.name]):
-            added = clean_events(draft.read_added(RAW_EVENTS, seen))
+            added = clean_events(draft.read(RAW_EVENTS, skip=seen))
             writes.insert_unseen(draft, STG_EVENTS, lineage.stamp(added))
         else:
             _restamp_changes(draft, STG_EVENTS, clean_events(draft.read(RAW_EVENTS)), lineage)

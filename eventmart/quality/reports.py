@@ -112,7 +112,7 @@ def record_findings(warehouse: Warehouse, load_ts: datetime) -> DataFrame:
         star = star_findings(warehouse).withColumn("layer", F.lit("dds"))
         findings = staging.unionByName(star).withColumn("load_ts", time_literal(load_ts))
         draft.append(FINDINGS, findings.hint("rebalance"))
-    return draft.read_added(FINDINGS, history)
+    return draft.read(FINDINGS, skip=history)
 
 
 def in_reading_order(findings: DataFrame) -> DataFrame:

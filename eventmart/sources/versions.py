@@ -7,12 +7,26 @@ all output of a job or none of it, and a failed job needs no clean-up.
 import json
 from pathlib import PurePosixPath
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 from eventmart.errors import ConcurrentWriteError
 from eventmart.sources import files
 
+# Spark reads several partitioned folders together only if their own names look like partitions.
+RUN_PREFIX = "run=v"
+
+
+def new_run_name(version: int) -> str:
+    """A folder name for output that is to become ``version``, different for every attempt."""
+    return f"{RUN_PREFIX}{version}-{uuid4().hex[:12]}"
+
+
+def version_of_run(folder: str) -> int:
+    """The version in a path that ends with a :func:`new_run_name`."""
+    return int(PurePosixPath(folder).name.removeprefix(RUN_PREFIX).partition("-")[0])
+
 
 def latest(spark: SparkSession, location: str) -> int:
     """The highest version under ``location``; 0 before the first one."""

@@ -10,7 +10,6 @@ from copy import deepcopy
 from dataclasses import asdict
 from functools import reduce
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +18,10 @@ from eventmart.errors import MissingTableError
 from eventmart.functions.times import day_of
 from eventmart.operators import constraints
 from eventmart.sources import files, versions
+from eventmart.sources.versions import RUN_PREFIX
 from eventmart.tables import Table
 
 DAY = "event_date"
-_RUN = "run="
 
 # Day folders serve lookups by time; within a day, file statistics serve those by type and user.
 # The id comes last so that even one user's events of one type and day spread over many files.
@@ -56,22 +55,19 @@ class Snapshot:
         """The paths that hold the rows of ``table``."""
         return self._attached(table) + self._runs(table)
 
-    def read(self, table: Table, days: Column | None = None) -> DataFrame:
+    def read(
+        self, table: Table, days: Column | None = None, skip: Collection[str] = ()
+    ) -> DataFrame:
         """The rows of ``table``.
 
-        For a table of events, ``days`` may be a condition on the column ``event_date``. Where the
-        table is laid out by day, the files of other days are then not opened.
+        Args:
+            table: The table to read.
+            days: For a table of events, a condition on the column ``event_date``. Where the table
+                is laid out by day, the files of other days are then not opened.
+            skip: Folders to leave out. Those of an earlier version leave the rows added since.
         """
-        return self._scan(table, self._attached(table), self._runs(table), days)
-
-    def read_added(self, table: Table, seen: Collection[str]) -> DataFrame:
-        """The rows appended to ``table`` since its :meth:`folders` were those in ``seen``."""
-        attached = [path for path in self._attached(table) if path not in seen]
-        return self._scan(table, attached, [path for path in self._runs(table) if path not in seen])
-
-    def _scan(
-        self, table: Table, attached: list[str], runs: list[str], days: Column | None = None
-    ) -> DataFrame:
+        attached = [path for path in self._attached(table) if path not in skip]
+        runs = [path for path in self._runs(table) if path not in skip]
         parts = [self.spark.read.schema(table.schema).parquet(path) for path in attached]
         if runs:
             reader = self.spark.read.schema(table.schema).option("basePath", self._home(table))
@@ -89,11 +85,11 @@ class Snapshot:
         return self._folders[table.name]
 
     def _attached(self, table: Table) -> list[str]:
-        return [entry for entry in self._entries(table) if not entry.startswith(_RUN)]
+        return [path for path in self._entries(table) if not path.startswith(RUN_PREFIX)]
 
     def _runs(self, table: Table) -> list[str]:
         home = self._home(table)
-        return [f"{home}/{entry}" for entry in self._entries(table) if entry.startswith(_RUN)]
+        return [f"{home}/{name}" for name in self._entries(table) if name.startswith(RUN_PREFIX)]
 
     def _home(self, table: Table) -> str:
         return f"{self.location}/{table.name.replace('.', '/')}"
@@ -142,7 +138,7 @@ class Draft(Snapshot):
         that have just grouped by the key turn it off.
         """
         self.create(table)
-        entry = f"{_RUN}v{self.version + 1}-{uuid4().hex[:12]}"
+        entry = versions.new_run_name(self.version + 1)
         folder = f"{self._home(table)}/{entry}"
         rows = rows.select(*(F.col(name).cast(kind) for name, kind in table.columns.items()))
         observation = Observation()
@@ -192,10 +188,5 @@ class Warehouse:
             versions.publish(self.spark, self.location, draft.version + 1, draft.note())
 
 
-def version_of_run(folder: str) -> int:
-    """The version that the draft which wrote a folder was to become."""
-    return int(folder.rpartition(f"/{_RUN}v")[2].partition("-")[0])
-
-
 def _with_day(events: DataFrame) -> DataFrame:
     return events if DAY in events.columns else events.withColumn(DAY, day_of("event_ts"))

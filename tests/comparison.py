@@ -30,15 +30,16 @@ def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
     """Demand the same columns, types and rows in any order, and floats equal to nine digits."""
     actual, expected = result.toArrow(), run_sql(folder, statement)
     assert _columns(actual) == _columns(expected)
-    assert actual.num_rows == expected.num_rows
+    assert actual.num_rows == expected.num_rows, folder
     floats = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     order = [(name, "ascending") for name in actual.column_names if name not in floats]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in actual.column_names:
+        where = f"{name} in {folder}"
         if name in floats:
-            np.testing.assert_allclose(actual[name], expected[name], rtol=1e-9, err_msg=name)
+            np.testing.assert_allclose(actual[name], expected[name], rtol=1e-9, err_msg=where)
         elif not actual[name].equals(expected[name]):
-            assert actual[name].to_pylist() == expected[name].to_pylist(), name
+            assert actual[name].to_pylist() == expected[name].to_pylist(), where
 
 
 def stated_queries(queries: ModuleType, statements: ModuleType) -> list[tuple[Callable, str]]:

@@ -3,7 +3,9 @@
 import pytest
 
 from eventmart.cli import main
+from eventmart.plans import setup
 from eventmart.tables import DIM_USERS, FACT_EVENTS, RAW_EVENTS, RAW_USERS
+from eventmart.warehouse_reports import REPORTS
 from tests.rows import at, rows_of, values_of, write_lines
 
 
@@ -48,6 +50,13 @@ def test_a_folder_of_events_files_is_loaded(warehouse, tmp_path, command):
     assert values_of(warehouse.read(RAW_EVENTS), "event_id") == [1]
 
 
+@pytest.mark.parametrize("report", REPORTS)
+def test_every_report_runs_on_a_new_warehouse(warehouse, report, capsys):
+    setup.create_tables(warehouse)
+    run("analyze", warehouse.location, report)
+    assert capsys.readouterr().out.startswith("+-")
+
+
 def test_a_named_query_is_shown(spark, shop_data, capsys):
     run("query", "dds_event_type_counts", shop_data)
     assert "add_to_cart" in capsys.readouterr().out

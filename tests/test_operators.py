@@ -190,7 +190,9 @@ def test_pairs_are_counted_once_however_groups_are_cut(spark, block_members):
     rows = frame(spark, PAIRS, [(group, member) for group in members for member in members[group]])
     together = Counter(pair for held in members.values() for pair in combinations(sorted(held), 2))
     result = count_together(rows, "left", "right", block_members)
-    assert rows_of(result) == sorted((*pair, count) for pair, count in together.items())
+    alone = Counter(member for held in members.values() for member in held)
+    expected = [(a, b, both, alone[a], alone[b]) for (a, b), both in together.items()]
+    assert rows_of(result) == sorted(expected)
 
 
 def test_a_bloom_filter_misses_no_id_and_passes_few_others(spark):

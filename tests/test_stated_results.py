@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what DuckDB does, on ordinary, odd and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from eventmart.analytics import queries as analytics
@@ -21,5 +23,10 @@ from tests.comparison import assert_matches_sql, stated_queries
         *stated_queries(analytics, analytics_sql),
     ],
 )
-def test_query_returns_what_its_sql_states(spark, any_data, query, statement):
-    assert_matches_sql(query(spark, any_data), any_data, statement)
+def test_query_matches_its_sql(spark, shop_data, odd_data, empty_data, query, statement):
+    def check(folder):
+        assert_matches_sql(query(spark.newSession(), folder), folder, statement)
+
+    # Jobs this small leave most cores idle, so the three data sets are checked side by side.
+    with ThreadPoolExecutor() as threads:
+        list(threads.map(check, [shop_data, odd_data, empty_data]))
