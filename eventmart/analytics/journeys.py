@@ -9,7 +9,7 @@ from eventmart.event_types import ADD_TO_CART, PURCHASE, VIEW
 from eventmart.functions.times import day_of, micros_between
 from eventmart.operators.ordered import last_before, total_before
 from eventmart.operators.sessions import DEFAULT_PAUSE, sessionize
-from eventmart.operators.skew import join_lookup
+from eventmart.operators.skew import HotKeys
 from eventmart.sources.scratch import materialize
 
 
@@ -24,13 +24,21 @@ def funnel(facts: DataFrame, within: timedelta = timedelta(days=7)) -> DataFrame
 
     Each step is the earliest one strictly after the step before, ``within`` that time of the view.
     """
-    viewed = materialize(
-        facts.where(F.col("event_type") == VIEW)
-        .groupBy("user_id")
-        .agg(F.min("event_ts").alias("entered_at"))
-    ).withColumn("reached_at", F.col("entered_at"))
-    carted = materialize(_next_step(facts, viewed, ADD_TO_CART, within))
-    purchased = _next_step(facts, carted, PURCHASE, within)
+    time, busy_users = F.col("event_ts"), HotKeys(facts, "user_id")
+
+    def next_step(reached: DataFrame, event_type: str) -> DataFrame:
+        return (
+            busy_users.join(facts.where(F.col("event_type") == event_type), reached, "event_id")
+            .where((time > F.col("reached_at")) & (time - F.col("entered_at") <= F.lit(within)))
+            .groupBy("user_id", "entered_at")
+            .agg(F.min(time).alias("reached_at"))
+        )
+
+    views = facts.where(F.col("event_type") == VIEW)
+    entries = materialize(views.groupBy("user_id").agg(F.min(time).alias("entered_at")))
+    viewed = entries.withColumn("reached_at", F.col("entered_at"))
+    carted = materialize(next_step(viewed, ADD_TO_CART))
+    purchased = next_step(carted, PURCHASE)
 
     step = F.col("step")
     seconds = micros_between(F.col("entered_at"), F.col("reached_at")) / 1e6
@@ -95,15 +103,3 @@ def fastest_users(facts: DataFrame, count: int = 100) -> DataFrame:
     top = peak_rates(facts).orderBy(*ranking).limit(count)
     place = F.row_number().over(Window.orderBy(*ranking))
     return top.select("user_id", place.alias("place"), "peak", "peak_at", "events")
-
-
-def _next_step(facts: DataFrame, reached: DataFrame, step: str, within: timedelta) -> DataFrame:
-    """Move the users who ``reached`` a step on to their first later event of a type, if in time."""
-    events = facts.where(F.col("event_type") == step).select("event_id", "user_id", "event_ts")
-    time = F.col("event_ts")
-    return (
-        join_lookup(events, reached, "user_id", spread_by="event_id")
-        .where((time > F.col("reached_at")) & (time - F.col("entered_at") <= F.lit(within)))
-        .groupBy("user_id", "entered_at")
-        .agg(F.min(time).alias("reached_at"))
-    )

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from eventmart.functions.times import day_of, time_literal
 from eventmart.operators.ordered import number_rows
-from eventmart.operators.skew import join_lookup
+from eventmart.operators.skew import HotKeys
+from eventmart.sources.scratch import materialize
 from eventmart.sources.warehouse import DAY, Warehouse
 from eventmart.tables import EVENT_COLUMNS, FACT_EVENTS
 
@@ -26,9 +27,14 @@ def recently_active_users(dim_users: DataFrame, count: int = 100) -> list[int]:
     return [row.user_id for row in latest]
 
 
+def facts_of_users(facts: DataFrame, user_ids: list[int]) -> DataFrame:
+    """The facts of the given users. The ids reach the scan, which skips the other users' data."""
+    return facts.where(F.col("user_id").isin(user_ids))
+
+
 def user_histories(facts: DataFrame, user_ids: list[int]) -> DataFrame:
     """All events of the given users, each user's numbered in time order by ``seq``."""
-    events = facts.where(F.col("user_id").isin(user_ids)).select(*EVENT_COLUMNS)
+    events = materialize(facts_of_users(facts, user_ids).select(*EVENT_COLUMNS).hint("rebalance"))
     return number_rows(events, ["user_id"], ["event_ts", "event_id"], "seq")
 
 
@@ -37,6 +43,6 @@ def facts_of_type(facts: DataFrame, dim_users: DataFrame, event_type: str) -> Da
     of_type = facts.where(F.col("event_type") == event_type)
     events = of_type.select("event_id", "user_id", "event_ts")
     users = dim_users.select("user_id", F.lit(True).alias("known"), "email", "country")
-    return join_lookup(events, users, "user_id", spread_by="event_id", how="left").select(
+    return HotKeys(facts, "user_id").join(events, users, spread_by="event_id", how="left").select(
         *events.columns, F.col("known").isNotNull().alias("known_user"), "email", "country"
     )

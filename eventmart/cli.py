@@ -41,6 +41,7 @@ _ARGUMENTS: dict[str, dict[str, dict[str, Any]]] = {
     "incremental": {"--incremental": {"action": "store_true", "help": "stage only what is new"}},
     "keep_versions": {"--keep-versions": {"type": int, "default": 10}},
     "every": {"--every": {"help": "keep running with this interval, such as '5 minutes'"}},
+    "max_files": {"--max-files": {"type": int, "help": "publish after at most this many files"}},
     "url": {"--url": {"help": "a JDBC address; by default PostgreSQL as PGHOST etc. give it"}},
     "lineage": {
         "--source": {"default": DEFAULT_SOURCE, "help": "the source label of the rows"},

@@ -41,9 +41,8 @@ def create_tables(warehouse: Warehouse) -> DataFrame:
 
 
 def attach(warehouse: Warehouse, table: str, folder: str) -> None:
-    """Make existing Parquet data part of a layer table, without copying it."""
-    with warehouse.publishing() as draft:
-        draft.attach(LAYER_TABLES[table], folder)
+    """Check existing Parquet data and make it part of a layer table, without copying it."""
+    setup.adopt(warehouse, LAYER_TABLES[table], folder)
 
 
 def prepare_export(
@@ -132,15 +131,19 @@ def ingest_events(warehouse: Warehouse, folder: str) -> DataFrame:
     return dirty_files.ingest_events(warehouse, lines).groupBy("outcome").count()
 
 
-def stream_users(warehouse: Warehouse, folder: str, every: str | None, form: CsvFormat) -> None:
+def stream_users(
+    warehouse: Warehouse, folder: str, every: str | None, max_files: int | None, form: CsvFormat
+) -> None:
     """Upsert the users files that have landed in a folder since the last time."""
-    deliveries = landing.csv_stream(warehouse.spark, folder, USERS_LAYOUT, form)
+    deliveries = landing.csv_stream(warehouse.spark, folder, USERS_LAYOUT, form, max_files)
     ingest.load_raw_users(StreamJob(warehouse, "raw_users", every), deliveries)
 
 
-def stream_events(warehouse: Warehouse, folder: str, every: str | None, form: CsvFormat) -> None:
+def stream_events(
+    warehouse: Warehouse, folder: str, every: str | None, max_files: int | None, form: CsvFormat
+) -> None:
     """Load the events files that have landed in a folder since the last time."""
-    deliveries = landing.csv_stream(warehouse.spark, folder, EVENTS_LAYOUT, form)
+    deliveries = landing.csv_stream(warehouse.spark, folder, EVENTS_LAYOUT, form, max_files)
     ingest.load_raw_events(StreamJob(warehouse, "raw_events", every), deliveries)
 
 

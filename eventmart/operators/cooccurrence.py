@@ -46,12 +46,10 @@ def count_together(
 
 def _blocks(memberships: DataFrame, group: str, member: str, size: int) -> DataFrame:
     """Ascending runs of a group's members. Each carries its count, so the pairs need no join."""
-    common = HotKeys(memberships, member)
-    counts = common.repeat(memberships.groupBy(member).count())
     numbered = number_rows(memberships, [group], [member], "_place", first=0)
     return (
-        common.salt(numbered, spread_by=group)
-        .join(counts, common.join_keys)
+        HotKeys(memberships, member)
+        .join(numbered, memberships.groupBy(member).count(), spread_by=group)
         .groupBy(group, F.floor(F.col("_place") / size).alias("_block"))
         .agg(F.collect_list(F.struct(member, "count")).alias("_lower"))
     )

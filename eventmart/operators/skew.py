@@ -21,7 +21,8 @@ SALT = "_salt"
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def sorted_sample(rows: DataFrame, pieces: int | None = None) -> pa.Table:
@@ -45,6 +46,8 @@ def sorted_sample(rows: DataFrame, pieces: int | None = None) -> pa.Table:
 class HotKeys:
     """The integer or text keys that fill several pieces of a table, and how to spread their rows.
 
+    Sampling an unfiltered table reads only its key column, and serves for any part of that table.
+
     Attributes:
         join_keys: The columns on which salted rows are joined to a repeated lookup table.
     """
@@ -60,6 +63,16 @@ class HotKeys:
         self._salts = F.coalesce(*choices, F.lit(1))
         self.join_keys = [key, SALT] if keys_by_salts else [key]
 
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, spread_by: str, how: str = "inner"
+    ) -> DataFrame:
+        """Join any rows of the sampled table to a table with one row per key.
+
+        Adaptive execution cannot split a hot key where a side of the join is an aggregate; this
+        can. ``how`` may be any join type that adds no unmatched lookup rows.
+        """
+        return self.salt(rows, spread_by).join(self.repeat(lookup), self.join_keys, how).drop(SALT)
+
     def salt(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """Deal the rows of each hot key to its salts by a column that varies within a key."""
         return self._with_salt(rows, F.pmod(F.xxhash64(spread_by), self._salts).cast("int"))
@@ -77,17 +90,7 @@ class HotKeys:
 
 
 def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    spread_by: str,
-    how: str = "inner",
-    pieces: int | None = None,
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to a table with one row per key, salting its :class:`HotKeys` by ``spread_by``.
-
-    Adaptive execution cannot split a hot key where a side of the join is an aggregate; this can.
-    ``how`` may be any join type that adds no unmatched lookup rows.
-    """
-    hot = HotKeys(rows, key, pieces)
-    return hot.salt(rows, spread_by).join(hot.repeat(lookup), hot.join_keys, how).drop(SALT)
+    """Find the hot keys of ``rows`` and :meth:`HotKeys.join` them to ``lookup``."""
+    return HotKeys(rows, key).join(rows, lookup, spread_by, how)

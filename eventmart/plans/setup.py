@@ -5,6 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventmart.errors import ConstraintError
+from eventmart.operators import constraints
 from eventmart.sources import views
 from eventmart.sources.warehouse import Warehouse
 from eventmart.tables import LAYER_TABLES, Table
@@ -16,6 +18,19 @@ def create_tables(warehouse: Warehouse) -> None:
         draft.create(*LAYER_TABLES.values())
 
 
+def adopt(warehouse: Warehouse, table: Table, path: str) -> None:
+    """Make existing Parquet data part of a table without copying it, if it fits the table."""
+    found = dict(warehouse.spark.read.parquet(path).dtypes)
+    constraints.require_columns(found, table.columns, path)
+    mistyped = {name: found[name] for name, kind in table.columns.items() if found[name] != kind}
+    if mistyped:
+        raise ConstraintError(f"{table.name}: {path} has columns of other types: {mistyped}")
+    with warehouse.publishing() as draft:
+        draft.attach(table, path)
+        constraints.enforce_key(draft.read(table), table.key, table.name)
+        constraints.enforce_not_null(draft.read(table), table.required, table.name)
+
+
 def describe(warehouse: Warehouse) -> DataFrame:
     """One row per table and column, as SQL finds them once the session's views are registered."""
     snapshot = warehouse.snapshot()

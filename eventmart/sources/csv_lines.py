@@ -64,9 +64,11 @@ def parse(
     Absent trailing cells and missing tokens are null, which is a problem only in the ``required``
     columns. All values of a line with a problem are null.
     """
-    data_lines = join_lookup(
-        lines.where(F.col("line_text") != ""), headers, "file_name", spread_by="line_pos"
-    ).where(F.col("line_pos") != F.col("header_pos"))
+    data_lines = (
+        join_lookup(lines, headers, "file_name", spread_by="line_pos")
+        .where(F.col("line_pos") != F.col("header_pos"))
+        .where(F.col("line_text") != "")
+    )
 
     cells = {name: F.try_element_at("cells", F.col("places")[name]) for name in layout}
     texts = {name: F.col(f"{name}_text") for name in layout}

@@ -17,7 +17,7 @@ from eventmart.operators.components import connected_components
 from eventmart.operators.cooccurrence import count_together
 from eventmart.operators.ordered import last_before, number_rows, total_before
 from eventmart.operators.sessions import merge_sessions, sessionize
-from eventmart.operators.skew import join_lookup
+from eventmart.operators.skew import HotKeys
 from tests.rows import at, counts_of, frame, rows_of, values_of
 
 STEPS = {"key": "bigint", "time": "bigint", "id": "bigint", "value": "bigint"}
@@ -113,7 +113,7 @@ def test_as_of_join_takes_the_latest_version_up_to_each_time(spark, steps):
 def test_a_salted_join_equals_a_plain_one(spark, steps, how):
     rows = frame(spark, STEPS, steps)
     lookup = frame(spark, {"key": "bigint", "name": "string"}, [(k, f"#{k}") for k in range(3, 30)])
-    salted = join_lookup(rows, lookup, "key", spread_by="id", how=how, pieces=20)
+    salted = HotKeys(rows, "key", pieces=20).join(rows, lookup, spread_by="id", how=how)
     assert rows_of(salted) == rows_of(rows.join(lookup, "key", how))
 
 

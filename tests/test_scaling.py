@@ -16,6 +16,7 @@ from eventmart.operators.ordered import number_rows
 from eventmart.operators.skew import join_lookup
 from eventmart.plans import steps
 from eventmart.sources import csv_files
+from eventmart.sources.dataset import read_table
 from eventmart.sources.file_order import number_in_file_order
 from eventmart.tables import FACT_EVENTS
 from tests.rows import at, counts_of, settings, store, values_of, write_lines
@@ -86,7 +87,8 @@ def test_staging_is_one_filtered_scan(spark, shop_data):
 
 
 def test_lookups_by_user_and_type_reach_the_scan(spark, shop_data):
-    assert "PushedFilters: [In(user_id" in plan_of(queries.lookup_user_events(spark, shop_data))
+    facts = read_table(spark, shop_data, "fact_events")
+    assert "PushedFilters: [In(user_id" in plan_of(lookups.facts_of_users(facts, [58, 417]))
     assert "EqualTo(event_type,purchase)" in plan_of(queries.lookup_event_type(spark, shop_data))
 
 

@@ -1,6 +1,8 @@
 """Streams over several micro-batches, restarts and replays."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 
 import pytest
@@ -157,6 +159,22 @@ def test_hourly_counts_survive_a_wrong_clock_and_a_replay(job, exports, tmp_path
     ]
 
 
+def test_a_job_with_an_interval_runs_until_it_is_stopped(spark, warehouse, exports):
+    job = StreamJob(warehouse, "test", every="100 milliseconds")
+    exports.land(click(1))
+    with ThreadPoolExecutor() as threads:
+        running = threads.submit(activity.track_spans, job, exports.stream)
+        while not spark.streams.active and not running.done():
+            time.sleep(0.05)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            was_still_running = query.isActive
+            query.stop()
+        running.result()
+    assert was_still_running
+    assert values_of(warehouse.read(activity.USER_SPANS.table), "user_id") == [1]
+
+
 def test_a_stream_refuses_to_go_on_with_the_progress_of_another(job, exports):
     with job.warehouse.publishing() as draft:
         draft.marks["streams/test"] = {"stream": "an earlier checkpoint", "batch": 0}

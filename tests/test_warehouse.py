@@ -98,6 +98,19 @@ def test_sql_finds_attached_appended_and_empty_tables_by_name(spark, warehouse,
     assert spark.table("stg.users").isEmpty()
 
 
+def test_existing_data_is_adopted_only_if_it_fits(spark, warehouse, tmp_path):
+    rows = frame(spark, FACT_EVENTS.columns, facts(1))
+    rows.write.parquet(str(tmp_path / "good"))
+    rows.withColumn("event_ts", rows.event_ts.cast("date")).write.parquet(str(tmp_path / "dated"))
+
+    setup.adopt(warehouse, FACT_EVENTS, str(tmp_path / "good"))
+    with pytest.raises(ConstraintError, match="null or repeated"):
+        setup.adopt(warehouse, FACT_EVENTS, str(tmp_path / "good"))
+    with pytest.raises(ConstraintError, match="other types"):
+        setup.adopt(warehouse, FACT_EVENTS, str(tmp_path / "dated"))
+    assert rows_of(warehouse.read(FACT_EVENTS)) == facts(1)
+
+
 def test_compacting_keeps_the_rows_and_lets_their_old_folders_expire(spark, warehouse):
     events = [(key, 7, "view", at()) for key in (3, 1, 2)]
     for event in events:
