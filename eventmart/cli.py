@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from datetime import datetime
 from typing import Any
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame
 
 from eventmart import commands
@@ -63,7 +64,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     parameters = inspect.signature(options.command).parameters
     try:
         result = options.command(**{name: _value_of(name, options) for name in parameters})
-    except (WarehouseError, FileNotFoundError, ValueError) as refusal:
+    except (WarehouseError, FileNotFoundError, ValueError, SparkRuntimeException) as refusal:
         log.error("%s", refusal)
         return 1
     if result is not None and options.save:

@@ -83,11 +83,14 @@ def _fold_earlier(
     slices: int | None,
 ) -> DataFrame:
     """Fold ``value`` over a row's predecessors, separately in its own slice and in the others."""
+    in_slice = fold(value).over(_earlier([*keys, _SLICE], order))
     sample = sorted_sample(rows.select(*keys, *order), slices)
     cut_rows = sample.take(np.arange(SAMPLES_PER_PIECE, len(sample), SAMPLES_PER_PIECE))
     if not cut_rows.num_rows:
-        whole = fold(value).over(_earlier(keys, order))
-        return rows.withColumns({_IN_SLICE: whole, _CARRIED: F.lit(None)})
+        # The rows were counted and are too few to cut, so they form a single slice.
+        few = rows.repartition(1).withColumn(_SLICE, F.spark_partition_id())
+        return few.withColumns({_IN_SLICE: in_slice, _CARRIED: F.lit(None)})
+
     opened_slices = pa.array(range(1, cut_rows.num_rows + 1), pa.int32())
     entries = cut_rows.append_column(_INTO, opened_slices)
     cuts = SortedList(rows.sparkSession, entries, by=[*keys, *order])
@@ -109,7 +112,7 @@ def _fold_earlier(
     )
     return (
         cuts.with_rank(rows, _SLICE)
-        .withColumn(_IN_SLICE, fold(value).over(_earlier([*keys, _SLICE], order)))
+        .withColumn(_IN_SLICE, in_slice)
         .join(carried, same_group & (F.col(_SLICE) == F.col(_INTO)), "left")
     )
 

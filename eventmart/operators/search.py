@@ -21,26 +21,29 @@ class SortedList:
         schema = from_arrow_schema(entries.schema, prefer_timestamp_ntz=True)
         self.entries = spark.createDataFrame(entries, schema)
         self._size = entries.num_rows
-        self._position = F.struct(*by)
+        self._position = F.struct(*by) if len(by) > 1 else F.col(by[0])
 
     def with_rank(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the number of entries at or before each row.
 
         The binary search is unrolled into a projection per step, which keeps it in generated code.
-        Do not filter on the new column: Spark would fold all steps into one huge condition.
         """
-        start = {"_list": self._sorted(self._position), "_position": self._position, name: F.lit(0)}
-        searching = rows.withColumns(start)
+        searching = rows.withColumns(
+            {"_list": self._in_order(self._position), "_position": self._position, name: F.lit(0)}
+        )
         for bit in reversed(range(self._size.bit_length())):
             step = 1 << bit
             passed = F.try_element_at("_list", F.col(name) + step) <= F.col("_position")
             searching = searching.withColumn(name, F.col(name) + F.when(passed, step).otherwise(0))
-        return searching.drop("_list", "_position")
+        # Spark would push a later filter on the rank down through all steps, doubling it at each.
+        # It never pushes one below the generator that yields its column.
+        return searching.select(*rows.columns, F.explode(F.array(name)).alias(name))
 
     def value_at(self, rank: Column, column: str) -> Column:
         """A column of the entry with the given rank, counted from 1."""
-        entry = F.struct(self._position.alias("position"), column)
-        return F.element_at(self._sorted(entry), rank)[column]
+        return F.element_at(self._in_order(F.col(column)), rank)
 
-    def _sorted(self, element: Column) -> Column:
-        return self.entries.coalesce(1).agg(F.sort_array(F.collect_list(element))).scalar()
+    def _in_order(self, value: Column) -> Column:
+        """The array of one value per entry, as a subquery, which Spark evaluates only once."""
+        entries = F.collect_list(F.struct(self._position.alias("position"), value.alias("value")))
+        return self.entries.coalesce(1).agg(F.sort_array(entries)["value"]).scalar()

@@ -2,7 +2,7 @@
 
 A delivery is taken in chunks, users before events, and stops at the first chunk that lacks an id.
 Earlier chunks stay, and later deliveries still load. Where a delivery stops does not depend on
-what is stored, so a whole backlog is judged at once and merged into RAW in a single pass.
+what is stored, so a whole backlog is checked at once and merged into RAW in a single pass.
 """
 
 import logging
@@ -21,6 +21,8 @@ from eventmart.tables import FEED_ORDER, RAW_EVENTS, RAW_USERS, Table
 log = logging.getLogger(__name__)
 
 CHUNK_ROWS = 200_000
+# Up to this many deliveries, 3 MB, their stops are broadcast and the feed is not shuffled for them.
+_BROADCAST_DELIVERIES = 100_000
 
 STRICT_RUNS = Table(
     "audit.strict_runs",
@@ -59,10 +61,9 @@ def load_strictly(
         draft.create(RAW_USERS, RAW_EVENTS, STRICT_RUNS)
         audited = draft.folders(STRICT_RUNS)
 
-        user_stops = _find_stops(user_feed, chunk_rows)
+        users, user_stops = _loadable(user_feed, chunk_rows)
         blocked = user_stops.where(F.col("bad_pos").isNotNull())
-        event_stops = _find_stops(event_feed, chunk_rows).join(blocked, "batch_no", "left_anti")
-        users, events = _before_stop(user_feed, user_stops), _before_stop(event_feed, event_stops)
+        events, event_stops = _loadable(event_feed, chunk_rows, blocked)
         report = _report(
             _outcomes("users", user_stops, users, draft.read(RAW_USERS), RAW_USERS),
             _outcomes("events", event_stops, events, draft.read(RAW_EVENTS), RAW_EVENTS),
@@ -77,8 +78,10 @@ def load_strictly(
     return draft.read(STRICT_RUNS, skip=audited)
 
 
-def _find_stops(feed: DataFrame, chunk_rows: int) -> DataFrame:
-    """Per delivery: its first row without an id, its last loadable row and the rows up to that."""
+def _loadable(
+    feed: DataFrame, chunk_rows: int, blocked: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that load, and per delivery its ``bad_pos`` and the rows ``submitted`` before it."""
     has_failed = F.col("bad_pos").isNotNull()
     deliveries, found = scratch.materialize_measured(
         feed.groupBy("batch_no").agg(
@@ -86,23 +89,28 @@ def _find_stops(feed: DataFrame, chunk_rows: int) -> DataFrame:
             F.max("row_pos").alias("last_pos"),
             F.count("*").alias("submitted"),
         ),
+        deliveries=F.count("*"),
         long_failures=F.count_if(has_failed & (F.col("submitted") > chunk_rows)),
     )
+
+    def per_row(per_delivery: DataFrame) -> DataFrame:
+        few = found["deliveries"] <= _BROADCAST_DELIVERIES
+        return feed.join(F.broadcast(per_delivery) if few else per_delivery, "batch_no")
+
     failed = deliveries.where(has_failed).select("batch_no", "bad_pos")
     if found["long_failures"]:
-        failed = failed.join(_sound_chunks(feed, failed, chunk_rows), "batch_no", "left")
-    return deliveries.where(~has_failed).unionByName(failed, allowMissingColumns=True)
+        sound_rows = per_row(failed).where(F.col("row_pos") < F.col("bad_pos"))
+        failed = failed.join(_whole_chunks(sound_rows, chunk_rows), "batch_no", "left")
+    stops = deliveries.where(~has_failed).unionByName(failed, allowMissingColumns=True)
+    if blocked is not None:
+        stops = stops.join(blocked, "batch_no", "left_anti")
+    return per_row(stops).where(F.col("row_pos") <= F.col("last_pos")).select(*feed.columns), stops
 
 
-def _sound_chunks(feed: DataFrame, failed: DataFrame, chunk_rows: int) -> DataFrame:
-    """Where the last whole chunk before the bad row of a delivery ends, and after how many rows."""
+def _whole_chunks(rows: DataFrame, chunk_rows: int) -> DataFrame:
+    """Per delivery, where its last whole chunk ends and after how many rows."""
     # Rows sent twice share their position, and every copy takes up room in a chunk.
-    positions = scratch.materialize(
-        feed.join(failed, "batch_no")
-        .where(F.col("row_pos") < F.col("bad_pos"))
-        .groupBy(*FEED_ORDER)
-        .agg(F.count("*").alias("copies"))
-    )
+    positions = scratch.materialize(rows.groupBy(*FEED_ORDER).agg(F.count("*").alias("copies")))
     counted = total_before(positions, ["batch_no"], ["row_pos"], F.col("copies"), "before")
     through = F.col("before") + F.col("copies")
     return scratch.materialize(
@@ -113,11 +121,6 @@ def _sound_chunks(feed: DataFrame, failed: DataFrame, chunk_rows: int) -> DataFr
     )
 
 
-def _before_stop(feed: DataFrame, stops: DataFrame) -> DataFrame:
-    loadable = feed.join(stops, "batch_no").where(F.col("row_pos") <= F.col("last_pos"))
-    return loadable.select(*feed.columns)
-
-
 def _outcomes(
     side: str, stops: DataFrame, loaded: DataFrame, stored: DataFrame, table: Table
 ) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 
 from eventmart.cli import main
 from eventmart.plans import setup
-from eventmart.tables import DIM_USERS, FACT_EVENTS, RAW_EVENTS, RAW_USERS
+from eventmart.tables import DIM_USERS, EXPORT_COLUMNS, FACT_EVENTS, RAW_EVENTS, RAW_USERS
 from eventmart.warehouse_reports import REPORTS
 from tests.rows import at, rows_of, values_of, write_lines
 
@@ -65,3 +65,7 @@ def test_a_named_query_is_shown(spark, shop_data, capsys):
 def test_a_refused_job_ends_with_a_message_and_a_failure_status(warehouse, tmp_path, caplog):
     assert main(["load-export", warehouse.location, str(tmp_path / "absent.csv")]) == 1
     assert "there is no CSV input" in caplog.text
+
+    bad_export = write_lines(tmp_path / "bad.csv", ",".join(EXPORT_COLUMNS), "noon,7,view,,")
+    assert main(["load-export", warehouse.location, bad_export]) == 1
+    assert "ill-formed timestamp" in caplog.text

@@ -5,6 +5,7 @@ import re
 from contextlib import redirect_stdout
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from eventmart.analytics import lookups, queries
 from eventmart.functions.cells import EVENTS_LAYOUT
 from eventmart.operators import id_sets, merge
 from eventmart.operators.ordered import number_rows
+from eventmart.operators.search import SortedList
 from eventmart.operators.skew import join_lookup
 from eventmart.plans import steps
 from eventmart.sources import csv_files
@@ -80,6 +82,13 @@ def test_numbering_a_file_shuffles_no_row(spark, tmp_path):
     assert "Exchange" not in plan_of(numbered)
 
 
+def test_filtering_on_a_rank_in_a_long_list_keeps_the_plan_small(spark):
+    boundaries = SortedList(spark, pa.table({"id": range(0, 300_000, 3)}), by=["id"])
+    ranked = boundaries.with_rank(spark.range(300_000), "rank").where("rank = 70000")
+    assert len(plan_of(ranked)) < 50_000
+    assert values_of(ranked, "id") == [209_997, 209_998, 209_999]
+
+
 def test_staging_is_one_filtered_scan(spark, shop_data):
     plan = plan_of(steps.stage_events(spark, shop_data))
     assert "PushedFilters: [IsNotNull(event_id), IsNotNull(user_id)" in plan
