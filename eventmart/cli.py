@@ -37,7 +37,7 @@ _ARGUMENTS: dict[str, dict[str, dict[str, Any]]] = {
     "statement": {"statement": {}},
     "table": {"table": {"choices": LAYER_TABLES}},
     "report": {"report": {"choices": REPORTS, "metavar": "report", "help": "%(choices)s"}},
-    "name": {"name": {"choices": sorted(NAMED_QUERIES), "metavar": "name", "help": "%(choices)s"}},
+    "name": {"name": {"choices": NAMED_QUERIES, "metavar": "name", "help": "see list-queries"}},
     "first_id": {"--first-id": {"type": int, "default": 1, "help": "the id of the first event"}},
     "incremental": {"--incremental": {"action": "store_true", "help": "stage only what is new"}},
     "keep_versions": {"--keep-versions": {"type": int, "default": 10}},

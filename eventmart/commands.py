@@ -185,6 +185,12 @@ def sql(warehouse: Warehouse, statement: str) -> DataFrame:
     return warehouse.spark.sql(statement)
 
 
+def list_queries() -> None:
+    """Print the named queries and what each returns."""
+    for name, function in NAMED_QUERIES.items():
+        print(f"{name}: {function.__doc__}")
+
+
 def query(spark: SparkSession, name: str, folder: str) -> DataFrame:
     """Run a named job, report or analysis on a folder of Parquet tables."""
     return NAMED_QUERIES[name](spark, folder)

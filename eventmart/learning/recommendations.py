@@ -35,6 +35,7 @@ NEIGHBOURS_PER_ITEM = 20
 
 # Added to the evidence for an item, so that the neighbours of a rarely seen one count for less.
 _SHRINKAGE = 10
+# Ranks are listed in runs of this length, so that no array is as long as a history.
 _RANKS_PER_ROW = 1024
 _POINTS_PER_UNIT = 1e12
 

@@ -20,6 +20,7 @@ from eventmart.tables import FEED_ORDER, RAW_EVENTS, RAW_USERS, Table
 
 log = logging.getLogger(__name__)
 
+# How many delivered rows stand or fall together.
 CHUNK_ROWS = 200_000
 # Up to this many deliveries, 3 MB, their stops are broadcast and the feed is not shuffled for them.
 _BROADCAST_DELIVERIES = 100_000

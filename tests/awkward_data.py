@@ -76,7 +76,7 @@ def tables(seed: int) -> dict[str, list[tuple]]:
     facts = {key: draw.event(nulls=0) for key in draw.sample(EVENT_IDS, 500)}
     facts |= {key: tuple(values) for key, *values in raw_events[:60] if None not in values}
     return {
-        "clickstream": [draw.click(position) for position in draw.positions(900)],
+        "clickstream": [*map(draw.click, draw.positions(900)), (2**41, 1, *[None] * 5)],
         "export_lines": draw.lines(EXPORT_COLUMNS),
         "user_lines": draw.lines(USER_COLUMNS),
         "event_lines": draw.lines(EVENT_COLUMNS),
@@ -136,7 +136,7 @@ class _Draw(random.Random):
         return position, self.choice([-2, 1, 4]), *map(self.maybe, values), transaction
 
     def feed(self, batches, batch_with_nulls, values):
-        rows = []
+        rows = [(batch_with_nulls, 2**41, *(None for _ in values()))]
         for position in self.positions(150):
             batch, row = self.choice(batches), list(values())
             if batch == batch_with_nulls:

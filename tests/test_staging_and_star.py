@@ -96,6 +96,19 @@ def test_catching_up_with_rewritten_raw_restamps_only_real_changes(loaded):
     assert rows_of(loaded.read(STG_EVENTS), "event_id", "source") == [(1, "shop"), (3, "app")]
 
 
+def test_a_merge_reads_merged_staging_again_only_if_the_fact_was_replaced(loaded, tmp_path):
+    run_load(loaded, MONDAY)
+    store(loaded, FACT_EVENTS, [])
+    star.merge_staging(loaded)
+    assert values_of(loaded.read(FACT_EVENTS), "event_id") == [1, 2]
+
+    for path in tmp_path.glob("warehouse/stg/events/*/*.parquet"):
+        # Damaged on purpose: opening this file would fail the merge.
+        path.write_bytes(b"?" * path.stat().st_size)
+    star.merge_staging(loaded)
+    assert values_of(loaded.read(FACT_EVENTS), "event_id") == [1, 2]
+
+
 def test_a_default_fills_an_omitted_column_but_not_an_explicit_null(spark, warehouse):
     def user(key, source):
         return frame(spark, USER_COLUMNS | {"source": "string"}, [(key, *[None] * 4, source)])
