@@ -47,6 +47,15 @@ def upsert(
     return winners.select(*stored.columns).unionByName(untouched)
 
 
+def narrowed(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """A part of ``stored`` that has every row whose id is in ``batch``, found without a shuffle.
+
+    Use it before an outer or anti join, where Spark cannot broadcast the batch and would shuffle
+    all of ``stored`` however small the batch is.
+    """
+    return _narrow(stored, batch, key, BROADCAST_IDS)[0]
+
+
 def unseen(
     batch: DataFrame,
     stored: DataFrame,
@@ -56,18 +65,26 @@ def unseen(
 ) -> DataFrame:
     """The rows of ``batch`` whose integer id is not stored; with ``first_by``, the first of each.
 
-    A plain anti join would shuffle every stored id for even the smallest batch. Here only stored
-    ids within the range of the batch are read, which skips most files when ids grow over time.
-    They meet the ids of a small batch by broadcast, and those of a large one as packed sets.
+    Neither table is shuffled to find them: the :func:`narrowed` stored ids meet those of a small
+    batch by broadcast, and those of a large one as packed sets.
     """
+    near, is_small = _narrow(stored.select(key), batch, key, broadcast_ids)
+    if not is_small:
+        return _unseen_by_sets(batch, near, key, first_by)
+    # These ids are all in the batch, so there are no more of them than it was counted to have.
+    new_rows = batch.join(F.broadcast(near.distinct()), key, "left_anti")
+    return first_per_key(new_rows, [key], first_by) if first_by else new_rows
+
+
+def _narrow(
+    stored: DataFrame, batch: DataFrame, key: str, broadcast_ids: int
+) -> tuple[DataFrame, bool]:
+    """Keep the batch's range of ids, which skips most files, or for a small batch just its ids."""
     size, low, high = batch.agg(F.count(key), F.min(key), F.max(key)).first()
-    in_range = stored.select(key).where(F.col(key).between(low, high))
+    in_range = stored.where(F.col(key).between(low, high))
     if size > broadcast_ids:
-        return _unseen_by_sets(batch, in_range, key, first_by)
-    # Stored ids are unique, so no more of them match than the batch has rows.
-    known = F.broadcast(in_range.join(F.broadcast(batch.select(key)), key, "left_semi"))
-    new_rows = batch.join(known, key, "left_anti")
-    return first_per_key(new_rows, [key], first_by) if first_by else new_rows
+        return in_range, False
+    return in_range.join(F.broadcast(batch.select(key).dropna()), key, "left_semi"), True
 
 
 def _unseen_by_sets(

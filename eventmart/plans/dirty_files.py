@@ -69,11 +69,13 @@ def ingest_users(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """
     with warehouse.publishing() as draft:
         draft.create(RAW_USERS)
-        stored = draft.read(RAW_USERS).select("user_id", F.lit("updated").alias("outcome"))
         parsed = _parse(draft, lines, USERS_LAYOUT, required=["user_id"], origin="users files")
-        last_lines = merge.last_per_key(_usable(parsed, USERS_LAYOUT), ["user_id"], ["line_pos"])
+        usable = _usable(parsed, USERS_LAYOUT)
+        stored = merge.narrowed(draft.read(RAW_USERS), usable, "user_id")
         winners = materialize(
-            last_lines.join(stored, "user_id", "left").fillna({"outcome": "inserted"})
+            merge.last_per_key(usable, ["user_id"], ["line_pos"])
+            .join(stored.select("user_id", F.lit("updated").alias("outcome")), "user_id", "left")
+            .fillna({"outcome": "inserted"})
         )
         writes.upsert(draft, RAW_USERS, winners)
     return _with_outcomes(parsed, winners, USERS_LAYOUT, losers="superseded")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from eventmart.functions.cells import EVENTS_LAYOUT, USERS_LAYOUT
 from eventmart.functions.nulls import none_null
 from eventmart.functions.text import names_where
+from eventmart.operators import merge
 from eventmart.plans import quarantine, writes
 from eventmart.sources import csv_files, scratch
 from eventmart.sources.csv_files import PLAIN_CSV, CsvFormat
@@ -109,11 +110,9 @@ def account_for(feed: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
     A key is inserted by the first delivery that submits it, so one pass settles all deliveries.
     """
     accepted = has_ids(feed)
+    submitted = feed.where(accepted).select(table.key, "batch_no")
     inserted = (
-        feed.where(accepted)
-        .groupBy(table.key)
-        .agg(F.min("batch_no").alias("batch_no"))
-        .join(stored.select(table.key), table.key, "left_anti")
+        merge.unseen(submitted, stored, table.key, first_by=["batch_no"])
         .groupBy("batch_no")
         .agg(F.count("*").alias("rows_inserted"))
     )

@@ -24,10 +24,9 @@ def insert(
     draft.create(table)
     rows = constraints.with_defaults(rows, defaults or {})
     constraints.require_columns(rows.columns, table.columns, f"the insert into {table.name}")
-    constraints.enforce_key(rows, table.key, table.name)
+    all_keys = rows.select(table.key).union(draft.read(table).select(table.key))
+    constraints.enforce_key(all_keys, table.key, table.name)
     constraints.enforce_not_null(rows, table.required, table.name)
-    if not draft.read(table).join(rows.select(table.key), table.key, "left_semi").isEmpty():
-        raise ConstraintError(f"{table.name}: an inserted {table.key} is stored already")
     return draft.append(table, rows, check_key=False)
 
 

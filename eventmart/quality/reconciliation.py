@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from eventmart.functions.nulls import differs, none_null
 from eventmart.functions.text import names_where, normalize_text
-from eventmart.operators.merge import first_per_key
+from eventmart.operators.merge import first_per_key, narrowed, unseen
 from eventmart.operators.skew import join_lookup
 from eventmart.plans.staging import clean_events, clean_users
 from eventmart.sources.scratch import materialize, materialize_measured
@@ -45,9 +45,10 @@ def ignored_conflicts(feed: DataFrame, raw_events: DataFrame) -> DataFrame:
     """
     delivered = materialize(feed.where(none_null(["event_id", "user_id"])).distinct())
     values = F.struct(*_EVENT_VALUES)
+    stored = narrowed(raw_events, delivered, "event_id")
     kept = (
         first_per_key(delivered, ["event_id"], FEED_ORDER)
-        .join(raw_events.select("event_id", values.alias("stored")), "event_id", "left")
+        .join(stored.select("event_id", values.alias("stored")), "event_id", "left")
         .select(
             "event_id",
             F.coalesce("stored", values).alias("kept"),
@@ -82,7 +83,7 @@ def pending_user_changes(raw_users: DataFrame, dim_users: DataFrame) -> DataFram
 
 def type_drift(raw_events: DataFrame, facts: DataFrame) -> DataFrame:
     """Compare each type's share of the events waiting for the merge with its share of the fact."""
-    incoming = clean_events(raw_events).join(facts.select("event_id"), "event_id", "left_anti")
+    incoming = clean_events(unseen(raw_events, facts, "event_id"))
     sides = facts.select("event_type", F.lit(True).alias("is_stored")).union(
         incoming.select("event_type", F.lit(False))
     )

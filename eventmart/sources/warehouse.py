@@ -74,7 +74,7 @@ class Snapshot:
             parts.append(reader.parquet(*runs))
         if not parts:
             nulls = (F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items())
-            return self.spark.range(0).select(*nulls)
+            return self.spark.range(1).select(*nulls).limit(0)
         if days is not None:
             parts = [_with_day(part).where(days) for part in parts]
         return reduce(DataFrame.union, (part.select(*table.columns) for part in parts))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.functions.nulls import none_null
+from eventmart.operators.merge import narrowed
 from eventmart.streaming.runner import StreamJob
 from eventmart.streaming.summary import Summary
 from eventmart.tables import EVENT_COLUMNS, Table
@@ -58,9 +59,9 @@ USER_ARRIVALS = Summary(
 
 def count_flaws(job: StreamJob, events: DataFrame, known_users: DataFrame) -> None:
     """Keep the rows, nulls and orphan events of each delivery in ``live.delivery_counters``."""
-    known = known_users.select("user_id", F.lit(True).alias("known"))
 
     def counters_of(batch: DataFrame) -> DataFrame:
+        known = _known_in(batch, known_users).withColumn("known", F.lit(True))
         # Counting per user first lets the join see the busiest user once per delivery.
         per_user = batch.groupBy("batch_no", "user_id").agg(
             F.count("*").alias("rows_seen"),
@@ -68,8 +69,8 @@ def count_flaws(job: StreamJob, events: DataFrame, known_users: DataFrame) -> No
             F.count_if(none_null(EVENT_COLUMNS)).alias("valid_rows"),
         )
         orphans = F.when(F.col("known"), 0).otherwise(F.col("valid_rows"))
-        judged = per_user.join(known, "user_id", "left").withColumn("orphan_events", orphans)
-        return _add_counters(judged)
+        matched = per_user.join(known, "user_id", "left").withColumn("orphan_events", orphans)
+        return _add_counters(matched)
 
     DELIVERY_COUNTERS.maintain(job, events.select("batch_no", *EVENT_COLUMNS), counters_of)
 
@@ -91,6 +92,10 @@ def match_users(
     sightings = of_events.unionByName(of_users, allowMissingColumns=True)
 
     def arrivals_of(batch: DataFrame) -> DataFrame:
-        return _merge_arrivals(batch).join(known_users.select("user_id"), "user_id", "left_anti")
+        return _merge_arrivals(batch).join(_known_in(batch, known_users), "user_id", "left_anti")
 
     USER_ARRIVALS.maintain(job, sightings.where(F.col("user_id").isNotNull()), arrivals_of)
+
+
+def _known_in(batch: DataFrame, known_users: DataFrame) -> DataFrame:
+    return narrowed(known_users.select("user_id"), batch, "user_id")

@@ -64,7 +64,7 @@ def test_a_broken_constraint_publishes_no_table_of_the_draft(spark, warehouse, r
 
 def test_a_plain_insert_refuses_a_stored_key(spark, warehouse):
     store(warehouse, FACT_EVENTS, facts(1))
-    with pytest.raises(ConstraintError, match="stored already"), warehouse.publishing() as draft:
+    with pytest.raises(ConstraintError, match=r"repeated.*\[1]"), warehouse.publishing() as draft:
         writes.insert(draft, FACT_EVENTS, frame(spark, FACT_EVENTS.columns, facts(1, 2)))
     assert rows_of(warehouse.read(FACT_EVENTS)) == facts(1)
 
