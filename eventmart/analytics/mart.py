@@ -2,11 +2,11 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.functions.times import day_of, time_literal
-from eventmart.sources.warehouse import DAY, Warehouse
+from eventmart.sources.warehouse import DAY, Draft, Warehouse
 from eventmart.tables import FACT_EVENTS, Table
 
 DAILY_ACTIVITY = Table(
@@ -20,36 +20,49 @@ DAILY_ACTIVITY = Table(
     },
 )
 
+_JOB = "daily_activity"
+
 
 def build(warehouse: Warehouse, before: datetime | None = None) -> None:
     """Compute the summary afresh from all facts, or from those loaded ``before`` a time."""
     loads = F.col("load_ts") < time_literal(before) if before else F.lit(True)
     with warehouse.publishing() as draft:
-        draft.replace(DAILY_ACTIVITY, _summarize(draft.read(FACT_EVENTS), loads))
+        draft.replace(DAILY_ACTIVITY, _summarize(draft.read(FACT_EVENTS).where(loads)))
 
 
 def apply_load(warehouse: Warehouse, load_ts: datetime) -> None:
-    """Bring the summary up to date with one load, whichever days its events belong to.
+    """Bring the summary up to date with one load. Applying it again changes nothing."""
+    with warehouse.publishing() as draft:
+        load = draft.read(FACT_EVENTS).where(F.col("load_ts") == time_literal(load_ts))
+        _recount_days_of(load, draft)
+
+
+def catch_up(warehouse: Warehouse) -> None:
+    """Apply all loads since the last call, finding them without reading the older facts.
 
-    Distinct users cannot be added up, so the days that the load touches are counted again from
-    their folders of the fact. Applying a load twice therefore changes nothing.
+    It starts afresh if anything else has rewritten the fact or the summary in the meantime.
     """
     with warehouse.publishing() as draft:
-        draft.create(DAILY_ACTIVITY)
-        load = draft.read(FACT_EVENTS).where(F.col("load_ts") == time_literal(load_ts))
-        days = load.select(F.unix_date(day_of("event_ts"))).distinct().collect()
-        touched = F.unix_date(DAY).isin([day for (day,) in days])
-        recounted = _summarize(draft.read(FACT_EVENTS, days=touched), F.lit(True))
-        draft.replace(DAILY_ACTIVITY, draft.read(DAILY_ACTIVITY).where(~touched).union(recounted))
-
-
-def _summarize(facts: DataFrame, loads: Column) -> DataFrame:
-    return (
-        facts.where(loads)
-        .groupBy(day_of("event_ts").alias(DAY), "event_type")
-        .agg(
-            F.count("*").alias("events"),
-            F.count_distinct("user_id").alias("users"),
-            F.max("load_ts").alias("last_load_ts"),
-        )
+        seen = draft.seen_by(_JOB, FACT_EVENTS)
+        if seen is None or not draft.is_up_to_date(_JOB, DAILY_ACTIVITY):
+            draft.replace(DAILY_ACTIVITY, _summarize(draft.read(FACT_EVENTS)))
+        else:
+            _recount_days_of(draft.read(FACT_EVENTS, skip=seen), draft)
+        draft.mark_seen(_JOB, FACT_EVENTS, DAILY_ACTIVITY)
+
+
+def _recount_days_of(new_facts: DataFrame, draft: Draft) -> None:
+    """Distinct users cannot be added up, so any day with new facts is counted again in full."""
+    draft.create(DAILY_ACTIVITY)
+    days = new_facts.select(F.unix_date(day_of("event_ts"))).distinct().collect()
+    touched = F.unix_date(DAY).isin([day for (day,) in days])
+    recounted = _summarize(draft.read(FACT_EVENTS, days=touched))
+    draft.replace(DAILY_ACTIVITY, draft.read(DAILY_ACTIVITY).where(~touched).union(recounted))
+
+
+def _summarize(facts: DataFrame) -> DataFrame:
+    return facts.groupBy(day_of("event_ts").alias(DAY), "event_type").agg(
+        F.count("*").alias("events"),
+        F.count_distinct("user_id").alias("users"),
+        F.max("load_ts").alias("last_load_ts"),
     )

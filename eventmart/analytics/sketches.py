@@ -15,6 +15,8 @@ DAILY_USERS = Table(
     "mart.daily_user_sketches", {DAY: "date", "events": "bigint", "users": "binary"}
 )
 
+_JOB = "daily_users"
+
 # A theta sketch with 2^14 entries (128 kB) has a standard error of 0.8%. Unlike the estimate of an
 # HLL sketch, it does not depend on the order of the rows.
 _THETA_LOG_ENTRIES = 14
@@ -27,17 +29,22 @@ _MERGE_GROUPS = 64
 
 
 def store_daily_users(warehouse: Warehouse) -> None:
-    """Store one sketch of the active users for each day of the fact."""
+    """Keep one sketch of the active users per day, adding the facts loaded since the last call."""
     with warehouse.publishing() as draft:
-        sketches = (
-            draft.read(FACT_EVENTS)
+        seen = draft.seen_by(_JOB, FACT_EVENTS)
+        if seen is None:
+            draft.clear(DAILY_USERS)
+        added = (
+            draft.read(FACT_EVENTS, skip=seen or ())
             .groupBy(day_of("event_ts").alias(DAY), _merge_group())
             .agg(
                 F.count("*").alias("events"),
                 F.theta_sketch_agg("user_id", _THETA_LOG_ENTRIES).alias("users"),
             )
         )
+        sketches = draft.read(DAILY_USERS).unionByName(added, allowMissingColumns=True)
         draft.replace(DAILY_USERS, sketches.groupBy(DAY).agg(*_merged_users()))
+        draft.mark_seen(_JOB, FACT_EVENTS)
 
 
 def estimate_active_users(warehouse: Warehouse) -> DataFrame:

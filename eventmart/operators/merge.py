@@ -1,6 +1,6 @@
 """Merging a batch of rows into a keyed table."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,7 +36,7 @@ def last_per_key(rows: DataFrame, keys: list[str], order: Iterable[str]) -> Data
 
 
 def upsert(
-    stored: DataFrame, batch: DataFrame, keys: list[str], last_by: Iterable[str] = ()
+    stored: DataFrame, batch: DataFrame, keys: list[str], last_by: Collection[str] = ()
 ) -> DataFrame:
     """``stored`` with the rows of ``batch``, or with ``last_by`` the last of each key, put in.
 
@@ -60,7 +60,7 @@ def unseen(
     batch: DataFrame,
     stored: DataFrame,
     key: str,
-    first_by: Iterable[str] = (),
+    first_by: Collection[str] = (),
     broadcast_ids: int = BROADCAST_IDS,
 ) -> DataFrame:
     """The rows of ``batch`` whose integer id is not stored; with ``first_by``, the first of each.
@@ -88,7 +88,7 @@ def _narrow(
 
 
 def _unseen_by_sets(
-    batch: DataFrame, stored: DataFrame, key: str, first_by: Iterable[str]
+    batch: DataFrame, stored: DataFrame, key: str, first_by: Collection[str]
 ) -> DataFrame:
     """Find the new ids first, so that rows are shuffled only if some are repeated or known."""
     known = id_sets.pack(stored, key).select(WORD, F.col("bits").alias("known"))

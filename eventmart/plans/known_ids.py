@@ -1,7 +1,6 @@
 """A compact summary of the event ids in RAW, for screening deliveries without reading RAW."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from eventmart.errors import WarehouseError
 from eventmart.operators import bloom
@@ -10,8 +9,8 @@ from eventmart.tables import RAW_EVENTS, Table
 
 KNOWN_IDS = Table("raw.known_event_ids", bloom.FILTER_COLUMNS)
 
-# How many blocks the filter has, and which RAW folders it covers.
-_MARK = "known_event_ids"
+_JOB = "known_ids"
+_BLOCKS_MARK = "known_ids/blocks"
 # A new filter has room for this many times the stored ids.
 _HEADROOM = 1.25
 
@@ -19,26 +18,23 @@ _HEADROOM = 1.25
 def refresh(warehouse: Warehouse) -> None:
     """Make the summary cover all of RAW, reading only new folders while it has room for them."""
     with warehouse.publishing() as draft:
-        folders, stored = draft.folders(RAW_EVENTS), draft.read(RAW_EVENTS)
-        state = draft.marks.get(_MARK, {"blocks": 0, "folders": None})
-        if state["folders"] == folders:
+        if draft.is_up_to_date(_JOB, RAW_EVENTS):
             return
-        size, blocks = stored.count(), state["blocks"]
-        if bloom.blocks_for(size) <= blocks:
-            added = draft.read(RAW_EVENTS, skip=state["folders"])
-            summary = bloom.build(added, "event_id", blocks, earlier=draft.read(KNOWN_IDS))
+        size, seen = draft.read(RAW_EVENTS).count(), draft.seen_by(_JOB, RAW_EVENTS)
+        if seen and bloom.blocks_for(size) <= draft.marks[_BLOCKS_MARK]:
+            ids, earlier = draft.read(RAW_EVENTS, skip=seen), draft.read(KNOWN_IDS)
         else:
-            blocks = bloom.blocks_for(int(size * _HEADROOM))
-            summary = bloom.build(stored, "event_id", blocks)
-        draft.replace(KNOWN_IDS, summary)
-        draft.marks[_MARK] = {"blocks": blocks, "folders": folders}
+            ids, earlier = draft.read(RAW_EVENTS), None
+            draft.marks[_BLOCKS_MARK] = bloom.blocks_for(int(size * _HEADROOM))
+        draft.replace(KNOWN_IDS, bloom.build(ids, "event_id", draft.marks[_BLOCKS_MARK], earlier))
+        draft.mark_seen(_JOB, RAW_EVENTS)
 
 
 def screen(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """One row per delivered id. ``maybe_stored`` is false only for ids that are surely new."""
     snapshot = warehouse.snapshot()
-    state = snapshot.marks.get(_MARK, {})
-    if state.get("folders") != snapshot.folders(RAW_EVENTS):
+    if not snapshot.is_up_to_date(_JOB, RAW_EVENTS):
         raise WarehouseError("the summary of known ids is behind RAW; refresh it first")
-    ids = feed.where(F.col("event_id").isNotNull()).select("event_id").distinct()
-    return bloom.probe(ids, "event_id", snapshot.read(KNOWN_IDS), state["blocks"], "maybe_stored")
+    ids = feed.select("event_id").dropna().distinct()
+    summary, blocks = snapshot.read(KNOWN_IDS), snapshot.marks[_BLOCKS_MARK]
+    return bloom.probe(ids, "event_id", summary, blocks, "maybe_stored")

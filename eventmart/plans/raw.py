@@ -125,6 +125,7 @@ def account_for(feed: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
         .join(inserted, "batch_no", "left")
         .fillna({"rows_inserted": 0})
     )
+    # One row per delivery is left, so a single task can take the running totals.
     so_far = Window.partitionBy("table_name").orderBy("batch_no")
     stored_before = stored.agg(F.count("*")).scalar()
     return per_delivery.select(

@@ -136,6 +136,7 @@ def _outcomes(
 def _report(
     users: DataFrame, events: DataFrame, users_before: int, events_before: int
 ) -> DataFrame:
+    """Combine the outcomes. With one row per delivery, one task can take the running totals."""
     bad_pos = F.coalesce("users_bad_pos", "events_bad_pos")
     side = F.when(F.col("users_bad_pos").isNull(), "events").otherwise("users")
     reason = F.format_string("%s: no id in the row at %s", side, bad_pos)

@@ -22,8 +22,7 @@ from eventmart.tables import (
 
 log = logging.getLogger(__name__)
 
-# Which RAW folders staging has taken in so far.
-_STAGED_MARK = "staging/raw_folders"
+_JOB = "staging"
 
 
 def clean_users(users: DataFrame) -> DataFrame:
@@ -47,7 +46,7 @@ def rebuild(warehouse: Warehouse, lineage: Lineage | None = None) -> None:
     with warehouse.publishing() as draft:
         users = draft.replace(STG_USERS, lineage.stamp(clean_users(draft.read(RAW_USERS))))
         events = draft.replace(STG_EVENTS, lineage.stamp(clean_events(draft.read(RAW_EVENTS))))
-        draft.marks[_STAGED_MARK] = _raw_folders(draft)
+        draft.mark_seen(_JOB, RAW_USERS, RAW_EVENTS)
     log.info("staged %d users and %d events", users, events)
 
 
@@ -59,17 +58,14 @@ def catch_up(warehouse: Warehouse, lineage: Lineage | None = None) -> None:
     lineage = lineage or Lineage()
     with warehouse.publishing() as draft:
         draft.create(STG_USERS, STG_EVENTS)
-        staged, current = draft.marks.get(_STAGED_MARK, {}), _raw_folders(draft)
-        if staged.get(RAW_USERS.name) != current[RAW_USERS.name]:
+        if not draft.is_up_to_date(_JOB, RAW_USERS):
             _restamp_changes(draft, STG_USERS, clean_users(draft.read(RAW_USERS)), lineage)
-
-        seen = set(staged.get(RAW_EVENTS.name, ()))
-        if seen and seen.issubset(current[RAW_EVENTS.name]):
+        if (seen := draft.seen_by(_JOB, RAW_EVENTS)) is None:
+            _restamp_changes(draft, STG_EVENTS, clean_events(draft.read(RAW_EVENTS)), lineage)
+        else:
             added = clean_events(draft.read(RAW_EVENTS, skip=seen))
             writes.insert_unseen(draft, STG_EVENTS, lineage.stamp(added))
-        else:
-            _restamp_changes(draft, STG_EVENTS, clean_events(draft.read(RAW_EVENTS)), lineage)
-        draft.marks[_STAGED_MARK] = current
+        draft.mark_seen(_JOB, RAW_USERS, RAW_EVENTS)
 
 
 def insert(
@@ -90,7 +86,3 @@ def _restamp_changes(draft: Draft, table: Table, cleaned: DataFrame, lineage: Li
         for name, fresh in lineage.columns().items()
     }
     draft.replace(table, cleaned.join(staged, table.key, "left").withColumns(stamps))
-
-
-def _raw_folders(draft: Draft) -> dict[str, list[str]]:
-    return {table.name: draft.folders(table) for table in (RAW_USERS, RAW_EVENTS)}

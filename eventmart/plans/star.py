@@ -9,28 +9,29 @@ from eventmart.functions.nulls import differs
 from eventmart.lineage import Lineage
 from eventmart.plans import prepare, writes
 from eventmart.sources.scratch import materialize
-from eventmart.sources.warehouse import Draft, Warehouse
+from eventmart.sources.warehouse import Warehouse
 from eventmart.tables import DIM_USERS, FACT_EVENTS, STG_EVENTS, STG_USERS
 
 log = logging.getLogger(__name__)
 
 # The source of users that are known only from their events.
 INFERRED_SOURCE = "inferred"
-# The folders of the staged events and of the fact after the last merge.
-_MERGED_MARK = "star/merged_folders"
+
+_JOB = "star"
 
 
 def merge_staging(warehouse: Warehouse) -> None:
     """Overwrite the dimension by key and append unseen events, publishing both or neither.
 
-    Nothing is deleted, and an event loads even if its user is unknown.
+    Nothing is deleted, and an event loads even if its user is unknown. Staged events that were
+    merged before are not read again, unless the fact has been rewritten since.
     """
     with warehouse.publishing() as draft:
+        fact_only_grew = draft.seen_by(_JOB, FACT_EVENTS) is not None
+        merged = draft.seen_by(_JOB, STG_EVENTS) if fact_only_grew else None
         users = writes.upsert(draft, DIM_USERS, draft.read(STG_USERS))
-        events = writes.insert_unseen(draft, FACT_EVENTS, _unmerged_events(draft))
-        draft.marks[_MERGED_MARK] = {
-            table.name: draft.folders(table) for table in (STG_EVENTS, FACT_EVENTS)
-        }
+        events = writes.insert_unseen(draft, FACT_EVENTS, draft.read(STG_EVENTS, skip=merged or ()))
+        draft.mark_seen(_JOB, STG_EVENTS, FACT_EVENTS)
     log.info("the star has %d users and gained %d events", users, events)
 
 
@@ -69,11 +70,3 @@ def repair_spans(warehouse: Warehouse) -> DataFrame:
         )
         draft.replace(DIM_USERS, repaired, check_key=False)
     return repaired.select("user_id", "created_at", "updated_at", "changed")
-
-
-def _unmerged_events(draft: Draft) -> DataFrame:
-    """The staged events, without the folders that were merged into a fact that has only grown."""
-    merged = draft.marks.get(_MERGED_MARK)
-    if merged and set(merged[FACT_EVENTS.name]).issubset(draft.folders(FACT_EVENTS)):
-        return draft.read(STG_EVENTS, skip=set(merged[STG_EVENTS.name]))
-    return draft.read(STG_EVENTS)

@@ -1,7 +1,7 @@
 """The three ways in which a load changes a keyed table: insert, upsert and insert if unseen."""
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 
@@ -46,7 +46,7 @@ def offer(
     return True
 
 
-def upsert(draft: Draft, table: Table, rows: DataFrame, last_by: Iterable[str] = ()) -> int:
+def upsert(draft: Draft, table: Table, rows: DataFrame, last_by: Collection[str] = ()) -> int:
     """Add new keys and overwrite stored ones, returning the new size of the table.
 
     With ``last_by``, the last of several rows of a key wins; without it they are an error.
@@ -56,7 +56,9 @@ def upsert(draft: Draft, table: Table, rows: DataFrame, last_by: Iterable[str] =
     return draft.replace(table, merged, check_key=not last_by)
 
 
-def insert_unseen(draft: Draft, table: Table, rows: DataFrame, first_by: Iterable[str] = ()) -> int:
+def insert_unseen(
+    draft: Draft, table: Table, rows: DataFrame, first_by: Collection[str] = ()
+) -> int:
     """Add new keys and ignore stored ones, returning the number of rows added.
 
     With ``first_by``, the first of several rows of a key wins; without it they are an error.

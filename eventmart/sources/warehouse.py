@@ -79,6 +79,18 @@ class Snapshot:
             parts = [_with_day(part).where(days) for part in parts]
         return reduce(DataFrame.union, (part.select(*table.columns) for part in parts))
 
+    def seen_by(self, job: str, table: Table) -> set[str] | None:
+        """The folders of ``table`` that ``job`` has taken in, for it to skip.
+
+        None if it must start over, because it never ran or the table was rewritten since.
+        """
+        seen = self.marks.get(f"seen/{job}/{table.name}")
+        return set(seen) if seen is not None and set(seen) <= set(self.folders(table)) else None
+
+    def is_up_to_date(self, job: str, table: Table) -> bool:
+        """Whether ``job`` has taken in ``table`` as it is now."""
+        return self.seen_by(job, table) == set(self.folders(table))
+
     def _entries(self, table: Table) -> list[str]:
         if table.name not in self._folders:
             raise MissingTableError(f"{self.location} has no table {table.name}")
@@ -126,6 +138,11 @@ class Draft(Snapshot):
         self._folders[table.name] += entries
         return count
 
+    def mark_seen(self, job: str, *tables: Table) -> None:
+        """Record that ``job`` has taken in the tables as they are now; see :meth:`seen_by`."""
+        for table in tables:
+            self.marks[f"seen/{job}/{table.name}"] = self.folders(table)
+
     def note(self) -> dict[str, Any]:
         """The version note that publishes this draft."""
         note = {"definitions": self._definitions, "folders": self._folders, "marks": self.marks}

@@ -13,7 +13,7 @@ from eventmart.analytics import mart, queries, sketches, users
 from eventmart.plans.queries import approx_known_event_filter
 from eventmart.tables import DIM_USERS, FACT_EVENTS
 from tests.comparison import sql_rows
-from tests.rows import at, rows_of, store, values_of
+from tests.rows import at, frame, rows_of, store, values_of
 
 
 def test_active_users_are_estimated_within_five_percent(spark, any_data):
@@ -163,3 +163,24 @@ def test_applying_a_load_to_the_mart_twice_equals_a_rebuild(warehouse):
     mart.build(warehouse)
     assert updated == rows_of(warehouse.read(mart.DAILY_ACTIVITY))
     assert [row[2:4] for row in updated] == [(3, 2), (1, 1)]
+
+
+def test_summaries_follow_appended_and_rewritten_facts(spark, warehouse):
+    def summaries():
+        mart.catch_up(warehouse)
+        sketches.store_daily_users(warehouse)
+        days = sketches.estimate_active_users(warehouse).where("grain = 'day'").drop("grain")
+        exact = rows_of(warehouse.read(mart.DAILY_ACTIVITY), "event_date", "events", "users")
+        assert rows_of(days) == exact
+        return [(events, users) for _, events, users in exact]
+
+    def fact(key, user, day):
+        return key, user, "view", at(days=day), "shop", at()
+
+    store(warehouse, FACT_EVENTS, [fact(1, 7, 0), fact(2, 7, 1)])
+    assert summaries() == [(1, 1), (1, 1)]
+    with warehouse.publishing() as draft:
+        draft.append(FACT_EVENTS, frame(spark, FACT_EVENTS.columns, [fact(3, 7, 0), fact(4, 8, 0)]))
+    assert summaries() == summaries() == [(3, 2), (1, 1)]
+    store(warehouse, FACT_EVENTS, [fact(5, 9, 2)])
+    assert summaries() == [(1, 1)]
