@@ -14,7 +14,7 @@ class StoredAsJson:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write a new file; an existing one is never replaced."""
-        if not files.create_text(spark, path, json.dumps(asdict(self))):
+        if not files.create(spark, path, json.dumps(asdict(self)).encode()):
             raise FileExistsError(path)
 
     @classmethod

@@ -4,56 +4,88 @@ The method is that of Kiveris et al., "Connected Components in MapReduce and Bey
 step moves edges toward smaller nodes and adds none; a chain of n nodes needs about log n steps.
 """
 
-from itertools import cycle
+from collections.abc import Callable
+from itertools import cycle, islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmart.operators.skew import join_lookup
-from eventmart.sources.scratch import materialize, materialize_measured
+from eventmart.sources.scratch import Slot
 
+# A graph that was counted at no more edges than this is not worth shuffling. It takes the same
+# steps in one task, several to a job.
+EDGES_PER_TASK = 100_000
+_STEPS_PER_JOB = 4
 
-def connected_components(edges: DataFrame) -> DataFrame:
+_Neighbours = Callable[[DataFrame, str], DataFrame]
+
+
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Give each ``node`` the smallest node of its component as ``root``; roots get no row.
 
     ``edges`` has two columns, the ends of an undirected edge.
     """
     ends = edges.columns
-    edges = materialize(
+    latest = Slot()
+    # ``rested`` counts the steps since an edge last moved. After one quiet step of each kind, every
+    # component is a star around its smallest node.
+    progress = {"edges": F.count("*"), "rested": F.min("rested")}
+    edges, totals = latest.store_measured(
         edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
         .where(F.col("high") != F.col("low"))
         .distinct()
+        .withColumn("rested", F.lit(0)),
+        **progress,
     )
     steps = cycle([_large_star, _small_star])
-    quiet_steps = 0
-    while quiet_steps < 2:
-        stepped = next(steps)(edges).groupBy("high", "low").agg(F.max("moved").alias("moved"))
-        stepped, totals = materialize_measured(stepped, moved=F.count_if("moved"))
-        edges = stepped.drop("moved")
-        quiet_steps = 0 if totals["moved"] else quiet_steps + 1
-    return edges.toDF("node", "root")
+    while totals["edges"] and totals["rested"] < 2:
+        if totals["edges"] > edges_per_task:
+            edges = next(steps)(edges, _smallest_by_join)
+        else:
+            edges = edges.coalesce(1)
+            for step in islice(steps, _STEPS_PER_JOB):
+                edges = step(edges, _smallest_by_window)
+        edges, totals = latest.store_measured(edges, **progress)
+    return edges.select("high", "low").toDF("node", "root")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, with_smallest: _Neighbours) -> DataFrame:
     """Hang each node's larger neighbours on its smallest neighbour."""
-    return _with_smallest_neighbour(edges, of="low").select(
-        "high",
-        F.coalesce("smallest", "low").alias("low"),
-        F.col("smallest").isNotNull().alias("moved"),
-    )
+    moved = F.col("smallest").isNotNull()
+    return _moved(with_smallest(edges, "low"), F.col("high"), F.coalesce("smallest", "low"), moved)
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, with_smallest: _Neighbours) -> DataFrame:
     """Hang each node's smaller neighbours on the smallest of them."""
     moved = F.col("low") != F.col("smallest")
-    return _with_smallest_neighbour(edges, of="high").select(
-        F.when(moved, F.col("low")).otherwise(F.col("high")).alias("high"),
-        F.col("smallest").alias("low"),
-        moved.alias("moved"),
+    high = F.when(moved, F.col("low")).otherwise(F.col("high"))
+    return _moved(with_smallest(edges, "high"), high, F.col("smallest"), moved)
+
+
+def _moved(edges: DataFrame, high: Column, low: Column, moved: Column) -> DataFrame:
+    rested = F.when(moved, 0).otherwise(F.col("rested") + 1)
+    return (
+        edges.select(high.alias("high"), low.alias("low"), rested.alias("rested"))
+        .groupBy("high", "low")
+        .agg(F.min("rested").alias("rested"))
     )
 
 
-def _with_smallest_neighbour(edges: DataFrame, of: str) -> DataFrame:
-    smallest = edges.groupBy("high").agg(F.min("low")).toDF(of, "smallest")
-    other_end = "high" if of == "low" else "low"
-    return join_lookup(edges, smallest, of, spread_by=other_end, how="left")
+def _smallest_by_join(edges: DataFrame, end: str) -> DataFrame:
+    """Add the ``smallest`` of the smaller neighbours of one end of each edge. Hubs are salted."""
+    smallest = edges.groupBy("high").agg(F.min("low")).toDF(end, "smallest")
+    other_end = "high" if end == "low" else "low"
+    return join_lookup(edges, smallest, end, spread_by=other_end, how="left")
+
+
+def _smallest_by_window(edges: DataFrame, end: str) -> DataFrame:
+    """Like :func:`_smallest_by_join`, but reading the edges once, so that steps can be chained."""
+    # Each edge offers its low end to its high end, and asks at the given end for the best offer.
+    node = F.when(F.col("asks"), F.col(end)).otherwise(F.col("high"))
+    offer = F.when(~F.col("asks"), F.col("low"))
+    return (
+        edges.withColumn("asks", F.explode(F.lit([False, True])))
+        .withColumn("smallest", F.min(offer).over(Window.partitionBy(node)))
+        .where("asks")
+    )

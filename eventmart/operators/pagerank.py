@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.operators.skew import HotKeys, shuffle_partitions
-from eventmart.sources.scratch import materialize_measured
+from eventmart.sources.scratch import Slot, materialize_measured
 
 # A small graph gets fewer partitions than the session would give it.
 _EDGES_PER_PARTITION = 100_000
@@ -29,10 +29,11 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     # A score is a base that all nodes share plus what the node received over edges. Scores add up
     # to 1, so the base follows from the total received, which is measured while that is written.
     received, base = nodes.select("node", F.lit(0.0).alias("received")), 1 / totals["nodes"]
+    latest = Slot()
     try:
         for _ in range(iterations):
             passed_on = damping * F.col("share") * (base + F.zeroifnull("received"))
-            received, measured = materialize_measured(
+            received, measured = latest.store_measured(
                 shares.join(hubs.repeat(received), hubs.join_keys, "left")
                 .groupBy(F.col("target").alias("node"))
                 .agg(F.sum(passed_on).alias("received")),

@@ -40,13 +40,13 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, location: str, content: str) -> bool:
+def create(spark: SparkSession, location: str, content: bytes) -> bool:
     """Make a small file appear with its whole content at once; false if the name is taken."""
     file_system, path = _resolve(spark, location)
     unfinished = path.suffix(f".{uuid4().hex}.tmp")
     stream = file_system.create(unfinished, False)
     try:
-        stream.write(content.encode())
+        stream.write(content)
     finally:
         stream.close()
     return not file_system.exists(path) and file_system.rename(unfinished, path)

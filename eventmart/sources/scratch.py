@@ -1,7 +1,8 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
 
 A written table outlives any executor, cuts the lineage of a plan and tells Spark its true size,
-so Spark itself decides whether it is small enough to broadcast.
+so Spark itself decides whether it is small enough to broadcast. Adaptive execution can also split
+the hot keys of a join between written tables, which it cannot where a side is an aggregate.
 """
 
 import tempfile
@@ -15,16 +16,23 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from eventmart.errors import WarehouseError
 from eventmart.sources.files import TemporaryFolder
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _folders_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch folders")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Make a folder that lasts as long as the enclosing :func:`scope`, or else the application."""
-    folder = TemporaryFolder(spark, _shared_root(spark), f"eventmart-{purpose}")
+    folder = _make_folder(spark, purpose)
     _folders_in_scope.get([]).append(folder)
     return folder.location
 
 
+def lasting_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a folder that lasts as long as the application, even inside a :func:`scope`."""
+    return _make_folder(spark, purpose).location
+
+
 @contextmanager
 def scope() -> Iterator[None]:
     """Remove the scratch folders made inside the block when it ends."""
@@ -38,19 +46,61 @@ def scope() -> Iterator[None]:
             folder.remove()
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action in the block as soon as it ends.
+
+    Otherwise they stay on the executors' disks until a garbage collection happens to find them.
+    """
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
+class Slot:
+    """A place for one table at a time: storing the next frees the one before.
+
+    A loop that stores each round here holds two rounds at most. The table belongs to the scope in
+    which the slot was made, so a slot also carries a result out of an inner scope.
+    """
+
+    def __init__(self) -> None:
+        self._scope = _folders_in_scope.get([])
+        self._held: TemporaryFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows``, which may read the table that is held now, and hold them instead."""
+        spark = rows.sparkSession
+        folder = _make_folder(spark, "rows")
+        self._scope.append(folder)
+        rows.write.mode("append").parquet(folder.location)
+        if self._held:
+            self._held.remove()
+        self._held = folder
+        return spark.read.schema(rows.schema).parquet(folder.location)
+
+    def store_measured(self, rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Like :meth:`store`, also returning aggregates that are taken during the write."""
+        observation = Observation()
+        named = (total.alias(name) for name, total in totals.items())
+        return self.store(rows.observe(observation, *named)), observation.get
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a table that can be read any number of times."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, "rows")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return Slot().store(rows)
 
 
 def materialize_measured(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, also returning aggregates that are taken during the write."""
-    observation = Observation()
-    named = (total.alias(name) for name, total in totals.items())
-    return materialize(rows.observe(observation, *named)), observation.get
+    return Slot().store_measured(rows, **totals)
+
+
+def _make_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, _shared_root(spark), f"eventmart-{purpose}")
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -58,6 +108,6 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.startswith("local"):
+    if context.master.partition("[")[0] == "local":
         return f"file://{tempfile.gettempdir()}"
     raise WarehouseError("set spark.checkpoint.dir to a folder that all executors can reach")

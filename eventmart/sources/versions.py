@@ -41,7 +41,7 @@ def read(spark: SparkSession, location: str, version: int) -> dict[str, Any]:
 
 def publish(spark: SparkSession, location: str, version: int, note: dict[str, Any]) -> None:
     """Add a version, unless another job has taken its number."""
-    if not files.create_text(spark, _path(location, version), json.dumps(note, indent=1)):
+    if not files.create(spark, _path(location, version), json.dumps(note, indent=1).encode()):
         raise ConcurrentWriteError(f"another job published version {version} of {location}")
 
 
