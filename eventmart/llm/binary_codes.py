@@ -6,7 +6,7 @@ divided by the factor, the signs give the vector plus an error that is perpendic
 points in a uniformly random direction.
 
 Each vector has two codes under independent rotations, one for each side of a pair. Their errors
-are then independent, so two codes alone give an unbiased estimate, and no full vector has to travel.
+are then independent, so two codes alone give an unbiased estimate and no vector has to travel.
 """
 
 import math
@@ -38,7 +38,7 @@ def reconstruct(codes: np.ndarray, factors: np.ndarray, dimensions: int, side: s
 
 
 def may_reach(left: np.ndarray, right: np.ndarray, cosine: float, deviations: float) -> np.ndarray:
-    """For all pairs of reconstructed vectors, whether the upper confidence bound reaches ``cosine``.
+    """For each pair of reconstructed vectors, whether its confidence bound reaches ``cosine``.
 
     An error is perpendicular to its unit vector, so its squared length is that of the estimate less
     1. The variance is that of a pair at exactly ``cosine``; closer pairs have a smaller one.

@@ -77,9 +77,9 @@ class TileSearch:
         rows, estimates = [], []
         for side in SIDES:
             chosen = np.flatnonzero(chunks == tile[f"{side}_chunk"][0].as_py())
-            factors = tile[f"{side}_factor"].to_numpy()[chosen]
+            stored = codes[side][chosen], tile[f"{side}_factor"].to_numpy()[chosen]
             rows.append(chosen)
-            estimates.append(binary_codes.reconstruct(codes[side][chosen], factors, dimensions, side))
+            estimates.append(binary_codes.reconstruct(*stored, dimensions, side))
         undecided = binary_codes.may_reach(*estimates, self.threshold, self.deviations)
         left, right = (chosen[at] for chosen, at in zip(rows, np.nonzero(undecided)))
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from eventmart.llm import line_similarity
 from eventmart.llm.columns import document_key, once, unused_name, with_fields
 from eventmart.llm.groups import with_group
-from eventmart.llm.line_similarity import FINGERPRINT_BITS, differing_bits, normal_words
+from eventmart.llm.line_similarity import FINGERPRINT_BITS, WORD, differing_bits, normal_words
 from eventmart.operators.components import connected_components
 from eventmart.sources import scratch
 from eventmart.sources.scratch import materialize, materialize_measured
@@ -235,7 +235,7 @@ def _rewritten(survivors: Column) -> Column:
     """The ``text`` with only its wordless and its surviving lines, and ``n_lines_removed``."""
 
     def rewrite(lines: Column) -> Column:
-        wordless = F.transform(lines, lambda line, at: F.when(~line.rlike(line_similarity.WORD), at))
+        wordless = F.transform(lines, lambda line, at: F.when(~line.rlike(WORD), at))
         numbers = F.concat(F.coalesce(survivors, F.array()), F.filter(wordless, F.isnotnull))
         return once(
             F.sort_array(numbers),

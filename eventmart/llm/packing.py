@@ -120,8 +120,8 @@ def pack(
 ) -> DataFrame:
     """One row per sequence of at most ``length`` ids. Every id of every document is in exactly one.
 
-    The columns are a unique ``sequence_id``, the packed ``tokens``, the ``pieces`` that they consist
-    of and the ``padding`` that a trainer must add; a sequence whose length is a power of two needs
+    The columns are a unique ``sequence_id``, the packed ``tokens``, the ``pieces`` in them and the
+    ``padding`` that a trainer must add; a sequence whose length is a power of two needs
     none. At the end of a partition the open windows are topped up, so that all but one lack at most
     ``max_padding`` ids. Set it to ``length`` to cut only documents that are longer than a sequence.
 

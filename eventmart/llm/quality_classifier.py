@@ -150,7 +150,11 @@ def _bag(text: str, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _descend(
-    model: QualityClassifier, buckets: np.ndarray, shares: np.ndarray, target: np.ndarray, rate: float
+    model: QualityClassifier,
+    buckets: np.ndarray,
+    shares: np.ndarray,
+    target: np.ndarray,
+    rate: float,
 ) -> None:
     """Take one step down the gradient of one example, in place."""
     vectors = model.vectors.take(buckets, axis=0)

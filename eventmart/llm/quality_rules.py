@@ -114,16 +114,12 @@ def try_rules(
     def clock() -> Column:
         return F.java_method(F.lit("java.lang.System"), F.lit("nanoTime")).cast("long")
 
-    def trials(doc: Measured) -> Column:
+    def timed(verdict: Column) -> Column:
         # The fields of a struct are evaluated in order, so the clock brackets just the rule.
-        return F.array(
-            *(
-                F.struct(
-                    clock().alias("began"), rule.rejects(doc).alias("rejects"), clock().alias("ended")
-                )
-                for rule in rules
-            )
-        )
+        return F.struct(clock().alias("began"), verdict.alias("rejects"), clock().alias("ended"))
+
+    def trials(doc: Measured) -> Column:
+        return F.array(*(timed(rule.rejects(doc)) for rule in rules))
 
     if not rules:
         return []

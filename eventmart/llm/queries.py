@@ -1,4 +1,4 @@
-"""Each corpus operator on a whole table of a corpus, with a result that is compact and checkable."""
+"""Each corpus operator on a whole table of a corpus, with a compact result that can be checked."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,9 +49,10 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def judge_by_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's basic counts, whether they fail a base rule, and the cascade's verdict."""
-    judged = quality_rules.apply_rules(read_table(spark, sf_dir, "documents"), report=_BASE_MEASURES)
-    failures = F.array(*(rule.rejects(judged) for rule in quality_rules.BASE_RULES))
-    return judged.select("doc_id", *_BASE_MEASURES, F.array_max(failures).alias("base_failed"), "kept")
+    docs = read_table(spark, sf_dir, "documents")
+    judged = quality_rules.apply_rules(docs, report=_BASE_MEASURES)
+    failed = F.greatest(*(rule.rejects(judged) for rule in quality_rules.BASE_RULES))
+    return judged.select("doc_id", *_BASE_MEASURES, failed.alias("base_failed"), "kept")
 
 
 def archive_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -86,8 +87,9 @@ def pack_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of every document lies in the packed sequences, with a checksum of it."""
     encoder = DocumentEncoder(tokenizer_file("word_bpe_49k.json"), end_id=1)
     pieces = packing.pieces_of(packing.pack(read_table(spark, sf_dir, "documents"), encoder))
-    checksum = F.crc32("tokens").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.withColumn("ids_crc32", F.crc32("tokens")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def group_by_simhash(spark: SparkSession, sf_dir: str) -> DataFrame:

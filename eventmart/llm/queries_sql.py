@@ -5,10 +5,13 @@ WITH docs AS (
     SELECT doc_id, coalesce(text, '') AS body,
            regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
     FROM documents),
-starts AS (SELECT doc_id, words, unnest(range(1, len(words) - 6)) AS place FROM docs),
+passages AS (
+    SELECT doc_id, place, string_agg(word, ' ') OVER eight AS passage
+    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM docs)
+    WINDOW eight AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING)
+    QUALIFY count(*) OVER eight = 8),
 repeated AS (
-    SELECT doc_id, place FROM starts
-    QUALIFY count(*) OVER (PARTITION BY doc_id, array_to_string(words[place:place + 7], ' ')) > 1),
+    SELECT doc_id, place FROM passages QUALIFY count(*) OVER (PARTITION BY doc_id, passage) > 1),
 covered AS (
     SELECT doc_id, count(DISTINCT word) AS n_repeat_words
     FROM (SELECT doc_id, unnest(range(place, place + 8)) AS word FROM repeated) GROUP BY doc_id),
@@ -44,8 +47,8 @@ digits AS (
     FROM (SELECT page_id, in_hex, unnest(range(32)) AS place FROM hashed)),
 digests AS (
     SELECT page_id,
-           string_agg(substr('ABCDEFGHIJKLMNOPQRSTUVWXYZ234567', bits % 32 + 1, 1), '' ORDER BY place)
-               AS payload_digest
+           string_agg(substr('ABCDEFGHIJKLMNOPQRSTUVWXYZ234567', bits % 32 + 1, 1), ''
+                      ORDER BY place) AS payload_digest
     FROM digits GROUP BY page_id)
 SELECT page_id, payload_bytes, payload_digest,
        CASE WHEN page_id = original THEN 'response' ELSE 'revisit' END AS record_type,

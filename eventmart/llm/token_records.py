@@ -49,8 +49,8 @@ def write_records(
 
     Tokens take two bytes where the vocabulary allows, or else four. A shard is closed once it has
     ``shard_bytes``, so a very long text stays one record. A null or empty text is a record of just
-    the end id. Repeated rows are all written; rows that tie on the id are ordered by a hash of their
-    text, and null ids come last. Other columns are ignored. An empty table gives an empty manifest.
+    the end id. Repeated rows are all written; rows that tie on the id are ordered by a hash of
+    their text, and null ids come last. Other columns are ignored. An empty table gives no shard.
     """
     folder = task_files.empty_folder(docs.sparkSession, location)
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]

@@ -41,7 +41,7 @@ class ToxicityModel:
     links: dict[str, Link]
 
     def score(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """Add ``<category>_score`` for each link, and ``is_toxic`` where the last is over the limit.
+        """Add ``<category>_score`` for each link, and ``is_toxic`` if the last is over the limit.
 
         Only a row's whole text counts, so ids may be null or repeated. A null or empty text has no
         terms and gets the base rates. A score exactly at ``threshold`` is not toxic. Columns with

@@ -75,7 +75,8 @@ def write_pages(
             .agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("copies"))
             .where(F.col("copies") > 1)
         )
-        original = F.when(~F.col("page_id").eqNullSafe(F.col("original.page_id")), F.col("original"))
+        is_original = F.col("page_id").eqNullSafe(F.col("original.page_id"))
+        original = F.when(~is_original, F.col("original"))
         rows = hashed.join(originals, "content", "left").select(
             "page_id", "url", "payload", original["page_id"], original["url"]
         )
