@@ -25,6 +25,7 @@ from eventmart.llm.columns import document_key, unused_name, whole_text
 from eventmart.llm.groups import Forest, with_component_id, with_group
 from eventmart.operators.components import connected_components
 from eventmart.operators.merge import first_per_key
+from eventmart.operators.skew import shuffle_partitions
 from eventmart.sources import scratch
 
 SHINGLE_WORDS = 3
@@ -130,7 +131,9 @@ def _deal_to_cells(fingerprints: DataFrame, size: int, flips: int, rows_per_cell
     bits = _FEWEST_CELL_BITS
     while 2 * size * len(_flip_masks(bits, flips)) > rows_per_cell << bits:
         bits += 1
-    rows = _split_cells(fingerprints.withColumn("cell", F.lit(0).cast("long")), 0, bits, flips)
+    # Fingerprints are so small that a few files hold them all, but each becomes many rows.
+    spread = fingerprints.repartition(shuffle_partitions(fingerprints.sparkSession))
+    rows = _split_cells(spread.withColumn("cell", F.lit(0).cast("long")), 0, bits, flips)
     settled = []
     while bits < _MOST_CELL_BITS:
         crowded, totals = scratch.materialize_measured(

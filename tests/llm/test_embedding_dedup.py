@@ -63,7 +63,8 @@ def test_the_codes_rule_out_nearly_all_strangers():
 def test_bands_keep_their_recall_at_any_size(bits):
     random = np.random.default_rng(4)
     left = unit(random.standard_normal((3_000, 64)))
-    codes = [binary_codes.quantize(side, "left")[0] for side in (left, at_cosine(random, left, 0.9))]
+    pairs = left, at_cosine(random, left, 0.9)
+    codes = [binary_codes.quantize(vectors, "left")[0] for vectors in pairs]
     masks = binary_codes.band_masks(bits, 0.9, miss_rate=0.01)
     missed = ((codes[0] ^ codes[1])[:, None] & masks).any(axis=2).all(axis=1)
     assert missed.mean() < 0.02

@@ -60,7 +60,8 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
     rows = [*corpora.ODD_ROWS, (None, prose(5).upper().replace("Ä", "ä").replace("É", "é"))]
     docs = corpora.with_clashing_columns(corpora.documents(spark, rows))
     groups = Counter(rows_of(simhash_dedup.near_duplicate_groups(docs), "doc_id", "component_id"))
-    assert {pair for pair in groups if pair[0] != pair[1]} == {(1, 0), (2, 0), (None, 0), (None, 50)}
+    followers = {pair for pair in groups if pair[0] != pair[1]}
+    assert followers == {(1, 0), (2, 0), (None, 0), (None, 50)}
     assert groups.total() == len(rows)
 
     kept = simhash_dedup.drop_near_duplicates(docs)
