@@ -16,10 +16,19 @@ _LINE = rf"\A(?:{_CELL})(?:,(?:{_CELL}))*+\z"
 
 _ID = r"\A *[+-]?[0-9]+(\.[0-9]+)? *\z"
 _EPOCH = r"\A-?[0-9]{1,13}\z"
+_LONG_EPOCH = r"\A-?[0-9]{1,15}\z"
 _TIME = (
     r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
     r"([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?)?\z"
 )
+_ANY_TIME = (
+    r"\A *(?:(?<y>\d{4})(?<sep>[-/])(?<m>\d\d)\k<sep>(?<d>\d\d)"
+    r"|(?<m2>\d\d)/(?<d2>\d\d)/(?<y2>\d{4}))"
+    r"(?:[ T](?<clock>(?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,6})?)?)"
+    r"(?:(?<=\.\d{6})\d{1,3})?"
+    r"(?: ?(?:Z|UTC|(?<sign>[+-])(?<hours>\d\d)(?::?(?<minutes>[0-5]\d))?))?)? *\z"
+)
+_LARGEST_OFFSET_MINUTES = 18 * 60
 
 
 def split_cells(line: Column) -> Column:
@@ -44,11 +53,36 @@ def parse_epoch(text: Column) -> Column:
     return F.when(text.rlike(_EPOCH), text.try_cast("bigint"))
 
 
+def parse_long_epoch(text: Column) -> Column:
+    """Whole epoch milliseconds of up to 15 digits, which reach the year 9999."""
+    return F.when(text.rlike(_LONG_EPOCH), text.try_cast("bigint"))
+
+
 def parse_time(text: Column) -> Column:
     """An ISO date, optionally with a time of day down to microseconds and never with a zone."""
     return F.when(text.rlike(_TIME), text.try_cast("timestamp_ntz"))
 
 
+def parse_any_time(text: Column) -> Column:
+    """A time in any of the ordinary spellings, as UTC and cut to microseconds.
+
+    The date is ``YYYY-MM-DD``, ``YYYY/MM/DD`` or ``MM/DD/YYYY``. A clock may follow, with or
+    without seconds and up to nine decimals, and then a zone: ``Z``, ``UTC``, ``+HH``, ``+HHMM`` or
+    ``+HH:MM``. Outer spaces are ignored. The result must lie in the years 1 to 9999.
+    """
+
+    def respelt(template: str) -> Column:
+        return F.regexp_replace(text, _ANY_TIME, template)
+
+    local = respelt("${y}${y2}-${m}${m2}-${d}${d2} ${clock}").try_cast("timestamp_ntz")
+    hours, minutes = (respelt(f"${{sign}}0${{{unit}}}") for unit in ("hours", "minutes"))
+    offset = 60 * hours.try_cast("int") + minutes.try_cast("int")
+    utc = local - F.make_dt_interval(mins=offset)
+    is_real = (F.year(local) >= 1) & (F.abs(offset) <= _LARGEST_OFFSET_MINUTES)
+    lenient = F.when(text.rlike(_ANY_TIME), F.when(is_real & F.year(utc).between(1, 9999), utc))
+    return F.coalesce(parse_time(text), lenient)
+
+
 def parse_text(text: Column) -> Column:
     """Any text, with its case and spaces."""
     return text

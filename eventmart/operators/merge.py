@@ -1,10 +1,12 @@
 """Merging a batch of rows into a keyed table."""
 
 from collections.abc import Collection, Iterable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventmart.errors import ConstraintError
 from eventmart.operators import id_sets
 from eventmart.operators.id_sets import IDS_PER_WORD, WORD
 from eventmart.sources.scratch import materialize_measured
@@ -13,6 +15,25 @@ from eventmart.sources.scratch import materialize_measured
 BROADCAST_IDS = 1_000_000
 
 
+class IdRange(NamedTuple):
+    """The ids of a batch. A caller that knows them spares a merge the pass that measures them."""
+
+    size: int
+    low: int | None
+    high: int | None
+    nulls: int = 0
+
+    @classmethod
+    def of(cls, batch: DataFrame, key: str) -> "IdRange":
+        """Measure a batch."""
+        return cls(*batch.agg(*id_range_columns(F.col(key)), F.count_if(F.isnull(key))).first())
+
+
+def id_range_columns(ids: Column) -> list[Column]:
+    """The aggregates of an :class:`IdRange` over the ids that are not null."""
+    return [F.count(ids), F.min(ids), F.max(ids)]
+
+
 def top_per_key(
     rows: DataFrame, keys: list[str], order: Iterable[Column | str], count: int, name: str
 ) -> DataFrame:
@@ -53,7 +74,18 @@ def narrowed(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     Use it before an outer or anti join, where Spark cannot broadcast the batch and would shuffle
     all of ``stored`` however small the batch is.
     """
-    return _narrow(stored, batch, key, BROADCAST_IDS)[0]
+    return _narrow(stored, batch, key, IdRange.of(batch, key), BROADCAST_IDS)
+
+
+def split_touched(
+    stored: DataFrame, batch: DataFrame, key: str, batch_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows whose key is in a counted batch, and the others.
+
+    The stored rows are shuffled only for a batch that is too large to broadcast.
+    """
+    keys = batch.select(key) if batch_size > BROADCAST_IDS else F.broadcast(batch.select(key))
+    return stored.join(keys, key, "left_semi"), stored.join(keys, key, "left_anti")
 
 
 def unseen(
@@ -62,14 +94,18 @@ def unseen(
     key: str,
     first_by: Collection[str] = (),
     broadcast_ids: int = BROADCAST_IDS,
+    ids: IdRange | None = None,
 ) -> DataFrame:
     """The rows of ``batch`` whose integer id is not stored; with ``first_by``, the first of each.
 
     Neither table is shuffled to find them: the :func:`narrowed` stored ids meet those of a small
-    batch by broadcast, and those of a large one as packed sets.
+    batch by broadcast, and those of a large one as packed sets. A null id is refused at any size.
     """
-    near, is_small = _narrow(stored.select(key), batch, key, broadcast_ids)
-    if not is_small:
+    ids = ids or IdRange.of(batch, key)
+    if ids.nulls:
+        raise ConstraintError(f"{key} is null in {ids.nulls} rows of the batch")
+    near = _narrow(stored.select(key), batch, key, ids, broadcast_ids)
+    if ids.size > broadcast_ids:
         return _unseen_by_sets(batch, near, key, first_by)
     # These ids are all in the batch, so there are no more of them than it was counted to have.
     new_rows = batch.join(F.broadcast(near.distinct()), key, "left_anti")
@@ -77,14 +113,13 @@ def unseen(
 
 
 def _narrow(
-    stored: DataFrame, batch: DataFrame, key: str, broadcast_ids: int
-) -> tuple[DataFrame, bool]:
+    stored: DataFrame, batch: DataFrame, key: str, ids: IdRange, broadcast_ids: int
+) -> DataFrame:
     """Keep the batch's range of ids, which skips most files, or for a small batch just its ids."""
-    size, low, high = batch.agg(F.count(key), F.min(key), F.max(key)).first()
-    in_range = stored.where(F.col(key).between(low, high))
-    if size > broadcast_ids:
-        return in_range, False
-    return in_range.join(F.broadcast(batch.select(key).dropna()), key, "left_semi"), True
+    in_range = stored.where(F.col(key).between(ids.low, ids.high))
+    if ids.size > broadcast_ids:
+        return in_range
+    return in_range.join(F.broadcast(batch.select(key).dropna()), key, "left_semi")
 
 
 def _unseen_by_sets(

@@ -29,7 +29,7 @@ class SortedList:
         The binary search is unrolled into a projection per step, which keeps it in generated code.
         """
         searching = rows.withColumns(
-            {"_list": self._in_order(self._position), "_position": self._position, name: F.lit(0)}
+            {"_list": self._in_order(), "_position": self._position, name: F.lit(0)}
         )
         for bit in reversed(range(self._size.bit_length())):
             step = 1 << bit
@@ -39,11 +39,8 @@ class SortedList:
         # It never pushes one below the generator that yields its column.
         return searching.select(*rows.columns, F.explode(F.array(name)).alias(name))
 
-    def value_at(self, rank: Column, column: str) -> Column:
-        """A column of the entry with the given rank, counted from 1."""
-        return F.element_at(self._in_order(F.col(column)), rank)
-
-    def _in_order(self, value: Column) -> Column:
-        """The array of one value per entry, as a subquery, which Spark evaluates only once."""
-        entries = F.collect_list(F.struct(self._position.alias("position"), value.alias("value")))
-        return self.entries.coalesce(1).agg(F.sort_array(entries)["value"]).scalar()
+    def _in_order(self) -> Column:
+        """The sorted positions of the entries, as a subquery, which Spark evaluates only once."""
+        # In a struct, a null position is collected too.
+        entries = F.collect_list(F.struct(self._position.alias("position")))
+        return self.entries.coalesce(1).agg(F.sort_array(entries)["position"]).scalar()

@@ -68,7 +68,7 @@ def _measure_star(phase: str, snapshot: Snapshot, lineage: Lineage) -> DataFrame
 
 
 class _FailsToPublish(Warehouse):
-    """A view of a warehouse that fails instead of publishing a given value of a mark."""
+    """A view of a warehouse that fails instead of publishing a mark that lists a given value."""
 
     def __init__(self, warehouse: Warehouse, mark: str, value: int):
         super().__init__(warehouse.spark, warehouse.location)
@@ -78,7 +78,7 @@ class _FailsToPublish(Warehouse):
     def publishing(self) -> Iterator[Draft]:
         with super().publishing() as draft:
             yield draft
-            if draft.marks.get(self._mark) == self._value:
+            if self._value in draft.marks.get(self._mark, []):
                 raise PlannedFailure(f"stopped before publishing {self._mark} {self._value}")
 
 

@@ -8,14 +8,15 @@ choice for a large warehouse; unchanged users then keep their earlier lineage.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from eventmart.lineage import Lineage
-from eventmart.plans import prepare, raw, setup, staging, star
+from eventmart.operators.merge import IdRange
+from eventmart.plans import prepare, raw, staging, star
 from eventmart.quality import reports
 from eventmart.sources import scratch
 from eventmart.sources.csv_files import PLAIN_CSV, CsvFormat
 from eventmart.sources.warehouse import Warehouse
+from eventmart.tables import LAYER_TABLES
 
 
 def load_export(
@@ -34,9 +35,9 @@ def load_export(
     """
     with scratch.scope(), warehouse.publishing() as draft:
         users, events = prepare.read_export(warehouse.spark, export_path, first_id, form)
-        prepare.write_output(users, events, f"{warehouse.location}/_prepared")
-        raw.load_users(draft, _as_delivery(users, "user_id"), export_path)
-        raw.load_events(draft, _as_delivery(events, "event_id"), export_path)
+        size = prepare.write_output(users, events, prepared_folder(warehouse)).events
+        ids = IdRange(size, first_id, first_id + size - 1)
+        raw.load_prepared(draft, users, events, ids, export_path)
     return _from_raw_on(warehouse, lineage or Lineage(), incremental)
 
 
@@ -53,14 +54,15 @@ def load_delivery(
     return _from_raw_on(warehouse, lineage or Lineage(), incremental)
 
 
+def prepared_folder(warehouse: Warehouse) -> str:
+    """Where :func:`load_export` keeps the prepared CSVs."""
+    return f"{warehouse.location}/_prepared"
+
+
 def _from_raw_on(warehouse: Warehouse, lineage: Lineage, incremental: bool) -> DataFrame:
     stage = staging.catch_up if incremental else staging.rebuild
-    setup.create_tables(warehouse)
+    with warehouse.publishing() as draft:
+        draft.create(*LAYER_TABLES.values())
     stage(warehouse, lineage)
     star.merge_staging(warehouse)
     return reports.record_findings(warehouse, lineage.load_ts)
-
-
-def _as_delivery(prepared: DataFrame, key: str) -> DataFrame:
-    """Prepared rows are one delivery, in the order of their keys."""
-    return prepared.withColumns({"batch_no": F.lit(1), "row_pos": F.col(key)})

@@ -1,39 +1,156 @@
 """Keeping a long-lived warehouse fast and its storage in check."""
 
-from eventmart.sources import files
+import logging
+import math
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from eventmart.errors import ConstraintError
+from eventmart.functions.times import time_literal
+from eventmart.operators import merge
+from eventmart.operators.ordered import number_rows
+from eventmart.plans import end_to_end, writes
+from eventmart.sources import files, scratch, versions
 from eventmart.sources.versions import RUN_PREFIX, version_of_run
 from eventmart.sources.warehouse import Warehouse
-from eventmart.tables import Table
+from eventmart.tables import ARCHIVED_EVENTS, FACT_EVENTS, RAW_EVENTS, Table
+
+log = logging.getLogger(__name__)
+
+FILE_BYTES = 128 * 2**20
 
 
-def compact(warehouse: Warehouse, table: Table) -> int:
+def compact(warehouse: Warehouse, table: Table, file_bytes: int = FILE_BYTES) -> int:
     """Rewrite a table as one folder in its proper layout, and return its size.
 
     Run it on attached data, or when many small loads have scattered a table over many files. The
-    fact is laid out by day, type and user; other tables by their key, which lets loads skip files.
+    fact is laid out by day, type and user. Other tables get files of about ``file_bytes`` whose
+    ranges of keys do not overlap, which lets loads skip files.
+
+    Nothing is published unless the new files hold the same rows. Jobs that were up to date with the
+    table therefore still are, and do not read it again.
     """
     with warehouse.publishing() as draft:
-        rows = draft.read(table)
-        by_key = table.key and not table.by_day
-        return draft.replace(table, rows.orderBy(table.key) if by_key else rows, check_key=False)
+        rows, up_to_date = draft.read(table), draft.jobs_up_to_date(table)
+        expected = _checksum(rows)
+        if table.key and not table.by_day:
+            parts = max(1, math.ceil(stored_bytes(warehouse, table) / file_bytes))
+            rows = rows.repartitionByRange(parts, table.key).sortWithinPartitions(table.key)
+        size = draft.replace(table, rows, check_key=False)
+        if _checksum(draft.read(table)) != expected:
+            raise ConstraintError(f"{table.name}: compacting would lose, double or change rows")
+        for job in up_to_date:
+            draft.mark_seen(job, table)
+    return size
+
+
+def stored_bytes(warehouse: Warehouse, table: Table) -> int:
+    """The size of the current files of a table."""
+    return sum(files.size_of(warehouse.spark, path) for path in warehouse.snapshot().folders(table))
 
 
-def expired_folders(warehouse: Warehouse, keep_versions: int = 10) -> list[str]:
-    """The folders that none of the last versions needs: replaced tables and failed attempts.
+def with_file_numbers(warehouse: Warehouse, table: Table) -> DataFrame:
+    """The rows of a table with the ``file_no`` that holds each; files count by their lowest key."""
+    rows = warehouse.read(table).withColumn("_file", F.input_file_name())
+    lowest = scratch.materialize(rows.groupBy("_file").agg(F.min(table.key).alias("_lowest")))
+    numbers = scratch.materialize(number_rows(lowest, [], ["_lowest"], "file_no"))
+    return rows.join(numbers, "_file").select(*table.columns, "file_no")
 
-    Nothing in this package deletes published files, because it cannot know how long readers run.
-    Hand this list to whatever removes data from your storage. It never holds attached data, nor the
-    folders of a job that is still running.
+
+def archive_events(warehouse: Warehouse, cutoff: datetime) -> int:
+    """Move the RAW events before ``cutoff`` that the fact holds to the archive, and count them.
+
+    Rebuilding staging then stops reading them. Both tables change in one step, so no reader finds
+    an event in both or in neither.
     """
-    if keep_versions < 1:
-        raise ValueError("at least the current version must be kept")
-    latest = warehouse.snapshot().version
-    kept = map(warehouse.snapshot, range(max(latest - keep_versions, 0) + 1, latest + 1))
+    is_old = F.coalesce(F.col("event_ts") < time_literal(cutoff), F.lit(False))
+    with scratch.scope(), warehouse.publishing() as draft:
+        draft.create(ARCHIVED_EVENTS)
+        events = draft.read(RAW_EVENTS)
+        old = events.where(is_old)
+        not_merged = scratch.materialize(merge.unseen(old, draft.read(FACT_EVENTS), "event_id"))
+        moving, found = scratch.materialize_measured(
+            merge.unseen(old, not_merged, "event_id"), size=F.count("*")
+        )
+        if found["size"]:
+            writes.insert_unseen(draft, ARCHIVED_EVENTS, moving)
+            staying = events.where(~is_old).unionByName(not_merged)
+            draft.replace(RAW_EVENTS, staying, check_key=False)
+    log.info("archived %d events", found["size"])
+    return found["size"]
+
+
+def expired_folders(
+    warehouse: Warehouse, keep_versions: int = 10, prepared: str | None = None
+) -> list[str]:
+    """The folders that none of the last versions needs: replaced data and failed attempts.
+
+    They are those of the tables and of the ``prepared`` CSVs, by default the warehouse's own. The
+    list never holds attached data, nor the folders of a job that is still running.
+    """
+    spark, prepared = warehouse.spark, prepared or end_to_end.prepared_folder(warehouse)
+    table_versions = _last_versions(spark, warehouse.location, keep_versions)
+    csv_versions = _last_versions(spark, prepared, keep_versions)
     needed = {
         folder
-        for snapshot in kept
+        for snapshot in map(warehouse.snapshot, table_versions)
         for table in snapshot.tables().values()
         for folder in snapshot.folders(table)
+    } | {
+        versions.read(spark, prepared, version)["users_path"].rpartition("/")[0]
+        for version in csv_versions
     }
-    written = files.matches(warehouse.spark, f"{warehouse.location}/*/*/{RUN_PREFIX}*")
-    return [path for path in written if path not in needed and version_of_run(path) <= latest]
+    kept_under = {f"{warehouse.location}/*/*": table_versions, prepared: csv_versions}
+    return [
+        path
+        for parent, kept in kept_under.items()
+        for path in files.matches(spark, f"{parent}/{RUN_PREFIX}*")
+        if path not in needed and version_of_run(path) <= max(kept, default=0)
+    ]
+
+
+def expired_notes(
+    warehouse: Warehouse, keep_versions: int = 10, prepared: str | None = None
+) -> list[str]:
+    """The notes of the versions whose data :func:`expired_folders` gives up."""
+    locations = (warehouse.location, prepared or end_to_end.prepared_folder(warehouse))
+    notes = (versions.notes(warehouse.spark, location) for location in locations)
+    return [path for by_version in notes for path in list(by_version.values())[:-keep_versions]]
+
+
+def free_expired(
+    warehouse: Warehouse, keep_versions: int = 1, prepared: str | None = None
+) -> list[str]:
+    """Remove the :func:`expired_folders` that this process wrote itself, and return them.
+
+    A long-running job calls this to keep its replaced data from piling up, once no reader needs the
+    older versions. What other runs wrote is never removed; leave it to what manages your storage.
+    """
+    expired = expired_folders(warehouse, keep_versions, prepared)
+    removed = files.remove_own(warehouse.spark, expired)
+    log.info("freed %d of %d expired folders", len(removed), len(expired))
+    return removed
+
+
+def rows_on_storage(warehouse: Warehouse, table: Table) -> DataFrame:
+    """The rows in all files of a table that are still on storage, whether current or replaced."""
+    spark, snapshot = warehouse.spark, warehouse.snapshot()
+    rows = snapshot.read(table)
+    written = files.matches(spark, f"{snapshot.home(table)}/{RUN_PREFIX}*")
+    if others := sorted(set(written).difference(snapshot.folders(table))):
+        reader = spark.read.schema(table.schema).option("recursiveFileLookup", True)
+        rows = rows.union(reader.parquet(*others))
+    return rows
+
+
+def _checksum(rows: DataFrame) -> tuple:
+    """The number of rows and a sum over their hashes, neither of which depends on their order."""
+    return tuple(rows.agg(F.count("*"), F.sum(F.hash(*rows.columns))).first())
+
+
+def _last_versions(spark: SparkSession, location: str, count: int) -> list[int]:
+    if count < 1:
+        raise ValueError("at least the current version must be kept")
+    return list(versions.notes(spark, location))[-count:]

@@ -6,7 +6,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.functions.cells import EXPORT_LAYOUT, Layout, parse_id, parse_text
+from eventmart.functions.cells import EXPORT_LAYOUT, Layout, parse_long_epoch, parse_text
 from eventmart.functions.times import epoch_ms_to_timestamp
 from eventmart.sources import csv_files, files, scratch, versions
 from eventmart.sources.csv_files import PLAIN_CSV, CsvFormat
@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 # columns, as a sign that the file is an export, but does not look at their values.
 PREPARATION_LAYOUT: Layout = {
     **EXPORT_LAYOUT,
-    "timestamp": parse_id,
+    "timestamp": parse_long_epoch,
     "itemid": parse_text,
     "transactionid": parse_text,
 }
@@ -65,7 +65,7 @@ def write_output(users: DataFrame, events: DataFrame, output: str) -> Prepared:
     """
     spark = users.sparkSession
     version = versions.latest(spark, output) + 1
-    folder = files.qualified(spark, f"{output}/{versions.new_run_name(version)}")
+    folder = versions.new_run(files.qualified(spark, output), version)
     prepared = Prepared(
         users_path=f"{folder}/users",
         events_path=f"{folder}/events",

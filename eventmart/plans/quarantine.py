@@ -20,10 +20,16 @@ REFUSED_FILES = Table(
 
 
 def set_aside(draft: Draft, table: Table, rows: DataFrame, origin: str) -> int:
-    """Add ``rows``, each with its ``problem``, to a quarantine table and count them.
+    """Add ``rows``, each with its ``problem``, to a quarantine table and count those that are new.
 
-    ``origin`` tells a later reader which input or load they belonged to.
+    ``origin`` tells a later reader which input or load they belonged to. A row that is there with
+    the same origin, position and values is not added again, so a load can be repeated.
     """
+    draft.create(table)
+    if draft.folders(table):
+        values = F.struct(*(name for name in table.columns if name not in _WHY))
+        held = draft.read(table).where(F.col("origin") == origin).select(values.alias("_held"))
+        rows = rows.join(held.distinct(), values == F.col("_held"), "left_anti")
     noted = rows.withColumns({"origin": F.lit(origin), "rejected_at": time_literal(utc_now())})
     # Without the hint, every task of a large load would leave a file with a few rows.
     return draft.append(table, noted.hint("rebalance"))

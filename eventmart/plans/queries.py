@@ -1,5 +1,7 @@
 """The batch jobs as named queries: each runs on a trial warehouse and returns its outcome."""
 
+from collections.abc import Sequence
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +13,10 @@ from eventmart.plans import (
     database_export,
     dirty_files,
     drills,
+    erasure,
     known_ids,
     maintenance,
+    mending,
     raw,
     raw_exports,
     raw_strict,
@@ -22,6 +26,7 @@ from eventmart.plans import (
     writes,
 )
 from eventmart.plans.trials import (
+    HELD,
     RAW,
     STAR,
     lineage_counts,
@@ -41,9 +46,13 @@ from eventmart.sources.dataset import (
 )
 from eventmart.sources.scratch import materialize
 from eventmart.tables import (
+    ARCHIVED_EVENTS,
     DIM_USERS,
     EVENT_COLUMNS,
     FACT_EVENTS,
+    HELD_EVENTS,
+    HELD_USERS,
+    LAYER_TABLES,
     RAW_EVENTS,
     RAW_USERS,
     STG_EVENTS,
@@ -223,3 +232,49 @@ def backfill_orphan_users(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repair_user_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every user's activity span after it was widened to cover all their facts."""
     return star.repair_spans(trial_warehouse(spark, sf_dir, *STAR))
+
+
+def reload_quarantined_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Both RAW tables and the ids of the rows still held, after each run of mends was reloaded."""
+    warehouse = trial_warehouse(spark, sf_dir, *RAW, *HELD)
+    mends = materialize(read_table(spark, sf_dir, "quarantine_mends"), "run_no")
+    for (run_no,) in sorted(mends.select("run_no").distinct().collect()):
+        mending.reload(warehouse, mends.where(F.col("run_no") == run_no))
+    result = users_and_events(warehouse, RAW_USERS, RAW_EVENTS)
+    for label, table in (("quarantine.users", HELD_USERS), ("quarantine.events", HELD_EVENTS)):
+        held = warehouse.read(table).select(F.lit(label), "reject_id").toDF("table_name", "id")
+        result = result.unionByName(held, allowMissingColumns=True)
+    return result
+
+
+def recover_refused_times(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every time cell of the held rows, whether a lenient reading finds a time, and which."""
+    return mending.recover_times(trial_warehouse(spark, sf_dir, *HELD))
+
+
+def archive_raw_events(
+    spark: SparkSession, sf_dir: str, cutoff: datetime = datetime(2024, 1, 1)
+) -> DataFrame:
+    """Every RAW event and where it is stored, after old ones that the fact holds were archived."""
+    warehouse = trial_warehouse(spark, sf_dir, "raw_events", "fact_events")
+    maintenance.archive_events(warehouse, cutoff)
+    staying = warehouse.read(RAW_EVENTS).withColumn("stored_in", F.lit("raw"))
+    return staying.union(warehouse.read(ARCHIVED_EVENTS).withColumn("stored_in", F.lit("archive")))
+
+
+def erase_users(
+    spark: SparkSession, sf_dir: str, addresses: Sequence[str] = ("nobody@mail.example",)
+) -> DataFrame:
+    """The keys and users of all rows that remain in the six tables after an erasure."""
+    warehouse = staged_warehouse(spark, sf_dir, *STAR)
+    # An erasure cannot remove attached files, so the warehouse gets copies of its own.
+    with warehouse.publishing() as draft:
+        for table in filter(draft.attached, LAYER_TABLES.values()):
+            draft.replace(table, draft.read(table), check_key=False)
+    erasure.erase_users(warehouse, addresses)
+    snapshot = warehouse.snapshot()
+    remaining = (
+        snapshot.read(table).select(F.lit(name), table.key, "user_id")
+        for name, table in LAYER_TABLES.items()
+    )
+    return reduce(DataFrame.union, (rows.toDF("table_name", "id", "user_id") for rows in remaining))

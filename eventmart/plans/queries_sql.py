@@ -13,7 +13,9 @@ from eventmart.sql_parts import (
     SECOND_LOAD_TS,
     STAGED_EVENTS,
     STAGED_USERS,
+    normalized,
     preferring,
+    present,
     side_by_side,
     staged_events,
     staged_users,
@@ -278,3 +280,98 @@ REPAIR_USER_SPANS_SQL = """
                AS changed
     FROM dim_users AS stored LEFT JOIN fact_events USING (user_id)
     GROUP BY user_id, stored.created_at, stored.updated_at"""
+
+
+def _released(held: str, layout: dict) -> str:
+    """The held rows that ever load, typed as they are in the first run that finds them sound."""
+    cells = ", ".join(
+        f"""coalesce(arg_max([new_text], (mend.run_no, mend_id)) FILTER (column_name = '{name}'),
+                     [{name}])[1] AS {name}_cell"""
+        for name in layout
+    )
+    texts = {name: f"({present(f'{name}_cell')})" for name in layout}
+    values = {name: layout[name](text) for name, text in texts.items()}
+    sound = " AND ".join(
+        f"({values[name]} IS NOT NULL OR {texts[name]} IS NULL AND {layout[name] is not as_id})"
+        for name in layout
+    )
+    return f"""(
+        SELECT run, reject_id, {", ".join(f"{value} AS {name}" for name, value in values.items())}
+        FROM (SELECT run, held.reject_id, {cells}
+              FROM {held} AS held
+              CROSS JOIN (SELECT DISTINCT run_no AS run FROM quarantine_mends)
+              LEFT JOIN quarantine_mends AS mend
+                  ON mend.reject_id = held.reject_id AND mend.run_no <= run
+              GROUP BY run, held.reject_id, {", ".join(layout)})
+        WHERE {sound}
+        QUALIFY run = min(run) OVER (PARTITION BY reject_id))"""
+
+
+_HELD_USER = {"user_id": as_id, "email": as_text, "country": as_text}
+_HELD_USER |= {"created_at": as_time, "updated_at": as_time}
+_HELD_EVENT = {"event_id": as_id, "user_id": as_id, "event_type": as_text, "event_ts": as_time}
+_RELOADED_USERS = preferring("last_users", "raw_users", "user_id")
+_RELOADED_EVENTS = preferring("raw_events", "first_events", "event_id")
+
+RELOAD_QUARANTINED_ROWS_SQL = f"""
+    WITH users AS MATERIALIZED {_released("quarantined_users", _HELD_USER)},
+    actions AS MATERIALIZED {_released("quarantined_events", _HELD_EVENT)},
+    last_users AS (
+        SELECT * EXCLUDE (run, reject_id) FROM users
+        QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY run DESC, reject_id DESC) = 1),
+    first_events AS (
+        SELECT * EXCLUDE (run, reject_id) FROM actions
+        QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY run, reject_id) = 1)
+    {side_by_side("raw.users", _RELOADED_USERS, "raw.events", _RELOADED_EVENTS)}
+    UNION ALL BY NAME
+    SELECT 'quarantine.users' AS table_name, reject_id AS id
+    FROM quarantined_users ANTI JOIN users USING (reject_id)
+    UNION ALL BY NAME
+    SELECT 'quarantine.events' AS table_name, reject_id AS id
+    FROM quarantined_events ANTI JOIN actions USING (reject_id)"""
+
+RECOVER_REFUSED_TIMES_SQL = rf"""
+    WITH cells AS (
+        SELECT reject_id, 'created_at' AS column_name, created_at AS cell FROM quarantined_users
+        UNION ALL SELECT reject_id, 'updated_at', updated_at FROM quarantined_users
+        UNION ALL SELECT reject_id, 'event_ts', event_ts FROM quarantined_events),
+    parts AS (
+        SELECT *, unnest(regexp_extract(
+            regexp_replace(
+                regexp_replace(trim(cell, ' '), '^(\d\d)/(\d\d)/(\d\d\d\d)', '\3-\1-\2'),
+                '^(\d\d\d\d)/(\d\d)/', '\1-\2-'),
+            '^(\d\d\d\d-\d\d-\d\d)(?:[ T]([01]\d|2[0-3]):([0-5]\d)(?::([0-5]\d)(?:\.(\d{{1,9}}))?)?'
+            || '(?: ?(?:Z|UTC|([+-])(\d\d)(?::?([0-5]\d))?))?)?$',
+            ['date', 'h', 'm', 's', 'fraction', 'sign', 'zone_h', 'zone_m']))
+        FROM cells),
+    times AS (
+        SELECT *, 60 * ('0' || zone_h)::BIGINT + ('0' || zone_m)::BIGINT AS shift,
+               60 * ('0' || h)::BIGINT + ('0' || m)::BIGINT - if(sign = '-', -shift, shift) AS mins,
+               (60 * mins + ('0' || s)::BIGINT) * 1000000 + rpad(fraction, 6, '0')::BIGINT AS us,
+               try_cast(date AS TIMESTAMP) + to_microseconds(us) AS utc,
+               date >= '0001' AND shift <= 1080 AND year(utc) BETWEEN 1 AND 9999 AS is_real,
+               if(is_real, utc, NULL) AS ts
+        FROM parts)
+    SELECT reject_id, column_name,
+           CASE WHEN {present("cell")} IS NULL THEN 'missing'
+                WHEN ts IS NULL THEN 'unreadable' ELSE 'read' END AS status, ts
+    FROM times"""
+
+ARCHIVE_RAW_EVENTS_SQL = """
+    SELECT event_id, user_id, event_type, event_ts,
+           if(event_ts < '2024-01-01' AND event_id IN (SELECT event_id FROM fact_events),
+              'archive', 'raw') AS stored_in
+    FROM raw_events"""
+
+ERASE_USERS_SQL = f"""
+    WITH layers(table_name, id, user_id) AS (
+        SELECT 'raw.users', user_id, user_id FROM raw_users
+        UNION ALL SELECT 'raw.events', event_id, user_id FROM raw_events
+        UNION ALL SELECT 'stg.users', user_id, user_id FROM {STAGED_USERS}
+        UNION ALL SELECT 'stg.events', event_id, user_id FROM {STAGED_EVENTS}
+        UNION ALL SELECT 'dds.dim_users', user_id, user_id FROM dim_users
+        UNION ALL SELECT 'dds.fact_events', event_id, user_id FROM fact_events),
+    erased AS (
+        SELECT user_id FROM (FROM raw_users UNION ALL BY NAME FROM dim_users)
+        WHERE {normalized("email")} = 'nobody@mail.example')
+    SELECT * FROM layers ANTI JOIN erased USING (user_id)"""

@@ -10,10 +10,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventmart.errors import ConcurrentWriteError
 from eventmart.functions.cells import EVENTS_LAYOUT, USERS_LAYOUT
 from eventmart.functions.nulls import none_null
 from eventmart.functions.text import names_where
 from eventmart.operators import merge
+from eventmart.operators.merge import IdRange, id_range_columns
 from eventmart.plans import quarantine, writes
 from eventmart.sources import csv_files, scratch
 from eventmart.sources.csv_files import PLAIN_CSV, CsvFormat
@@ -52,11 +54,15 @@ def load_csv(
 
 
 def read_delivery(
-    spark: SparkSession, users_path: str, events_path: str, form: CsvFormat = PLAIN_CSV
+    spark: SparkSession,
+    users_path: str,
+    events_path: str,
+    form: CsvFormat = PLAIN_CSV,
+    blank_bad_rows: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """A users CSV and an events CSV as feeds. Both headers are checked before either is read."""
-    users = csv_files.scan(spark, users_path, USERS_LAYOUT, form)
-    events = csv_files.scan(spark, events_path, EVENTS_LAYOUT, form)
+    users = csv_files.scan(spark, users_path, USERS_LAYOUT, form, blank_bad_rows)
+    events = csv_files.scan(spark, events_path, EVENTS_LAYOUT, form, blank_bad_rows)
     return as_feed(users), as_feed(events)
 
 
@@ -68,7 +74,8 @@ def as_feed(scanned: DataFrame, batch_no: int = 1) -> DataFrame:
 def load_users(draft: Draft, feed: DataFrame, origin: str) -> LoadCounts:
     """Upsert a feed of users. A delivered row replaces the stored one even with nulls."""
     draft.create(RAW_USERS)
-    rejected, submitted = _screen(draft, quarantine.REJECTED_USERS, feed, origin)
+    rejected, submitted, *_ = feed.agg(*_tally(feed, RAW_USERS)).first()
+    _reject(draft, quarantine.REJECTED_USERS, feed, rejected, origin)
     inserted = 0
     if submitted:
         before = draft.read(RAW_USERS).count()
@@ -78,30 +85,85 @@ def load_users(draft: Draft, feed: DataFrame, origin: str) -> LoadCounts:
 
 def load_events(draft: Draft, feed: DataFrame, origin: str) -> LoadCounts:
     """Add the unseen events of a feed. A stored event never changes, whatever is delivered."""
-    rejected, submitted = _screen(draft, quarantine.REJECTED_EVENTS, feed, origin)
-    inserted = writes.insert_unseen(draft, RAW_EVENTS, feed.where(has_ids(feed)), FEED_ORDER)
-    return _reported(RAW_EVENTS, LoadCounts(rejected, submitted, inserted))
+    rejected, *bounds = feed.agg(*_tally(feed, RAW_EVENTS)).first()
+    _reject(draft, quarantine.REJECTED_EVENTS, feed, rejected, origin)
+    ids = IdRange(*bounds)
+    inserted = writes.insert_unseen(draft, RAW_EVENTS, feed.where(has_ids(feed)), FEED_ORDER, ids)
+    return _reported(RAW_EVENTS, LoadCounts(rejected, ids.size, inserted))
+
+
+def load_prepared(
+    draft: Draft, users: DataFrame, events: DataFrame, ids: IdRange, origin: str
+) -> None:
+    """Load the users and events of a prepared export, whose event ``ids`` are known.
+
+    Preparation has made every key unique, so unlike a feed these need no counting or sorting.
+    """
+    draft.create(RAW_USERS, RAW_EVENTS)
+    merged = merge.upsert(draft.read(RAW_USERS), users, [RAW_USERS.key])
+    stored_users = draft.replace(RAW_USERS, merged, check_key=False)
+
+    feed = events.withColumns({"batch_no": F.lit(1), "row_pos": F.col("event_id")})
+    quarantine.set_aside(draft, quarantine.REJECTED_EVENTS, _without_ids(feed), origin)
+    accepted = events.where(has_ids(events))
+    if draft.folders(RAW_EVENTS):
+        accepted = merge.unseen(accepted, draft.read(RAW_EVENTS), RAW_EVENTS.key, ids=ids)
+    inserted = draft.append(RAW_EVENTS, accepted, check_key=False)
+    log.info("RAW has %d users and gained %d of %d events", stored_users, inserted, ids.size)
 
 
 def load_event_deliveries(warehouse: Warehouse, feed: DataFrame, name: str) -> list[int]:
     """Load a feed of events one delivery at a time, returning the deliveries that were loaded.
 
     Each is published together with its number, under the feed's ``name``. After a failure, call
-    this again with the whole feed: it continues behind the last delivery that was published.
+    this again with the whole feed: it loads every delivery that has not been published, also one
+    that arrives after those with higher numbers.
     """
-    done = warehouse.snapshot().marks.get(progress_mark(name))
-    waiting = feed if done is None else feed.where(F.col("batch_no") > done)
-    deliveries = sorted(row.batch_no for row in waiting.select("batch_no").distinct().collect())
-    for batch_no in deliveries:
-        with warehouse.publishing() as draft:
-            load_events(draft, feed.where(F.col("batch_no") == batch_no), name)
-            draft.marks[progress_mark(name)] = batch_no
-    return deliveries
+    done = warehouse.snapshot().marks.get(progress_mark(name), [])
+    waiting = feed.where(~F.col("batch_no").isin(done))
+    tallies = sorted(waiting.groupBy("batch_no").agg(*_tally(feed, RAW_EVENTS)).collect())
+    if not tallies:
+        return []
+    with scratch.scope():
+        backlog = EventBacklog(warehouse, waiting.where(has_ids(feed)))
+        rejects = scratch.materialize(waiting.where(~has_ids(feed)), "batch_no")
+        for batch_no, rejected, submitted, *_ in tallies:
+            with warehouse.publishing() as draft:
+                own_rejects = rejects.where(F.col("batch_no") == batch_no)
+                _reject(draft, quarantine.REJECTED_EVENTS, own_rejects, rejected, name)
+                inserted = backlog.insert(draft, batch_no)
+                draft.marks.setdefault(progress_mark(name), []).append(batch_no)
+            _reported(RAW_EVENTS, LoadCounts(rejected, submitted, inserted))
+    return [tally.batch_no for tally in tallies]
 
 
 def progress_mark(feed_name: str) -> str:
-    """The mark that holds the last published delivery of a feed."""
-    return f"deliveries/{feed_name}"
+    """The mark that lists the published deliveries of a feed."""
+    return f"published_deliveries/{feed_name}"
+
+
+class EventBacklog:
+    """Deliveries of events that are to be added to RAW one after another, in ascending order.
+
+    Each new id belongs to the first delivery that brings it. One pass over the feed and over RAW
+    settles that for all of them, and each delivery then copies only its own files.
+    """
+
+    def __init__(self, warehouse: Warehouse, feed: DataFrame):
+        with warehouse.publishing() as draft:
+            draft.create(RAW_EVENTS)
+        self._folders = draft.folders(RAW_EVENTS)
+        new_rows = merge.unseen(feed, draft.read(RAW_EVENTS), RAW_EVENTS.key, FEED_ORDER)
+        self._new_rows = scratch.materialize(new_rows, "batch_no")
+
+    def insert(self, draft: Draft, batch_no: int) -> int:
+        """Add the new events of one delivery and count them."""
+        if draft.folders(RAW_EVENTS) != self._folders:
+            raise ConcurrentWriteError(f"another job changed {RAW_EVENTS.name} between deliveries")
+        own_rows = self._new_rows.where(F.col("batch_no") == batch_no)
+        inserted = draft.append(RAW_EVENTS, own_rows, check_key=False)
+        self._folders = draft.folders(RAW_EVENTS)
+        return inserted
 
 
 def account_for(feed: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
@@ -148,16 +210,22 @@ def _id_columns(feed: DataFrame) -> list[str]:
     return [name for name in ("event_id", "user_id") if name in feed.columns]
 
 
-def _screen(draft: Draft, rejects: Table, feed: DataFrame, origin: str) -> tuple[int, int]:
-    """Quarantine the rows that lack an id, and count them and the others."""
+def _tally(feed: DataFrame, table: Table) -> list[Column]:
+    """Aggregates for the rows that lack an id, and for the :class:`IdRange` of the others."""
     accepted = has_ids(feed)
-    rejected, submitted = feed.agg(F.count_if(~accepted), F.count_if(accepted)).first()
+    return [F.count_if(~accepted), *id_range_columns(F.when(accepted, F.col(table.key)))]
+
+
+def _reject(draft: Draft, rejects: Table, feed: DataFrame, count: int, origin: str) -> None:
+    """Quarantine the ``count`` rows that lack an id."""
     draft.create(rejects)
-    if rejected:
-        absent = {f"missing_{name}": F.col(name).isNull() for name in _id_columns(feed)}
-        rows = feed.where(~accepted).withColumn("problem", names_where(absent))
-        quarantine.set_aside(draft, rejects, rows, origin)
-    return rejected, submitted
+    if count:
+        quarantine.set_aside(draft, rejects, _without_ids(feed), origin)
+
+
+def _without_ids(feed: DataFrame) -> DataFrame:
+    absent = {f"missing_{name}": F.col(name).isNull() for name in _id_columns(feed)}
+    return feed.where(~has_ids(feed)).withColumn("problem", names_where(absent))
 
 
 def _reported(table: Table, counts: LoadCounts) -> LoadCounts:

@@ -2,12 +2,14 @@
 
 A delivery is taken in chunks, users before events, and stops at the first chunk that lacks an id.
 Earlier chunks stay, and later deliveries still load. Where a delivery stops does not depend on
-what is stored, so a whole backlog is checked at once and merged into RAW in a single pass.
+what is stored, so a whole backlog is checked at once. The sound chunks of each delivery's users are
+then published together, and after them those of its events, so any failure keeps what came before.
 """
 
 import logging
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.errors import ConstraintError
@@ -15,7 +17,7 @@ from eventmart.operators.ordered import total_before
 from eventmart.plans import raw, writes
 from eventmart.sources import scratch
 from eventmart.sources.csv_files import PLAIN_CSV, CsvFormat
-from eventmart.sources.warehouse import Warehouse
+from eventmart.sources.warehouse import Draft, Warehouse
 from eventmart.tables import FEED_ORDER, RAW_EVENTS, RAW_USERS, Table
 
 log = logging.getLogger(__name__)
@@ -39,13 +41,29 @@ STRICT_RUNS = Table(
 )
 
 
+class _Stop(NamedTuple):
+    """The rows that one table takes from a delivery, and the position that stops it, if any."""
+
+    submitted: int = 0
+    bad_pos: int | None = None
+
+
 def load_csv(
-    warehouse: Warehouse, users_path: str, events_path: str, form: CsvFormat = PLAIN_CSV
+    warehouse: Warehouse,
+    users_path: str,
+    events_path: str,
+    form: CsvFormat = PLAIN_CSV,
+    chunk_rows: int = CHUNK_ROWS,
 ) -> None:
-    """Load one delivery of CSV files, failing with the reason if it stops. What it loaded stays."""
+    """Load one delivery of CSV files, failing with the reason if it stops. What it loaded stays.
+
+    A malformed row, such as one with an ill-formed id, counts as a row without an id.
+    """
     with scratch.scope():
-        users, events = raw.read_delivery(warehouse.spark, users_path, events_path, form)
-        run = load_strictly(warehouse, users, events).first()
+        feeds = raw.read_delivery(
+            warehouse.spark, users_path, events_path, form, blank_bad_rows=True
+        )
+        run = load_strictly(warehouse, *feeds, chunk_rows).first()
     if run and run.reason:
         raise ConstraintError(run.reason)
 
@@ -58,31 +76,37 @@ def load_strictly(
     ``status`` is ``ok``, ``users_failed`` or ``events_failed``, and ``reason`` points to the row
     that stopped the delivery. The stored counts are the sizes of the tables after it.
     """
-    with scratch.scope(), warehouse.publishing() as draft:
+    with warehouse.publishing() as draft:
         draft.create(RAW_USERS, RAW_EVENTS, STRICT_RUNS)
-        audited = draft.folders(STRICT_RUNS)
+    audited = draft.folders(STRICT_RUNS)
+    users_stored, events_stored = draft.read(RAW_USERS).count(), draft.read(RAW_EVENTS).count()
 
+    with scratch.scope():
         users, user_stops = _loadable(user_feed, chunk_rows)
-        blocked = user_stops.where(F.col("bad_pos").isNotNull())
-        events, event_stops = _loadable(event_feed, chunk_rows, blocked)
-        report = _report(
-            _outcomes("users", user_stops, users, draft.read(RAW_USERS), RAW_USERS),
-            _outcomes("events", event_stops, events, draft.read(RAW_EVENTS), RAW_EVENTS),
-            users_before=draft.read(RAW_USERS).count(),
-            events_before=draft.read(RAW_EVENTS).count(),
-        )
-
-        writes.upsert(draft, RAW_USERS, users, FEED_ORDER)
-        writes.insert_unseen(draft, RAW_EVENTS, events, FEED_ORDER)
-        deliveries = draft.append(STRICT_RUNS, report)
-    log.info("%s tells how each of %d deliveries ended", STRICT_RUNS.name, deliveries)
-    return draft.read(STRICT_RUNS, skip=audited)
-
-
-def _loadable(
-    feed: DataFrame, chunk_rows: int, blocked: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """The rows that load, and per delivery its ``bad_pos`` and the rows ``submitted`` before it."""
+        users = scratch.materialize(users, "batch_no")
+        blocked = [batch_no for batch_no, stop in user_stops.items() if stop.bad_pos is not None]
+        unblocked = event_feed.where(~F.col("batch_no").isin(blocked))
+        events, event_stops = _loadable(unblocked, chunk_rows)
+        backlog = raw.EventBacklog(warehouse, events)
+
+        for batch_no in sorted(user_stops.keys() | event_stops.keys()):
+            of_users = user_stops.get(batch_no, _Stop())
+            of_events = event_stops.get(batch_no, _Stop())
+            if of_users.submitted:
+                with warehouse.publishing() as draft:
+                    own_users = users.where(F.col("batch_no") == batch_no)
+                    users_stored = writes.upsert(draft, RAW_USERS, own_users, FEED_ORDER)
+            with warehouse.publishing() as draft:
+                if of_events.submitted:
+                    events_stored += backlog.insert(draft, batch_no)
+                status, reason = _verdict(users=of_users, events=of_events)
+                submitted = of_users.submitted, of_events.submitted
+                _audit(draft, batch_no, status, *submitted, users_stored, events_stored, reason)
+    return warehouse.snapshot().read(STRICT_RUNS, skip=audited)
+
+
+def _loadable(feed: DataFrame, chunk_rows: int) -> tuple[DataFrame, dict[int, _Stop]]:
+    """The rows that load, and where each delivery stops."""
     has_failed = F.col("bad_pos").isNotNull()
     deliveries, found = scratch.materialize_measured(
         feed.groupBy("batch_no").agg(
@@ -103,9 +127,9 @@ def _loadable(
         sound_rows = per_row(failed).where(F.col("row_pos") < F.col("bad_pos"))
         failed = failed.join(_whole_chunks(sound_rows, chunk_rows), "batch_no", "left")
     stops = deliveries.where(~has_failed).unionByName(failed, allowMissingColumns=True)
-    if blocked is not None:
-        stops = stops.join(blocked, "batch_no", "left_anti")
-    return per_row(stops).where(F.col("row_pos") <= F.col("last_pos")).select(*feed.columns), stops
+    loadable = per_row(stops).where(F.col("row_pos") <= F.col("last_pos")).select(*feed.columns)
+    by_number = {row.batch_no: _Stop(row.submitted or 0, row.bad_pos) for row in stops.collect()}
+    return loadable, by_number
 
 
 def _whole_chunks(rows: DataFrame, chunk_rows: int) -> DataFrame:
@@ -122,34 +146,16 @@ def _whole_chunks(rows: DataFrame, chunk_rows: int) -> DataFrame:
     )
 
 
-def _outcomes(
-    side: str, stops: DataFrame, loaded: DataFrame, stored: DataFrame, table: Table
-) -> DataFrame:
-    return stops.join(raw.account_for(loaded, stored, table), "batch_no", "left").select(
-        "batch_no",
-        F.col("bad_pos").alias(f"{side}_bad_pos"),
-        F.col("submitted").alias(f"{side}_submitted"),
-        F.col("rows_inserted").alias(f"{side}_inserted"),
-    )
+def _verdict(**stops: _Stop) -> tuple[str, str | None]:
+    """The status of a delivery, and the reason if it stopped."""
+    for side, stop in stops.items():
+        if stop.bad_pos is not None:
+            return f"{side}_failed", f"{side}: no id in the row at {stop.bad_pos}"
+    return "ok", None
 
 
-def _report(
-    users: DataFrame, events: DataFrame, users_before: int, events_before: int
-) -> DataFrame:
-    """Combine the outcomes. With one row per delivery, one task can take the running totals."""
-    bad_pos = F.coalesce("users_bad_pos", "events_bad_pos")
-    side = F.when(F.col("users_bad_pos").isNull(), "events").otherwise("users")
-    reason = F.format_string("%s: no id in the row at %s", side, bad_pos)
-
-    def so_far(inserted: str) -> Column:
-        return F.sum(F.zeroifnull(inserted)).over(Window.orderBy("batch_no"))
-
-    return users.join(events, "batch_no", "full").select(
-        "batch_no",
-        F.when(bad_pos.isNull(), "ok").otherwise(F.concat(side, F.lit("_failed"))).alias("status"),
-        F.zeroifnull("users_submitted").alias("users_submitted"),
-        F.zeroifnull("events_submitted").alias("events_submitted"),
-        (users_before + so_far("users_inserted")).alias("users_stored"),
-        (events_before + so_far("events_inserted")).alias("events_stored"),
-        F.when(bad_pos.isNotNull(), reason).alias("reason"),
-    )
+def _audit(draft: Draft, *values: object) -> None:
+    run = dict(zip(STRICT_RUNS.columns, values, strict=True))
+    row = draft.spark.range(1, numPartitions=1).select(*map(F.lit, values)).toDF(*run)
+    draft.append(STRICT_RUNS, row)
+    log.info("strict load: %s", run)

@@ -13,9 +13,13 @@ from eventmart.tables import LAYER_TABLES, Table
 
 
 def create_tables(warehouse: Warehouse) -> None:
-    """Create the RAW, staging and DDS tables that are absent. Existing ones are not touched."""
+    """Create the RAW, staging and DDS tables that are absent. Existing ones are not touched.
+
+    From then on SQL reads each table under its own name, such as ``stg.users``.
+    """
     with warehouse.publishing() as draft:
         draft.create(*LAYER_TABLES.values())
+    views.follow(warehouse)
 
 
 def adopt(warehouse: Warehouse, table: Table, path: str) -> None:

@@ -1,6 +1,6 @@
 """The single steps of the batch jobs as named queries, for inspecting one in isolation."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.functions import cells, nulls, text, times
@@ -79,8 +79,9 @@ def order_users_by_id(spark: SparkSession, sf_dir: str) -> DataFrame:
 def write_prepared_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The RAW users as read back from a CSV data set that they were written to."""
     path = f"{scratch.new_folder(spark, 'csv')}/users"
-    csv_files.write(read_table(spark, sf_dir, "raw_users"), path)
-    as_written = csv_files.CsvFormat(missing_tokens=[""], multi_line=True)
+    users, written = read_table(spark, sf_dir, "raw_users"), Observation()
+    csv_files.write(users.observe(written, csv_files.line_breaks(users)), path)
+    as_written = csv_files.CsvFormat([""], multi_line=written.get["line_breaks"] > 0)
     return csv_files.scan(spark, path, cells.USERS_LAYOUT, as_written).select(*USER_COLUMNS)
 
 

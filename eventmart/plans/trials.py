@@ -12,6 +12,7 @@ from eventmart.tables import DIM_USERS, FACT_EVENTS, LINEAGE_COLUMNS, Table
 
 RAW = ("raw_users", "raw_events")
 STAR = ("dim_users", "fact_events")
+HELD = ("quarantined_users", "quarantined_events")
 
 
 def staged_warehouse(spark: SparkSession, sf_dir: str, *also: str) -> Warehouse:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 
 from eventmart.errors import ConstraintError
 from eventmart.operators import constraints, merge
+from eventmart.operators.merge import IdRange
 from eventmart.sources import scratch
 from eventmart.sources.warehouse import Draft, Warehouse
 from eventmart.tables import Table
@@ -57,13 +58,18 @@ def upsert(draft: Draft, table: Table, rows: DataFrame, last_by: Collection[str]
 
 
 def insert_unseen(
-    draft: Draft, table: Table, rows: DataFrame, first_by: Collection[str] = ()
+    draft: Draft,
+    table: Table,
+    rows: DataFrame,
+    first_by: Collection[str] = (),
+    ids: IdRange | None = None,
 ) -> int:
-    """Add new keys and ignore stored ones, returning the number of rows added.
+    """Add new keys and ignore stored ones, returning the number of rows added. A null key fails.
 
     With ``first_by``, the first of several rows of a key wins; without it they are an error.
     """
     draft.create(table)
     with scratch.scope():
-        new_rows = merge.unseen(rows, draft.read(table), table.key, first_by)
-        return draft.append(table, new_rows, check_key=not first_by)
+        if first_by or draft.folders(table):
+            rows = merge.unseen(rows, draft.read(table), table.key, first_by, ids=ids)
+        return draft.append(table, rows, check_key=not first_by)

@@ -1,33 +1,31 @@
 """Well-formed CSV data sets: a file or a folder of files that share one header.
 
 Columns are taken by name, extra ones are ignored, and absent trailing cells are null. A row with
-too many cells or an ill-formed value fails the job. :mod:`eventmart.sources.csv_lines` reads the
-files that cannot be trusted this far.
+broken quoting, too many cells or an ill-formed value fails the job.
+:mod:`eventmart.sources.csv_lines` reads the files that cannot be trusted this far.
+
+Every line that spells the header is skipped and every other one is checked as a row, so it makes no
+difference how the rows are spread over files. A file with another header fails at its first line.
 """
 
 import csv
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.streaming import DataStreamReader
 
-from eventmart.functions.cells import Layout, parse_time, split_cells
+from eventmart.functions.cells import Layout, parse_any_time, parse_time, split_cells, unquote
 from eventmart.functions.text import MISSING_TOKENS, missing_tokens_to_null
 from eventmart.operators.constraints import require_columns
 from eventmart.sources import files
 from eventmart.sources.file_order import FILE, SPLIT_COLUMNS, with_split
 
 # Quotes inside a cell are doubled, and outer white space is data.
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-# Spark puts the text of a row here if it has more or fewer cells than the header.
-_UNEVEN_ROW = "_uneven_row"
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_LINE = "_line"
 
 
 @dataclass(frozen=True)
@@ -38,74 +36,85 @@ class CsvFormat:
         missing_tokens: Texts that mean "no value". Leave out ``NA`` where it is a country.
         multi_line: Whether quoted cells may hold line breaks. One task then reads a whole file.
         time_format: A Spark datetime pattern, for times that are not in ISO form.
+        lenient_times: Whether to read every ordinary spelling of a time, zones included.
     """
 
     missing_tokens: Sequence[str] = MISSING_TOKENS
     multi_line: bool = False
     time_format: str | None = None
+    lenient_times: bool = False
 
-    def reader_options(self) -> dict[str, str | bool]:
-        """The options of Spark's CSV reader for this format."""
-        return _DIALECT | {
-            "multiLine": self.multi_line,
-            "enforceSchema": False,
-            "columnPruning": False,
-            "columnNameOfCorruptRecord": _UNEVEN_ROW,
-            "unescapedQuoteHandling": "RAISE_ERROR",
-        }
+    def parser_for(self, standard: Callable[[Column], Column]) -> Callable[[Column], Column]:
+        """What this format uses in place of one of the parsers of a layout."""
+        if standard is parse_time and self.time_format:
+            return lambda text: F.to_timestamp_ntz(text, F.lit(self.time_format))
+        return parse_any_time if standard is parse_time and self.lenient_times else standard
 
 
 PLAIN_CSV = CsvFormat()
 
 
-def scan(spark: SparkSession, path: str, layout: Layout, form: CsvFormat = PLAIN_CSV) -> DataFrame:
+def scan(
+    spark: SparkSession,
+    path: str,
+    layout: Layout,
+    form: CsvFormat = PLAIN_CSV,
+    blank_bad_rows: bool = False,
+) -> DataFrame:
     """The typed columns of ``layout``, tagged for :func:`~.file_order.number_in_file_order`.
 
     Only the header is read at once, so an absent input or column fails before any work is done.
+    With ``blank_bad_rows``, a malformed row is null in all columns instead of failing the job.
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"there is no CSV input at {path}")
-    lines = spark.read.text(path)
     in_first_split = F.col("_metadata.file_block_start") == 0
-    first_line = lines.where(in_first_split & (F.trim("value") != "")).first()
+    first_line = spark.read.text(path).where(in_first_split & (F.trim("value") != "")).first()
     header = next(csv.reader([first_line.value])) if first_line else []
+    return read_rows(spark.read, path, header, layout, form, blank_bad_rows)
+
+
+def read_rows(
+    reader: DataFrameReader | DataStreamReader,
+    path: str,
+    header: Sequence[str],
+    layout: Layout,
+    form: CsvFormat,
+    blank_bad_rows: bool = False,
+) -> DataFrame:
+    """Like :func:`scan`, for a batch or a stream of files whose header is known."""
     require_columns(header, layout, path)
+    line = F.col(_LINE)
+    cells = {name: F.get("_cells", header.index(name)) for name in layout}
+    texts = {name: F.col(f"{name}_text") for name in layout}
+    parsed = (
+        _lines(reader, path, len(header), form)
+        .where((F.trim(line) != "") & ~line.rlike(_spellings_of(header)))
+        .withColumn("_cells", split_cells(line))
+        .withColumns({name: unquote(cell) for name, cell in cells.items()})
+        .withColumns(
+            {
+                f"{name}_text": missing_tokens_to_null(F.col(name), form.missing_tokens)
+                for name in layout
+            }
+        )
+        .withColumns({name: form.parser_for(layout[name])(text) for name, text in texts.items()})
+    )
 
-    # Spark compares each file's header with the schema. A single file needs no such check, which
-    # lets it have nameless or repeated extra columns.
-    options = form.reader_options() | {"enforceSchema": len(lines.inputFiles()) == 1}
-    cells = spark.read.options(**options).schema(text_schema(header, layout)).csv(path)
-    return typed(cells, layout, form)
-
-
-def text_schema(header: Sequence[str], layout: Layout) -> StructType:
-    """A schema that reads every cell as text. Extra columns are renamed where their names clash."""
-    names: list[str] = []
-    for place, name in enumerate(header):
-        wanted = name in layout and name not in names
-        clashes = not name or name.lower() in map(str.lower, [*names, *layout])
-        names.append(f"_extra_{place}" if clashes and not wanted else name)
-    return StructType([StructField(name, StringType()) for name in [*names, _UNEVEN_ROW]])
-
-
-def typed(cells: DataFrame, layout: Layout, form: CsvFormat) -> DataFrame:
-    """Parse a batch or streaming scan that was read with :func:`text_schema`."""
-    uneven = F.col(_UNEVEN_ROW)
-    is_short = F.array_size(split_cells(uneven)) < len(cells.columns) - 1
-    fits = F.when(uneven.isNull() | is_short, True).otherwise(_refuse("bad row", uneven))
-    texts = {name: missing_tokens_to_null(F.col(name), form.missing_tokens) for name in layout}
-
-    def value(name: str) -> Column:
-        text = F.col(name)
-        if form.time_format and layout[name] is parse_time:
-            parsed = F.to_timestamp_ntz(text, F.lit(form.time_format))
-        else:
-            parsed = layout[name](text)
-        checked = F.coalesce(parsed, _refuse(f"ill-formed {name}", text))
-        return F.when(F.col("_fits") & text.isNotNull(), checked).alias(name)
-
-    read = with_split(cells).withColumns(texts).withColumn("_fits", fits)
-    return read.select(*map(value, layout), *SPLIT_COLUMNS)
+    is_misshapen = F.isnull("_cells") | (F.array_size("_cells") > len(header))
+    complaint = F.when(is_misshapen, _complaint("bad row", line))
+    for name, text in texts.items():
+        is_ill_formed = text.isNotNull() & F.isnull(name)
+        complaint = complaint.when(is_ill_formed, _complaint(f"ill-formed {name}", text))
+    otherwise = F.lit(False) if blank_bad_rows else F.raise_error(F.col("_complaint"))
+    values = (F.when(F.col("_is_sound"), F.col(name)).alias(name) for name in layout)
+    # The values come out of a generator, below which Spark pushes no filter. A pushed filter would
+    # parse each line once more, and might do so before the headers are skipped.
+    return (
+        parsed.withColumn("_complaint", complaint)
+        .withColumn("_is_sound", F.when(F.isnull("_complaint"), True).otherwise(otherwise))
+        .select(F.inline(F.array(F.struct(*values))), *SPLIT_COLUMNS)
+    )
 
 
 def write(rows: DataFrame, path: str) -> int:
@@ -113,11 +122,40 @@ def write(rows: DataFrame, path: str) -> int:
     observation = Observation()
     (
         rows.observe(observation, F.count("*").alias("rows"))
-        .write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
+        .write.options(**_DIALECT, header=True, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
         .csv(path)
     )
     return observation.get["rows"]
 
 
-def _refuse(problem: str, text: Column) -> Column:
-    return F.raise_error(F.format_string(f"{problem} in %s: %s", F.col(FILE), text))
+def line_breaks(rows: DataFrame) -> Column:
+    """An aggregate that counts the rows whose texts, once written, need ``multi_line``."""
+    texts = F.concat_ws("", *(name for name, data_type in rows.dtypes if data_type == "string"))
+    return F.count_if(texts.contains("\n") | texts.contains("\r")).alias("line_breaks")
+
+
+def _lines(
+    reader: DataFrameReader | DataStreamReader, path: str, width: int, form: CsvFormat
+) -> DataFrame:
+    """Each row as it was written. Spark's own parser would take a cut-off cell for a whole one."""
+    if not form.multi_line:
+        return with_split(reader.text(path)).withColumnRenamed("value", _LINE)
+    # Spark finds where the rows end. It hands over the text of each one that does not fit the
+    # schema, and with one column too many, only a row that is too long does.
+    schema = ", ".join(f"`{name}` string" for name in [*range(width + 1), _LINE])
+    options = {"columnPruning": False, "unescapedQuoteHandling": "RAISE_ERROR", **_DIALECT}
+    rows = reader.options(**options, multiLine=True, columnNameOfCorruptRecord=_LINE)
+    written = F.regexp_replace(_LINE, r"\A[\uFEFF\r\n]+|[\r\n]+\z", "")
+    too_long = F.array_join(F.array(*map(str, range(width + 1))), ",", "")
+    line = F.coalesce(written, too_long).alias(_LINE)
+    return with_split(rows.schema(schema).csv(path)).select(line, *SPLIT_COLUMNS)
+
+
+def _spellings_of(header: Sequence[str]) -> str:
+    """A pattern for the header, whichever of its names are quoted."""
+    names = (re.escape(name.replace('"', '""')) for name in header)
+    return r"\A" + ",".join(f'(?:{name}|"{name}")' for name in names) + r"\z"
+
+
+def _complaint(problem: str, text: Column) -> Column:
+    return F.concat(F.lit(f"{problem} in "), F.col(FILE), F.lit(": "), text)

@@ -15,6 +15,9 @@ from eventmart.tables import (
     EXPORT_COLUMNS,
     FACT_EVENTS,
     FEED_ORDER,
+    HELD_EVENTS,
+    HELD_USERS,
+    MEND_COLUMNS,
     RAW_EVENTS,
     RAW_USERS,
     USER_COLUMNS,
@@ -31,6 +34,8 @@ _STORED = {
     "raw_events": RAW_EVENTS,
     "dim_users": DIM_USERS,
     "fact_events": FACT_EVENTS,
+    "quarantined_users": HELD_USERS,
+    "quarantined_events": HELD_EVENTS,
 }
 COLUMNS = {
     "clickstream": {"row_pos": "bigint", "export_no": "int"} | EXPORT_COLUMNS,
@@ -39,6 +44,7 @@ COLUMNS = {
     "event_lines": _LINE_COLUMNS,
     "user_feed": FEED_ORDER | USER_COLUMNS,
     "event_feed": FEED_ORDER | EVENT_COLUMNS,
+    "quarantine_mends": {"run_no": "int"} | MEND_COLUMNS,
 } | {name: table.columns for name, table in _STORED.items()}
 
 

@@ -1,18 +1,20 @@
 """Gap-free row numbers in the order of the files, without shuffling the rows."""
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventmart.operators.search import SortedList
-from eventmart.sources.scratch import materialize
+from eventmart.sources.scratch import materialize, materialize_measured
 
 FILE = "_file"
 _ARRIVAL = "_arrival"
 _OFFSET = "_offset"
 SPLIT_COLUMNS = (_ARRIVAL, FILE, _OFFSET)
 
+# Up to this many splits, 128 TB of files, their shifts are broadcast as 20 MB of values.
+_BROADCAST_SPLITS = 1_000_000
+# Above these bits, a monotonically increasing id holds the number of its task.
+_COUNTER_BITS = 33
+
 
 def with_split(scan: DataFrame) -> DataFrame:
     """Tag the rows of a file scan with the piece of the file that they come from.
@@ -36,18 +38,21 @@ def number_in_file_order(tagged: DataFrame, name: str, first: int = 1) -> DataFr
     The files are read once, into scratch space, and each task counts its rows as it goes. What
     turns those counters into row numbers is one shift per split, found from the splits' sizes.
     """
-    rows = materialize(tagged.withColumn(name, F.monotonically_increasing_id()))
-    splits = (
-        rows.groupBy(*SPLIT_COLUMNS)
+    counter = F.col(name)
+    split = {"_task": F.shiftright(name, _COUNTER_BITS), "_split": F.xxhash64(*SPLIT_COLUMNS)}
+    rows = materialize(tagged.withColumn(name, F.monotonically_increasing_id()).withColumns(split))
+    # One row per split is left, so a single task can take the running total.
+    rows_before = F.sum("size").over(Window.orderBy(*SPLIT_COLUMNS)) - F.col("size")
+    shifts, found = materialize_measured(
+        rows.groupBy(*split, *SPLIT_COLUMNS)
         .agg(F.count("*").alias("size"), F.min(name).alias(name))
-        .toArrow()
-        .sort_by([(column, "ascending") for column in SPLIT_COLUMNS])
+        .select(*split, (first + rows_before - counter).alias("_shift")),
+        splits=F.count("*"),
     )
-    first_numbers = pc.subtract(pc.cumulative_sum(splits["size"], start=first), splits["size"])
-    shifts = pa.table({name: splits[name], "shift": pc.subtract(first_numbers, splits[name])})
-    starts = SortedList(rows.sparkSession, shifts, by=[name])
+    if found["splits"] <= _BROADCAST_SPLITS:
+        shifts = F.broadcast(shifts)
     return (
-        starts.with_rank(rows.drop(*SPLIT_COLUMNS), "_split")
-        .withColumn(name, F.col(name) + starts.value_at(F.col("_split"), "shift"))
-        .drop("_split")
+        rows.join(shifts, list(split))
+        .withColumn(name, counter + F.col("_shift"))
+        .drop("_shift", *split, *SPLIT_COLUMNS)
     )

@@ -1,9 +1,12 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+from collections.abc import Iterable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_own_folders: set[str] = set()
+
 
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether a path, which may hold wildcards, matches anything."""
@@ -30,6 +33,12 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return found[len(found) - 1].getPath().toString() if found else None
 
 
+def size_of(spark: SparkSession, location: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small file."""
     file_system, path = _resolve(spark, location)
@@ -52,6 +61,23 @@ def create(spark: SparkSession, location: str, content: bytes) -> bool:
     return not file_system.exists(path) and file_system.rename(unfinished, path)
 
 
+def own_folder(parent: str, prefix: str) -> str:
+    """The path of a new, uniquely named folder, which :func:`remove_own` may remove again."""
+    location = f"{parent}/{prefix}-{uuid4().hex[:12]}"
+    _own_folders.add(location)
+    return location
+
+
+def remove_own(spark: SparkSession, unwanted: Iterable[str]) -> list[str]:
+    """Remove those folders that this process named itself, and return them. No other is touched."""
+    removed = sorted(_own_folders.intersection(unwanted))
+    for location in removed:
+        file_system, path = _resolve(spark, location)
+        file_system.delete(path, True)
+        _own_folders.discard(location)
+    return removed
+
+
 class TemporaryFolder:
     """A new, uniquely named folder that is removed with the application at the latest."""
 

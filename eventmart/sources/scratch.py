@@ -71,12 +71,15 @@ class Slot:
         self._scope = _folders_in_scope.get([])
         self._held: TemporaryFolder | None = None
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows``, which may read the table that is held now, and hold them instead."""
+    def store(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+        """Write ``rows``, which may read the table that is held now, and hold them instead.
+
+        A filter on a ``partition_by`` column of the result opens only the matching files.
+        """
         spark = rows.sparkSession
         folder = _make_folder(spark, "rows")
         self._scope.append(folder)
-        rows.write.mode("append").parquet(folder.location)
+        rows.write.mode("append").parquet(folder.location, partitionBy=partition_by or None)
         if self._held:
             self._held.remove()
         self._held = folder
@@ -89,9 +92,9 @@ class Slot:
         return self.store(rows.observe(observation, *named)), observation.get
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once and return them as a table that can be read any number of times."""
-    return Slot().store(rows)
+    return Slot().store(rows, *partition_by)
 
 
 def materialize_measured(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:

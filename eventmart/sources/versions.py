@@ -7,7 +7,6 @@ all output of a job or none of it, and a failed job needs no clean-up.
 import json
 from pathlib import PurePosixPath
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -18,13 +17,13 @@ from eventmart.sources import files
 RUN_PREFIX = "run=v"
 
 
-def new_run_name(version: int) -> str:
-    """A folder name for output that is to become ``version``, different for every attempt."""
-    return f"{RUN_PREFIX}{version}-{uuid4().hex[:12]}"
+def new_run(parent: str, version: int) -> str:
+    """A folder for output that is to become ``version``, different for every attempt."""
+    return files.own_folder(parent, f"{RUN_PREFIX}{version}")
 
 
 def version_of_run(folder: str) -> int:
-    """The version in a path that ends with a :func:`new_run_name`."""
+    """The version in the path of a :func:`new_run`."""
     return int(PurePosixPath(folder).name.removeprefix(RUN_PREFIX).partition("-")[0])
 
 
@@ -34,6 +33,12 @@ def latest(spark: SparkSession, location: str) -> int:
     return int(PurePosixPath(path).stem) if path else 0
 
 
+def notes(spark: SparkSession, location: str) -> dict[int, str]:
+    """The path of each version's note, the oldest first."""
+    paths = files.matches(spark, f"{location}/_versions/*.json")
+    return {int(PurePosixPath(path).stem): path for path in paths}
+
+
 def read(spark: SparkSession, location: str, version: int) -> dict[str, Any]:
     """The note of a version. That of version 0 is empty."""
     return json.loads(files.read_text(spark, _path(location, version))) if version else {}

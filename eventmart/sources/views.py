@@ -1,11 +1,24 @@
 """SQL access to the tables of a warehouse.
 
-Views show the snapshot that they were made from; register them again to see later loads.
+Views show the snapshot that they were made from. To see later loads, register them again or let
+them :func:`follow` the warehouse.
 """
 
-from eventmart.sources.warehouse import Snapshot
+import threading
+from collections.abc import Iterable
+
+from eventmart.sources.warehouse import Snapshot, Warehouse
 from eventmart.tables import Table
 
+# Replacing a view drops and creates it, which two threads must not do at once.
+_catalog_lock = threading.Lock()
+
+
+def follow(warehouse: Warehouse) -> None:
+    """Register every table under its own name, and again whenever ``warehouse`` changes it."""
+    register_in_catalog(warehouse.snapshot())
+    warehouse.after_publish = _register_changes
+
 
 def session_view_name(table: Table) -> str:
     """The name of a table's temporary view: ``stg.users`` becomes ``stg_users``."""
@@ -23,14 +36,26 @@ def register_in_catalog(snapshot: Snapshot) -> None:
 
     With a shared metastore, other sessions and SQL clients see these views too.
     """
+    _register(snapshot, snapshot.tables().values())
+
+
+def _register_changes(before: Snapshot, after: Snapshot) -> None:
+    def has_changed(table: Table) -> bool:
+        return table.name not in before.tables() or before.folders(table) != after.folders(table)
+
+    _register(after, filter(has_changed, after.tables().values()))
+
+
+def _register(snapshot: Snapshot, tables: Iterable[Table]) -> None:
     spark = snapshot.spark
-    for table in snapshot.tables().values():
-        layer = table.name.partition(".")[0]
-        spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION {{folder}}",
-            folder=f"{snapshot.location}/_catalog/{layer}",
-        )
-        spark.sql(f"CREATE OR REPLACE VIEW {table.name} AS {_select_all(snapshot, table)}")
+    with _catalog_lock:
+        for table in tables:
+            layer = table.name.partition(".")[0]
+            spark.sql(
+                f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION {{folder}}",
+                folder=f"{snapshot.location}/_catalog/{layer}",
+            )
+            spark.sql(f"CREATE OR REPLACE VIEW {table.name} AS {_select_all(snapshot, table)}")
 
 
 def _select_all(snapshot: Snapshot, table: Table) -> str:

@@ -1,10 +1,10 @@
 """A warehouse of plain Parquet folders, changed by writing, checking and then publishing.
 
 Every write goes to a new folder, ``<location>/<layer>/<table>/run=<id>``, and a version note lists
-the folders that make up each table. Published files are never changed or removed.
+the folders that make up each table. Published files are never changed.
 """
 
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict
@@ -26,6 +26,14 @@ DAY = "event_date"
 # Day folders serve lookups by time; within a day, file statistics serve those by type and user.
 # The id comes last so that even one user's events of one type and day spread over many files.
 _CLUSTERING = (DAY, "event_type", "user_id", "event_id")
+# A Bloom filter, sized to each row group, lets a lookup skip those without its user. Parquet would
+# leave the filter out wherever it can give the column a dictionary.
+_USER_FILTER = {
+    "parquet.bloom.filter.enabled#user_id": True,
+    "parquet.bloom.filter.adaptive.enabled": True,
+    "parquet.bloom.filter.candidates.number#user_id": 10,
+    "parquet.enable.dictionary#user_id": False,
+}
 
 
 class Snapshot:
@@ -51,9 +59,17 @@ class Snapshot:
             for name, definition in self._definitions.items()
         }
 
+    def home(self, table: Table) -> str:
+        """The folder under which ``table`` is written."""
+        return f"{self.location}/{table.name.replace('.', '/')}"
+
     def folders(self, table: Table) -> list[str]:
         """The paths that hold the rows of ``table``."""
-        return self._attached(table) + self._runs(table)
+        return self.attached(table) + self._runs(table)
+
+    def attached(self, table: Table) -> list[str]:
+        """Those :meth:`folders` that the warehouse did not write."""
+        return [path for path in self._entries(table) if not path.startswith(RUN_PREFIX)]
 
     def read(
         self, table: Table, days: Column | None = None, skip: Collection[str] = ()
@@ -63,20 +79,21 @@ class Snapshot:
         Args:
             table: The table to read.
             days: For a table of events, a condition on the column ``event_date``. Where the table
-                is laid out by day, the files of other days are then not opened.
+                is laid out or sorted by day, the files or pages of other days are then skipped.
             skip: Folders to leave out. Those of an earlier version leave the rows added since.
         """
-        attached = [path for path in self._attached(table) if path not in skip]
+        attached = [path for path in self.attached(table) if path not in skip]
         runs = [path for path in self._runs(table) if path not in skip]
         parts = [self.spark.read.schema(table.schema).parquet(path) for path in attached]
         if runs:
-            reader = self.spark.read.schema(table.schema).option("basePath", self._home(table))
+            schema = f"{table.schema}, {DAY} date" if table.sorted_by_day else table.schema
+            reader = self.spark.read.schema(schema).option("basePath", self.home(table))
             parts.append(reader.parquet(*runs))
         if not parts:
             nulls = (F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items())
             return self.spark.range(1).select(*nulls).limit(0)
         if days is not None:
-            parts = [_with_day(part).where(days) for part in parts]
+            parts = [_of_days(part, days) for part in parts]
         return reduce(DataFrame.union, (part.select(*table.columns) for part in parts))
 
     def seen_by(self, job: str, table: Table) -> set[str] | None:
@@ -96,16 +113,10 @@ class Snapshot:
             raise MissingTableError(f"{self.location} has no table {table.name}")
         return self._folders[table.name]
 
-    def _attached(self, table: Table) -> list[str]:
-        return [path for path in self._entries(table) if not path.startswith(RUN_PREFIX)]
-
     def _runs(self, table: Table) -> list[str]:
-        home = self._home(table)
+        home = self.home(table)
         return [f"{home}/{name}" for name in self._entries(table) if name.startswith(RUN_PREFIX)]
 
-    def _home(self, table: Table) -> str:
-        return f"{self.location}/{table.name.replace('.', '/')}"
-
 
 class Draft(Snapshot):
     """The next version of the warehouse. Only its own reads see what is written to it."""
@@ -128,13 +139,13 @@ class Draft(Snapshot):
 
     def replace(self, table: Table, rows: DataFrame, check_key: bool = True) -> int:
         """Make ``rows``, which may be computed from ``table``, its whole content; count them."""
-        count, entries = self._write(table, rows, check_key)
+        count, entries = self._write(table, rows, check_key, is_whole=True)
         self._folders[table.name] = entries
         return count
 
     def append(self, table: Table, rows: DataFrame, check_key: bool = True) -> int:
         """Add ``rows``, whose keys must not be stored yet, and count them."""
-        count, entries = self._write(table, rows, check_key)
+        count, entries = self._write(table, rows, check_key, is_whole=False)
         self._folders[table.name] += entries
         return count
 
@@ -143,27 +154,40 @@ class Draft(Snapshot):
         for table in tables:
             self.marks[f"seen/{job}/{table.name}"] = self.folders(table)
 
+    def jobs_up_to_date(self, table: Table) -> list[str]:
+        """The jobs that have taken in ``table`` as it is now."""
+        jobs = {mark.split("/")[1] for mark in self.marks if mark.startswith("seen/")}
+        return [job for job in sorted(jobs) if self.is_up_to_date(job, table)]
+
     def note(self) -> dict[str, Any]:
         """The version note that publishes this draft."""
         note = {"definitions": self._definitions, "folders": self._folders, "marks": self.marks}
         return deepcopy(note)
 
-    def _write(self, table: Table, rows: DataFrame, check_key: bool) -> tuple[int, list[str]]:
+    def _write(
+        self, table: Table, rows: DataFrame, check_key: bool, is_whole: bool
+    ) -> tuple[int, list[str]]:
         """Write a new folder and check it.
 
         Nulls are counted during the write. The key check reads the key column back, so callers
         that have just grouped by the key turn it off.
         """
         self.create(table)
-        entry = versions.new_run_name(self.version + 1)
-        folder = f"{self._home(table)}/{entry}"
+        folder = versions.new_run(self.home(table), self.version + 1)
         rows = rows.select(*(F.col(name).cast(kind) for name, kind in table.columns.items()))
         observation = Observation()
         measures = [F.count("*").alias("_rows"), *constraints.null_counts(table.required)]
         if table.by_day:
-            ranges = _with_day(rows).repartitionByRange(*_CLUSTERING)
-            clustered = ranges.observe(observation, *measures).sortWithinPartitions(*_CLUSTERING)
-            clustered.write.partitionBy(DAY).parquet(folder)
+            # Ranges keep the files of one day apart, but sampling them computes the rows twice. A
+            # load therefore only deals its days to tasks, and Spark splits those that are large.
+            rows = _with_day(rows)
+            ranges, days = rows.repartitionByRange(*_CLUSTERING), rows.hint("rebalance", DAY)
+            dealt = ranges if is_whole else days
+            clustered = dealt.observe(observation, *measures).sortWithinPartitions(*_CLUSTERING)
+            clustered.write.options(**_USER_FILTER).partitionBy(DAY).parquet(folder)
+        elif table.sorted_by_day:
+            dated = _with_day(rows).observe(observation, *measures)
+            dated.sortWithinPartitions(DAY, "user_id").write.options(**_USER_FILTER).parquet(folder)
         else:
             rows.observe(observation, *measures).write.parquet(folder)
 
@@ -173,15 +197,20 @@ class Draft(Snapshot):
         if count and check_key and table.key:
             written = self.spark.read.schema(table.schema).parquet(folder)
             constraints.enforce_key(written, table.key, table.name)
-        return count, [entry] if count else []
+        return count, [folder.rpartition("/")[2]] if count else []
 
 
 class Warehouse:
-    """The warehouse at a location. It takes one writer at a time and any number of readers."""
+    """The warehouse at a location. It takes one writer at a time and any number of readers.
+
+    Attributes:
+        after_publish: Called with the old and the new version whenever this object publishes.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = files.qualified(spark, location)
+        self.after_publish: Callable[[Snapshot, Snapshot], None] | None = None
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """A version, by default the latest. Tables that must fit together are read from one."""
@@ -203,7 +232,16 @@ class Warehouse:
         yield draft
         if draft.note() != unchanged:
             versions.publish(self.spark, self.location, draft.version + 1, draft.note())
+            if self.after_publish:
+                self.after_publish(self.snapshot(draft.version), self.snapshot(draft.version + 1))
 
 
 def _with_day(events: DataFrame) -> DataFrame:
-    return events if DAY in events.columns else events.withColumn(DAY, day_of("event_ts"))
+    return events.withColumn(DAY, day_of("event_ts"))
+
+
+def _of_days(events: DataFrame, days: Column) -> DataFrame:
+    """Filter by the stored day, which skips data, and by the true one for files without it."""
+    if DAY in events.columns:
+        events = events.where(days | F.isnull(DAY))
+    return _with_day(events).where(days)

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from eventmart.functions.cells import Layout
-from eventmart.operators.constraints import require_columns
 from eventmart.sources import csv_files
 from eventmart.sources.csv_files import PLAIN_CSV, CsvFormat
 from eventmart.tables import ddl
@@ -25,11 +24,8 @@ def csv_stream(
     header: Sequence[str] | None = None,
 ) -> DataFrame:
     """Typed rows of CSV files that share one ``header``, by default the columns of ``layout``."""
-    header = header or list(layout)
-    require_columns(header, layout, folder)
-    reader = _reader(spark, files_per_batch).options(**form.reader_options())
-    cells = reader.schema(csv_files.text_schema(header, layout)).csv(folder)
-    return csv_files.typed(cells, layout, form)
+    reader = _reader(spark, files_per_batch)
+    return csv_files.read_rows(reader, folder, header or list(layout), layout, form)
 
 
 def parquet_stream(

@@ -14,6 +14,8 @@ class Table:
         key: The column that identifies a row, if a single one does.
         required: The columns that may not be null.
         by_day: Whether files are laid out by the day of ``event_ts``, then by type and user.
+        sorted_by_day: Whether each file is just sorted by day and user. That takes no shuffle, so
+            it suits a table that every load rewrites.
     """
 
     name: str
@@ -21,6 +23,7 @@ class Table:
     key: str | None = None
     required: tuple[str, ...] = ()
     by_day: bool = False
+    sorted_by_day: bool = False
 
     @property
     def schema(self) -> str:
@@ -72,9 +75,29 @@ _CLEAN_EVENTS = {
 RAW_USERS = Table("raw.users", USER_COLUMNS, key="user_id", required=("user_id",))
 RAW_EVENTS = Table("raw.events", EVENT_COLUMNS, key="event_id", required=("event_id",))
 STG_USERS = Table("stg.users", **_CLEAN_USERS)
-STG_EVENTS = Table("stg.events", **_CLEAN_EVENTS)
+STG_EVENTS = Table("stg.events", **_CLEAN_EVENTS, sorted_by_day=True)
 DIM_USERS = Table("dds.dim_users", **_CLEAN_USERS)
 FACT_EVENTS = Table("dds.fact_events", **_CLEAN_EVENTS, by_day=True)
+ARCHIVED_EVENTS = Table("archive.events", EVENT_COLUMNS, key="event_id", required=("event_id",))
+
+# Refused rows that wait to be mended, with their cells as text. Ids ascend in delivery order.
+HELD_USERS = Table(
+    "quarantine.held_users",
+    {"reject_id": "bigint"} | dict.fromkeys(USER_COLUMNS, "string"),
+    key="reject_id",
+)
+HELD_EVENTS = Table(
+    "quarantine.held_events",
+    {"reject_id": "bigint"} | dict.fromkeys(EVENT_COLUMNS, "string"),
+    key="reject_id",
+)
+# A mend sets one cell of a held row. Of several mends of a cell, the highest id wins.
+MEND_COLUMNS = {
+    "mend_id": "bigint",
+    "reject_id": "bigint",
+    "column_name": "string",
+    "new_text": "string",
+}
 
 LAYER_TABLES = {
     table.name: table

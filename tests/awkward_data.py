@@ -66,6 +66,9 @@ TIME_CELLS += ["2024-01-01 10:00:00Z", "2024-01-01 10:00:00.1234567", " 2024-01-
 TEXT_CELLS = ["view", " View ", '"a,b"', '"say ""hi"""', '""""', "\\", "é"]
 TEXT_CELLS += ['"' + 'ab""' * 9000 + '"']
 EMPTY_CELLS = ["", '""', "NA", '"null"']
+LENIENT_TIMES = ["02/29/2024 23:59-0530", "2024/03/10T02:30:00.123456789 UTC", "2024/01-01"]
+LENIENT_TIMES += ["0001-01-01 00:00+01", "9999-12-31 23:59-00:01", "2024-01-01 10:00 +18:01"]
+LENIENT_TIMES += ["2024-01-01Z", "2024-01-01 10:00z", "1582/10/10 00:00+18:00 ", "13/01/2024"]
 BROKEN_CELLS = ['"open', 'in"side', '"a"b', ' "a"']
 
 
@@ -90,6 +93,9 @@ def tables(seed: int) -> dict[str, list[tuple]]:
         "raw_events": raw_events,
         "dim_users": [(key, *draw.user(), *draw.lineage()) for key in draw.sample(USER_IDS, 25)],
         "fact_events": [(key, *values, *draw.lineage()) for key, values in facts.items()],
+        "quarantined_users": draw.held(USER_COLUMNS, range(0, 300, 2)),
+        "quarantined_events": draw.held(EVENT_COLUMNS, range(1, 300, 2)),
+        "quarantine_mends": draw.mends(range(-5, 300)),
     }
 
 
@@ -156,6 +162,23 @@ class _Draw(random.Random):
             return self.choice(TIME_CELLS if chance < 0.35 else TIME_CELLS[:4])
         return self.choice(TEXT_CELLS)
 
+    def held_cell(self, name, kind):
+        if kind == "timestamp_ntz" and self.random() < 0.2:
+            return self.choice(LENIENT_TIMES)
+        return self.maybe(self.cell(name, kind))
+
+    def held(self, columns, reject_ids):
+        return [(key, *map(self.held_cell, columns, columns.values())) for key in reject_ids]
+
+    def mends(self, reject_ids):
+        rows, columns = [], USER_COLUMNS | EVENT_COLUMNS | {"USER_ID": "bigint"}
+        for mend_id in self.positions(900):
+            name, kind = self.choice(list(columns.items()))
+            target = self.maybe(self.choice(reject_ids)), self.maybe(name)
+            mend = (self.choice([-1, 5]), mend_id, *target, self.held_cell(name, kind))
+            rows += [mend] * self.choice([1, 1, 2])
+        return rows
+
     def lines(self, columns):
         names = list(columns)
         headers = {

@@ -34,6 +34,8 @@ def warehouse(spark, tmp_path):
 @pytest.fixture(scope="session")
 def shop_data():
     """The medium-sized data set of a web shop."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the data sets")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -54,17 +54,47 @@ def test_compressed_files_with_windows_line_ends_are_read(spark, tmp_path):
         ("1,2,view,yesterday", "ill-formed event_ts"),
         ("1,2,view,2024-01-01,surplus", "bad row"),
         ('1,2,"view,2024-01-01', "bad row"),
+        ('1,2,view,"2024-01-01', "bad row"),
+        ('1,2,vi"ew,2024-01-01', "bad row"),
     ],
 )
-def test_a_malformed_row_fails_the_scan(spark, tmp_path, line, complaint):
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_a_malformed_row_fails_the_scan(spark, tmp_path, line, complaint, multi_line):
+    path = write_lines(tmp_path / "events.csv", EVENTS_HEADER, line)
     with pytest.raises(Exception, match=complaint):
-        scan_events(spark, write_lines(tmp_path / "events.csv", EVENTS_HEADER, line))
+        scan_events(spark, path, multi_line=multi_line)
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_nameless_and_repeated_columns_load_from_any_number_of_files(spark, tmp_path, multi_line):
+    header, lines = f",{EVENTS_HEADER},user_id", [f"0,{key},7,view,,8" for key in range(3)]
+    quoted = ",".join(f'"{name}"' for name in header.split(","))
+    write_lines(tmp_path / "one" / "all.csv", header, *lines)
+    for number, spelling in enumerate([header, quoted, f"\ufeff{header}"]):
+        write_lines(tmp_path / "three" / f"{number}.csv", spelling, "", lines[number])
+    for folder in ("one", "three"):
+        rows = scan_events(spark, tmp_path / folder, multi_line=multi_line)
+        assert rows == [(key, 7, "view", None) for key in range(3)]
+
+
+def test_a_lenient_load_reads_the_ordinary_spellings_of_a_time(spark, tmp_path):
+    times = {
+        "2024-01-01T10:00:00Z": at(hours=10),
+        "2024-01-01 10:00": at(hours=10),
+        "2024-01-01 00:00:00.123456789": at(microseconds=123_456),
+        " 12/31/2023 23:30-0130 ": at(hours=1),
+    }
+    lines = (f"{key},7,view,{text}" for key, text in enumerate(times))
+    path = write_lines(tmp_path / "events.csv", EVENTS_HEADER, *lines)
+    assert [row[3] for row in scan_events(spark, path, lenient_times=True)] == list(times.values())
+    with pytest.raises(Exception, match="ill-formed event_ts"):
+        scan_events(spark, path)
 
 
 def test_files_with_different_headers_are_not_misaligned(spark, tmp_path):
     write_lines(tmp_path / "a.csv", EVENTS_HEADER, "1,2,view,2024-01-01")
     write_lines(tmp_path / "b.csv", "user_id,event_id,event_type,event_ts", "2,3,view,2024-01-01")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(Exception, match="ill-formed event_id in .*b.csv: user_id"):
         scan_events(spark, tmp_path)
 
 

@@ -138,6 +138,13 @@ def test_unseen_keeps_the_first_row_of_each_new_id(spark, broadcast_ids, stored,
     assert rows_of(result, "id", "pos") == expected
 
 
+@pytest.mark.parametrize("size", [1_000, merge.BROADCAST_IDS + 100])
+def test_a_null_id_is_refused_at_any_size(spark, size):
+    batch = spark.range(size).selectExpr("nullif(id, 5) AS id")
+    with pytest.raises(ConstraintError, match="id is null in 1 rows"):
+        merge.unseen(batch, spark.range(1), "id")
+
+
 @pytest.mark.parametrize("known", [[], EXTREME_IDS[1:-1], EXTREME_IDS])
 def test_packed_sets_are_exact_at_the_ends_of_words(spark, known):
     batch = frame(spark, {"id": "bigint"}, [(key,) for key in EXTREME_IDS])
@@ -170,7 +177,8 @@ def test_a_fragment_inside_another_does_not_end_the_session(spark):
     assert rows_of(merged) == [(1, 1, at(), at(hours=11)), (1, 2, at(hours=12), at(hours=12))]
 
 
-def test_components_of_a_long_chain_a_star_and_a_ring(spark):
+@pytest.mark.parametrize("edges_per_task", [0, 10_000], ids=["shuffled", "in_one_task"])
+def test_components_of_a_long_chain_a_star_and_a_ring(spark, edges_per_task):
     draw = random.Random(0)
     chain = draw.sample(range(-500, 500), 300)
     star = [(2**62, leaf) for leaf in range(1000, 2000)]
@@ -178,7 +186,7 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     edges = frame(spark, PAIRS, [*zip(chain, chain[1:], strict=False), *star, *ring])
     groups = [chain, [2**62, *range(1000, 2000)], [600, 601, 602]]
     expected = [(node, min(group)) for group in groups for node in group if node != min(group)]
-    assert rows_of(connected_components(edges)) == sorted(expected)
+    assert rows_of(connected_components(edges, edges_per_task)) == sorted(expected)
 
 
 @pytest.mark.parametrize("block_members", [1, 7, 256])

@@ -78,8 +78,10 @@ def test_a_new_export_replaces_the_output_but_a_failed_one_does_not(spark, tmp_p
         ([], MissingColumnsError, "'event', 'itemid', 'timestamp', 'transactionid', 'visitorid'"),
         (["timestamp,visitorid,Event,transactionid"], MissingColumnsError, r"\['event', 'itemid']"),
         ([HEADER, "0,1,view,,", "253402300800000,,,,"], Exception, "outside the years"),
+        ([HEADER, "1704067200.5,1,view,,"], Exception, "ill-formed timestamp"),
+        ([HEADER, '0,1,view,,"90'], Exception, "bad row"),
     ],
-    ids=["absent", "empty", "wrong_columns", "impossible_time"],
+    ids=["absent", "empty", "wrong_columns", "impossible_time", "fractional_epoch", "cut_off"],
 )
 def test_a_bad_export_fails_before_anything_is_written(spark, tmp_path, lines, error, complaint):
     if lines is not None:

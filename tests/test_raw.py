@@ -2,7 +2,7 @@
 
 import pytest
 
-from eventmart.errors import ConstraintError, WarehouseError
+from eventmart.errors import ConcurrentWriteError, ConstraintError, WarehouseError
 from eventmart.functions.times import EPOCH, MILLISECOND
 from eventmart.plans import dirty_files, known_ids, quarantine, raw, raw_exports, raw_strict
 from eventmart.plans.raw import LoadCounts
@@ -60,8 +60,8 @@ def test_last_users_and_first_unseen_events_win_and_a_replay_changes_nothing(fil
     rejected_users = filled.read(quarantine.REJECTED_USERS)
     rejected_events = filled.read(quarantine.REJECTED_EVENTS)
     why = ("row_pos", "problem", "origin")
-    assert set(rows_of(rejected_users, *why)) == {(3, "missing_user_id", users)}
-    assert set(rows_of(rejected_events, *why)) == {(2, "missing_user_id", events)}
+    assert rows_of(rejected_users, *why) == [(3, "missing_user_id", users)]
+    assert rows_of(rejected_events, *why) == [(2, "missing_user_id", events)]
 
 
 @pytest.mark.parametrize("lines", [None, [EVENTS_HEADER, "x,1,,"]], ids=["absent", "ill_formed"])
@@ -86,6 +86,39 @@ def test_a_feed_continues_behind_its_last_published_delivery(spark, filled):
     ]
 
 
+def test_a_late_delivery_loads_after_those_with_higher_numbers(spark, filled):
+    assert raw.load_event_deliveries(filled, event_feed(spark, {1: [10], 3: [30]}), "a") == [1, 3]
+    whole_feed = event_feed(spark, {1: [10], 2: [20, None], 3: [30]})
+    assert raw.load_event_deliveries(filled, whole_feed, "a") == [2]
+    assert raw.load_event_deliveries(filled, whole_feed, "a") == []
+    assert values_of(filled.read(RAW_EVENTS), "event_id") == [1, 10, 20, 30]
+    assert rows_of(filled.read(quarantine.REJECTED_EVENTS), "batch_no", "row_pos") == [(2, 1)]
+
+
+def test_a_backlog_notices_another_writer_between_its_deliveries(spark, filled):
+    backlog = raw.EventBacklog(filled, event_feed(spark, {1: [10]}))
+    store(filled, RAW_EVENTS, [(10, 1, "other", at())])
+    with pytest.raises(ConcurrentWriteError):
+        backlog.insert(filled.draft(), 1)
+
+
+def test_a_crash_in_a_strict_load_keeps_what_came_before(spark, filled, monkeypatch):
+    insert = raw.EventBacklog.insert
+
+    def crash_in_the_second(backlog, draft, batch_no):
+        if batch_no == 2:
+            raise OSError("the storage is gone")
+        return insert(backlog, draft, batch_no)
+
+    monkeypatch.setattr(raw.EventBacklog, "insert", crash_in_the_second)
+    users = user_feed(spark, {1: [(1, 10)], 2: [(1, 20)]})
+    with pytest.raises(OSError):
+        raw_strict.load_strictly(filled, users, event_feed(spark, {1: [11], 2: [22]}))
+    assert values_of(filled.read(RAW_USERS), "user_id") == [1, 10, 20]
+    assert values_of(filled.read(RAW_EVENTS), "event_id") == [1, 11]
+    assert rows_of(filled.read(raw_strict.STRICT_RUNS), "batch_no", "status") == [(1, "ok")]
+
+
 def test_a_strict_load_keeps_whole_chunks_before_a_missing_id(spark, filled):
     users = {
         1: [(1, 1), (2, 10)],
@@ -118,6 +151,15 @@ def test_a_strict_csv_load_fails_with_its_reason_and_keeps_the_users(filled, tmp
     assert values_of(filled.read(RAW_EVENTS), "event_id") == [1]
 
 
+def test_an_ill_formed_id_in_the_second_chunk_keeps_the_users_and_the_first(filled, tmp_path):
+    users = write_lines(tmp_path / "users.csv", USERS_HEADER, "2,,FR,,")
+    events = write_lines(tmp_path / "events.csv", EVENTS_HEADER, "2,2", "3,2", "4,2", "x,2", "5,2")
+    with pytest.raises(ConstraintError, match="events: no id in the row at 4"):
+        raw_strict.load_csv(filled, users, events, chunk_rows=2)
+    assert values_of(filled.read(RAW_USERS), "user_id") == [1, 2]
+    assert values_of(filled.read(RAW_EVENTS), "event_id") == [1, 2, 3]
+
+
 @pytest.fixture
 def exports(spark):
     visitors = {(1, 30): 7, (1, 40): None, (2, 10): 8, (2, 11): 7, (2, 12): 8}
@@ -148,6 +190,9 @@ def test_dirty_users_files_are_upserted_and_the_rest_quarantined(spark, filled,
 
     in_file_order = [outcome for _, outcome in rows_of(outcomes, "line_pos", "outcome")]
     assert in_file_order == ["updated", "superseded", "rejected", "inserted", "rejected"]
+
+    # Loading the same files again must not add to the quarantine.
+    dirty_files.ingest_users(filled, csv_lines.read_lines(spark, str(tmp_path / "in")))
     assert rows_of(filled.read(RAW_USERS)) == [
         (1, None, "FR", None, None),
         (2, None, "IT", None, None),

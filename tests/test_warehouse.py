@@ -135,6 +135,16 @@ def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
     assert not os.path.exists(inner)
 
 
+def test_a_slot_frees_each_table_when_the_next_is_stored(spark):
+    slot = scratch.Slot()
+    first = slot.store(spark.range(3))
+    paths = [urlparse(path).path for path in first.inputFiles()]
+    with scratch.scope():
+        second = slot.store(first.selectExpr("id + 1 AS id"))
+    assert values_of(second, "id") == [1, 2, 3]
+    assert paths and not any(map(os.path.exists, paths))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(WarehouseError, match="spark.checkpoint.dir"):
