@@ -40,6 +40,7 @@ USER_SPANS = Summary(
         "live.user_spans",
         {"user_id": "bigint", "created_at": _TIME, "updated_at": _TIME, "events": "bigint"},
     ),
+    "user_id",
     _widen_spans,
 )
 SESSIONS = Summary(
@@ -47,6 +48,7 @@ SESSIONS = Summary(
         "live.sessions",
         {"user_id": "bigint", "started_at": _TIME, "ended_at": _TIME, "events": "bigint"},
     ),
+    "user_id",
     _join_sessions,
 )
 HOURLY_TYPES = Table(

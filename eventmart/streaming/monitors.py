@@ -40,6 +40,7 @@ def _merge_arrivals(sightings: DataFrame) -> DataFrame:
 
 DELIVERY_COUNTERS = Summary(
     Table("live.delivery_counters", {"batch_no": "int"} | dict.fromkeys(_COUNTERS, "bigint")),
+    "batch_no",
     _add_counters,
 )
 USER_ARRIVALS = Summary(
@@ -53,6 +54,7 @@ USER_ARRIVALS = Summary(
             "status": "string",
         },
     ),
+    "user_id",
     _merge_arrivals,
 )
 

@@ -5,63 +5,40 @@ is summarized on its own, and summaries are combined. No state is held in the ex
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from eventmart.sources.warehouse import Draft, Snapshot
+from eventmart.operators.merge import split_touched
+from eventmart.sources.scratch import materialize_measured
+from eventmart.sources.warehouse import Draft
 from eventmart.streaming.runner import StreamJob
 from eventmart.tables import Table
 
-FOLD_EVERY = 16
-
 
 @dataclass(frozen=True)
 class Summary:
-    """A table together with the way to merge its rows with more rows of the same kind."""
+    """A table together with the way to merge the rows of one ``key`` with more of the same kind."""
 
     table: Table
+    key: str
     combine: Callable[[DataFrame], DataFrame]
 
     def maintain(
-        self,
-        job: StreamJob,
-        rows: DataFrame,
-        summarize: Callable[[DataFrame], DataFrame],
-        fold_every: int = FOLD_EVERY,
+        self, job: StreamJob, rows: DataFrame, summarize: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Run a stream, adding ``summarize(batch)`` to the summary for each micro-batch.
-
-        So that a micro-batch costs what it holds and not what the table holds, its summary waits in
-        a side table. These are folded into the table every so often and when the job ends.
-        """
-
-        def add(draft: Draft, batch: DataFrame, _number: int) -> None:
-            target = self._pending if draft.folders(self.table) else self.table
-            draft.append(target, summarize(batch))
-            if self._waiting(draft) >= fold_every:
-                self._fold(draft)
-
-        job.run(rows, self.table, add)
-        with job.warehouse.publishing() as draft:
-            if self._waiting(draft):
-                self._fold(draft)
-
-    def current(self, snapshot: Snapshot) -> DataFrame:
-        """The summary of all published micro-batches, also while the stream is running."""
-        stored = snapshot.read(self.table)
-        if not self._waiting(snapshot):
-            return stored
-        return self.combine(stored.union(snapshot.read(self._pending))).select(*stored.columns)
-
-    @property
-    def _pending(self) -> Table:
-        return replace(self.table, name=f"{self.table.name}_pending")
-
-    def _waiting(self, snapshot: Snapshot) -> int:
-        has_side_table = self._pending.name in snapshot.tables()
-        return len(snapshot.folders(self._pending)) if has_side_table else 0
-
-    def _fold(self, draft: Draft) -> None:
-        draft.replace(self.table, self.current(draft))
-        draft.clear(self._pending)
+        """Run a stream. Each micro-batch leaves the table up to date with ``summarize(batch)``."""
+        job.run(rows, self.table, lambda draft, batch, _: self._add(draft, summarize(batch)))
+
+    def merged(self, stored: DataFrame, added: DataFrame) -> DataFrame:
+        """``stored`` with more rows. Only their keys are combined anew; the others are copied."""
+        added, found = materialize_measured(added.select(*stored.columns), size=F.count("*"))
+        touched, untouched = split_touched(stored, added, self.key, found["size"])
+        combined = self.combine(touched.unionByName(added))
+        return untouched.unionByName(combined.select(*stored.columns))
+
+    def _add(self, draft: Draft, added: DataFrame) -> None:
+        if draft.folders(self.table):
+            added = self.merged(draft.read(self.table), added)
+        draft.replace(self.table, added)

@@ -11,6 +11,7 @@ from eventmart import Lineage
 from eventmart.functions.cells import EVENTS_LAYOUT, EXPORT_LAYOUT, USERS_LAYOUT
 from eventmart.functions.times import epoch_ms
 from eventmart.plans import prepare, quarantine
+from eventmart.sources import views
 from eventmart.sources.dataset import COLUMNS
 from eventmart.streaming import activity, ingest, landing, monitors
 from eventmart.streaming.runner import StreamJob
@@ -133,16 +134,16 @@ def test_a_replayed_batch_is_not_counted_twice(job, exports, tmp_path):
     ]
 
 
-def test_a_summary_is_current_between_its_folds(job, exports):
+def test_a_summary_is_current_after_every_micro_batch(job, exports):
     seen = []
 
     def spans_after_a_look(batch):
-        seen.append(values_of(activity.USER_SPANS.current(job.warehouse.snapshot()), "events"))
+        seen.append(values_of(job.warehouse.read(activity.USER_SPANS.table), "events"))
         return prepare.activity_spans(prepare.project_events(batch))
 
     for _ in range(5):
         exports.land(click(1))
-    activity.USER_SPANS.maintain(job, exports.stream, spans_after_a_look, fold_every=2)
+    activity.USER_SPANS.maintain(job, exports.stream, spans_after_a_look)
     assert seen == [[], [1], [2], [3], [4]]
 
 
@@ -159,20 +160,33 @@ def test_hourly_counts_survive_a_wrong_clock_and_a_replay(job, exports, tmp_path
     ]
 
 
-def test_a_job_with_an_interval_runs_until_it_is_stopped(spark, warehouse, exports):
+def test_a_job_with_an_interval_keeps_sql_current_until_it_is_stopped(spark, warehouse, exports):
     job = StreamJob(warehouse, "test", every="100 milliseconds")
-    exports.land(click(1))
+    views.follow(warehouse)
+    exports.land(click(1), click(1, minutes=50))
+    exports.land(click(1, minutes=25))
     with ThreadPoolExecutor() as threads:
-        running = threads.submit(activity.track_spans, job, exports.stream)
+        running = threads.submit(activity.track_sessions, job, exports.stream)
         while not spark.streams.active and not running.done():
             time.sleep(0.05)
-        for query in spark.streams.active:
+        (query,) = spark.streams.active
+        try:
             query.processAllAvailable()
-            was_still_running = query.isActive
+            for sessions in (warehouse.read(activity.SESSIONS.table), spark.table("live.sessions")):
+                assert rows_of(sessions) == [(1, at(), at(minutes=50), 3)]
+            assert query.isActive
+        finally:
             query.stop()
         running.result()
-    assert was_still_running
-    assert values_of(warehouse.read(activity.USER_SPANS.table), "user_id") == [1]
+
+
+@pytest.mark.parametrize("line", ['0,1,view,,"90', "1704067200.5,1,view,,"])
+def test_a_corrupt_row_stops_a_stream_before_its_batch_is_published(job, exports, line):
+    # The line is corrupted on purpose.
+    exports.land(click(1), line)
+    with pytest.raises(Exception, match="bad row|ill-formed timestamp"):
+        ingest.prepare_events(job, exports.stream)
+    assert job.warehouse.read(ingest.PREPARED_EVENTS).isEmpty()
 
 
 def test_a_stream_refuses_to_go_on_with_the_progress_of_another(job, exports):
