@@ -1,4 +1,4 @@
-"""Fetching facts by time, user or type: the lookups that the layout of the fact is made for."""
+"""Fetching events by time, user or type: the lookups that the tables' layouts are made for."""
 
 from datetime import datetime
 
@@ -7,17 +7,22 @@ from pyspark.sql import functions as F
 
 from eventmart.functions.times import day_of, time_literal
 from eventmart.operators.ordered import number_rows
-from eventmart.operators.skew import HotKeys
 from eventmart.sources.scratch import materialize
 from eventmart.sources.warehouse import DAY, Warehouse
-from eventmart.tables import EVENT_COLUMNS, FACT_EVENTS
+from eventmart.tables import EVENT_COLUMNS, Table
 
 
-def facts_between(warehouse: Warehouse, start: datetime, end: datetime) -> DataFrame:
-    """The facts from ``start`` inclusive to ``end`` exclusive, read from those days' files only."""
+def events_between(warehouse: Warehouse, table: Table, start: datetime, end: datetime) -> DataFrame:
+    """The events from ``start`` inclusive to ``end`` exclusive, skipping the data of other days."""
     low, high = time_literal(start), time_literal(end)
-    facts = warehouse.read(FACT_EVENTS, days=F.col(DAY).between(day_of(low), day_of(high)))
-    return facts.where((F.col("event_ts") >= low) & (F.col("event_ts") < high))
+    events = warehouse.read(table, days=F.col(DAY).between(day_of(low), day_of(high)))
+    return events.where((F.col("event_ts") >= low) & (F.col("event_ts") < high))
+
+
+def largest_orphans(events: DataFrame, users: DataFrame, count: int = 1) -> list[int]:
+    """The ids of the ``count`` unknown users with the most events; the smaller id wins a tie."""
+    unknown = events.groupBy("user_id").count().join(users, "user_id", "left_anti")
+    return [row.user_id for row in unknown.orderBy(F.desc("count"), "user_id").take(count)]
 
 
 def recently_active_users(dim_users: DataFrame, count: int = 100) -> list[int]:
@@ -27,22 +32,25 @@ def recently_active_users(dim_users: DataFrame, count: int = 100) -> list[int]:
     return [row.user_id for row in latest]
 
 
-def facts_of_users(facts: DataFrame, user_ids: list[int]) -> DataFrame:
-    """The facts of the given users. The ids reach the scan, which skips the other users' data."""
-    return facts.where(F.col("user_id").isin(user_ids))
+def events_of_users(events: DataFrame, user_ids: list[int]) -> DataFrame:
+    """The events of the given users. The ids reach the scan, which skips the other users' data."""
+    return events.where(F.col("user_id").isin(user_ids))
 
 
 def user_histories(facts: DataFrame, user_ids: list[int]) -> DataFrame:
     """All events of the given users, each user's numbered in time order by ``seq``."""
-    events = materialize(facts_of_users(facts, user_ids).select(*EVENT_COLUMNS).hint("rebalance"))
+    events = materialize(events_of_users(facts, user_ids).select(*EVENT_COLUMNS).hint("rebalance"))
     return number_rows(events, ["user_id"], ["event_ts", "event_id"], "seq")
 
 
 def facts_of_type(facts: DataFrame, dim_users: DataFrame, event_type: str) -> DataFrame:
-    """The facts of one type with their users' current email and country, where these are known."""
+    """The facts of one type with their users' current email and country, where these are known.
+
+    Both sides are plain scans, so adaptive execution splits a user who has much of the type.
+    """
     of_type = facts.where(F.col("event_type") == event_type)
     events = of_type.select("event_id", "user_id", "event_ts")
     users = dim_users.select("user_id", F.lit(True).alias("known"), "email", "country")
-    return HotKeys(facts, "user_id").join(events, users, spread_by="event_id", how="left").select(
+    return events.join(users, "user_id", "left").select(
         *events.columns, F.col("known").isNotNull().alias("known_user"), "email", "country"
     )

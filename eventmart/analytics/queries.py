@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from eventmart.analytics import activity, items, journeys, lookups, mart, sketches, users
 from eventmart.event_types import PURCHASE
 from eventmart.functions.times import time_literal
-from eventmart.plans import maintenance
+from eventmart.plans.trials import staged_warehouse
 from eventmart.sources.dataset import FIRST_LOAD, read_delivered, read_table, trial_warehouse
-from eventmart.tables import DIM_USERS, FACT_EVENTS
+from eventmart.tables import DIM_USERS, EVENT_COLUMNS, FACT_EVENTS, STG_EVENTS, STG_USERS
 
 
 def lookup_user_events(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -25,10 +25,25 @@ def lookup_time_range(
     start: datetime = datetime(2023, 11, 23, 18),
     end: datetime = datetime(2023, 11, 28, 6),
 ) -> DataFrame:
-    """The facts of a time range, read from a fact that is first laid out by day."""
+    """The facts of a time range."""
     warehouse = trial_warehouse(spark, sf_dir, "fact_events")
-    maintenance.compact(warehouse, FACT_EVENTS)
-    return lookups.facts_between(warehouse, start, end)
+    return lookups.events_between(warehouse, FACT_EVENTS, start, end)
+
+
+def lookup_staged_events(
+    spark: SparkSession,
+    sf_dir: str,
+    start: datetime = datetime(2024, 1, 10, 18),
+    end: datetime = datetime(2024, 1, 12, 6),
+) -> DataFrame:
+    """From freshly built staging, the events of the largest orphan user and of a time range."""
+    warehouse = staged_warehouse(spark, sf_dir)
+    events = warehouse.read(STG_EVENTS)
+    orphans = lookups.largest_orphans(events, warehouse.read(STG_USERS))
+    by_user = lookups.events_of_users(events, orphans).withColumn("lookup", F.lit("user"))
+    by_time = lookups.events_between(warehouse, STG_EVENTS, start, end)
+    found = by_user.union(by_time.withColumn("lookup", F.lit("time")))
+    return found.select("lookup", *EVENT_COLUMNS)
 
 
 def lookup_event_type(spark: SparkSession, sf_dir: str, event_type: str = PURCHASE) -> DataFrame:

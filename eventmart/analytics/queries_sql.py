@@ -1,6 +1,6 @@
 """What the exact queries of :mod:`eventmart.analytics.queries` return, in DuckDB SQL."""
 
-from eventmart.sql_parts import DELIVERED_USERS, normalized, stripped
+from eventmart.sql_parts import DELIVERED_USERS, STAGED_EVENTS, normalized, stripped
 
 LOOKUP_USER_EVENTS_SQL = """
     SELECT event_id, user_id, event_type, event_ts,
@@ -13,6 +13,15 @@ LOOKUP_TIME_RANGE_SQL = """
     SELECT * FROM fact_events
     WHERE event_ts >= '2023-11-23 18:00:00' AND event_ts < '2023-11-28 06:00:00'"""
 
+LOOKUP_STAGED_EVENTS_SQL = f"""
+    WITH staged AS (SELECT event_id, user_id, event_type, event_ts FROM {STAGED_EVENTS})
+    SELECT 'user' AS lookup, * FROM staged
+    WHERE user_id = (SELECT user_id FROM staged ANTI JOIN raw_users USING (user_id)
+                     GROUP BY user_id ORDER BY count(*) DESC, user_id LIMIT 1)
+    UNION ALL
+    SELECT 'time', * FROM staged
+    WHERE event_ts >= '2024-01-10 18:00:00' AND event_ts < '2024-01-12 06:00:00'"""
+
 LOOKUP_EVENT_TYPE_SQL = """
     SELECT event_id, user_id, event_ts, dim_users.user_id IS NOT NULL AS known_user, email, country
     FROM fact_events LEFT JOIN dim_users USING (user_id) WHERE event_type = 'purchase'"""

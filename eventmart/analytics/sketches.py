@@ -78,10 +78,14 @@ def gap_quantiles(facts: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> D
         )
         for percent in percents
     )
+    others = F.slice("parts", 2, F.size("parts"))
     return (
         with_previous(facts, "event_ts")
-        .groupBy("event_type")
+        .groupBy("event_type", _merge_group())
         .agg(F.count("*").alias("gaps"), F.kll_sketch_agg_bigint(gap, _KLL_SIZE).alias("sketch"))
+        .groupBy("event_type")
+        .agg(F.sum("gaps").alias("gaps"), F.collect_list("sketch").alias("parts"))
+        .withColumn("sketch", F.aggregate(others, F.col("parts")[0], F.kll_sketch_merge_bigint))
         .select("event_type", F.inline(F.array(*quantiles)))
     )
 

@@ -50,19 +50,29 @@ def orphan_events(events: DataFrame, users: DataFrame) -> DataFrame:
 
     Events are counted per user first, so the join sees the busiest user only once.
     """
+    return _orphans_among(events.groupBy("user_id").agg(F.count("*").alias("cnt")), users)
+
+
+def type_counts(events: DataFrame) -> DataFrame:
+    """The number of events (``cnt``) of each type."""
+    return events.groupBy("event_type").agg(F.count("*").alias("cnt"))
+
+
+def type_counts_by_verdict(events: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The events and users of each type, set apart by each ``user_id``'s ``verdict``.
+
+    It shows how much of a type's traffic is due to crawlers and shared ids. Events without a user,
+    or of one without a verdict, have a null verdict.
+    """
     return (
-        events.groupBy("user_id")
+        events.groupBy("user_id", "event_type")
         .count()
-        .join(users.select("user_id"), "user_id", "left_anti")
-        .agg(F.zeroifnull(F.sum("count")).alias("orphan_events"))
+        .join(verdicts.select("user_id", "verdict"), "user_id", "left")
+        .groupBy("event_type", "verdict")
+        .agg(F.sum("count").alias("cnt"), F.count("user_id").alias("users"))
     )
 
 
-def type_counts(events: DataFrame, *extra: Column) -> DataFrame:
-    """The number of events (``cnt``) of each type, and any further aggregates."""
-    return events.groupBy("event_type").agg(F.count("*").alias("cnt"), *extra)
-
-
 def by_frequency(counts: DataFrame) -> DataFrame:
     """Sort :func:`type_counts` with the most frequent type first, and equal ones by name."""
     return counts.orderBy(F.desc("cnt"), "event_type")
@@ -81,13 +91,13 @@ def with_place(counts: DataFrame) -> DataFrame:
 def staging_findings(warehouse: Warehouse) -> DataFrame:
     """The four staging reports as rows of ``report``, ``item``, ``cnt`` and ``place``."""
     snapshot = warehouse.snapshot()
-    users, events = snapshot.read(STG_USERS), snapshot.read(STG_EVENTS)
-    by_type = scratch.materialize(type_counts(events, *_null_sums()))
+    users = snapshot.read(STG_USERS)
+    by_type, by_user = _by_type_and_by_user(snapshot.read(STG_EVENTS), *_null_sums())
     nulls = by_type.agg(*(F.sum(name).alias(name) for name in _NULL_CHECKS))
     return _findings(
-        row_counts=row_counts({STG_USERS.name: users, STG_EVENTS.name: events}),
+        row_counts=row_counts({STG_USERS.name: users}).union(_total(STG_EVENTS.name, by_type)),
         nulls=_as_items(nulls),
-        orphans=_as_items(orphan_events(events, users)),
+        orphans=_as_items(_orphans_among(by_user, users)),
         event_types=with_place(by_type.select("event_type", "cnt")),
     )
 
@@ -95,11 +105,12 @@ def staging_findings(warehouse: Warehouse) -> DataFrame:
 def star_findings(warehouse: Warehouse) -> DataFrame:
     """The three reports of the star schema, in the form of :func:`staging_findings`."""
     snapshot = warehouse.snapshot()
-    users, facts = snapshot.read(DIM_USERS), snapshot.read(FACT_EVENTS)
+    users = snapshot.read(DIM_USERS)
+    by_type, by_user = _by_type_and_by_user(snapshot.read(FACT_EVENTS))
     return _findings(
-        row_counts=row_counts({"dds_users": users, "dds_events": facts}),
-        orphans=_as_items(orphan_events(facts, users).toDF("orphan_events_dds")),
-        event_types=with_place(scratch.materialize(type_counts(facts))),
+        row_counts=row_counts({"dds_users": users}).union(_total("dds_events", by_type)),
+        orphans=_as_items(_orphans_among(by_user, users).toDF("orphan_events_dds")),
+        event_types=with_place(by_type.select("event_type", "cnt")),
     )
 
 
@@ -122,6 +133,26 @@ def in_reading_order(findings: DataFrame) -> DataFrame:
     return findings.orderBy(is_type, *layers, F.desc("report"), "place", "item")
 
 
+def _by_type_and_by_user(events: DataFrame, *extra: Column) -> tuple[DataFrame, DataFrame]:
+    """The ``cnt`` and any further aggregates per type and per user, from a single scan."""
+    counts = scratch.materialize(
+        events.groupingSets([["event_type"], ["user_id"]], "event_type", "user_id").agg(
+            F.grouping("event_type").alias("is_user"), F.count("*").alias("cnt"), *extra
+        ),
+        "is_user",
+    )
+    return counts.where(F.col("is_user") == 0), counts.where(F.col("is_user") == 1)
+
+
+def _orphans_among(by_user: DataFrame, users: DataFrame) -> DataFrame:
+    unknown = by_user.join(users.select("user_id"), "user_id", "left_anti")
+    return unknown.agg(F.zeroifnull(F.sum("cnt")).alias("orphan_events"))
+
+
+def _total(name: str, counts: DataFrame) -> DataFrame:
+    return counts.agg(F.lit(name), F.zeroifnull(F.sum("cnt")))
+
+
 def _null_sums() -> list[Column]:
     return [F.sum(null_indicator(F.col(name))).alias(item) for item, name in _NULL_CHECKS.items()]
 

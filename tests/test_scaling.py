@@ -20,8 +20,9 @@ from eventmart.plans import steps
 from eventmart.sources import csv_files
 from eventmart.sources.dataset import read_table
 from eventmart.sources.file_order import number_in_file_order
-from eventmart.tables import FACT_EVENTS
-from tests.rows import at, counts_of, settings, store, values_of, write_lines
+from eventmart.streaming import activity
+from eventmart.tables import FACT_EVENTS, STG_EVENTS
+from tests.rows import at, counts_of, frame, settings, store, values_of, write_lines
 
 ROWS = 120_000
 
@@ -32,6 +33,17 @@ def plan_of(result):
     return printed.getvalue()
 
 
+def has_shuffle(result):
+    return bool(re.search(r"\bExchange", plan_of(result)))
+
+
+def rows_scanned(result):
+    """How many rows the files gave up before Spark filtered them."""
+    result.collect()
+    scan = result._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def largest_task_share(result):
     in_tasks = result.select("*", F.spark_partition_id().alias("task")).toArrow()["task"]
     return max(count["counts"].as_py() for count in in_tasks.value_counts()) / len(in_tasks)
@@ -79,7 +91,7 @@ def test_a_large_batch_of_new_unique_ids_is_loaded_without_a_shuffle(spark):
 def test_numbering_a_file_shuffles_no_row(spark, tmp_path):
     path = write_lines(tmp_path / "events.csv", ",".join(EVENTS_LAYOUT), "1,7,view,")
     numbered = number_in_file_order(csv_files.scan(spark, path, EVENTS_LAYOUT), "no")
-    assert "Exchange" not in plan_of(numbered)
+    assert not has_shuffle(numbered)
 
 
 def test_filtering_on_a_rank_in_a_long_list_keeps_the_plan_small(spark):
@@ -97,7 +109,7 @@ def test_staging_is_one_filtered_scan(spark, shop_data):
 
 def test_lookups_by_user_and_type_reach_the_scan(spark, shop_data):
     facts = read_table(spark, shop_data, "fact_events")
-    assert "PushedFilters: [In(user_id" in plan_of(lookups.facts_of_users(facts, [58, 417]))
+    assert "PushedFilters: [In(user_id" in plan_of(lookups.events_of_users(facts, [58, 417]))
     assert "EqualTo(event_type,purchase)" in plan_of(queries.lookup_event_type(spark, shop_data))
 
 
@@ -111,5 +123,39 @@ def test_the_fact_is_sorted_within_days_and_other_days_are_not_opened(warehouse,
             # Damaged on purpose: opening this file would fail the lookup.
             path.write_bytes(b"?" * path.stat().st_size)
 
-    found = lookups.facts_between(warehouse, at(days=1), at(days=1, hours=12))
+    found = lookups.events_between(warehouse, FACT_EVENTS, at(days=1), at(days=1, hours=12))
     assert values_of(found, "event_id") == list(range(1, 600, 3))
+
+
+def test_a_lookup_by_time_is_one_scan_of_the_given_fact(spark, odd_data):
+    found = queries.lookup_time_range(spark, odd_data)
+    assert found.inputFiles() == [f"file://{odd_data}/fact_events.parquet"]
+    assert not has_shuffle(found)
+
+
+@pytest.mark.parametrize("table", [STG_EVENTS, FACT_EVENTS], ids=lambda table: table.name)
+def test_event_tables_skip_data_by_time_and_by_user(spark, warehouse, table):
+    events = spark.range(100_000, numPartitions=1).selectExpr(
+        "id AS event_id",
+        "id % 1009 * 2 AS user_id",
+        "'view' AS event_type",
+        "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(id % 10) AS event_ts",
+        "'shop' AS source",
+        "event_ts AS load_ts",
+    )
+    with warehouse.publishing() as draft:
+        draft.append(table, events)
+    one_day = lookups.events_between(warehouse, table, at(days=3), at(days=3, hours=1))
+    assert one_day.count() == 10_000 and rows_scanned(one_day) <= 40_000
+    # An odd id lies inside every file's range of users, so only the Bloom filter can rule it out.
+    assert rows_scanned(lookups.events_of_users(warehouse.read(table), [1001])) == 0
+
+
+def test_a_micro_batch_does_not_shuffle_the_sessions_of_other_users(spark, warehouse):
+    table = activity.SESSIONS.table
+    store(warehouse, table, [(user, at(), at(), 1) for user in range(3)])
+    added = frame(spark, table.columns, [(1, at(minutes=5), at(minutes=5), 1)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        merged = activity.SESSIONS.merged(warehouse.read(table), added)
+        assert re.search(r"Union \(\d+\)\s+:- BroadcastHashJoin LeftAnti", plan_of(merged))
+    assert values_of(merged, "events") == [1, 1, 2]
