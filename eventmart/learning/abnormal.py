@@ -11,7 +11,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.functions.nulls import none_null
 from eventmart.learning.stored import StoredAsJson
 
 FEATURES = ("peak_per_minute", "hours_per_day", "items_per_day")
@@ -47,29 +46,34 @@ class OrdinaryBehaviour(StoredAsJson):
 
 
 def visitor_rates(clicks: DataFrame) -> DataFrame:
-    """Each visitor's events, most events in a minute, and hours and items per active day."""
-    timed = clicks.where(none_null(["visitorid", "timestamp"]))
+    """Each visitor's events, most events in a minute, and hours and items per active day.
+
+    The rates come from the events that have a time, and are null for a visitor without any.
+    """
+    visits = clicks.where(F.col("visitorid").isNotNull())
     minute = F.floor(F.col("timestamp") / 60_000)
-    minutes = timed.groupBy("visitorid", minute.alias("minute")).count()
+    minutes = visits.groupBy("visitorid", minute.alias("minute")).count()
     hour = F.floor(F.col("minute") / 60)
     hour_bit = F.pow(F.lit(2), F.pmod(hour, F.lit(24))).cast("int")
+    days = F.count("day")
     pace = (
-        minutes.groupBy("visitorid", F.floor(hour / 24))
+        minutes.groupBy("visitorid", F.floor(hour / 24).alias("day"))
         .agg(
             F.sum("count").alias("events"),
-            F.max("count").alias("peak"),
+            F.max(F.when(F.col("minute").isNotNull(), F.col("count"))).alias("peak"),
             F.bit_count(F.bit_or(hour_bit)).alias("hours"),
         )
         .groupBy("visitorid")
         .agg(
             F.sum("events").alias("events"),
-            F.count("*").alias("active_days"),
+            days.alias("active_days"),
             F.max("peak").alias("peak_per_minute"),
-            ((F.sum("hours") + _QUIET_DAYS) / (F.count("*") + _QUIET_DAYS)).alias("hours_per_day"),
+            ((F.sum("hours") + _QUIET_DAYS) / (days + _QUIET_DAYS)).alias("hours_per_day"),
         )
     )
-    breadth = timed.groupBy("visitorid").agg(F.count_distinct("itemid").alias("items"))
-    items_per_day = F.col("items") / F.col("active_days")
+    timed_item = F.when(F.col("timestamp").isNotNull(), F.col("itemid"))
+    breadth = visits.groupBy("visitorid").agg(F.count_distinct(timed_item).alias("items"))
+    items_per_day = F.try_divide("items", "active_days")
     return pace.join(breadth, "visitorid").withColumn("items_per_day", items_per_day).drop("items")
 
 
@@ -87,11 +91,12 @@ def score(
     """Add each visitor's distance as ``score``, and a ``verdict``.
 
     Beyond the threshold, a visitor whose pace stands out most is a ``crawler`` and one whose hours
-    do is a ``shared_id``. Everyone else is ``ordinary``.
+    do is a ``shared_id``. One without rates is ``unknown``, and everyone else is ``ordinary``.
     """
     pace, hours = model.excess("peak_per_minute"), model.excess("hours_per_day")
     verdict = (
-        F.when((F.col("score") <= threshold) | (F.greatest(pace, hours) <= 0), "ordinary")
+        F.when(F.col("score").isNull(), "unknown")
+        .when((F.col("score") <= threshold) | (F.greatest(pace, hours) <= 0), "ordinary")
         .when(pace >= hours, "crawler")
         .otherwise("shared_id")
     )

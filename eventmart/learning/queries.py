@@ -1,63 +1,106 @@
-"""The models as named queries: each learns from a data set, stores its model and applies it."""
+"""The models as named queries: each learns from a data set, stores its model and applies it.
 
+``models`` is the folder of the stored models. A model that is there already is applied to the data
+set without learning. Without the folder, models go to scratch space and end with the application.
+"""
+
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventmart.functions.text import normalize_text
 from eventmart.functions.times import epoch_ms
 from eventmart.learning import abnormal, recommendations, returns, segments
 from eventmart.learning.stored import StoredAsJson
-from eventmart.sources import scratch
-from eventmart.sources.dataset import read_table, trial_warehouse
+from eventmart.quality import reports
+from eventmart.sources import files, scratch
+from eventmart.sources.dataset import read_delivered, read_table
+from eventmart.sources.warehouse import Warehouse
 
 
-def segment_users(spark: SparkSession, sf_dir: str) -> DataFrame:
+def segment_users(spark: SparkSession, sf_dir: str, models: str | None = None) -> DataFrame:
     """Every user of the fact with their counts and the one of five segments that they fall in."""
     users = scratch.materialize(segments.behaviour(read_table(spark, sf_dir, "fact_events")))
-    model = segments.train(users)
-    _save(spark, segments=model)
+    model = _Shelf(spark, models).get("segments", segments.Segments, lambda: segments.train(users))
     return model.assign(users)
 
 
 def predict_user_return(
-    spark: SparkSession, sf_dir: str, cutoff: datetime = datetime(2023, 12, 27)
+    spark: SparkSession,
+    sf_dir: str,
+    cutoff: datetime = datetime(2023, 12, 27),
+    models: str | None = None,
 ) -> DataFrame:
     """For users active before ``cutoff``, the chance of a return in two weeks and what happened."""
     users = scratch.materialize(returns.examples(read_table(spark, sf_dir, "fact_events"), cutoff))
-    model = returns.train(users)
-    scored = model.predict(users)
-    _save(spark, return_model=model, held_out_quality=returns.evaluate(scored))
+    shelf = _Shelf(spark, models)
+    scored = shelf.get("returns", returns.ReturnModel, lambda: returns.train(users)).predict(users)
+    shelf.get("returns_quality", returns.Quality, lambda: returns.evaluate(scored))
     return scored.select("user_id", "returned", "held_out", "score")
 
 
 def recommend_items(
-    spark: SparkSession, sf_dir: str, cutoff: datetime = datetime(2024, 1, 18)
+    spark: SparkSession,
+    sf_dir: str,
+    cutoff: datetime = datetime(2024, 1, 18),
+    models: str | None = None,
 ) -> DataFrame:
     """Ten unseen items for each visitor, learned before ``cutoff`` and judged by later clicks."""
     clicks = read_table(spark, sf_dir, "clickstream")
     is_earlier = F.col("timestamp") < epoch_ms(cutoff)
-    warehouse = trial_warehouse(spark, sf_dir)
     history = recommendations.histories(clicks.where(is_earlier))
-    recommendations.train(warehouse, clicks.where(is_earlier), history)
+    shelf = _Shelf(spark, models)
+    warehouse = Warehouse(spark, f"{shelf.folder}/recommendations")
+    if not warehouse.snapshot().version:
+        recommendations.train(warehouse, clicks.where(is_earlier), history)
 
     model = warehouse.snapshot()
     popular = recommendations.most_popular(model, history)
     lists = recommendations.recommend(model, history, popular)
-    later = clicks.where(~is_earlier)
-    _save(spark, hit_rates=recommendations.evaluate(model, history, lists, popular, later))
+    shelf.get(
+        "recommendations_quality",
+        recommendations.HitRates,
+        lambda: recommendations.evaluate(model, history, lists, popular, clicks.where(~is_earlier)),
+    )
     return lists.select("visitorid", "place", "itemid")
 
 
-def score_abnormal_visitors(spark: SparkSession, sf_dir: str) -> DataFrame:
+def score_abnormal_visitors(
+    spark: SparkSession, sf_dir: str, models: str | None = None
+) -> DataFrame:
     """Every visitor's rates, their distance from ordinary behaviour and a verdict."""
     visitors = scratch.materialize(abnormal.visitor_rates(read_table(spark, sf_dir, "clickstream")))
-    model = abnormal.train(visitors)
-    _save(spark, ordinary_behaviour=model)
+    model = _Shelf(spark, models).get(
+        "ordinary_behaviour", abnormal.OrdinaryBehaviour, lambda: abnormal.train(visitors)
+    )
     return abnormal.score(visitors, model)
 
 
-def _save(spark: SparkSession, **results: StoredAsJson) -> None:
-    folder = scratch.new_folder(spark, "model")
-    for name, result in results.items():
-        result.save(spark, f"{folder}/{name}.json")
+def event_types_by_verdict(
+    spark: SparkSession, sf_dir: str, models: str | None = None
+) -> DataFrame:
+    """The report on event types, with crawlers and shared ids set apart from ordinary visitors."""
+    scored = score_abnormal_visitors(spark, sf_dir, models)
+    events = read_delivered(spark, sf_dir, "clickstream").select(
+        F.col("visitorid").alias("user_id"), normalize_text(F.col("event")).alias("event_type")
+    )
+    return reports.type_counts_by_verdict(events, scored.withColumnRenamed("visitorid", "user_id"))
+
+
+class _Shelf:
+    """A folder of stored models and of their quality when they were learned."""
+
+    def __init__(self, spark: SparkSession, folder: str | None):
+        self._spark = spark
+        self.folder = folder or scratch.new_folder(spark, "models")
+
+    def get[Stored: StoredAsJson](
+        self, name: str, kind: type[Stored], make: Callable[[], Stored]
+    ) -> Stored:
+        """Load what is stored under ``name``, making and storing it first if it is absent."""
+        path = f"{self.folder}/{name}.json"
+        if not files.exists(self._spark, path):
+            make().save(self._spark, path)
+        return kind.load(self._spark, path)

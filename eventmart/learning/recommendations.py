@@ -1,43 +1,45 @@
 """Item recommendations from the items that visitors look at one after another.
 
-The model is a nearest-neighbour table: for each item, the items that most visitors went to or came
-from. Every item of a visitor's history votes for its neighbours, and popular items fill the rest.
-Learning from consecutive steps keeps the work linear even for a visitor who has seen everything.
+The model ranks all neighbours of each item by how many visitors went to or came from them. Learning
+from consecutive steps keeps the work linear even for a visitor who has seen everything.
+
+A visitor's own items are ranked too, the most visited first. The r-th neighbour of their k-th item
+is at the *distance* k * r, and the r-th most popular item at a fixed multiple of r. The nearest
+unseen items are recommended. Popular items alone give a distance that the best ones cannot exceed,
+so following each item's neighbours that far is exact, and n items need about n log n candidates.
 """
 
 import logging
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.analytics.items import interactions, item_paths
 from eventmart.learning.stored import StoredAsJson
 from eventmart.operators.merge import top_per_key
 from eventmart.operators.ordered import number_rows
-from eventmart.operators.skew import HotKeys, join_lookup
-from eventmart.sources.scratch import materialize, materialize_measured
+from eventmart.operators.skew import join_lookup
+from eventmart.sources.scratch import materialize
 from eventmart.sources.warehouse import Snapshot, Warehouse
 from eventmart.tables import Table
 
 log = logging.getLogger(__name__)
 
 NEIGHBOURS = Table(
-    "models.item_neighbours",
-    {"itemid": "bigint", "neighbours": "array<struct<itemid:bigint,score:double>>"},
+    "models.ranked_neighbours",
+    {"item": "bigint", "rank": "bigint", "itemid": "bigint", "visitors": "bigint"},
 )
 POPULARITY = Table(
-    "models.item_popularity", {"itemid": "bigint", "rank": "bigint", "score": "double"}
+    "models.ranked_items", {"itemid": "bigint", "rank": "bigint", "visitors": "bigint"}
 )
 
 LIST_LENGTH = 10
-NEIGHBOURS_PER_ITEM = 20
 
-# Added to the evidence for an item, so that the neighbours of a rarely seen one count for less.
-_SHRINKAGE = 10
+# The popular items count as much as the neighbours of a visitor's item in this place.
+_POPULARITY_PLACE = 4
 # Ranks are listed in runs of this length, so that no array is as long as a history.
 _RANKS_PER_ROW = 1024
-_POINTS_PER_UNIT = 1e12
 
 
 @dataclass(frozen=True)
@@ -50,49 +52,49 @@ class HitRates(StoredAsJson):
 
 
 def histories(clicks: DataFrame) -> DataFrame:
-    """One row per visitor and item that they touched, with the number of ``visits``."""
+    """One row per visitor and item that they touched, with their ``visits`` and ``last_visit``."""
     return materialize(
-        interactions(clicks).groupBy("visitorid", "itemid").agg(F.count("*").alias("visits"))
+        interactions(clicks)
+        .groupBy("visitorid", "itemid")
+        .agg(F.count("*").alias("visits"), F.max("timestamp").alias("last_visit"))
     )
 
 
-def train(
-    warehouse: Warehouse,
-    clicks: DataFrame,
-    history: DataFrame,
-    neighbours: int = NEIGHBOURS_PER_ITEM,
-) -> None:
+def train(warehouse: Warehouse, clicks: DataFrame, history: DataFrame) -> None:
     """Learn and publish item neighbours and popularity from clicks and their :func:`histories`."""
+    items = materialize(history.groupBy("itemid").agg(F.count("*").alias("visitors")))
     with warehouse.publishing() as draft:
-        draft.replace(NEIGHBOURS, _nearest_items(clicks, neighbours))
-        draft.replace(POPULARITY, _popularity(history))
+        draft.replace(NEIGHBOURS, _ranked(_links(clicks), ["item"], "rank", "visitors"))
+        draft.replace(POPULARITY, _ranked(items, [], "rank", "visitors"))
 
 
 def most_popular(model: Snapshot, history: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
-    """Each visitor's most popular unseen items.
+    """Each visitor's most popular unseen items, with their ``place`` and ``distance``.
 
     A visitor who has seen n items finds them among the first n + ``length`` ranks, so looking that
     far is exact, and the candidates hardly outnumber the rows of the history.
     """
-    depth = F.count("*") + length
-    starts = F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_ROW)))
-    ranks = F.explode(F.sequence("start", F.least("depth", F.col("start") + _RANKS_PER_ROW - 1)))
-    wanted = (
-        materialize(history.groupBy("visitorid").agg(depth.alias("depth")))
-        .withColumn("start", starts)
-        .select("visitorid", ranks.alias("rank"))
-    )
-    candidates = join_lookup(wanted, model.read(POPULARITY), "rank", spread_by="visitorid")
-    return _best_unseen(_as_ballots(candidates), history, length)
+    depths = history.groupBy("visitorid").agg((F.count("*") + length).alias("depth"))
+    candidates = _each_rank(materialize(depths)).join(model.read(POPULARITY), "rank")
+    return _nearest_unseen(candidates, _POPULARITY_PLACE * F.col("rank"), history, length)
 
 
 def recommend(
     model: Snapshot, history: DataFrame, popular: DataFrame, length: int = LIST_LENGTH
 ) -> DataFrame:
-    """Each visitor's best unseen items by ``place``, given their :func:`most_popular` ones."""
-    of_history = join_lookup(history, model.read(NEIGHBOURS), "itemid", spread_by="visitorid")
-    ballots = of_history.select("visitorid", F.sqrt("visits"), "neighbours")
-    return _best_unseen(_as_ballots(popular).union(ballots), history, length)
+    """Each visitor's nearest unseen items by ``place``, given their :func:`most_popular` ones."""
+    reach = materialize(popular.groupBy("visitorid").agg(F.max("distance").alias("reach")))
+    own = _ranked(history, ["visitorid"], "own_place", "visits", "last_visit")
+    depths = own.join(reach, "visitorid").select(
+        "visitorid",
+        "own_place",
+        F.col("itemid").alias("item"),
+        F.floor(F.col("reach") / F.col("own_place")).alias("depth"),
+    )
+    linked = _each_rank(materialize(depths)).join(model.read(NEIGHBOURS), ["item", "rank"])
+    candidates = linked.unionByName(popular, allowMissingColumns=True)
+    distance = F.coalesce("distance", F.col("own_place") * F.col("rank"))
+    return _nearest_unseen(candidates, distance, history, length)
 
 
 def evaluate(
@@ -118,63 +120,44 @@ def evaluate(
     return hits
 
 
-def _nearest_items(clicks: DataFrame, neighbours: int) -> DataFrame:
+def _links(clicks: DataFrame) -> DataFrame:
+    """For each ``item`` and each neighbour's ``itemid``, the visitors who stepped between them."""
     ends = ("itemid", "came_from")
     forth = F.struct(F.col("low").alias("item"), F.col("high").alias("itemid"))
     back = F.struct(F.col("high").alias("item"), F.col("low").alias("itemid"))
-    links = materialize(
+    return materialize(
         item_paths(clicks)
         .where(F.col("itemid") != F.col("came_from"))
         .groupBy(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
         .agg(F.count_distinct("visitorid").alias("visitors"))
-    ).select(F.inline(F.array(forth, back)), "visitors")
-
-    evidence = links.groupBy("item").agg((F.sum("visitors") + _SHRINKAGE).alias("evidence"))
-    neighbour = F.struct("itemid", (F.col("visitors") / F.col("evidence")).alias("score"))
-    return (
-        top_per_key(links, ["item"], [F.desc("visitors"), "itemid"], neighbours, "place")
-        .join(evidence, "item")
-        .groupBy("item")
-        .agg(F.collect_list(neighbour).alias("neighbours"))
-        .withColumnRenamed("item", "itemid")
+        .select(F.inline(F.array(forth, back)), "visitors")
     )
 
 
-def _popularity(history: DataFrame) -> DataFrame:
-    items, totals = materialize_measured(history.groupBy("itemid").count(), pairs=F.sum("count"))
-    by_rarity = items.withColumn("rarity", -F.col("count"))
-    ranked = number_rows(by_rarity, [], ["rarity", "itemid"], "rank")
-    return ranked.withColumn("score", F.col("count") / F.lit(totals["pairs"]))
-
+def _ranked(rows: DataFrame, keys: list[str], name: str, *most: str) -> DataFrame:
+    """Number the items of each key from the highest integers down; the smaller id wins a tie."""
+    reversals = {f"_reversed_{column}": F.bitwise_not(column) for column in most}
+    numbered = number_rows(rows.withColumns(reversals), keys, [*reversals, "itemid"], name)
+    return numbered.drop(*reversals)
 
-def _as_ballots(scored_items: DataFrame) -> DataFrame:
-    """A ballot is a ``weight`` and the ``votes`` (item and score) cast for a visitor's list."""
-    votes = F.array(F.struct("itemid", "score"))
-    return scored_items.select("visitorid", F.lit(1.0).alias("weight"), votes.alias("votes"))
 
+def _each_rank(rows: DataFrame) -> DataFrame:
+    """Repeat each row for every ``rank`` from 1 to its ``depth``."""
+    starts = F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_ROW)))
+    ranks = F.explode(F.sequence("start", F.least("depth", F.col("start") + _RANKS_PER_ROW - 1)))
+    return rows.where(F.col("depth") > 0).withColumn("start", starts).withColumn("rank", ranks)
 
-def _best_unseen(ballots: DataFrame, history: DataFrame, length: int) -> DataFrame:
-    """List the items with the most votes among those that a visitor has not seen.
 
-    The ballots of an ordinary visitor are brought together unopened and counted in one task. Only
-    the votes of the few visitors who are too big for that are shuffled one by one.
-    """
-    vetoes = _as_ballots(history.withColumn("score", F.lit(None).cast("double")))
-    heavy, ordinary = HotKeys(history, "visitorid").split(ballots.union(vetoes))
-    counted = _count_votes(ordinary.repartition("visitorid"), length)
-    return materialize(counted.union(_count_votes(heavy, length)))
-
-
-def _count_votes(ballots: DataFrame, length: int) -> DataFrame:
-    """Add up and rank the votes; one without a score strikes its item out."""
-    # Whole numbers add up to the same total in any order, so ties always break the same way.
-    points = (F.col("weight") * F.col("score") * _POINTS_PER_UNIT).cast("bigint")
-    totals = (
-        ballots.select("visitorid", "weight", F.inline("votes"))
+def _nearest_unseen(
+    candidates: DataFrame, distance: Column, history: DataFrame, length: int
+) -> DataFrame:
+    """List each visitor's nearest candidates. Seen items join them at distance 0, and drop out."""
+    nearest = (
+        candidates.select("visitorid", "itemid", distance.alias("distance"))
+        .union(history.select("visitorid", "itemid", F.lit(0)))
         .groupBy("visitorid", "itemid")
-        .agg(F.sum(points).alias("points"), F.bool_or(F.col("score").isNull()).alias("vetoed"))
-        .where(~F.col("vetoed"))
+        .agg(F.min("distance").alias("distance"))
+        .where(F.col("distance") > 0)
     )
-    best = top_per_key(totals, ["visitorid"], [F.desc("points"), "itemid"], length, "place")
-    score = F.col("points") / _POINTS_PER_UNIT
-    return best.select("visitorid", "place", "itemid", score.alias("score"))
+    best = top_per_key(nearest, ["visitorid"], ["distance", "itemid"], length, "place")
+    return materialize(best.select("visitorid", "place", "itemid", "distance"))

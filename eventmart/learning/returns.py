@@ -22,8 +22,6 @@ FEATURES = ("idle_days", "known_days", "events", "active_days", "recent_days", "
 
 # One user in this many is kept out of training, to measure the model on users it has not seen.
 _HOLD_OUT_ONE_IN = 5
-# Older activity says no more than this much does, and is often a wrong clock.
-_LONGEST_AGE_DAYS = 365
 
 
 @dataclass(frozen=True)
@@ -54,8 +52,7 @@ def examples(facts: DataFrame, cutoff: datetime, horizon: timedelta = HORIZON) -
     time, now = F.col("event_ts"), time_literal(cutoff)
 
     def age_in_days(moment: Column) -> Column:
-        days = micros_between(moment, now) / (timedelta(days=1) // MICROSECOND)
-        return F.least(days, F.lit(_LONGEST_AGE_DAYS))
+        return micros_between(moment, now) / (timedelta(days=1) // MICROSECOND)
 
     past = (
         user_days(facts.where(time < now))

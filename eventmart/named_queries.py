@@ -25,4 +25,5 @@ def queries_of(*modules: ModuleType) -> dict[str, Query]:
     }
 
 
-NAMED_QUERIES = queries_of(jobs, steps, quality, analytics, learning)
+MODEL_QUERIES = queries_of(learning)
+NAMED_QUERIES = queries_of(jobs, steps, quality, analytics) | MODEL_QUERIES

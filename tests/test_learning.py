@@ -1,8 +1,9 @@
 """The models against simple baselines on held-out data, and what they may not depend on."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -184,11 +185,58 @@ def test_crawlers_and_shared_ids_stand_out_but_a_loyal_customer_does_not(spark):
     assert rows_of(flagged, "visitorid", "verdict") == [(shared, "shared_id"), (crawler, "crawler")]
 
 
-def test_every_timed_visitor_gets_a_finite_score(spark, any_data):
-    timed = 'SELECT visitorid FROM clickstream WHERE visitorid NOTNULL AND "timestamp" NOTNULL'
-    scores = dict(rows_of(queries.score_abnormal_visitors(spark, any_data), "visitorid", "score"))
-    assert scores.keys() == set(run_sql(any_data, timed)["visitorid"].to_pylist())
-    assert np.isfinite(list(scores.values())).all()
+def test_every_visitor_gets_a_verdict_and_every_timed_one_a_finite_score(spark, any_data):
+    timed = """
+        SELECT visitorid, count("timestamp") > 0 AS is_timed FROM clickstream
+        WHERE visitorid NOTNULL GROUP BY ALL ORDER BY ALL"""
+    scored = queries.score_abnormal_visitors(spark, any_data)
+    rows = rows_of(scored, "visitorid", "verdict", "score")
+    assert [(who, verdict != "unknown") for who, verdict, _ in rows] == sql_rows(any_data, timed)
+    assert np.isfinite([score for _, verdict, score in rows if verdict != "unknown"]).all()
+
+
+def test_the_report_by_verdict_accounts_for_every_event(spark, tmp_path):
+    clicks = [(0, 1, " View"), (5, 1, "view"), (None, 2, "view"), (0, None, "NA")]
+    rows = [(pos, 1, *click, None, None) for pos, click in enumerate(clicks)]
+    folder = awkward_data.write(tmp_path, {"clickstream": rows})
+    assert rows_of(queries.event_types_by_verdict(spark, folder)) == [
+        (None, None, 1, 0),
+        ("view", "ordinary", 2, 1),
+        ("view", "unknown", 1, 1),
+    ]
+
+
+def test_a_model_in_a_given_folder_is_applied_without_learning_again(spark, odd_data, tmp_path):
+    segments.Segments([[0.0] * 3]).save(spark, str(tmp_path / "segments.json"))
+    users = queries.segment_users(spark, odd_data, models=str(tmp_path))
+    assert set(values_of(users, "segment")) == {0}
+    queries.score_abnormal_visitors(spark, odd_data, models=str(tmp_path))
+    assert (tmp_path / "ordinary_behaviour.json").exists()
+
+
+def test_recommendations_are_the_nearest_over_all_links(spark, warehouse):
+    draw = random.Random(0)
+    visits = [(draw.randrange(60), int(draw.paretovariate(0.5)) % 80) for _ in range(900)]
+    rows = [(pos, 1, pos, visitor, None, item, None) for pos, (visitor, item) in enumerate(visits)]
+    clicks = frame(spark, COLUMNS["clickstream"], rows)
+    history = recommendations.histories(clicks)
+    recommendations.train(warehouse, clicks, history)
+    model = warehouse.snapshot()
+    lists = recommendations.recommend(model, history, recommendations.most_popular(model, history))
+
+    links = rows_of(model.read(recommendations.NEIGHBOURS), "item", "rank", "itemid")
+    popularity = rows_of(model.read(recommendations.POPULARITY), "itemid", "rank")
+    expected, steps = [], set()
+    for visitor in range(60):
+        path = [item for who, item in visits if who == visitor]
+        steps |= {*pairwise(path), *pairwise(reversed(path))}
+        own = [item for item, _ in Counter(reversed(path)).most_common()]
+        ways = [(4 * rank, item) for item, rank in popularity]
+        ways += [((own.index(item) + 1) * rank, to) for item, rank, to in links if item in own]
+        nearest = list(dict.fromkeys(item for _, item in sorted(ways) if item not in own))
+        expected += [(visitor, place, item) for place, item in enumerate(nearest[:10], start=1)]
+    assert {(item, to) for item, _, to in links} == {(item, to) for item, to in steps if item != to}
+    assert rows_of(lists, "visitorid", "place", "itemid") == expected
 
 
 @pytest.mark.parametrize("query", [queries.predict_user_return, queries.recommend_items])
