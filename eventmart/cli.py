@@ -15,7 +15,7 @@ from eventmart.errors import WarehouseError
 from eventmart.functions.text import MISSING_TOKENS
 from eventmart.functions.times import utc_now
 from eventmart.lineage import DEFAULT_SOURCE, Lineage
-from eventmart.named_queries import NAMED_QUERIES
+from eventmart.named_queries import MODEL_QUERIES, NAMED_QUERIES
 from eventmart.session import build_session
 from eventmart.sources.csv_files import CsvFormat
 from eventmart.sources.warehouse import Warehouse
@@ -35,12 +35,19 @@ _ARGUMENTS: dict[str, dict[str, dict[str, Any]]] = {
     "events": {"events": {"help": "an events CSV file or a folder of them"}},
     "folder": {"folder": {}},
     "statement": {"statement": {}},
+    "mends": {"mends": {"help": "Parquet rows of mend_id, reject_id, column_name and new_text"}},
+    "addresses": {"addresses": {"nargs": "+", "help": "email addresses"}},
+    "cutoff": {"cutoff": {"type": datetime.fromisoformat, "help": "a UTC time in ISO form"}},
+    "kind": {"kind": {"choices": MODEL_QUERIES}},
+    "models": {"models": {"help": "the folder of the stored models"}},
     "table": {"table": {"choices": LAYER_TABLES}},
     "report": {"report": {"choices": REPORTS, "metavar": "report", "help": "%(choices)s"}},
     "name": {"name": {"choices": NAMED_QUERIES, "metavar": "name", "help": "see list-queries"}},
     "first_id": {"--first-id": {"type": int, "default": 1, "help": "the id of the first event"}},
     "incremental": {"--incremental": {"action": "store_true", "help": "stage only what is new"}},
     "keep_versions": {"--keep-versions": {"type": int, "default": 10}},
+    "prepared": {"--prepared": {"help": "the output folder of prepare-export"}},
+    "file_mb": {"--file-mb": {"type": int, "default": 128, "help": "the size to aim at per file"}},
     "every": {"--every": {"help": "keep running with this interval, such as '5 minutes'"}},
     "max_files": {"--max-files": {"type": int, "help": "publish after at most this many files"}},
     "url": {"--url": {"help": "a JDBC address; by default PostgreSQL as PGHOST etc. give it"}},
@@ -52,6 +59,7 @@ _ARGUMENTS: dict[str, dict[str, dict[str, Any]]] = {
         "--keep-token": {"action": "append", "default": [], "help": "read this, e.g. NA, as data"},
         "--multi-line": {"action": "store_true", "help": "quoted cells may hold line breaks"},
         "--time-format": {"help": "the Spark pattern of times that are not in ISO form"},
+        "--lenient-times": {"action": "store_true", "help": "read zones and other usual spellings"},
     },
 }
 
@@ -102,6 +110,6 @@ def _value_of(parameter: str, options: Namespace) -> Any:
             return Lineage(options.source, options.load_ts or utc_now())
         case "form":
             tokens = [token for token in MISSING_TOKENS if token not in options.keep_token]
-            return CsvFormat(tokens, options.multi_line, options.time_format)
+            return CsvFormat(tokens, options.multi_line, options.time_format, options.lenient_times)
         case _:
             return getattr(options, parameter)

@@ -5,18 +5,21 @@ Each function is a command: its docstring is the help, and its parameters are th
 """
 
 import os
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from eventmart import warehouse_reports
 from eventmart.functions.cells import EVENTS_LAYOUT, USERS_LAYOUT
 from eventmart.lineage import Lineage
-from eventmart.named_queries import NAMED_QUERIES
+from eventmart.named_queries import MODEL_QUERIES, NAMED_QUERIES
 from eventmart.plans import (
     database_export,
     dirty_files,
     end_to_end,
+    erasure,
     maintenance,
+    mending,
     prepare,
     raw,
     raw_strict,
@@ -147,17 +150,46 @@ def stream_events(
     ingest.load_raw_events(StreamJob(warehouse, "raw_events", every), deliveries)
 
 
-def compact(warehouse: Warehouse, table: str) -> None:
-    """Rewrite a layer table as one folder in its proper layout."""
-    maintenance.compact(warehouse, LAYER_TABLES[table])
+def hold_rejected(warehouse: Warehouse) -> None:
+    """Give newly quarantined rows a reject_id, under which they can be mended."""
+    mending.hold_rejected(warehouse)
+
+
+def reload_mended(warehouse: Warehouse, mends: str) -> None:
+    """Apply mends to the held rows, and load those that are now sound into RAW."""
+    mending.reload(warehouse, warehouse.spark.read.parquet(mends))
+
+
+def recover_times(warehouse: Warehouse) -> DataFrame:
+    """Reload the held rows whose times were refused for their spelling, and count the cells."""
+    cells = mending.recover_times(warehouse)
+    mending.reload(warehouse, warehouse.read(mending.RECOVERED_TIMES))
+    return cells.groupBy("column_name", "status").count()
+
+
+def archive_events(warehouse: Warehouse, cutoff: datetime) -> None:
+    """Move the RAW events before a time that the fact already holds to the archive."""
+    maintenance.archive_events(warehouse, cutoff)
 
 
-def list_expired(warehouse: Warehouse, keep_versions: int) -> None:
-    """Print the folders that no recent version needs, so that they can be removed."""
-    for folder in maintenance.expired_folders(warehouse, keep_versions):
+def erase_users(warehouse: Warehouse, addresses: list[str]) -> None:
+    """Erase users and their events from all layers, and print the old folders to remove."""
+    for folder in erasure.erase_users(warehouse, addresses).leftovers:
         print(folder)
 
 
+def compact(warehouse: Warehouse, table: str, file_mb: int) -> None:
+    """Rewrite a layer table as one folder in its proper layout."""
+    maintenance.compact(warehouse, LAYER_TABLES[table], file_mb * 2**20)
+
+
+def list_expired(warehouse: Warehouse, keep_versions: int, prepared: str | None) -> None:
+    """Print the folders and notes that no recent version needs, so that they can be removed."""
+    for find in (maintenance.expired_folders, maintenance.expired_notes):
+        for path in find(warehouse, keep_versions, prepared):
+            print(path)
+
+
 def backfill_orphans(warehouse: Warehouse) -> DataFrame:
     """Add the users that only the fact knows to the dimension."""
     return star.backfill_orphans(warehouse)
@@ -194,3 +226,8 @@ def list_queries() -> None:
 def query(spark: SparkSession, name: str, folder: str) -> DataFrame:
     """Run a named job, report or analysis on a folder of Parquet tables."""
     return NAMED_QUERIES[name](spark, folder)
+
+
+def model(spark: SparkSession, kind: str, folder: str, models: str) -> DataFrame:
+    """Apply a stored model to a folder of Parquet tables, learning it there if it is absent."""
+    return MODEL_QUERIES[kind](spark, folder, models=models)
