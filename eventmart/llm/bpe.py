@@ -10,7 +10,7 @@ table gives no rows.
 """
 
 from base64 import b64decode
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
 from heapq import heapify, heappop, heappush
 from pathlib import Path
@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from eventmart.llm import workers
 from eventmart.llm.columns import whole_text, with_fields
 from eventmart.llm.perfect_hash import MinimalPerfectHash
-from eventmart.llm.tokenizing import ID_BYTES, WordMemory, pack_ids
+from eventmart.llm.tokenizing import ID_BYTES, pack_ids
+from eventmart.llm.word_memory import WordMemory
 
 # The usual pre-tokens of byte-level BPE: contractions, letters, digits, other marks, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -53,9 +54,10 @@ class Vocabulary:
         lines = filter(None, map(bytes.split, Path(path).read_bytes().splitlines()))
         return cls({b64decode(token): int(rank) for token, rank in lines}, pattern)
 
-    def encode(self, text: str) -> bytes:
-        """The packed ids of a text. There are no special tokens."""
-        return b"".join(map(self._encode_piece, map(str.encode, self._pattern.findall(text))))
+    def encode(self, texts: Iterable[str]) -> list[bytes]:
+        """The packed ids of each text. There are no special tokens."""
+        split = map(self._pattern.findall, texts)
+        return [b"".join(map(self._encode_piece, map(str.encode, pieces))) for pieces in split]
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The bytes of each list of ids; null where the list is null or holds an unknown id."""
@@ -123,7 +125,7 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def _encode_all(memory: WordMemory, texts: pa.Array) -> pa.ListArray:
-    packed = [*map(memory, texts.to_pylist())]
+    packed = memory(texts.to_pylist())
     offsets = _offsets([len(ids) // ID_BYTES for ids in packed])
     return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), "<i4"))
 

@@ -154,8 +154,7 @@ def _pack_partition(
     encoder: DocumentEncoder, length: int, max_padding: int, docs: Iterable[tuple]
 ) -> Iterator[tuple]:
     packer = SumOfSquaresPacker(length)
-    for doc_id, text in docs:
-        tokens = encoder(text)
+    for doc_id, tokens in encoder(docs):
         yield from map(_as_row, packer.add(Piece(doc_id, len(tokens) // ID_BYTES, 0, tokens)))
         if packer.levels.sum() * length > _MOST_OPEN_TOKENS:
             yield from map(_as_row, packer.finish(max_padding))

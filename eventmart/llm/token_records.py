@@ -116,15 +116,16 @@ def _write_shards(
 ) -> Iterator[tuple]:
     """Write the documents of one task, and yield the manifest's row for each shard."""
     width = 2 if encoder.highest_id < 2**16 else 4
-    for number, first in enumerate(docs):
+    encoded = encoder(docs)
+    for number, first in enumerate(encoded):
         name = task_files.part_name(number)
         offset = n_records = n_tokens = 0
         with (
             task_files.creating(f"{folder}/{name}.idx") as index,
             task_files.creating(f"{folder}/{name}.rec") as shard,
         ):
-            for doc_id, text in chain([first], docs):
-                ids = np.frombuffer(encoder(text), ID_DTYPE)
+            for doc_id, tokens in chain([first], encoded):
+                ids = np.frombuffer(tokens, ID_DTYPE)
                 head = _PAYLOAD_HEAD.pack(doc_id or 0, doc_id is not None, width)
                 index.write(_INDEX_ENTRY.pack(offset, n_tokens))
                 offset += shard.write(frame(head + ids.astype(f"<u{width}").tobytes()))

@@ -1,4 +1,4 @@
-"""What the tokenizing operators share: vocabulary files, and a memory of recent words.
+"""Vocabulary files, and encoding documents with the ``tokenizers`` library.
 
 Ids are passed around *packed*: as bytes that hold little-endian unsigned 32-bit integers.
 """
@@ -6,20 +6,23 @@ Ids are passed around *packed*: as bytes that hold little-endian unsigned 32-bit
 import os
 import re
 import struct
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import lru_cache
+from itertools import batched
 from pathlib import Path
 
 from tokenizers import Tokenizer
 
+from eventmart.llm import workers
+from eventmart.llm.word_memory import WordMemory
+
 ID_BYTES = 4
 ID_DTYPE = "<u4"
 
-# About 100 MB in each Python worker.
-REMEMBERED_WORDS = 690_000
-_LONGEST_REMEMBERED_WORD = 32
+_WORDS_PER_CALL = 256
 
-# The last space before a word. No match of the usual split patterns reaches back across it.
-_WORD_START = re.compile(r" (?=\S)")
+# The letters of the Latin, Greek and Cyrillic blocks. No two of them combine into one.
+_PLAIN_LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
 _PROBE = "It's  a test,\n of 12 345 words \t— naïve ones ! \n\n  The END. "
 
 
@@ -30,34 +33,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def pack_ids(ids: Sequence[int]) -> bytes:
     """Ids in packed form."""
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
-class WordMemory(dict[str, bytes]):
-    """Encodes texts word by word, and remembers a bounded number of words.
-
-    Nine words in ten of a corpus have been seen before, so most cost one dictionary lookup.
-    """
-
-    def __init__(self, encode: Callable[[str], bytes], capacity: int = REMEMBERED_WORDS):
-        super().__init__()
-        self._encode = encode
-        self._capacity = capacity
-
-    def __call__(self, text: str) -> bytes:
-        """The packed ids of a whole text."""
-        first, *others = _WORD_START.split(text)
-        return self._encode(first) + b"".join(map(self.__getitem__, others))
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self._encode(" " + word)
-        if len(word) <= _LONGEST_REMEMBERED_WORD:
-            if len(self) >= self._capacity:
-                # Frequent words come early, so the latest ones make room.
-                for _ in range(self._capacity // 8 + 1):
-                    self.popitem()
-            self[word] = ids
-        return ids
+    return _packer(len(ids))(*ids)
 
 
 class _LibraryEncoder:
@@ -69,9 +45,52 @@ class _LibraryEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.tokenizer.encode_special_tokens = True
-
-    def __call__(self, text: str) -> bytes:
-        return pack_ids(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        # A task has one core, which the library's own threads would only fight over.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._spellings = self._find_spellings()
+        letters = re.escape("".join(map(chr, self._spellings)).strip())
+        self._is_plain = re.compile(f" [{letters}]+" if letters else "(?!)").fullmatch
+
+    def __call__(self, texts: Sequence[str]) -> list[bytes]:
+        return [
+            pack_ids(encoding.ids)
+            for some in batched(texts, _WORDS_PER_CALL)
+            for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+        ]
+
+    def encode_words(self, words: Sequence[str]) -> list[bytes]:
+        """Like calling the encoder, but a space and plain letters go straight to the model.
+
+        Such a word is a single pre-token, and finding that out takes twice as long as encoding it.
+        """
+        is_plain = list(map(bool, map(self._is_plain, words)))
+        others = iter(self([word for word, plain in zip(words, is_plain) if not plain]))
+        tokenize, spellings = self.tokenizer.model.tokenize, self._spellings
+        return [
+            pack_ids([token.id for token in tokenize(word.translate(spellings))])
+            if plain
+            else next(others)
+            for word, plain in zip(words, is_plain)
+        ]
+
+    def _find_spellings(self) -> dict[int, str]:
+        """How the model gets to see a leading space, and each letter that is safe inside a word."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        if not splitter or not all(token.special for token in added):
+            return {}
+
+        def pre_tokens(text: str) -> list[str]:
+            normal = normalizer.normalize_str(text) if normalizer else text
+            return [piece for piece, _ in splitter.pre_tokenize_str(normal)]
+
+        alone = {letter: "".join(pre_tokens(letter)) for letter in _PLAIN_LETTERS}
+        space = "".join(pre_tokens(" a")).removesuffix(alone["a"])
+        return {ord(" "): space} | {
+            ord(letter): spelt
+            for letter, spelt in alone.items()
+            if pre_tokens(f" {letter}a{letter}") == [space + spelt + alone["a"] + spelt]
+        }
 
     def __reduce__(self) -> tuple:
         """A pickled tokenizer would lose its treatment of special tokens."""
@@ -79,7 +98,7 @@ class _LibraryEncoder:
 
 
 class DocumentEncoder:
-    """Turns a text into the packed ids of a ``tokenizers`` JSON file, followed by ``end_id``.
+    """Turns texts into the packed ids of a ``tokenizers`` JSON file, each followed by ``end_id``.
 
     The names of special tokens are ordinary text, so no document can forge a boundary. The file is
     read once, here; executors do not need it.
@@ -90,11 +109,19 @@ class DocumentEncoder:
 
     def __init__(self, path: str, end_id: int):
         whole = _LibraryEncoder(Path(path).read_text(encoding="utf-8"))
-        by_word = WordMemory(whole)
-        splits_words = whole.tokenizer.pre_tokenizer and by_word(_PROBE) == whole(_PROBE)
+        by_word = WordMemory(whole.encode_words)
+        splits_words = whole.tokenizer.pre_tokenizer and by_word([_PROBE]) == whole([_PROBE])
         self._encode = by_word if splits_words else whole
         self._end = pack_ids([end_id])
         self.highest_id = max(end_id, *whole.tokenizer.get_vocab().values())
 
-    def __call__(self, text: str) -> bytes:
-        return self._encode(text) + self._end
+    def __call__(self, docs: Iterable[tuple]) -> Iterator[tuple]:
+        """Replace the text in each pair of id and text by its ids."""
+        for batch in workers.in_batches(docs):
+            doc_ids, texts = zip(*batch)
+            yield from zip(doc_ids, (ids + self._end for ids in self._encode(texts)))
+
+
+@lru_cache(maxsize=256)
+def _packer(count: int) -> Callable[..., bytes]:
+    return struct.Struct(f"<{count}I").pack

@@ -49,7 +49,8 @@ def map_rows(
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _as_batches(shared.value(_as_tuples(batches)), arrow_schema)
+        for results in in_batches(shared.value(_as_tuples(batches))):
+            yield pa.record_batch(list(zip(*results)), arrow_schema)
 
     return rows.mapInArrow(mapped, schema)
 
@@ -62,6 +63,19 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
 
 
+def in_batches(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+    """Gather rows until they hold a few megabytes."""
+    waiting, size = [], 0
+    for row in rows:
+        waiting.append(row)
+        size += sum(len(value) if isinstance(value, bytes | str) else 8 for value in row)
+        if size >= _BATCH_BYTES:
+            yield waiting
+            waiting, size = [], 0
+    if waiting:
+        yield waiting
+
+
 def _share(spark: SparkSession, function: Callable) -> Broadcast:
     """A worker keeps a broadcast between tasks, and with it whatever the function has cached."""
     _ship_package(spark)
@@ -102,15 +116,3 @@ def _in_small_batches[Batch: (pa.Array, pa.RecordBatch)](
 def _as_tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in _in_small_batches(batches):
         yield from zip(*(column.to_pylist() for column in batch.columns))
-
-
-def _as_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    waiting, size = [], 0
-    for row in rows:
-        waiting.append(row)
-        size += sum(len(value) if isinstance(value, bytes | str) else 8 for value in row)
-        if size >= _BATCH_BYTES:
-            yield pa.record_batch(list(zip(*waiting)), schema)
-            waiting, size = [], 0
-    if waiting:
-        yield pa.record_batch(list(zip(*waiting)), schema)

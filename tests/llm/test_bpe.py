@@ -7,16 +7,17 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import tiktoken
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from eventmart.llm import bpe, queries
 from eventmart.llm.perfect_hash import MinimalPerfectHash
-from eventmart.llm.tokenizing import DocumentEncoder, WordMemory, pack_ids
+from eventmart.llm.tokenizing import DocumentEncoder, pack_ids
+from eventmart.llm.word_memory import WordMemory
 from tests.llm import corpora
 from tests.rows import rows_of
 
-AWKWARD_TEXT = st.text(" \n\t\r \u0085\x1c 'stlldve aAbΣ12²é́漢😀.,!-", max_size=40)
+AWKWARD_TEXTS = st.lists(st.text(" \n\t\r \u0085\x1c 'stlldve aAbΣ12²é́漢😀.,!-", max_size=40))
 
 
 @pytest.fixture(scope="module")
@@ -42,34 +43,46 @@ def test_the_hash_is_minimal_and_perfect(keys):
     assert 0 <= table.slot(b"a stranger") < max(1, len(keys))
 
 
-@given(AWKWARD_TEXT)
-@settings(deadline=None, database=None, max_examples=500)
-def test_encoding_word_by_word_equals_tiktoken(vocabulary, expected_ids, text):
-    assert WordMemory(vocabulary.encode, capacity=2)(text) == pack_ids(expected_ids(text))
+@given(AWKWARD_TEXTS)
+@settings(deadline=None, database=None, max_examples=300)
+def test_encoding_word_by_word_equals_tiktoken(vocabulary, expected_ids, texts):
+    memory = WordMemory(vocabulary.encode)
+    assert memory(texts) == memory(texts) == [pack_ids(expected_ids(text)) for text in texts]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_word_by_word_equals_the_library(vocabulary_path, library_encoder, name):
     encoder, expected = DocumentEncoder(vocabulary_path(name), 7), library_encoder(name, 7)
 
-    @given(AWKWARD_TEXT)
+    @given(AWKWARD_TEXTS)
+    @example([f" {one} {one}{one}. É{one}b{one}," for one in map(chr, range(0x600))])
     @settings(deadline=None, database=None, max_examples=300)
-    def check(text):
-        assert encoder(text) == pack_ids(expected(text))
+    def check(texts):
+        ids = [pack_ids(expected(text)) for text in texts]
+        assert list(encoder(enumerate(texts))) == list(enumerate(ids))
 
     check()
 
 
-def test_the_word_memory_stays_bounded(vocabulary):
-    memory = WordMemory(vocabulary.encode, capacity=50)
-    memory(corpora.prose(1, 2_000) + " " + "long" * 100)
-    assert 0 < len(memory) <= 50 and max(map(len, memory)) < 100
+def test_known_words_are_not_encoded_again_until_the_memory_overflows():
+    asked = []
+
+    def encode(words):
+        asked.extend(words)
+        return [word.encode() for word in words]
+
+    memory, long = WordMemory(encode, capacity=1_000), " " + "long" * 6
+    texts = [f"a b, b b\x00{long}1{long}2", "", "a"]
+    assert memory(texts) == memory(texts) == [text.encode() for text in texts]
+    assert asked == ["a", " b", ",", " b\x00", *[f"{long}1", f"{long}2"] * 2]
+    memory([corpora.prose(1, 100)])
+    assert memory.size == 0
 
 
 def test_a_whole_token_wins_even_if_no_merges_lead_to_it():
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"abc": 256, b"aa": 257}
-    assert bpe.Vocabulary(ranks).encode("abc") == pack_ids([256])
-    assert bpe.Vocabulary(ranks).encode("aaabc") == pack_ids([257, *b"abc"])
+    whole, merged = bpe.Vocabulary(ranks).encode(["abc", "aaabc"])
+    assert (whole, merged) == (pack_ids([256]), pack_ids([257, *b"abc"]))
 
 
 def test_a_vocabulary_must_cover_every_byte():
