@@ -1,15 +1,19 @@
 """Comparing lines with built-in functions only: normal form, SimHash and edit similarity."""
 
 from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A word of a normalised line: a run of letters, combining marks and digits.
-WORD = r"[\p{L}\p{M}\p{N}]+"
+# A word of a normalised line: a run of letters, digits and combining marks.
+WORD = r"[\p{LD}\p{M}]+"
 FINGERPRINT_BITS = 64
 
-# One sum counts the votes for two bits, one in each half of a long.
+# Votes are counted side by side in the lanes of a long. Lanes of four bits take those of seven
+# words without reaching the sign, and two lanes of 32 bits take those of any line.
+_WORDS_PER_ROW = 7
+_NIBBLES = 0x1111111111111111
 _LANE_BITS = 32
 _BOTH_LANES = 1 << _LANE_BITS | 1
 _CARRY_BIT = 30
@@ -30,20 +34,31 @@ def simhash_by(rows: DataFrame, keys: list[str], words: Column) -> DataFrame:
 
     Each word votes once, or else frequent words would give all long lines the same fingerprint.
     """
+    size, start = F.size("distinct"), F.col("start")
+    starts = F.when(size > 0, F.sequence(F.lit(0), size - 1, F.lit(_WORDS_PER_ROW)))
+    hashes = {
+        f"hash_{at}": _hash_or_zero(F.get("distinct", start + at)) for at in range(_WORDS_PER_ROW)
+    }
+    nibbles = {
+        f"nibbles_{bit}": reduce(add, (_lanes(name, bit, _NIBBLES) for name in hashes))
+        for bit in range(4)
+    }
     votes = {
-        f"votes_{bit}": F.sum(F.shiftrightunsigned("hash", bit).bitwiseAND(_BOTH_LANES))
+        f"votes_{bit}": F.sum(_lanes(f"nibbles_{bit % 4}", bit - bit % 4, 0xF * _BOTH_LANES))
         for bit in range(_LANE_BITS)
     }
     # With this added, a lane reaches its carry bit exactly if it has over half of the votes.
-    head_start = ((1 << _CARRY_BIT) - 1 - F.shiftright(F.count("*"), 1)) * _BOTH_LANES
+    head_start = ((1 << _CARRY_BIT) - 1 - F.shiftright(F.sum("voters"), 1)) * _BOTH_LANES
     majorities = (
         F.shiftright(F.col(name) + F.col("head_start"), _CARRY_BIT).bitwiseAND(_BOTH_LANES)
         for name in votes
     )
     bits = (F.shiftleft(majority, bit) for bit, majority in enumerate(majorities))
     return (
-        rows.select(*keys, F.explode(F.array_distinct(words)).alias("word"))
-        .select(*keys, F.xxhash64("word").alias("hash"))
+        rows.select(*keys, F.array_distinct(words).alias("distinct"))
+        .withColumn("start", F.explode(starts))
+        .withColumns(hashes | {"voters": F.least(size - start, F.lit(_WORDS_PER_ROW))})
+        .withColumns(nibbles)
         .groupBy(*keys)
         .agg(head_start.alias("head_start"), *(total.alias(name) for name, total in votes.items()))
         .select(*keys, reduce(Column.bitwiseOR, bits).alias("fingerprint"))
@@ -82,3 +97,11 @@ def are_similar(left: Column, right: Column, min_similarity: float) -> Column:
     by_stretches = F.aggregate(starts, F.lit(0), add_stretch) <= allowed
     exactly = F.call_function("levenshtein", left, right, allowed) >= 0
     return ((longer > 2 * _WORDS_PER_STRETCH) & by_stretches) | exactly
+
+
+def _hash_or_zero(word: Column) -> Column:
+    return F.when(word.isNull(), 0).otherwise(F.xxhash64(word))
+
+
+def _lanes(name: str, shift: int, mask: int) -> Column:
+    return F.shiftrightunsigned(name, shift).bitwiseAND(mask)

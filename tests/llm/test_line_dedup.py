@@ -37,7 +37,7 @@ def by_all_pairs(texts):
         return is_near and 5 * edit_distance(left, right) <= max(len(left), len(right))
 
     lines = [(at, line) for at, text in enumerate(texts) for line in text.split("\n")]
-    worded = [regex.findall(line_similarity.WORD, line.lower()) for _, line in lines]
+    worded = [regex.findall(r"[\p{L}\p{Nd}\p{M}]+", line.lower()) for _, line in lines]
     groups = corpora.groups_by_all_pairs([(own, plain_fingerprint(own)) for own in worded], linked)
     kept = [place for at, place in enumerate(lines) if groups[at] == at]
     return ["\n".join(line for own, line in kept if own == at) for at in range(len(texts))]
