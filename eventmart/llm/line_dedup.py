@@ -22,6 +22,7 @@ from eventmart.llm import line_similarity
 from eventmart.llm.columns import document_key, once, unused_name, with_fields
 from eventmart.llm.groups import with_group
 from eventmart.llm.line_similarity import FINGERPRINT_BITS, WORD, differing_bits, normal_words
+from eventmart.operators import merge
 from eventmart.operators.components import connected_components
 from eventmart.sources import scratch
 from eventmart.sources.scratch import materialize, materialize_measured
@@ -211,9 +212,10 @@ class _Search:
 
 def _symbols(docs: DataFrame, members: DataFrame) -> DataFrame:
     """The words of the candidate lines, fetched from their first places."""
-    wanted = members.groupBy("first.document").agg(
-        F.collect_set(F.struct("line", "first.number")).alias("wanted")
-    )
+    places = F.collect_set(F.struct("line", "first.number")).alias("wanted")
+    wanted = materialize(members.groupBy("first.document").agg(places))
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    needed = merge.narrowed(texts, wanted.select("document.text_hash"), "text_hash")
 
     def fetch(lines: Column) -> Column:
         return F.transform(
@@ -223,8 +225,8 @@ def _symbols(docs: DataFrame, members: DataFrame) -> DataFrame:
 
     symbols = line_similarity.as_symbols(normal_words(F.col("written")))
     return (
-        docs.select(document_key().alias("document"), "text")
-        .join(materialize(wanted), "document")
+        needed.select(document_key(F.col("text_hash")).alias("document"), "text")
+        .join(wanted, "document")
         .select(F.inline(once(_lines(), fetch)))
         .select("line", symbols.alias("symbols"))
         .distinct()
