@@ -24,6 +24,7 @@ from eventmart.llm.groups import with_group
 from eventmart.llm.line_similarity import FINGERPRINT_BITS, WORD, differing_bits, normal_words
 from eventmart.operators import merge
 from eventmart.operators.components import connected_components
+from eventmart.operators.skew import HotKeys
 from eventmart.sources import scratch
 from eventmart.sources.scratch import materialize, materialize_measured
 
@@ -120,57 +121,56 @@ class _Search:
 
     def components(self, docs: DataFrame, lines: DataFrame, masks: list[int]) -> DataFrame:
         """The root of each line that is not itself the root of its group."""
-        buckets, totals = materialize_measured(self._buckets(lines, masks), size=F.count("*"))
+        signed = F.lit(np.array(masks, np.uint64).view(np.int64))
+        crowds = HotKeys(_with_bucket(lines.withColumn("mask", F.explode(signed))), "bucket")
+        buckets, totals = materialize_measured(
+            self._buckets(lines, signed, crowds), size=F.count("*")
+        )
         if not totals["size"]:
             return buckets.select(F.col("leader").alias("node"), "leader")
         members = materialize(lines.join(buckets, "fingerprint"))
         symbols = materialize(_symbols(docs, members))
 
-        components = connected_components(self._verified(self._neighbours(members), symbols))
+        neighbours = self._verified(self._neighbours(members, crowds), symbols)
+        components = connected_components(neighbours)
         grouped = materialize(with_group(members.drop("first"), "line", components))
         bridges, totals = materialize_measured(
             self._verified(self._pairs_across_groups(grouped), symbols), size=F.count("*")
         )
         return connected_components(components.union(bridges)) if totals["size"] else components
 
-    def _buckets(self, lines: DataFrame, masks: list[int]) -> DataFrame:
-        """The buckets in which each fingerprint meets another line that is near enough.
+    def _buckets(self, lines: DataFrame, masks: Column, crowds: HotKeys) -> DataFrame:
+        """The buckets in which each fingerprint may meet another line that is near enough.
 
-        The join sees a fingerprint once however many lines have it; ``leader`` is one of them.
+        The join sees a fingerprint once however many lines have it; ``leader`` is one of them. A
+        crowded bucket skips the join, which could not split it, and keeps all its fingerprints.
         """
-        signed = F.lit(np.array(masks, np.uint64).view(np.int64))
-        with_own = F.array_union(signed, F.array(F.lit(_ALL_BITS).cast("long")))
-        own_masks = F.when(F.count("*") > 1, with_own).otherwise(signed)
+        with_own = F.array_union(masks, F.array(F.lit(_ALL_BITS).cast("long")))
+        own_masks = F.when(F.count("*") > 1, with_own).otherwise(masks)
         dealt = (
             lines.groupBy("fingerprint")
             .agg(F.min("line").alias("leader"), own_masks.alias("masks"))
             .select("fingerprint", "leader", F.explode("masks").alias("mask"))
         )
-
-        def bucket(side: str) -> Column:
-            mask = F.col(f"{side}.mask")
-            return F.xxhash64(mask, F.col(f"{side}.fingerprint").bitwiseAND(mask))
-
-        is_own = F.col("this.mask") == _ALL_BITS
-        is_other = F.col("this.leader") != F.col("other.leader")
-        meets = (bucket("this") == bucket("other")) & self._near() & (is_other | is_own)
-        return (
-            dealt.alias("this")
-            .join(dealt.alias("other"), meets, "left_semi")
-            .select("fingerprint", "leader", bucket("this").alias("bucket"), is_own.alias("is_own"))
-        )
-
-    def _neighbours(self, members: DataFrame) -> DataFrame:
+        # The bucket follows from the other columns, so it is not shuffled with them.
+        crowded, sparse = (part.drop("bucket") for part in crowds.split(_with_bucket(dealt)))
+        is_other = (F.col("this.leader") != F.col("other.leader")) | _is_own("this.")
+        meets = (_bucket("this.") == _bucket("other.")) & self._near() & is_other
+        met = sparse.alias("this").join(sparse.alias("other"), meets, "left_semi")
+        return _with_bucket(met.union(crowded))
+
+    def _neighbours(self, members: DataFrame, crowds: HotKeys) -> DataFrame:
         """Pair each line with its leader, and each leader with the one before it in each bucket."""
         leads = F.col("line") == F.col("leader")
-        in_order = Window.partitionBy("bucket").orderBy("fingerprint")
+        leaders = members.where(leads).withColumn("draw", F.xxhash64("fingerprint", "mask"))
+        in_order = Window.partitionBy(*crowds.join_keys).orderBy("fingerprint")
         adjacent = (
-            members.where(leads)
+            crowds.salt(leaders, spread_by="draw")
             .withColumn("before", F.lag(F.struct("line", "fingerprint")).over(in_order))
             .where(differing_bits("fingerprint", "before.fingerprint") <= self.max_distance)
             .select("line", F.col("before.line").alias("partner"))
         )
-        return adjacent.union(members.where(F.col("is_own") & ~leads).select("line", "leader"))
+        return adjacent.union(members.where(_is_own() & ~leads).select("line", "leader"))
 
     def _pairs_across_groups(self, grouped: DataFrame) -> DataFrame:
         """All near pairs whose lines share a bucket but not yet a group.
@@ -210,6 +210,19 @@ class _Search:
         return differing_bits("this.fingerprint", "other.fingerprint") <= self.max_distance
 
 
+def _bucket(side: str = "") -> Column:
+    mask = F.col(f"{side}mask")
+    return F.xxhash64(mask, F.col(f"{side}fingerprint").bitwiseAND(mask))
+
+
+def _with_bucket(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("bucket", _bucket())
+
+
+def _is_own(side: str = "") -> Column:
+    return F.col(f"{side}mask") == _ALL_BITS
+
+
 def _symbols(docs: DataFrame, members: DataFrame) -> DataFrame:
     """The words of the candidate lines, fetched from their first places."""
     places = F.collect_set(F.struct("line", "first.number")).alias("wanted")

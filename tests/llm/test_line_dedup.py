@@ -11,7 +11,7 @@ from xxhash import xxh64_intdigest
 from eventmart.llm import line_dedup, line_similarity, queries
 from tests.llm import corpora
 from tests.llm.corpora import edited, prose
-from tests.rows import rows_of
+from tests.rows import rows_of, settings, values_of
 
 
 def plain_fingerprint(words):
@@ -86,6 +86,16 @@ def test_the_query_keeps_the_lines_that_all_pairs_would(spark, tmp_path):
     assert sum(removed) > len(lines) - len(set(lines)) + 50
 
 
+def test_a_family_that_crowds_its_buckets_is_still_grouped_exactly(spark):
+    # Any two of these are similar enough, so their fingerprints alone decide the links.
+    lines = [edited(prose(1, 100), seed, edits=1 + seed % 10 // 9 * 3) for seed in range(2_000)]
+    prints = [plain_fingerprint(line.split()) for line in lines]
+    firsts = set(corpora.groups_by_all_pairs(prints, lambda a, b: (a ^ b).bit_count() <= 3))
+    with settings(spark, {"spark.sql.shuffle.partitions": "20"}):
+        cleaned = line_dedup.drop_repeated_lines(corpora.documents(spark, enumerate(lines)))
+    assert values_of(cleaned.where("text <> ''"), "doc_id") == sorted(firsts)
+
+
 def test_odd_rows_keep_their_place(spark):
     long = corpora.ODD_TEXTS[-1]
     changed = {
