@@ -12,6 +12,7 @@ inequality all its pairs are links, so they are counted without being compared.
 """
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ THRESHOLD = 0.9
 MISS_RATE = 1e-4
 DEVIATIONS = 5.0
 CHUNK_ROWS = 512
+# A large table needs hundreds of bands. Only this many have their codes on disk at a time.
+BANDS_PER_JOB = 40
 
 _BUCKET = ["dimensions", "band", "bucket"]
 _TILE = [*_BUCKET, "left_chunk", "right_chunk"]
@@ -59,7 +62,7 @@ def near_duplicate_groups(
     spark = embeddings.sparkSession
     rows = embeddings.select("vec_id", _usable(F.col("embedding")).alias("vector"))
     result = scratch.Slot()
-    with scratch.scope():
+    with scratch.scope(), scratch.freeing_shuffles(spark):
         distinct = rows.dropna(subset="vector").groupBy("vector").agg(F.count("*").alias("copies"))
         codes = workers.map_values(
             spark, embedding_tiles.codes_of, F.col("vector"), embedding_tiles.CODES_SCHEMA
@@ -103,12 +106,11 @@ def _linked_nodes(nodes: DataFrame, search: TileSearch, chunk_rows: int) -> Data
     members = nodes.drop("vector", "copies").join(cliques.drop("copies"), "node", "left")
     placed = _in_buckets(members.withColumn("clique", F.coalesce("clique", "node")), search)
     tiles = _in_tiles(placed, crowded, chunk_rows)
-
-    undecided = workers.map_groups(tiles, _TILE, search.undecided_rows, tiles.schema.simpleString())
-    fetched = undecided.join(nodes.select("node", "vector", "copies"), "node")
-    found = materialize(
-        workers.map_groups(fetched, _TILE, search.links, embedding_tiles.LINKS_SCHEMA)
+    waves = (
+        tiles.where(F.col("band").between(first, first + BANDS_PER_JOB - 1))
+        for first in range(0, len(search.masks), BANDS_PER_JOB)
     )
+    found = reduce(DataFrame.union, (materialize(_links(wave, nodes, search)) for wave in waves))
 
     components = connected_components(
         found.select("node", "root").union(cliques.select("node", "clique"))
@@ -125,6 +127,13 @@ def _linked_nodes(nodes: DataFrame, search: TileSearch, chunk_rows: int) -> Data
     return nodes.join(grouped, "node").select("vector", "n_links", "group")
 
 
+def _links(tiles: DataFrame, nodes: DataFrame, search: TileSearch) -> DataFrame:
+    """Screen each tile by its codes, and recompute what is left of it from the vectors."""
+    undecided = workers.map_groups(tiles, _TILE, search.undecided_rows, tiles.schema.simpleString())
+    fetched = undecided.join(nodes.select("node", "vector", "copies"), "node")
+    return workers.map_groups(fetched, _TILE, search.links, embedding_tiles.LINKS_SCHEMA)
+
+
 def _in_buckets(nodes: DataFrame, search: TileSearch) -> DataFrame:
     """Each node once per ``band``, with the ``bucket`` that its code has there."""
     masks = F.array(*map(F.lit, search.masks))

@@ -70,7 +70,8 @@ def test_bands_keep_their_recall_at_any_size(bits):
     assert missed.mean() < 0.02
 
 
-def test_crowded_buckets_give_the_links_of_all_pairs(spark, planted):
+def test_crowded_buckets_give_the_links_of_all_pairs(spark, planted, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BANDS_PER_JOB", 6)
     embeddings = spark.createDataFrame(embeddings_table(enumerate(planted)))
     result = embedding_dedup.near_duplicate_groups(embeddings, chunk_rows=48)
     units = unit(planted.astype(float))
