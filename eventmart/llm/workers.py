@@ -4,11 +4,10 @@ import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark import Broadcast, SparkContext
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -19,6 +18,7 @@ from eventmart.sources import files, scratch
 _BATCH_BYTES = 2**21
 _PACKAGE = Path(__file__).parents[1]
 _shipping = threading.Lock()
+_shipped_to: set[str] = set()
 
 
 def map_values(
@@ -84,21 +84,21 @@ def _share(spark: SparkSession, function: Callable) -> Broadcast:
 
 def _ship_package(spark: SparkSession) -> None:
     """Let executors import the library. One that is run from an archive has been sent already."""
+    context = spark.sparkContext
     with _shipping:
-        if _PACKAGE.is_dir():
-            _ship_once(spark.sparkContext)
+        if _PACKAGE.is_dir() and context.applicationId not in _shipped_to:
+            location = f"{scratch.lasting_folder(spark, 'code')}/{_PACKAGE.name}-tasks.zip"
+            files.create(spark, location, _zipped_package())
+            context.addPyFile(files.qualified(spark, location))
+            _shipped_to.add(context.applicationId)
 
 
-@cache
-def _ship_once(context: SparkContext) -> None:
+def _zipped_package() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
         for module in sorted(_PACKAGE.rglob("*.py")):
             archive.write(module, module.relative_to(_PACKAGE.parent))
-    spark = SparkSession.active()
-    location = f"{scratch.lasting_folder(spark, 'code')}/{_PACKAGE.name}-tasks.zip"
-    files.create(spark, location, content.getvalue())
-    context.addPyFile(files.qualified(spark, location))
+    return content.getvalue()
 
 
 def _in_small_batches[Batch: (pa.Array, pa.RecordBatch)](
