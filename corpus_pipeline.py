@@ -2,12 +2,18 @@
 
 Cheap per-document filters come first, so that the stages which compare documents see fewer. Each
 stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus, and all but the
-last return the columns that they were given.
+last return the columns that they were given, whatever their names. Texts of any length are
+processed whole, ties go to the smallest id, and an empty table passes through every stage.
+
+Run it as ``spark-submit corpus_pipeline.py <corpus> <output>``.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventmart import build_session
 from eventmart.llm import line_dedup, packing, quality_rules, simhash_dedup, toxicity
 from eventmart.llm.dataset import read_table
 from eventmart.llm.tokenizing import DocumentEncoder, tokenizer_file
@@ -76,3 +82,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch.scope():
             docs = latest.store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("corpus", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
