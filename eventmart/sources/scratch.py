@@ -63,7 +63,7 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
 class Slot:
     """A place for one table at a time: storing the next frees the one before.
 
-    A loop that stores each round here holds two rounds at most. The table belongs to the scope in
+    A loop that stores each iteration here holds two at most. The table belongs to the scope in
     which the slot was made, so a slot also carries a result out of an inner scope.
     """
 
