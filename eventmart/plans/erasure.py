@@ -13,7 +13,7 @@ from eventmart.operators.merge import split_touched
 from eventmart.plans.maintenance import expired_folders
 from eventmart.sources import files, scratch
 from eventmart.sources.warehouse import Warehouse
-from eventmart.tables import DIM_USERS, LAYER_TABLES, RAW_USERS, STG_USERS
+from eventmart.tables import ARCHIVED_EVENTS, DIM_USERS, LAYER_TABLES, RAW_USERS, STG_USERS
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +33,7 @@ class Erasure:
 
 
 def erase_users(warehouse: Warehouse, addresses: Sequence[str]) -> Erasure:
-    """Remove the users behind email addresses, with all their events, from the six layer tables.
+    """Remove the users behind email addresses, with all their events, from layers and archive.
 
     Addresses match without regard to case and outer spaces, and a match in any layer erases the id
     from all. The tables change in one step, so no event becomes an orphan, and no later rebuild
@@ -43,6 +43,9 @@ def erase_users(warehouse: Warehouse, addresses: Sequence[str]) -> Erasure:
     erased, detached = {}, []
     with scratch.scope(), warehouse.publishing() as draft:
         draft.create(*LAYER_TABLES.values())
+        tables = [*LAYER_TABLES.values()]
+        if ARCHIVED_EVENTS.name in draft.tables():
+            tables.append(ARCHIVED_EVENTS)
         layers = (draft.read(table) for table in (RAW_USERS, STG_USERS, DIM_USERS))
         users, found = scratch.materialize_measured(
             reduce(DataFrame.union, (layer.select("user_id", "email") for layer in layers))
@@ -51,7 +54,7 @@ def erase_users(warehouse: Warehouse, addresses: Sequence[str]) -> Erasure:
             .distinct(),
             size=F.count("*"),
         )
-        for table in LAYER_TABLES.values():
+        for table in tables:
             theirs, others = split_touched(draft.read(table), users, "user_id", found["size"])
             erased[table.name] = theirs.count() if found["size"] else 0
             if erased[table.name]:
@@ -59,7 +62,7 @@ def erase_users(warehouse: Warehouse, addresses: Sequence[str]) -> Erasure:
                 draft.replace(table, others, check_key=False)
     log.info("rows erased: %s", erased)
 
-    homes = tuple(f"{draft.home(table)}/" for table in LAYER_TABLES.values())
+    homes = tuple(f"{draft.home(table)}/" for table in tables)
     replaced = {path for path in expired_folders(warehouse, 1) if path.startswith(homes)}
     leftovers = detached + sorted(replaced.difference(files.remove_own(warehouse.spark, replaced)))
     if leftovers:

@@ -4,9 +4,17 @@ import pytest
 
 from eventmart.cli import main
 from eventmart.plans import setup
-from eventmart.tables import DIM_USERS, EXPORT_COLUMNS, FACT_EVENTS, RAW_EVENTS, RAW_USERS
+from eventmart.tables import (
+    ARCHIVED_EVENTS,
+    DIM_USERS,
+    EXPORT_COLUMNS,
+    FACT_EVENTS,
+    MEND_COLUMNS,
+    RAW_EVENTS,
+    RAW_USERS,
+)
 from eventmart.warehouse_reports import REPORTS
-from tests.rows import at, rows_of, values_of, write_lines
+from tests.rows import at, frame, rows_of, values_of, write_lines
 
 
 def run(*arguments):
@@ -50,6 +58,33 @@ def test_a_folder_of_events_files_is_loaded(warehouse, tmp_path, command):
     assert values_of(warehouse.read(RAW_EVENTS), "event_id") == [1]
 
 
+def test_a_row_is_mended_merged_archived_and_its_user_erased(spark, warehouse, tmp_path, capsys):
+    # The address is made up for the test.
+    users = write_lines(tmp_path / "u.csv", ",".join(RAW_USERS.columns), "7,a@mail.example")
+    events = write_lines(tmp_path / "e.csv", ",".join(RAW_EVENTS.columns), "1,,view,01/01/2024")
+    frame(spark, MEND_COLUMNS, [(1, 1, "user_id", "7")]).write.parquet(str(tmp_path / "mends"))
+    run("load-raw", warehouse.location, users, events, "--lenient-times")
+    run("hold-rejected", warehouse.location)
+    run("reload-mended", warehouse.location, tmp_path / "mends")
+    run("compact", warehouse.location, "raw.events", "--file-mb", 1)
+    for command in ("recover-times", "build-staging", "build-dds"):
+        run(command, warehouse.location)
+    run("archive-events", warehouse.location, "2024-01-02")
+    assert rows_of(warehouse.read(ARCHIVED_EVENTS)) == [(1, 7, "view", at())]
+
+    capsys.readouterr()
+    run("list-expired", warehouse.location, "--keep-versions", 1)
+    expired = capsys.readouterr().out
+    assert "raw/events" in expired and "_versions" in expired
+    run("erase-users", warehouse.location, "A@mail.example")
+    assert warehouse.read(FACT_EVENTS).isEmpty() and warehouse.read(ARCHIVED_EVENTS).isEmpty()
+
+
+def test_a_model_is_learned_into_a_folder(spark, odd_data, tmp_path):
+    run("model", "score_abnormal_visitors", odd_data, tmp_path)
+    assert (tmp_path / "ordinary_behaviour.json").exists()
+
+
 @pytest.mark.parametrize("report", REPORTS)
 def test_every_report_runs_on_a_new_warehouse(warehouse, report, capsys):
     setup.create_tables(warehouse)

@@ -210,8 +210,6 @@ def test_a_model_in_a_given_folder_is_applied_without_learning_again(spark, odd_
     segments.Segments([[0.0] * 3]).save(spark, str(tmp_path / "segments.json"))
     users = queries.segment_users(spark, odd_data, models=str(tmp_path))
     assert set(values_of(users, "segment")) == {0}
-    queries.score_abnormal_visitors(spark, odd_data, models=str(tmp_path))
-    assert (tmp_path / "ordinary_behaviour.json").exists()
 
 
 def test_recommendations_are_the_nearest_over_all_links(spark, warehouse):

@@ -34,6 +34,8 @@ def test_set_up_creates_absent_tables_and_leaves_the_others_alone(warehouse):
     assert warehouse.snapshot().tables() == LAYER_TABLES
     assert warehouse.read(RAW_USERS).dtypes == list(RAW_USERS.columns.items())
     assert rows_of(warehouse.read(FACT_EVENTS)) == facts(1)
+    assert rows_of(warehouse.spark.sql("SELECT * FROM dds.fact_events")) == facts(1)
+    assert rows_of(warehouse.spark.sql("SELECT * FROM stg.users")) == []
 
 
 def test_a_draft_is_invisible_until_it_is_published_and_old_snapshots_stay(spark, warehouse):
