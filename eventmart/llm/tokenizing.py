@@ -109,9 +109,10 @@ class DocumentEncoder:
 
     def __init__(self, path: str, end_id: int):
         whole = _LibraryEncoder(Path(path).read_text(encoding="utf-8"))
-        by_word = WordMemory(whole.encode_words)
-        splits_words = whole.tokenizer.pre_tokenizer and by_word([_PROBE]) == whole([_PROBE])
-        self._encode = by_word if splits_words else whole
+        word_by_word = WordMemory(whole.encode_words)([_PROBE])
+        splits_words = whole.tokenizer.pre_tokenizer and word_by_word == whole([_PROBE])
+        # A memory gets its table when it is first used, so this one is sent to the tasks empty.
+        self._encode = WordMemory(whole.encode_words) if splits_words else whole
         self._end = pack_ids([end_id])
         self.highest_id = max(end_id, *whole.tokenizer.get_vocab().values())
 
