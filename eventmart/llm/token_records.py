@@ -54,9 +54,12 @@ def write_records(
     """
     folder = task_files.empty_folder(docs.sparkSession, location)
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
+    # The copies of a row may go in any order, so a range can end between those of two partitions.
     ordered = (
         docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-        .repartitionByRange(*order)
+        .withColumn("origin", F.spark_partition_id())
+        .repartitionByRange(*order, "origin")
+        .drop("origin")
         .sortWithinPartitions(*order)
     )
     write = partial(_write_shards, folder, encoder, shard_bytes)

@@ -6,12 +6,13 @@ from itertools import accumulate
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from eventmart.llm import queries, token_records
 from eventmart.llm.task_files import CorruptFileError
 from eventmart.llm.tokenizing import DocumentEncoder, pack_ids
 from tests.llm import corpora
-from tests.rows import rows_of
+from tests.rows import rows_of, settings, values_of
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -59,6 +60,15 @@ def test_shuffled_reads_give_each_record_once_in_a_seeded_order(spark, odd_recor
     assert Counter(first) == Counter(token_records.read_records(spark, str(odd_records)).collect())
 
 
+def test_the_copies_of_one_row_are_written_by_many_tasks(spark, encoder, tmp_path):
+    copies = spark.range(0, 800, 1, 8).select(F.lit(1).alias("doc_id"), F.lit("a").alias("text"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        token_records.write_records(copies, str(tmp_path), encoder)
+    assert max(pq.read_table(tmp_path / "manifest")["n_records"].to_pylist()) <= 200
+    records = token_records.read_records(spark, str(tmp_path))
+    assert values_of(records, "start") == list(range(0, 1_600, 2))
+
+
 def test_existing_output_is_never_overwritten(spark, odd_records, encoder):
     with pytest.raises(FileExistsError):
         token_records.write_records(corpora.documents(spark, []), str(odd_records), encoder)
