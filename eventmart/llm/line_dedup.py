@@ -9,6 +9,9 @@
 A bucket may hold thousands of variants of one line, so its pairs are never all listed. Each line is
 first tried against a neighbour, which connects most of a group. Only the pairs that still lie in
 different groups are tried after that, and the groups are exactly those that all pairs would give.
+
+Short lines such as "page 17" have few votes, so their fingerprints resemble each other and would
+fill the buckets. Their lengths show that no edit is allowed, which keeps them out of the search.
 """
 
 from dataclasses import dataclass
@@ -57,9 +60,11 @@ def drop_repeated_lines(
         raise ValueError("the distance must be from 0 to 15, and the similarity above 0 up to 1")
     result = scratch.Slot()
     with scratch.scope(), scratch.freeing_shuffles(docs.sparkSession):
-        lines, totals = materialize_measured(_distinct_lines(docs), size=F.count("*"))
         search = _Search(max_distance, min_similarity)
-        components = search.components(docs, lines, bucket_masks(totals["size"], max_distance))
+        linkable = search.is_linkable()
+        lines, totals = materialize_measured(_distinct_lines(docs), size=F.count_if(linkable))
+        masks = bucket_masks(totals["size"], max_distance)
+        components = search.components(docs, lines.where(linkable), masks)
         survivors = result.store(
             with_group(lines, "line", components)
             .groupBy("group")
@@ -90,21 +95,21 @@ def _lines() -> Column:
 
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:
-    """One row per normalised ``line``: a number for it, its ``fingerprint`` and ``first`` place."""
+    """Each normalised ``line`` as a number, with ``fingerprint``, ``size`` and ``first`` place."""
     occurrences = (
         docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
         .select("doc_id", "text_hash", F.posexplode(_lines()).alias("number", "written"))
         .withColumn("words", normal_words(F.col("written")))
-        .withColumn("wording", F.xxhash64("words"))
+        .withColumns({"wording": F.xxhash64("words"), "size": F.size("words")})
     )
-    keys = ["doc_id", "text_hash", "number", "wording"]
+    keys = ["doc_id", "text_hash", "number", "wording", "size"]
     place = F.struct(document_key(F.col("text_hash")).alias("document"), "number")
     # The two hashes together are 128 bits, enough to tell lines apart without moving their text.
     return (
         line_similarity.simhash_by(occurrences, keys, F.col("words"))
-        .groupBy("fingerprint", "wording")
+        .groupBy("fingerprint", "wording", "size")
         .agg(F.min(place).alias("first"))
-        .select(F.monotonically_increasing_id().alias("line"), "fingerprint", "first")
+        .select(F.monotonically_increasing_id().alias("line"), "fingerprint", "size", "first")
     )
 
 
@@ -119,6 +124,10 @@ class _Search:
     max_distance: int
     min_similarity: float
 
+    def is_linkable(self) -> Column:
+        """Whether a line could be similar to any other. The likeliest is one with a word more."""
+        return line_similarity.lengths_allow(F.col("size"), F.col("size") + 1, self.min_similarity)
+
     def components(self, docs: DataFrame, lines: DataFrame, masks: list[int]) -> DataFrame:
         """The root of each line that is not itself the root of its group."""
         signed = F.lit(np.array(masks, np.uint64).view(np.int64))
@@ -189,10 +198,12 @@ class _Search:
         )
         group = F.col("other.group")
         is_due = (group == F.col("this.largest")) | (group < F.col("this.group"))
+        sizes = F.col("this.size"), F.col("other.size")
+        fits = line_similarity.lengths_allow(*sizes, self.min_similarity)
         return (
             strays.alias("this")
             .join(grouped.alias("other"), "bucket")
-            .where(is_due & self._near())
+            .where(is_due & self._near() & fits)
             .select("this.line", F.col("other.line").alias("partner"))
         )
 

@@ -82,10 +82,21 @@ def as_symbols(words: Column) -> Column:
     return F.decode(F.unhex(F.array_join(F.transform(words, in_hex), "")), "UTF-32")
 
 
+def allowed_edits(longer: Column, min_similarity: float) -> Column:
+    """The most edits by which two similar texts can differ, given the length of the longer."""
+    return F.floor(longer * (1 - min_similarity) + 1e-9).cast("int")
+
+
+def lengths_allow(left: Column, right: Column, min_similarity: float) -> Column:
+    """Whether two different texts of these lengths could be similar at all."""
+    fewest_edits = F.greatest(F.abs(left - right), F.lit(1))
+    return fewest_edits <= allowed_edits(F.greatest(left, right), min_similarity)
+
+
 def are_similar(left: Column, right: Column, min_similarity: float) -> Column:
     """Whether 1 - edits / length of the longer text reaches ``min_similarity``."""
     longer = F.greatest(F.length(left), F.length(right))
-    allowed = F.floor(longer * (1 - min_similarity) + 1e-9).cast("int")
+    allowed = allowed_edits(longer, min_similarity)
 
     def add_stretch(edits: Column, start: Column) -> Column:
         stretches = (F.substring(side, start, _WORDS_PER_STRETCH) for side in (left, right))
