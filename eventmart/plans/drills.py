@@ -42,7 +42,10 @@ def interrupt_raw_load(warehouse: Warehouse, feed: DataFrame, name: str) -> Data
 
 
 def interrupt_star_load(warehouse: Warehouse, lineage: Lineage) -> DataFrame:
-    """Stop a star load between its two writes and retry it, measuring the star in each phase."""
+    """Fail a star load with its dimension written but not its fact, and retry it.
+
+    Returns the measures of the star in each phase.
+    """
     staging.rebuild(warehouse, lineage)
     phases = {"before": warehouse.snapshot()}
     with suppress(PlannedFailure):

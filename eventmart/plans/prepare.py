@@ -6,6 +6,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventmart.concurrency import together
 from eventmart.functions.cells import EXPORT_LAYOUT, Layout, parse_long_epoch, parse_text
 from eventmart.functions.times import epoch_ms_to_timestamp
 from eventmart.sources import csv_files, files, scratch, versions
@@ -66,12 +67,13 @@ def write_output(users: DataFrame, events: DataFrame, output: str) -> Prepared:
     spark = users.sparkSession
     version = versions.latest(spark, output) + 1
     folder = versions.new_run(files.qualified(spark, output), version)
-    prepared = Prepared(
-        users_path=f"{folder}/users",
-        events_path=f"{folder}/events",
-        users=csv_files.write(users.orderBy("user_id"), f"{folder}/users"),
-        events=csv_files.write(events, f"{folder}/events"),
+    users_path, events_path = f"{folder}/users", f"{folder}/events"
+    sizes = together(
+        spark,
+        lambda: csv_files.write(users.orderBy("user_id"), users_path),
+        lambda: csv_files.write(events, events_path),
     )
+    prepared = Prepared(users_path, events_path, *sizes)
     versions.publish(spark, output, version, asdict(prepared))
     log.info("prepared %d users and %d events in %s", prepared.users, prepared.events, folder)
     return prepared

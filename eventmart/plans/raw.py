@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventmart.concurrency import together
 from eventmart.errors import ConcurrentWriteError
 from eventmart.functions.cells import EVENTS_LAYOUT, USERS_LAYOUT
 from eventmart.functions.nulls import none_null
@@ -61,9 +62,12 @@ def read_delivery(
     blank_bad_rows: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """A users CSV and an events CSV as feeds. Both headers are checked before either is read."""
-    users = csv_files.scan(spark, users_path, USERS_LAYOUT, form, blank_bad_rows)
-    events = csv_files.scan(spark, events_path, EVENTS_LAYOUT, form, blank_bad_rows)
-    return as_feed(users), as_feed(events)
+    users, events = together(
+        spark,
+        lambda: csv_files.scan(spark, users_path, USERS_LAYOUT, form, blank_bad_rows),
+        lambda: csv_files.scan(spark, events_path, EVENTS_LAYOUT, form, blank_bad_rows),
+    )
+    return tuple(together(spark, lambda: as_feed(users), lambda: as_feed(events)))
 
 
 def as_feed(scanned: DataFrame, batch_no: int = 1) -> DataFrame:
@@ -101,14 +105,16 @@ def load_prepared(
     """
     draft.create(RAW_USERS, RAW_EVENTS)
     merged = merge.upsert(draft.read(RAW_USERS), users, [RAW_USERS.key])
-    stored_users = draft.replace(RAW_USERS, merged, check_key=False)
-
     feed = events.withColumns({"batch_no": F.lit(1), "row_pos": F.col("event_id")})
-    quarantine.set_aside(draft, quarantine.REJECTED_EVENTS, _without_ids(feed), origin)
     accepted = events.where(has_ids(events))
     if draft.folders(RAW_EVENTS):
         accepted = merge.unseen(accepted, draft.read(RAW_EVENTS), RAW_EVENTS.key, ids=ids)
-    inserted = draft.append(RAW_EVENTS, accepted, check_key=False)
+    stored_users, inserted, _ = together(
+        draft.spark,
+        lambda: draft.replace(RAW_USERS, merged, check_key=False),
+        lambda: draft.append(RAW_EVENTS, accepted, check_key=False),
+        lambda: quarantine.set_aside(draft, quarantine.REJECTED_EVENTS, _without_ids(feed), origin),
+    )
     log.info("RAW has %d users and gained %d of %d events", stored_users, inserted, ids.size)
 
 

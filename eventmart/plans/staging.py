@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventmart.concurrency import together
 from eventmart.functions.nulls import none_null
 from eventmart.functions.text import blank_to_null, normalize_text
 from eventmart.lineage import Lineage
@@ -44,8 +45,12 @@ def rebuild(warehouse: Warehouse, lineage: Lineage | None = None) -> None:
     """Replace both staging tables with all of RAW, cleaned and stamped, by default with now."""
     lineage = lineage or Lineage()
     with warehouse.publishing() as draft:
-        users = draft.replace(STG_USERS, lineage.stamp(clean_users(draft.read(RAW_USERS))))
-        events = draft.replace(STG_EVENTS, lineage.stamp(clean_events(draft.read(RAW_EVENTS))))
+        draft.create(STG_USERS, STG_EVENTS)
+        users, events = together(
+            warehouse.spark,
+            lambda: draft.replace(STG_USERS, lineage.stamp(clean_users(draft.read(RAW_USERS)))),
+            lambda: draft.replace(STG_EVENTS, lineage.stamp(clean_events(draft.read(RAW_EVENTS)))),
+        )
         draft.mark_seen(_JOB, RAW_USERS, RAW_EVENTS)
     log.info("staged %d users and %d events", users, events)
 

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventmart.concurrency import together
 from eventmart.functions.nulls import differs
 from eventmart.lineage import Lineage
 from eventmart.plans import prepare, writes
@@ -29,8 +30,13 @@ def merge_staging(warehouse: Warehouse) -> None:
     with warehouse.publishing() as draft:
         fact_only_grew = draft.seen_by(_JOB, FACT_EVENTS) is not None
         merged = draft.seen_by(_JOB, STG_EVENTS) if fact_only_grew else None
-        users = writes.upsert(draft, DIM_USERS, draft.read(STG_USERS))
-        events = writes.insert_unseen(draft, FACT_EVENTS, draft.read(STG_EVENTS, skip=merged or ()))
+        waiting = draft.read(STG_EVENTS, skip=merged or ())
+        draft.create(DIM_USERS, FACT_EVENTS)
+        users, events = together(
+            warehouse.spark,
+            lambda: writes.upsert(draft, DIM_USERS, draft.read(STG_USERS)),
+            lambda: writes.insert_unseen(draft, FACT_EVENTS, waiting),
+        )
         draft.mark_seen(_JOB, STG_EVENTS, FACT_EVENTS)
     log.info("the star has %d users and gained %d events", users, events)
 

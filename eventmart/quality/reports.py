@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventmart.concurrency import together
 from eventmart.functions.nulls import null_indicator
 from eventmart.functions.times import time_literal
 from eventmart.operators.ordered import number_rows
@@ -119,8 +120,11 @@ def record_findings(warehouse: Warehouse, load_ts: datetime) -> DataFrame:
     with scratch.scope(), warehouse.publishing() as draft:
         draft.create(FINDINGS)
         history = draft.folders(FINDINGS)
-        staging = staging_findings(warehouse).withColumn("layer", F.lit("stg"))
-        star = star_findings(warehouse).withColumn("layer", F.lit("dds"))
+        staging, star = together(
+            warehouse.spark,
+            lambda: staging_findings(warehouse).withColumn("layer", F.lit("stg")),
+            lambda: star_findings(warehouse).withColumn("layer", F.lit("dds")),
+        )
         findings = staging.unionByName(star).withColumn("load_ts", time_literal(load_ts))
         draft.append(FINDINGS, findings.hint("rebalance"))
     return draft.read(FINDINGS, skip=history)
