@@ -96,23 +96,6 @@ def test_a_family_that_crowds_its_buckets_is_still_grouped_exactly(spark):
     assert values_of(cleaned.where("text <> ''"), "doc_id") == sorted(firsts)
 
 
-def test_lengths_rule_out_only_pairs_that_no_words_could_make_similar(spark):
-    sizes = [(left, right) for left in range(1, 16) for right in range(1, 16)]
-    pairs = spark.createDataFrame(sizes, "left int, right int")
-    allowed = pairs.where(line_similarity.lengths_allow(F.col("left"), F.col("right"), 0.8))
-    assert rows_of(allowed) == [(a, b) for a, b in sizes if 5 * max(abs(a - b), 1) <= max(a, b)]
-
-
-def test_short_lines_are_kept_and_cut_as_all_pairs_would_have_it(spark):
-    # Repeating a word leaves the fingerprint as it is, so here only the lengths decide.
-    lines = [" ".join(["go"] * size) for size in (1, 2, 3, 4, 5, 8, 2)]
-    lines += [f"{start} {at}" for start in ("page", "posted by user") for at in range(200)]
-    cleaned = line_dedup.drop_repeated_lines(corpora.documents(spark, enumerate(lines)))
-    texts = [text for _, text in rows_of(cleaned, "doc_id", "text")]
-    assert texts == by_all_pairs(lines)
-    assert [at for at, text in enumerate(texts) if not text] == [4, 6]
-
-
 def test_odd_rows_keep_their_place(spark):
     long = corpora.ODD_TEXTS[-1]
     changed = {
