@@ -1,65 +1,64 @@
 """Fuzzy deduplication of lines across a corpus, with DataFrame functions only.
 
-1. Lines are normalised and given a SimHash. Equal lines become one row, however often they occur.
-2. Fingerprints are cut into blocks. Two that differ in k bits agree in all but k blocks, so a join
-   on each choice of that many blocks, a *bucket*, finds them (Manku et al., 2007).
-3. Candidates are verified by edit similarity, and verified links form connected groups.
-4. The first occurrence of each group stays.
-
-A bucket may hold thousands of variants of one line, so its pairs are never all listed. Each line is
-first tried against a neighbour, which connects most of a group. Only the pairs that still lie in
-different groups are tried after that, and the groups are exactly those that all pairs would give.
+1. Lines are normalised. Equal lines become one row, however often they occur.
+2. Each line enters a *bucket* for its rarest runs of words, one more than the allowed edits can
+   break, so two similar lines always share a bucket (prefix filtering, Chaudhuri et al., 2006).
+   The pairs in a small bucket are candidates.
+3. The lines of crowded buckets, such as those of a common passage, are dealt again in the same way
+   by their rarest words, which tell them apart.
+4. Candidates are verified by edit similarity, and verified links form connected groups.
+5. The first occurrence of each group stays.
+
+A word's bucket may hold thousands of variants of one line. Each line is first tried against a
+neighbour, which connects most of a group. Only the pairs that still lie in different groups are
+tried after that, and the groups are exactly those that all pairs would give.
 """
 
 from dataclasses import dataclass
-from itertools import combinations, pairwise
+from functools import reduce
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmart.llm import line_similarity
 from eventmart.llm.columns import document_key, once, unused_name, with_fields
 from eventmart.llm.groups import with_group
-from eventmart.llm.line_similarity import FINGERPRINT_BITS, WORD, differing_bits, normal_words
-from eventmart.operators import merge
+from eventmart.llm.line_similarity import WORD, allowed_edits, normal_words
 from eventmart.operators.components import connected_components
-from eventmart.operators.skew import HotKeys
+from eventmart.operators.skew import HotKeys, join_lookup
 from eventmart.sources import scratch
 from eventmart.sources.scratch import materialize, materialize_measured
 
-MAX_DISTANCE = 3
 MIN_SIMILARITY = 0.8
 
-# Blocks are made finer while a bucket would hold more unrelated fingerprints than this.
-_STRANGERS_PER_BUCKET = 16
-# The mask of the bucket in which different lines with the very same fingerprint meet.
-_ALL_BITS = -1
+# The following steer where and when a pair is found, never whether.
+# A run that occurs this often has a crowded bucket.
+_CROWD = 64
+# So many lines are sampled to find the runs that are too common for one task.
+_SAMPLED_LINES = 20_000
+# The runs of a large corpus are counted in several passes, to keep less on disk at a time.
+_LINES_PER_PASS = 750_000
+_MOST_PASSES = 4
 
 
-def drop_repeated_lines(
-    docs: DataFrame, max_distance: int = MAX_DISTANCE, min_similarity: float = MIN_SIMILARITY
-) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, *, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Every row of ``docs`` with repeated lines cut from its ``text``, and ``n_lines_removed``.
 
-    Lines end at line feeds. They are compared as their words in lower case, and are linked if their
-    fingerprints differ in at most ``max_distance`` bits and their edit similarity, counted in
-    words, reaches ``min_similarity``. Of each connected group, the first line in the document with
-    the smallest id stays as it was written. One changed word moves the fingerprint of a short line
-    much further than that of a long one, so short lines are mostly linked only when they are equal.
+    Lines end at line feeds. They are compared as their words in lower case, and are linked whenever
+    their edit similarity, counted in words, reaches ``min_similarity``. Of each connected group,
+    the first line in the document with the smallest id stays as it was written.
 
     Lines without a letter or digit always stay. Null and empty texts stay as they are, and a
     document that loses all its lines gets the empty text. Null ids come last, and different texts
     under one id are ordered by their hash. Rows equal in id and text count as one document and get
     the same result. Other columns pass through, and an empty table gives no rows.
     """
-    if not (0 <= max_distance < FINGERPRINT_BITS // 4 and 0 < min_similarity <= 1):
-        raise ValueError("the distance must be from 0 to 15, and the similarity above 0 up to 1")
+    if not 0 < min_similarity <= 1:
+        raise ValueError("the similarity must be above 0 up to 1")
     result = scratch.Slot()
     with scratch.scope(), scratch.freeing_shuffles(docs.sparkSession):
         lines, totals = materialize_measured(_distinct_lines(docs), size=F.count("*"))
-        search = _Search(max_distance, min_similarity)
-        components = search.components(docs, lines, bucket_masks(totals["size"], max_distance))
+        components = _Search(min_similarity).components(lines, totals["size"])
         survivors = result.store(
             with_group(lines, "line", components)
             .groupBy("group")
@@ -72,39 +71,27 @@ def drop_repeated_lines(
     return with_fields(joined, _rewritten(F.col(numbers))).drop(key, numbers)
 
 
-def bucket_masks(lines: int, max_distance: int) -> list[int]:
-    """Bit masks such that any two fingerprints within ``max_distance`` agree under one of them.
-
-    More lines get more and wider masks, which keeps chance meetings rare and changes no result.
-    """
-    blocks = max_distance + 2
-    while lines > _STRANGERS_PER_BUCKET * 2 ** (FINGERPRINT_BITS * (1 - max_distance / blocks)):
-        blocks += 1
-    edges = [FINGERPRINT_BITS * block // blocks for block in range(blocks + 1)]
-    block_masks = [(1 << end) - (1 << start) for start, end in pairwise(edges)]
-    return [sum(chosen) for chosen in combinations(block_masks, blocks - max_distance)]
-
-
 def _lines() -> Column:
     return F.split("text", "\n")
 
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:
-    """One row per normalised ``line``: a number for it, its ``fingerprint`` and ``first`` place."""
-    occurrences = (
+    """One row per normalised ``line``: a number for it, its coded ``words`` and ``first`` place."""
+    place = F.struct(document_key(F.col("text_hash")).alias("document"), "number")
+    # The hash of the wording tells lines apart even where different words have the same code.
+    return (
         docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
         .select("doc_id", "text_hash", F.posexplode(_lines()).alias("number", "written"))
+        .where(F.col("written").rlike(WORD))
         .withColumn("words", normal_words(F.col("written")))
-        .withColumn("wording", F.xxhash64("words"))
-    )
-    keys = ["doc_id", "text_hash", "number", "wording"]
-    place = F.struct(document_key(F.col("text_hash")).alias("document"), "number")
-    # The two hashes together are 128 bits, enough to tell lines apart without moving their text.
-    return (
-        line_similarity.simhash_by(occurrences, keys, F.col("words"))
-        .groupBy("fingerprint", "wording")
-        .agg(F.min(place).alias("first"))
-        .select(F.monotonically_increasing_id().alias("line"), "fingerprint", "first")
+        .select(
+            F.xxhash64("words").alias("wording"),
+            line_similarity.word_codes(F.col("words")).alias("words"),
+            place.alias("place"),
+        )
+        .groupBy("wording", "words")
+        .agg(F.min("place").alias("first"))
+        .select(F.monotonically_increasing_id().alias("line"), "words", "first")
     )
 
 
@@ -112,68 +99,112 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
 class _Search:
     """Finds the connected groups of similar lines.
 
-    Every table that meets a hot fingerprint, bucket or line in a join is stored first, so that
-    adaptive execution can split that key.
+    Every table that meets a hot bucket or line in a join is stored first, so that adaptive
+    execution can split that key.
     """
 
-    max_distance: int
     min_similarity: float
 
-    def components(self, docs: DataFrame, lines: DataFrame, masks: list[int]) -> DataFrame:
+    def components(self, lines: DataFrame, count: int) -> DataFrame:
         """The root of each line that is not itself the root of its group."""
-        signed = F.lit(np.array(masks, np.uint64).view(np.int64))
-        crowds = HotKeys(_with_bucket(lines.withColumn("mask", F.explode(signed))), "bucket")
-        buckets, totals = materialize_measured(
-            self._buckets(lines, signed, crowds), size=F.count("*")
+        runs, totals = self._rarest_runs(lines, count)
+        involved = runs.groupBy("line").agg(F.max(F.isnull("bucket")).alias("crowded"))
+        candidates = materialize(lines.select("line", "words").join(involved, "line"))
+        pairs = (
+            runs.alias("this")
+            .join(runs.alias("other"), "bucket")
+            .where(F.col("this.line") > F.col("other.line"))
+            .where(F.least("this.rest", "other.rest") >= F.greatest("this.kept", "other.kept"))
+            .select("this.line", F.col("other.line").alias("partner"))
         )
-        if not totals["size"]:
-            return buckets.select(F.col("leader").alias("node"), "leader")
-        members = materialize(lines.join(buckets, "fingerprint"))
-        symbols = materialize(_symbols(docs, members))
-
-        neighbours = self._verified(self._neighbours(members, crowds), symbols)
-        components = connected_components(neighbours)
-        grouped = materialize(with_group(members.drop("first"), "line", components))
+        if not totals["crowded"]:
+            return connected_components(self._verified(pairs, candidates))
+
+        crowded = candidates.where("crowded")
+        members = materialize(self._rarest_words(crowded))
+        pairs = pairs.union(self._neighbours(members))
+        components = connected_components(self._verified(pairs, candidates))
+        grouped = materialize(with_group(members, "line", components))
         bridges, totals = materialize_measured(
-            self._verified(self._pairs_across_groups(grouped), symbols), size=F.count("*")
+            self._verified(self._pairs_across_groups(grouped), crowded), size=F.count("*")
         )
         return connected_components(components.union(bridges)) if totals["size"] else components
 
-    def _buckets(self, lines: DataFrame, masks: Column, crowds: HotKeys) -> DataFrame:
-        """The buckets in which each fingerprint may meet another line that is near enough.
+    def _rarest_runs(self, lines: DataFrame, count: int) -> tuple[DataFrame, dict[str, int]]:
+        """A ``bucket`` for each run that may be the rarest one that a line shares with its like.
 
-        The join sees a fingerprint once however many lines have it; ``leader`` is one of them. A
-        crowded bucket skips the join, which could not split it, and keeps all its fingerprints.
+        ``rest`` counts that run and all commoner ones, and must reach the number that is ``kept``
+        under any allowed edits. Crowded buckets are null, and the totals count them as ``crowded``.
+        """
+        lines = lines.where(allowed_edits(F.size("words") + 1, self.min_similarity) > 0)
+        kept = line_similarity.kept_runs(F.size("words"), self.min_similarity)
+        commonest_first = Window.partitionBy("line").orderBy(F.desc("count"), "bucket")
+        result = scratch.Slot()
+        with scratch.scope():
+            return result.store_measured(
+                self._repeated_runs(lines, count)
+                .select("line", "bucket", F.count("*").over(commonest_first).alias("rest"))
+                .join(lines.select("line", kept.alias("kept")), "line")
+                .where(F.col("rest") >= F.col("kept"))
+                .distinct(),
+                crowded=F.count_if(F.isnull("bucket")),
+            )
+
+    def _repeated_runs(self, lines: DataFrame, count: int) -> DataFrame:
+        """The ``line`` and ``bucket`` of each run that is not unique, and that run's ``count``.
+
+        All crowded buckets rank alike, as their lines are told apart by words instead.
         """
-        with_own = F.array_union(masks, F.array(F.lit(_ALL_BITS).cast("long")))
-        own_masks = F.when(F.count("*") > 1, with_own).otherwise(masks)
-        dealt = (
-            lines.groupBy("fingerprint")
-            .agg(F.min("line").alias("leader"), own_masks.alias("masks"))
-            .select("fingerprint", "leader", F.explode("masks").alias("mask"))
+        run = line_similarity.run_at(F.col("words"), F.col("pos"), self.min_similarity)
+
+        def dealt(some: DataFrame) -> DataFrame:
+            return some.select("*", F.posexplode("words")).select("line", run.alias("bucket"))
+
+        sample = lines.sample(fraction=_SAMPLED_LINES / max(count, _SAMPLED_LINES), seed=0)
+        crowds = HotKeys(dealt(sample), "bucket")
+        occurrences = F.count("*").over(Window.partitionBy(*crowds.join_keys))
+        rank = F.when(crowds.is_hot, _CROWD).otherwise(F.least(occurrences, F.lit(_CROWD)))
+        passes = min(1 + count // _LINES_PER_PASS, _MOST_PASSES)
+        parts = (
+            crowds.salt(dealt(lines).where(F.col("bucket") % passes == turn), spread_by="line")
+            .withColumn("count", rank)
+            .where(F.col("count") > 1)
+            .withColumn("bucket", F.when(F.col("count") < _CROWD, F.col("bucket")))
+            .select("line", "bucket", "count")
+            for turn in range(passes)
         )
-        # The bucket follows from the other columns, so it is not shuffled with them.
-        crowded, sparse = (part.drop("bucket") for part in crowds.split(_with_bucket(dealt)))
-        is_other = (F.col("this.leader") != F.col("other.leader")) | _is_own("this.")
-        meets = (_bucket("this.") == _bucket("other.")) & self._near() & is_other
-        met = sparse.alias("this").join(sparse.alias("other"), meets, "left_semi")
-        return _with_bucket(met.union(crowded))
-
-    def _neighbours(self, members: DataFrame, crowds: HotKeys) -> DataFrame:
-        """Pair each line with its leader, and each leader with the one before it in each bucket."""
-        leads = F.col("line") == F.col("leader")
-        leaders = members.where(leads).withColumn("draw", F.xxhash64("fingerprint", "mask"))
-        in_order = Window.partitionBy(*crowds.join_keys).orderBy("fingerprint")
-        adjacent = (
-            crowds.salt(leaders, spread_by="draw")
-            .withColumn("before", F.lag(F.struct("line", "fingerprint")).over(in_order))
-            .where(differing_bits("fingerprint", "before.fingerprint") <= self.max_distance)
-            .select("line", F.col("before.line").alias("partner"))
+        return reduce(DataFrame.union, map(materialize, parts))
+
+    def _rarest_words(self, lines: DataFrame) -> DataFrame:
+        """A ``bucket`` for each word that may be the rarest one that a line shares with its like.
+
+        ``rest`` counts that word and all commoner ones, which is the most that the two then share.
+        """
+        words = lines.select(
+            "line", F.size("words").alias("size"), F.explode("words").alias("bucket")
+        )
+        commonest_first = Window.partitionBy("line").orderBy(F.desc("count"), "bucket")
+        return (
+            join_lookup(words, words.groupBy("bucket").count(), "bucket", spread_by="line")
+            .select("line", "size", "bucket", F.count("*").over(commonest_first).alias("rest"))
+            .where(self._is_enough(F.col("rest"), F.col("size")))
+            .distinct()
+        )
+
+    def _neighbours(self, members: DataFrame) -> DataFrame:
+        """Pair each line with the one before it in each bucket."""
+        crowds = HotKeys(members, "bucket")
+        in_order = Window.partitionBy(*crowds.join_keys).orderBy("size", "line")
+        return (
+            crowds.salt(members.withColumn("draw", F.xxhash64("line", "bucket")), spread_by="draw")
+            .withColumn("this", F.struct("line", "size", "rest"))
+            .withColumn("other", F.lag("this").over(in_order))
+            .where(self._may_link())
+            .select("line", F.col("other.line").alias("partner"))
         )
-        return adjacent.union(members.where(_is_own() & ~leads).select("line", "leader"))
 
     def _pairs_across_groups(self, grouped: DataFrame) -> DataFrame:
-        """All near pairs whose lines share a bucket but not yet a group.
+        """All possible pairs whose lines share a bucket but not yet a group.
 
         Each has a line outside the bucket's largest group, so only those lines look for partners.
         """
@@ -192,58 +223,29 @@ class _Search:
         return (
             strays.alias("this")
             .join(grouped.alias("other"), "bucket")
-            .where(is_due & self._near())
+            .where(is_due & self._may_link())
             .select("this.line", F.col("other.line").alias("partner"))
         )
 
-    def _verified(self, pairs: DataFrame, symbols: DataFrame) -> DataFrame:
+    def _verified(self, pairs: DataFrame, lines: DataFrame) -> DataFrame:
         """The distinct pairs of ``line`` and ``partner`` whose words are similar enough."""
+        words = lines.select("line", "words")
+        left, right = F.col("left"), F.col("right")
         return (
             pairs.distinct()
-            .join(symbols.toDF("line", "left"), "line")
-            .join(symbols.toDF("partner", "right"), "partner")
-            .where(line_similarity.are_similar(F.col("left"), F.col("right"), self.min_similarity))
+            .join(words.toDF("line", "left"), "line")
+            .join(words.toDF("partner", "right"), "partner")
+            .where(line_similarity.are_similar_words(left, right, self.min_similarity))
             .select("line", "partner")
         )
 
-    def _near(self) -> Column:
-        return differing_bits("this.fingerprint", "other.fingerprint") <= self.max_distance
-
-
-def _bucket(side: str = "") -> Column:
-    mask = F.col(f"{side}mask")
-    return F.xxhash64(mask, F.col(f"{side}fingerprint").bitwiseAND(mask))
-
-
-def _with_bucket(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("bucket", _bucket())
-
-
-def _is_own(side: str = "") -> Column:
-    return F.col(f"{side}mask") == _ALL_BITS
-
-
-def _symbols(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """The words of the candidate lines, fetched from their first places."""
-    places = F.collect_set(F.struct("line", "first.number")).alias("wanted")
-    wanted = materialize(members.groupBy("first.document").agg(places))
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    needed = merge.narrowed(texts, wanted.select("document.text_hash"), "text_hash")
-
-    def fetch(lines: Column) -> Column:
-        return F.transform(
-            "wanted",
-            lambda one: F.struct(one["line"].alias("line"), lines[one["number"]].alias("written")),
+    def _may_link(self) -> Column:
+        return self._is_enough(
+            F.least("this.rest", "other.rest"), F.greatest("this.size", "other.size")
         )
 
-    symbols = line_similarity.as_symbols(normal_words(F.col("written")))
-    return (
-        needed.select(document_key(F.col("text_hash")).alias("document"), "text")
-        .join(wanted, "document")
-        .select(F.inline(once(_lines(), fetch)))
-        .select("line", symbols.alias("symbols"))
-        .distinct()
-    )
+    def _is_enough(self, shared: Column, size: Column) -> Column:
+        return size - shared <= allowed_edits(size, self.min_similarity)
 
 
 def _rewritten(survivors: Column) -> Column:

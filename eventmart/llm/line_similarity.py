@@ -1,22 +1,15 @@
-"""Comparing lines with built-in functions only: normal form, SimHash and edit similarity."""
+"""Comparing lines with built-in functions only: normal form, runs of words and edit similarity."""
 
-from functools import reduce
-from operator import add
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from eventmart.llm.columns import once
+
 # A word of a normalised line: a run of letters, digits and combining marks.
 WORD = r"[\p{LD}\p{M}]+"
-FINGERPRINT_BITS = 64
 
-# Votes are counted side by side in the lanes of a long. Lanes of four bits take those of seven
-# words without reaching the sign, and two lanes of 32 bits take those of any line.
-_WORDS_PER_ROW = 7
-_NIBBLES = 0x1111111111111111
-_LANE_BITS = 32
-_BOTH_LANES = 1 << _LANE_BITS | 1
-_CARRY_BIT = 30
+# Runs with the same hash only add a candidate, and short hashes take less room.
+_RUN_HASH_BITS = 48
 
 # Words are spelt as single characters from the 2^20 code points above the basic plane.
 _FIRST_SYMBOL = 0x10000
@@ -29,45 +22,30 @@ def normal_words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(WORD), 0)
 
 
-def simhash_by(rows: DataFrame, keys: list[str], words: Column) -> DataFrame:
-    """The ``fingerprint`` of the distinct ``words`` of each key. Keys without words get no row.
+def word_codes(words: Column) -> Column:
+    """An integer for each word."""
+    return F.transform(words, lambda word: F.hash(word))
 
-    Each word votes once, or else frequent words would give all long lines the same fingerprint.
-    """
-    size, start = F.size("distinct"), F.col("start")
-    starts = F.when(size > 0, F.sequence(F.lit(0), size - 1, F.lit(_WORDS_PER_ROW)))
-    hashes = {
-        f"hash_{at}": _hash_or_zero(F.get("distinct", start + at)) for at in range(_WORDS_PER_ROW)
-    }
-    nibbles = {
-        f"nibbles_{bit}": reduce(add, (_lanes(name, bit, _NIBBLES) for name in hashes))
-        for bit in range(4)
-    }
-    votes = {
-        f"votes_{bit}": F.sum(_lanes(f"nibbles_{bit % 4}", bit - bit % 4, 0xF * _BOTH_LANES))
-        for bit in range(_LANE_BITS)
-    }
-    # With this added, a lane reaches its carry bit exactly if it has over half of the votes.
-    head_start = ((1 << _CARRY_BIT) - 1 - F.shiftright(F.sum("voters"), 1)) * _BOTH_LANES
-    majorities = (
-        F.shiftright(F.col(name) + F.col("head_start"), _CARRY_BIT).bitwiseAND(_BOTH_LANES)
-        for name in votes
-    )
-    bits = (F.shiftleft(majority, bit) for bit, majority in enumerate(majorities))
-    return (
-        rows.select(*keys, F.array_distinct(words).alias("distinct"))
-        .withColumn("start", F.explode(starts))
-        .withColumns(hashes | {"voters": F.least(size - start, F.lit(_WORDS_PER_ROW))})
-        .withColumns(nibbles)
-        .groupBy(*keys)
-        .agg(head_start.alias("head_start"), *(total.alias(name) for name, total in votes.items()))
-        .select(*keys, reduce(Column.bitwiseOR, bits).alias("fingerprint"))
-    )
+
+def allowed_edits(longer: Column, min_similarity: float) -> Column:
+    """The most edits between two similar lines, of which the ``longer`` has so many words."""
+    return F.floor(longer * (1 - min_similarity) + 1e-9).cast("int")
 
 
-def differing_bits(left: str, right: str) -> Column:
-    """The Hamming distance between two columns of fingerprints."""
-    return F.bit_count(F.col(left).bitwiseXOR(F.col(right)))
+def run_at(words: Column, at: Column, min_similarity: float) -> Column:
+    """A hash of the run of words around a position. The runs at the ends of a line are shorter."""
+    reach = _run_width(min_similarity) // 2
+    run = (F.get(words, at + step) for step in range(-reach, reach + 1))
+    return F.shiftrightunsigned(F.xxhash64(*run), 64 - _RUN_HASH_BITS)
+
+
+def kept_runs(size: Column, min_similarity: float) -> Column:
+    """The fewest runs that a line of ``size`` words shares with any similar line.
+
+    An edit breaks at most as many runs as a run has words. A longer partner allows more edits, but
+    each word that it adds breaks one run fewer, which makes up for that.
+    """
+    return size - allowed_edits(size * _run_width(min_similarity), min_similarity)
 
 
 def as_symbols(words: Column) -> Column:
@@ -85,7 +63,7 @@ def as_symbols(words: Column) -> Column:
 def are_similar(left: Column, right: Column, min_similarity: float) -> Column:
     """Whether 1 - edits / length of the longer text reaches ``min_similarity``."""
     longer = F.greatest(F.length(left), F.length(right))
-    allowed = F.floor(longer * (1 - min_similarity) + 1e-9).cast("int")
+    allowed = allowed_edits(longer, min_similarity)
 
     def add_stretch(edits: Column, start: Column) -> Column:
         stretches = (F.substring(side, start, _WORDS_PER_STRETCH) for side in (left, right))
@@ -99,9 +77,20 @@ def are_similar(left: Column, right: Column, min_similarity: float) -> Column:
     return ((longer > 2 * _WORDS_PER_STRETCH) & by_stretches) | exactly
 
 
-def _hash_or_zero(word: Column) -> Column:
-    return F.when(word.isNull(), 0).otherwise(F.xxhash64(word))
+def are_similar_words(left: Column, right: Column, min_similarity: float) -> Column:
+    """:func:`are_similar` for arrays of words, sparing the pairs that share too few of them."""
+    longer = F.greatest(F.size(left), F.size(right))
+    most_shared = F.least(
+        F.size(left) - F.size(F.array_except(left, right)),
+        F.size(right) - F.size(F.array_except(right, left)),
+    )
+    spelt = F.array(as_symbols(left), as_symbols(right))
+    return F.when(
+        longer - most_shared <= allowed_edits(longer, min_similarity),
+        once(spelt, lambda both: are_similar(both[0], both[1], min_similarity)),
+    ).otherwise(False)
 
 
-def _lanes(name: str, shift: int, mask: int) -> Column:
-    return F.shiftrightunsigned(name, shift).bitwiseAND(mask)
+def _run_width(min_similarity: float) -> int:
+    """At a low similarity, the edits could break all runs of three words."""
+    return 3 if min_similarity >= 0.7 else 1

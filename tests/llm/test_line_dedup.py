@@ -1,12 +1,10 @@
 import random
 from collections import Counter
-from itertools import combinations
 
 import numpy as np
 import pytest
 import regex
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from eventmart.llm import line_dedup, line_similarity, queries
 from tests.llm import corpora
@@ -14,42 +12,66 @@ from tests.llm.corpora import edited, prose
 from tests.rows import rows_of, settings, values_of
 
 
-def plain_fingerprint(words):
-    hashes = np.array([xxh64_intdigest(word.encode(), 42) for word in set(words)], np.uint64)
-    return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
-
-
 def edit_distance(left, right):
-    row = list(range(len(right) + 1))
-    for word in left:
-        above, row = row, [row[0] + 1]
-        for at, other in enumerate(right):
-            row.append(min(above[at] + (word != other), above[at + 1] + 1, row[-1] + 1))
+    right, steps = np.array(right), np.arange(len(right) + 1)
+    row = steps
+    for differs in np.array(left)[:, None] != right:
+        row = np.concatenate([row[:1] + 1, np.minimum(row[:-1] + differs, row[1:] + 1)])
+        row = np.minimum.accumulate(row - steps) + steps
     return row[-1]
 
 
-def by_all_pairs(texts):
+def by_all_pairs(texts, percent=80):
     """The texts with the first line of each group, and the wordless lines."""
 
-    def linked(one, other):
-        (left, left_print), (right, right_print) = one, other
-        is_near = left and right and (left_print ^ right_print).bit_count() <= 3
-        return is_near and 5 * edit_distance(left, right) <= max(len(left), len(right))
+    def linked(left, right):
+        allowed = max(len(left), len(right)) * (100 - percent) // 100
+        is_possible = left and right and len(set(left) - set(right)) <= allowed
+        return is_possible and edit_distance(left, right) <= allowed
 
     lines = [(at, line) for at, text in enumerate(texts) for line in text.split("\n")]
     worded = [regex.findall(r"[\p{L}\p{Nd}\p{M}]+", line.lower()) for _, line in lines]
-    groups = corpora.groups_by_all_pairs([(own, plain_fingerprint(own)) for own in worded], linked)
+    groups = corpora.groups_by_all_pairs(worded, linked)
     kept = [place for at, place in enumerate(lines) if groups[at] == at]
     return ["\n".join(line for own, line in kept if own == at) for at in range(len(texts))]
 
 
-@pytest.mark.parametrize("lines", [0, 10**9, 10**12])
-def test_any_three_differing_bits_leave_a_mask_untouched(lines):
-    masks = line_dedup.bucket_masks(lines, max_distance=3)
-    assert lines / 2 ** min(mask.bit_count() for mask in masks) < 32
-    for places in combinations(range(64), 3):
-        differing = sum(1 << place for place in places)
-        assert any(not mask & differing for mask in masks)
+def reworded(words, chance, edits, vocabulary):
+    """A copy in which words were replaced, added or left out."""
+    words = list(words)
+    for _ in range(edits):
+        at, (cut, added) = chance.randint(0, len(words)), chance.choice([(1, 1), (0, 1), (1, 0)])
+        words[at : at + cut] = chance.choices(vocabulary, k=added)
+    return words
+
+
+def test_every_line_at_the_least_similarity_is_removed(spark):
+    # Edits that are evenly spread leave the fewest runs of words whole.
+    pairs = []
+    for size in range(5, 65):
+        for kind in range(3):
+            words = prose(10 * size + kind, size).split()
+            places = range(size % 5, size, 5)
+            replaced = [f"new{at}" if at in places else word for at, word in enumerate(words)]
+            shorter = [word for at, word in enumerate(words) if at not in places]
+            pairs.append([(words, replaced), (words, shorter), (shorter, words)][kind])
+    texts = [" ".join(words) for pair in pairs for words in pair]
+    cleaned = line_dedup.drop_repeated_lines(corpora.documents(spark, enumerate(texts)))
+    assert values_of(cleaned.where("text <> ''"), "doc_id") == list(range(0, len(texts), 2))
+
+
+@pytest.mark.parametrize("percent", [50, 80, 100])
+def test_lines_of_few_words_and_a_common_passage_are_grouped_exactly(spark, monkeypatch, percent):
+    # Several passes, as a large corpus takes.
+    monkeypatch.setattr(line_dedup, "_LINES_PER_PASS", 100)
+    chance, vocabulary, texts = random.Random(2), prose(1, 25).split(), []
+    for _ in range(80):
+        passage = prose(2, chance.choice([0, 12])).split()
+        words = passage + chance.choices(vocabulary, k=chance.randint(1, 12))
+        texts += [" ".join(reworded(words, chance, edits, vocabulary)) for edits in (0, 1, 4)]
+    docs = corpora.documents(spark, enumerate(texts))
+    cleaned = line_dedup.drop_repeated_lines(docs, min_similarity=percent / 100)
+    assert rows_of(cleaned, "doc_id", "text") == list(enumerate(by_all_pairs(texts, percent)))
 
 
 def test_edit_similarity_counts_words_also_in_long_lines(spark):
@@ -74,7 +96,7 @@ def test_the_query_keeps_the_lines_that_all_pairs_would(spark, tmp_path):
     lines = [prose(seed, 12) for seed in range(100)] + ["", "---", "Home | About"] * 20
     for family, size in enumerate([150, 30, *[3] * 20], start=200):
         words = prose(family, 50).split()
-        # The same words backwards have the same fingerprint, but are a different line.
+        # The same words backwards are a different line.
         for base in (" ".join(words), " ".join(reversed(words))):
             lines += [edited(base, chance.random(), chance.randint(0, 2)) for _ in range(size)]
     chance.shuffle(lines)
@@ -87,13 +109,11 @@ def test_the_query_keeps_the_lines_that_all_pairs_would(spark, tmp_path):
 
 
 def test_a_family_that_crowds_its_buckets_is_still_grouped_exactly(spark):
-    # Any two of these are similar enough, so their fingerprints alone decide the links.
+    # Any two of these are similar enough, so only the first stays.
     lines = [edited(prose(1, 100), seed, edits=1 + seed % 10 // 9 * 3) for seed in range(2_000)]
-    prints = [plain_fingerprint(line.split()) for line in lines]
-    firsts = set(corpora.groups_by_all_pairs(prints, lambda a, b: (a ^ b).bit_count() <= 3))
     with settings(spark, {"spark.sql.shuffle.partitions": "20"}):
         cleaned = line_dedup.drop_repeated_lines(corpora.documents(spark, enumerate(lines)))
-    assert values_of(cleaned.where("text <> ''"), "doc_id") == sorted(firsts)
+    assert values_of(cleaned.where("text <> ''"), "doc_id") == [0]
 
 
 def test_odd_rows_keep_their_place(spark):
