@@ -102,7 +102,8 @@ def centrality(clicks: DataFrame, pause: timedelta = DEFAULT_PAUSE) -> DataFrame
     )
     arriving = F.when(F.col("source").isNotNull(), F.col("weight")).otherwise(0)
     in_weights = edges.groupBy("target").agg(F.sum(arriving)).toDF("itemid", "in_weight")
-    return pagerank(edges).withColumnRenamed("node", "itemid").join(in_weights, "itemid")
+    scores = pagerank(edges).withColumnRenamed("node", "itemid")
+    return scores.join(in_weights.hint("merge"), "itemid")
 
 
 def _with_type(clicks: DataFrame) -> DataFrame:

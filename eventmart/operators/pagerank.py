@@ -16,6 +16,9 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     ``edges`` has one row per ``source`` and ``target``, with a positive ``weight``. Every node must
     occur as a target; a row with a null source adds one without adding an edge. A node without
     outgoing edges divides its score among all nodes.
+
+    All joins are sort-merge joins. Left to itself, Spark would collect and broadcast the scores of
+    all nodes in every iteration.
     """
     nodes, totals = materialize_measured(
         edges.groupBy(F.col("target").alias("node")).count(),
@@ -34,7 +37,7 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
         for _ in range(iterations):
             passed_on = damping * F.col("share") * (base + F.zeroifnull("received"))
             received, measured = latest.store_measured(
-                shares.join(hubs.repeat(received), hubs.join_keys, "left")
+                shares.join(hubs.repeat(received).hint("merge"), hubs.join_keys, "left")
                 .groupBy(F.col("target").alias("node"))
                 .agg(F.sum(passed_on).alias("received")),
                 total=F.zeroifnull(F.sum("received")),
@@ -43,7 +46,7 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     finally:
         shares.unpersist()
     score = base + F.zeroifnull("received")
-    return nodes.join(received, "node", "left").select("node", score.alias("score"))
+    return nodes.join(received.hint("merge"), "node", "left").select("node", score.alias("score"))
 
 
 def _shares(links: DataFrame, hubs: HotKeys, size: int) -> DataFrame:
@@ -52,7 +55,7 @@ def _shares(links: DataFrame, hubs: HotKeys, size: int) -> DataFrame:
     partitions = min(size // _EDGES_PER_PARTITION + 1, shuffle_partitions(links.sparkSession))
     return (
         hubs.salt(links, spread_by="target")
-        .join(hubs.repeat(outgoing), hubs.join_keys)
+        .join(hubs.repeat(outgoing).hint("merge"), hubs.join_keys)
         .select(*hubs.join_keys, "target", (F.col("weight") / F.col("outgoing")).alias("share"))
         .repartition(partitions, *hubs.join_keys)
         .sortWithinPartitions(*hubs.join_keys)
