@@ -7,6 +7,9 @@ A visitor's own items are ranked too, the most visited first. The r-th neighbour
 is at the *distance* k * r, and the r-th most popular item at a fixed multiple of r. The nearest
 unseen items are recommended. Popular items alone give a distance that the best ones cannot exceed,
 so following each item's neighbours that far is exact, and n items need about n log n candidates.
+
+Candidates travel in *runs*: arrays of the ``items`` at consecutive ranks from ``start`` on, whose
+distances are ``step`` times their ranks. Only those of a long history become a row each.
 """
 
 import logging
@@ -19,7 +22,7 @@ from eventmart.analytics.items import interactions, item_paths
 from eventmart.learning.stored import StoredAsJson
 from eventmart.operators.merge import top_per_key
 from eventmart.operators.ordered import number_rows
-from eventmart.operators.skew import join_lookup
+from eventmart.operators.skew import HotKeys, join_lookup
 from eventmart.sources.scratch import materialize
 from eventmart.sources.warehouse import Snapshot, Warehouse
 from eventmart.tables import Table
@@ -40,6 +43,8 @@ LIST_LENGTH = 10
 _POPULARITY_PLACE = 4
 # Ranks are listed in runs of this length, so that no array is as long as a history.
 _RANKS_PER_ROW = 1024
+# The candidates of a history of up to so many items are few enough to be sorted in one array.
+_SHORT_HISTORY = 1024
 
 
 @dataclass(frozen=True)
@@ -74,9 +79,12 @@ def most_popular(model: Snapshot, history: DataFrame, length: int = LIST_LENGTH)
     A visitor who has seen n items finds them among the first n + ``length`` ranks, so looking that
     far is exact, and the candidates hardly outnumber the rows of the history.
     """
-    depths = history.groupBy("visitorid").agg((F.count("*") + length).alias("depth"))
-    candidates = _each_rank(materialize(depths)).join(model.read(POPULARITY), "rank")
-    return _nearest_unseen(candidates, _POPULARITY_PLACE * F.col("rank"), history, length)
+    sizes = _sizes(history)
+    depths = sizes.select(
+        "visitorid", F.lit(_POPULARITY_PLACE).alias("step"), (F.col("size") + length).alias("depth")
+    )
+    runs = _runs_to_depth(depths, model.read(POPULARITY), [])
+    return _nearest_unseen(runs, history, sizes, length)
 
 
 def recommend(
@@ -87,14 +95,13 @@ def recommend(
     own = _ranked(history, ["visitorid"], "own_place", "visits", "last_visit")
     depths = own.join(reach, "visitorid").select(
         "visitorid",
-        "own_place",
+        F.col("own_place").alias("step"),
         F.col("itemid").alias("item"),
         F.floor(F.col("reach") / F.col("own_place")).alias("depth"),
     )
-    linked = _each_rank(materialize(depths)).join(model.read(NEIGHBOURS), ["item", "rank"])
-    candidates = linked.unionByName(popular, allowMissingColumns=True)
-    distance = F.coalesce("distance", F.col("own_place") * F.col("rank"))
-    return _nearest_unseen(candidates, distance, history, length)
+    linked = _runs_to_depth(materialize(depths), model.read(NEIGHBOURS), ["item"])
+    runs = linked.unionByName(_single_runs(popular, F.col("distance")))
+    return _nearest_unseen(runs, history, _sizes(history), length)
 
 
 def evaluate(
@@ -141,23 +148,81 @@ def _ranked(rows: DataFrame, keys: list[str], name: str, *most: str) -> DataFram
     return numbered.drop(*reversals)
 
 
-def _each_rank(rows: DataFrame) -> DataFrame:
-    """Repeat each row for every ``rank`` from 1 to its ``depth``."""
+def _sizes(history: DataFrame) -> DataFrame:
+    """The ``size`` of each visitor's history."""
+    return materialize(history.groupBy("visitorid").agg(F.count("*").alias("size")))
+
+
+def _runs_to_depth(depths: DataFrame, ranking: DataFrame, keys: list[str]) -> DataFrame:
+    """For each row, the runs that hold the ranks from 1 to its ``depth`` among those of its key."""
+    on = [*keys, "start"]
+    start = F.col("rank") - (F.col("rank") - 1) % _RANKS_PER_ROW
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "itemid")))["itemid"]
+    runs = ranking.groupBy(*keys, start.alias("start")).agg(in_order.alias("items"))
     starts = F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_ROW)))
-    ranks = F.explode(F.sequence("start", F.least("depth", F.col("start") + _RANKS_PER_ROW - 1)))
-    return rows.where(F.col("depth") > 0).withColumn("start", starts).withColumn("rank", ranks)
+    wanted = depths.where(F.col("depth") > 0).withColumn("start", starts)
+    hot = HotKeys(wanted, on[0])
+    ranks = F.least(F.col("depth") - F.col("start") + 1, F.lit(_RANKS_PER_ROW)).cast("int")
+    return (
+        hot.salt(wanted, spread_by="visitorid")
+        .join(hot.repeat(runs), [*hot.join_keys, *on[1:]])
+        .select("visitorid", "step", "start", F.slice("items", 1, ranks).alias("items"))
+    )
+
+
+def _single_runs(rows: DataFrame, distance: Column) -> DataFrame:
+    """Each row's item as a run of its own."""
+    items = F.array("itemid").alias("items")
+    return rows.select("visitorid", distance.alias("step"), F.lit(1).alias("start"), items)
 
 
 def _nearest_unseen(
-    candidates: DataFrame, distance: Column, history: DataFrame, length: int
+    runs: DataFrame, history: DataFrame, sizes: DataFrame, length: int
 ) -> DataFrame:
     """List each visitor's nearest candidates. Seen items join them at distance 0, and drop out."""
+    runs = runs.unionByName(_single_runs(history, F.lit(0)))
+    long = materialize(sizes.where(F.col("size") > _SHORT_HISTORY).select("visitorid"))
+    of_short = _nearest_in_arrays(runs.join(long, "visitorid", "left_anti"), length)
+    of_long = _nearest_in_rows(runs.join(long, "visitorid", "left_semi"), length)
+    return materialize(of_short.unionByName(of_long))
+
+
+def _nearest_in_arrays(runs: DataFrame, length: int) -> DataFrame:
+    """Gather each visitor's runs in one shuffle, and unfold them only inside that row."""
+
+    def unfolded(run: Column) -> Column:
+        return F.transform(
+            run["items"],
+            lambda item, at: F.struct(
+                (run["step"] * (run["start"] + at)).alias("distance"), item.alias("itemid")
+            ),
+        )
+
+    gathered = F.collect_list(F.struct("step", "start", "items"))
+    ways = F.col("ways")
+    seen = F.filter(ways, lambda way: way["distance"] == 0)["itemid"]
+    # The difference keeps the first occurrence of each item, in order.
+    best = F.slice(F.array_except(ways["itemid"], seen), 1, length)
+    way = F.element_at(ways, F.array_position(ways["itemid"], F.col("itemid")).cast("int"))
+    return (
+        runs.groupBy("visitorid")
+        .agg(F.sort_array(F.flatten(F.transform(gathered, unfolded))).alias("ways"))
+        .select("visitorid", "ways", F.posexplode(best).alias("at", "itemid"))
+        .select(
+            "visitorid",
+            (F.col("at") + 1).alias("place"),
+            "itemid",
+            way["distance"].alias("distance"),
+        )
+    )
+
+
+def _nearest_in_rows(runs: DataFrame, length: int) -> DataFrame:
+    """Like :func:`_nearest_in_arrays`, but spreading the candidates of a visitor over all tasks."""
     nearest = (
-        candidates.select("visitorid", "itemid", distance.alias("distance"))
-        .union(history.select("visitorid", "itemid", F.lit(0)))
+        runs.select("visitorid", "step", "start", F.posexplode("items").alias("at", "itemid"))
         .groupBy("visitorid", "itemid")
-        .agg(F.min("distance").alias("distance"))
+        .agg(F.min(F.col("step") * (F.col("start") + F.col("at"))).alias("distance"))
         .where(F.col("distance") > 0)
     )
-    best = top_per_key(nearest, ["visitorid"], ["distance", "itemid"], length, "place")
-    return materialize(best.select("visitorid", "place", "itemid", "distance"))
+    return top_per_key(nearest, ["visitorid"], ["distance", "itemid"], length, "place")

@@ -1,11 +1,14 @@
 """What the jobs on items move between machines, read from the plans of the tables they store."""
 
+import random
+
 import pytest
 
 from eventmart.analytics import items
+from eventmart.learning import recommendations
 from eventmart.sources.dataset import COLUMNS
 from eventmart.sources.scratch import Slot
-from tests.rows import frame, rows_of
+from tests.rows import frame, rows_of, settings
 from tests.test_scaling import plan_of
 
 
@@ -32,3 +35,48 @@ def test_item_scores_are_never_collected_for_a_broadcast(spark, monkeypatch):
     assert len(plans) > 20
     assert not any("BroadcastExchange" in plan for plan in [*plans, plan_of(ranked)])
     assert rows_of(ranked) == [(item, pytest.approx(0.25), 1) for item in range(4)]
+
+
+def largest_shuffle(rows):
+    """The most rows that one shuffle writes while ``rows`` are computed."""
+
+    def below(step):
+        children, written = step.children(), step.metrics().get("shuffleRecordsWritten")
+        own = written.get().value() if written.isDefined() else 0
+        return max([own, *(below(children.apply(at)) for at in range(children.size()))])
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
+def trained_on(warehouse, visits):
+    clicks = clicks_of(warehouse.spark, visits)
+    history = recommendations.histories(clicks)
+    recommendations.train(warehouse, clicks, history)
+    return warehouse.snapshot(), history
+
+
+def lists_of(model, history):
+    popular = recommendations.most_popular(model, history)
+    return rows_of(recommendations.recommend(model, history, popular))
+
+
+def test_candidates_are_not_shuffled_as_a_row_each(spark, warehouse, monkeypatch):
+    draw = random.Random(0)
+    visits = [(visitor, item) for visitor in range(200) for item in draw.sample(range(200), 20)]
+    model, history = trained_on(warehouse, visits)
+    shuffles = watch_stored(monkeypatch, largest_shuffle)
+    fixed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, fixed):
+        assert len(lists_of(model, history)) == 2_000
+    assert len(visits) <= max(shuffles) <= 3 * len(visits)
+
+
+def test_lists_do_not_depend_on_how_the_candidates_are_packed(warehouse, monkeypatch):
+    draw = random.Random(1)
+    visits = [(size, item) for size in range(1, 25) for item in draw.sample(range(30), size)]
+    model, history = trained_on(warehouse, visits)
+    in_whole_runs = lists_of(model, history)
+    monkeypatch.setattr(recommendations, "_RANKS_PER_ROW", 3)
+    monkeypatch.setattr(recommendations, "_SHORT_HISTORY", 12)
+    assert lists_of(model, history) == in_whole_runs
