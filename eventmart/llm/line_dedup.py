@@ -3,7 +3,7 @@
 1. Lines are normalised. Equal lines become one row, however often they occur.
 2. Each line enters a *bucket* for its rarest runs of words, one more than the allowed edits can
    break, so two similar lines always share a bucket (prefix filtering, Chaudhuri et al., 2006).
-   The pairs in a small bucket are candidates.
+   Runs that have the same lines share one bucket. The pairs in a small bucket are candidates.
 3. The lines of crowded buckets, such as those of a common passage, are dealt again in the same way
    by their rarest words, which tell them apart.
 4. Candidates are verified by edit similarity, and verified links form connected groups.
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from eventmart.llm import line_similarity
 from eventmart.llm.columns import document_key, once, unused_name, with_fields
 from eventmart.llm.groups import with_group
+from eventmart.llm.line_runs import SharedRuns
 from eventmart.llm.line_similarity import WORD, allowed_edits, normal_words
 from eventmart.operators.components import connected_components
 from eventmart.operators.skew import HotKeys, join_lookup
@@ -31,15 +32,13 @@ from eventmart.sources.scratch import materialize, materialize_measured
 
 MIN_SIMILARITY = 0.8
 
-# The following steer where and when a pair is found, never whether.
-# A run that occurs this often has a crowded bucket.
-_CROWD = 64
-# So many lines are sampled to find the runs that are too common for one task.
-_SAMPLED_LINES = 20_000
 # The runs of a large corpus are counted in several passes, to keep less on disk at a time.
 _LINES_PER_PASS = 750_000
 _MOST_PASSES = 4
 
+# ``monotonically_increasing_id`` counts a partition's rows in so many low bits.
+_ROW_BITS = 33
+
 
 def drop_repeated_lines(docs: DataFrame, *, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Every row of ``docs`` with repeated lines cut from its ``text``, and ``n_lines_removed``.
@@ -57,8 +56,8 @@ def drop_repeated_lines(docs: DataFrame, *, min_similarity: float = MIN_SIMILARI
         raise ValueError("the similarity must be above 0 up to 1")
     result = scratch.Slot()
     with scratch.scope(), scratch.freeing_shuffles(docs.sparkSession):
-        lines, totals = materialize_measured(_distinct_lines(docs), size=F.count("*"))
-        components = _Search(min_similarity).components(lines, totals["size"])
+        lines, count, words = _numbered(_distinct_lines(docs, min_similarity))
+        components = _Search(min_similarity).components(lines, count, words)
         survivors = result.store(
             with_group(lines, "line", components)
             .groupBy("group")
@@ -75,26 +74,44 @@ def _lines() -> Column:
     return F.split("text", "\n")
 
 
-def _distinct_lines(docs: DataFrame) -> DataFrame:
-    """One row per normalised ``line``: a number for it, its coded ``words`` and ``first`` place."""
+def _is_searched(size: Column, min_similarity: float) -> Column:
+    """Whether a line of ``size`` words can be similar to one that differs from it."""
+    return allowed_edits(size + 1, min_similarity) > 0
+
+
+def _distinct_lines(docs: DataFrame, min_similarity: float) -> DataFrame:
+    """One row per normalised line: its coded ``words``, their ``size`` and its ``first`` place."""
     place = F.struct(document_key(F.col("text_hash")).alias("document"), "number")
-    # The hash of the wording tells lines apart even where different words have the same code.
+    words = normal_words(F.col("written"))
+    # The hash of the wording tells short lines apart even where different words have the same code.
+    # Longer ones are compared by their codes anyway.
+    is_long = _is_searched(F.size("words"), min_similarity)
+    wording = F.when(is_long, F.xxhash64("words")).otherwise(F.xxhash64(words))
     return (
         docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
         .select("doc_id", "text_hash", F.posexplode(_lines()).alias("number", "written"))
         .where(F.col("written").rlike(WORD))
-        .withColumn("words", normal_words(F.col("written")))
-        .select(
-            F.xxhash64("words").alias("wording"),
-            line_similarity.word_codes(F.col("words")).alias("words"),
-            place.alias("place"),
-        )
+        .withColumn("words", line_similarity.word_codes(words))
+        .select(wording.alias("wording"), "words", place.alias("place"))
         .groupBy("wording", "words")
         .agg(F.min("place").alias("first"))
-        .select(F.monotonically_increasing_id().alias("line"), "words", "first")
+        .select("words", F.size("words").alias("size"), "first")
     )
 
 
+def _numbered(lines: DataFrame) -> tuple[DataFrame, int, int]:
+    """The lines stored with small numbers as ``line``, a bound above those, and the word count."""
+    partition, row = F.shiftright("line", _ROW_BITS), F.col("line") % 2**_ROW_BITS
+    lines, totals = materialize_measured(
+        lines.withColumn("line", F.monotonically_increasing_id()),
+        partitions=F.zeroifnull(F.max(partition)) + 1,
+        longest=F.zeroifnull(F.max(row)) + 1,
+        words=F.zeroifnull(F.sum("size")),
+    )
+    lines = lines.withColumn("line", partition * totals["longest"] + row)
+    return lines, totals["partitions"] * totals["longest"], totals["words"]
+
+
 @dataclass(frozen=True)
 class _Search:
     """Finds the connected groups of similar lines.
@@ -105,9 +122,9 @@ class _Search:
 
     min_similarity: float
 
-    def components(self, lines: DataFrame, count: int) -> DataFrame:
+    def components(self, lines: DataFrame, count: int, words: int) -> DataFrame:
         """The root of each line that is not itself the root of its group."""
-        runs, totals = self._rarest_runs(lines, count)
+        runs, totals = self._rarest_runs(lines, count, words)
         involved = runs.groupBy("line").agg(F.max(F.isnull("bucket")).alias("crowded"))
         candidates = materialize(lines.select("line", "words").join(involved, "line"))
         pairs = (
@@ -130,51 +147,36 @@ class _Search:
         )
         return connected_components(components.union(bridges)) if totals["size"] else components
 
-    def _rarest_runs(self, lines: DataFrame, count: int) -> tuple[DataFrame, dict[str, int]]:
+    def _rarest_runs(
+        self, lines: DataFrame, count: int, words: int
+    ) -> tuple[DataFrame, dict[str, int]]:
         """A ``bucket`` for each run that may be the rarest one that a line shares with its like.
 
         ``rest`` counts that run and all commoner ones, and must reach the number that is ``kept``
         under any allowed edits. Crowded buckets are null, and the totals count them as ``crowded``.
+        They all rank alike, as their lines are told apart by words instead.
         """
-        lines = lines.where(allowed_edits(F.size("words") + 1, self.min_similarity) > 0)
-        kept = line_similarity.kept_runs(F.size("words"), self.min_similarity)
-        commonest_first = Window.partitionBy("line").orderBy(F.desc("count"), "bucket")
+        lines = lines.where(_is_searched(F.col("size"), self.min_similarity))
+        kept = line_similarity.kept_runs(F.col("size"), self.min_similarity)
+        passes = min(1 + count // _LINES_PER_PASS, _MOST_PASSES)
+        shared = SharedRuns(lines, count, words, passes, self.min_similarity)
+        is_small = F.size("lines") > 1
+        commonest_first = Window.partitionBy("line").orderBy(F.desc_nulls_first("count"), "bucket")
         result = scratch.Slot()
         with scratch.scope():
+            parts = (materialize(shared.sharers(turn)) for turn in range(passes))
             return result.store_measured(
-                self._repeated_runs(lines, count)
-                .select("line", "bucket", F.count("*").over(commonest_first).alias("rest"))
+                reduce(DataFrame.union, parts)
+                .withColumn("count", F.when(is_small, F.size("lines")))
+                .withColumn("bucket", F.when(is_small, F.xxhash64("lines")))
+                .select(F.explode("lines").alias("line"), "count", "bucket", "runs")
+                .select("line", "bucket", F.sum("runs").over(commonest_first).alias("rest"))
                 .join(lines.select("line", kept.alias("kept")), "line")
                 .where(F.col("rest") >= F.col("kept"))
                 .distinct(),
                 crowded=F.count_if(F.isnull("bucket")),
             )
 
-    def _repeated_runs(self, lines: DataFrame, count: int) -> DataFrame:
-        """The ``line`` and ``bucket`` of each run that is not unique, and that run's ``count``.
-
-        All crowded buckets rank alike, as their lines are told apart by words instead.
-        """
-        run = line_similarity.run_at(F.col("words"), F.col("pos"), self.min_similarity)
-
-        def dealt(some: DataFrame) -> DataFrame:
-            return some.select("*", F.posexplode("words")).select("line", run.alias("bucket"))
-
-        sample = lines.sample(fraction=_SAMPLED_LINES / max(count, _SAMPLED_LINES), seed=0)
-        crowds = HotKeys(dealt(sample), "bucket")
-        occurrences = F.count("*").over(Window.partitionBy(*crowds.join_keys))
-        rank = F.when(crowds.is_hot, _CROWD).otherwise(F.least(occurrences, F.lit(_CROWD)))
-        passes = min(1 + count // _LINES_PER_PASS, _MOST_PASSES)
-        parts = (
-            crowds.salt(dealt(lines).where(F.col("bucket") % passes == turn), spread_by="line")
-            .withColumn("count", rank)
-            .where(F.col("count") > 1)
-            .withColumn("bucket", F.when(F.col("count") < _CROWD, F.col("bucket")))
-            .select("line", "bucket", "count")
-            for turn in range(passes)
-        )
-        return reduce(DataFrame.union, map(materialize, parts))
-
     def _rarest_words(self, lines: DataFrame) -> DataFrame:
         """A ``bucket`` for each word that may be the rarest one that a line shares with its like.
 

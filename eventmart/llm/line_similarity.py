@@ -8,9 +8,6 @@ from eventmart.llm.columns import once
 # A word of a normalised line: a run of letters, digits and combining marks.
 WORD = r"[\p{LD}\p{M}]+"
 
-# Runs with the same hash only add a candidate, and short hashes take less room.
-_RUN_HASH_BITS = 48
-
 # Words are spelt as single characters from the 2^20 code points above the basic plane.
 _FIRST_SYMBOL = 0x10000
 _SYMBOLS = 2**20
@@ -34,9 +31,8 @@ def allowed_edits(longer: Column, min_similarity: float) -> Column:
 
 def run_at(words: Column, at: Column, min_similarity: float) -> Column:
     """A hash of the run of words around a position. The runs at the ends of a line are shorter."""
-    reach = _run_width(min_similarity) // 2
-    run = (F.get(words, at + step) for step in range(-reach, reach + 1))
-    return F.shiftrightunsigned(F.xxhash64(*run), 64 - _RUN_HASH_BITS)
+    width = _run_width(min_similarity)
+    return F.xxhash64(*(F.get(words, at + (step - width // 2)) for step in range(width)))
 
 
 def kept_runs(size: Column, min_similarity: float) -> Column:
@@ -78,19 +74,39 @@ def are_similar(left: Column, right: Column, min_similarity: float) -> Column:
 
 
 def are_similar_words(left: Column, right: Column, min_similarity: float) -> Column:
-    """:func:`are_similar` for arrays of words, sparing the pairs that share too few of them."""
+    """:func:`are_similar` for arrays of words, sparing the pairs that a simple bound decides."""
     longer = F.greatest(F.size(left), F.size(right))
+    allowed = allowed_edits(longer, min_similarity)
     most_shared = F.least(
         F.size(left) - F.size(F.array_except(left, right)),
         F.size(right) - F.size(F.array_except(right, left)),
     )
     spelt = F.array(as_symbols(left), as_symbols(right))
-    return F.when(
-        longer - most_shared <= allowed_edits(longer, min_similarity),
-        once(spelt, lambda both: are_similar(both[0], both[1], min_similarity)),
-    ).otherwise(False)
+    return (
+        F.when(_edits_with_one_gap(left, right) <= allowed, True)
+        .when(longer - most_shared > allowed, False)
+        .otherwise(once(spelt, lambda both: are_similar(both[0], both[1], min_similarity)))
+    )
+
+
+def _edits_with_one_gap(left: Column, right: Column) -> Column:
+    """The edits it takes if words are added or left out only where the lines first differ."""
+
+    def replacements(rest: Column) -> Column:
+        ends = (F.slice(side, F.size(side) - rest + 1, rest) for side in (left, right))
+        return F.size(F.array_remove(_agreements(*ends), True))
+
+    common = F.greatest(F.array_position(_agreements(left, right), False) - 1, F.lit(0))
+    rest = F.least(F.size(left), F.size(right)) - common.cast("int")
+    return F.abs(F.size(left) - F.size(right)) + once(rest, replacements)
+
+
+def _agreements(left: Column, right: Column) -> Column:
+    return F.zip_with(left, right, lambda this, other: this.eqNullSafe(other))
 
 
 def _run_width(min_similarity: float) -> int:
-    """At a low similarity, the edits could break all runs of three words."""
+    """Longer runs repeat less by chance, but at a low similarity the edits could break them all."""
+    if min_similarity >= 0.8:
+        return 4
     return 3 if min_similarity >= 0.7 else 1
