@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from eventmart.llm import line_similarity
 from eventmart.llm.columns import document_key, once, unused_name, with_fields
 from eventmart.llm.groups import with_group
-from eventmart.llm.line_runs import SharedRuns
+from eventmart.llm.line_runs import sharers_by_band
 from eventmart.llm.line_similarity import WORD, allowed_edits, normal_words
 from eventmart.operators.components import connected_components
 from eventmart.operators.skew import HotKeys, join_lookup
@@ -56,8 +56,8 @@ def drop_repeated_lines(docs: DataFrame, *, min_similarity: float = MIN_SIMILARI
         raise ValueError("the similarity must be above 0 up to 1")
     result = scratch.Slot()
     with scratch.scope(), scratch.freeing_shuffles(docs.sparkSession):
-        lines, count, words = _numbered(_distinct_lines(docs, min_similarity))
-        components = _Search(min_similarity).components(lines, count, words)
+        lines, count = _numbered(_distinct_lines(docs, min_similarity))
+        components = _Search(min_similarity).components(lines, count)
         survivors = result.store(
             with_group(lines, "line", components)
             .groupBy("group")
@@ -99,17 +99,16 @@ def _distinct_lines(docs: DataFrame, min_similarity: float) -> DataFrame:
     )
 
 
-def _numbered(lines: DataFrame) -> tuple[DataFrame, int, int]:
-    """The lines stored with small numbers as ``line``, a bound above those, and the word count."""
+def _numbered(lines: DataFrame) -> tuple[DataFrame, int]:
+    """The lines stored with small numbers as ``line``, and a bound above those."""
     partition, row = F.shiftright("line", _ROW_BITS), F.col("line") % 2**_ROW_BITS
     lines, totals = materialize_measured(
         lines.withColumn("line", F.monotonically_increasing_id()),
         partitions=F.zeroifnull(F.max(partition)) + 1,
         longest=F.zeroifnull(F.max(row)) + 1,
-        words=F.zeroifnull(F.sum("size")),
     )
     lines = lines.withColumn("line", partition * totals["longest"] + row)
-    return lines, totals["partitions"] * totals["longest"], totals["words"]
+    return lines, totals["partitions"] * totals["longest"]
 
 
 @dataclass(frozen=True)
@@ -122,9 +121,9 @@ class _Search:
 
     min_similarity: float
 
-    def components(self, lines: DataFrame, count: int, words: int) -> DataFrame:
+    def components(self, lines: DataFrame, count: int) -> DataFrame:
         """The root of each line that is not itself the root of its group."""
-        runs, totals = self._rarest_runs(lines, count, words)
+        runs, totals = self._rarest_runs(lines, count)
         involved = runs.groupBy("line").agg(F.max(F.isnull("bucket")).alias("crowded"))
         candidates = materialize(lines.select("line", "words").join(involved, "line"))
         pairs = (
@@ -147,29 +146,29 @@ class _Search:
         )
         return connected_components(components.union(bridges)) if totals["size"] else components
 
-    def _rarest_runs(
-        self, lines: DataFrame, count: int, words: int
-    ) -> tuple[DataFrame, dict[str, int]]:
+    def _rarest_runs(self, lines: DataFrame, count: int) -> tuple[DataFrame, dict[str, int]]:
         """A ``bucket`` for each run that may be the rarest one that a line shares with its like.
 
         ``rest`` counts that run and all commoner ones, and must reach the number that is ``kept``
         under any allowed edits. Crowded buckets are null, and the totals count them as ``crowded``.
-        They all rank alike, as their lines are told apart by words instead.
+        They all rank alike, as their lines are told apart by words instead. Each band of sizes is
+        ranked on its own.
         """
         lines = lines.where(_is_searched(F.col("size"), self.min_similarity))
         kept = line_similarity.kept_runs(F.col("size"), self.min_similarity)
         passes = min(1 + count // _LINES_PER_PASS, _MOST_PASSES)
-        shared = SharedRuns(lines, count, words, passes, self.min_similarity)
         is_small = F.size("lines") > 1
-        commonest_first = Window.partitionBy("line").orderBy(F.desc_nulls_first("count"), "bucket")
+        in_band = Window.partitionBy("line", "band")
+        commonest_first = in_band.orderBy(F.desc_nulls_first("count"), "bucket")
         result = scratch.Slot()
         with scratch.scope():
-            parts = (materialize(shared.sharers(turn)) for turn in range(passes))
+            parts = map(materialize, sharers_by_band(lines, count, passes, self.min_similarity))
             return result.store_measured(
                 reduce(DataFrame.union, parts)
                 .withColumn("count", F.when(is_small, F.size("lines")))
-                .withColumn("bucket", F.when(is_small, F.xxhash64("lines")))
-                .select(F.explode("lines").alias("line"), "count", "bucket", "runs")
+                .withColumn("bucket", F.when(is_small, F.xxhash64("band", "lines")))
+                .select(F.explode("lines").alias("line"), "band", "count", "bucket", "runs")
+                .repartition("line")
                 .select("line", "bucket", F.sum("runs").over(commonest_first).alias("rest"))
                 .join(lines.select("line", kept.alias("kept")), "line")
                 .where(F.col("rest") >= F.col("kept"))

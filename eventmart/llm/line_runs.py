@@ -4,15 +4,22 @@ There is a run for every word, and most are unique. So a run travels as one numb
 *entry* with its hash above its line. Each *block* of lines sorts its entries and cuts them into
 ranges of hashes. A *cell* gathers one range from all blocks and sorts it, which puts equal runs
 side by side. Only the runs that repeat become rows.
+
+Lines of very different sizes are never similar. So a large corpus is taken one *band* of sizes at
+a time, which keeps less on disk without going through all words for each part.
 """
 
 import math
+from bisect import bisect_left
+from collections.abc import Iterator
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.llm import line_similarity
 from eventmart.operators.skew import HotKeys, shuffle_partitions
+from eventmart.sources.scratch import materialize
 
 # The following steer where and when a pair is found, never whether.
 # A run that occurs this often is crowded.
@@ -29,6 +36,59 @@ _STRIDES = [2**power for power in reversed(range(28))]
 _REACHES = [2 * 4**power for power in range(8)]
 
 
+def sharers_by_band(
+    lines: DataFrame, count: int, passes: int, min_similarity: float
+) -> Iterator[DataFrame]:
+    """The :meth:`SharedRuns.sharers` within each ``band``, in about so many ``passes``.
+
+    The stored ``lines`` also have their ``size``. Any two similar ones have a band in common.
+    """
+    sizes = _words_by_size(lines, min_similarity)
+    share = max(sum(words for _, _, words in sizes) // passes, 1)
+    sample = materialize(_sample(lines.select("line", "words", "size"), count))
+    for band, (shortest, longest, words) in enumerate(_bands(sizes, share)):
+        is_member = F.col("size").between(shortest, longest)
+        # Only a band of very many lines of about one size takes several passes.
+        turns = max(words // share, 1)
+        shared = SharedRuns(
+            lines.where(is_member), count, words, turns, min_similarity, sample.where(is_member)
+        )
+        for turn in range(turns):
+            yield shared.sharers(turn).withColumn("band", F.lit(band))
+
+
+def _words_by_size(lines: DataFrame, min_similarity: float) -> list[tuple[int, int, int]]:
+    """Each size in order, the least size of a similar line, and the words in lines of that size.
+
+    It takes n^2 / 2 words to have n different sizes, so these are few.
+    """
+    least = F.col("size") - line_similarity.allowed_edits(F.col("size"), min_similarity)
+    totals = lines.groupBy("size").agg(F.sum("size").alias("words"))
+    return sorted(totals.select("size", least, "words").collect()) or [(0, 0, 0)]
+
+
+def _bands(sizes: list[tuple[int, int, int]], share: int) -> Iterator[tuple[int, int, int]]:
+    """The least and greatest size and the words of bands that each own about a ``share`` of words.
+
+    A band also borrows the shorter lines that may be similar to its own. It ends only where those
+    add less than half, so all bands together have less than 1.5 times the words.
+    """
+    before = [0, *accumulate(words for _, _, words in sizes)]
+    end = len(sizes)
+    for start in reversed(range(end)):
+        reach = bisect_left(sizes, (sizes[start][1],))
+        own, borrowed = before[end] - before[start], before[start] - before[reach]
+        if reach == 0 or (own >= share and 2 * borrowed < own):
+            yield sizes[reach][0], sizes[end - 1][0], own + borrowed
+            end = start
+        if reach == 0:
+            return
+
+
+def _sample(lines: DataFrame, count: int) -> DataFrame:
+    return lines.sample(fraction=_SAMPLED_LINES / max(count, _SAMPLED_LINES), seed=0)
+
+
 class SharedRuns:
     """The repeated runs of stored lines, which have a number as ``line`` and coded ``words``.
 
@@ -38,10 +98,17 @@ class SharedRuns:
         words: How many words they have in all.
         passes: Into how many parts the runs are dealt, by the word that each lies around.
         min_similarity: Decides how many words a run has.
+        sample: A stored sample of the lines, which saves reading all of them to draw one.
     """
 
     def __init__(
-        self, lines: DataFrame, count: int, words: int, passes: int, min_similarity: float
+        self,
+        lines: DataFrame,
+        count: int,
+        words: int,
+        passes: int,
+        min_similarity: float,
+        sample: DataFrame | None = None,
     ):
         self._lines, self._passes = lines.select("line", "words"), passes
         # The other bits are the hash's. Runs with the same hash only add a candidate.
@@ -50,7 +117,7 @@ class SharedRuns:
         self._arrays = max(math.ceil(words / passes / _RUNS_PER_ARRAY), 1)
         spread = min(self._arrays, shuffle_partitions(lines.sparkSession))
         self._tasks = max(spread, self._arrays // _ARRAYS_PER_TASK)
-        sample = self._lines.sample(fraction=_SAMPLED_LINES / max(count, _SAMPLED_LINES), seed=0)
+        sample = _sample(self._lines, count) if sample is None else sample
         self._is_hot = HotKeys(self._dealt(sample), "run", self._arrays * passes).is_hot
 
     def sharers(self, turn: int) -> DataFrame:

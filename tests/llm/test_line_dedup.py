@@ -127,6 +127,44 @@ def test_runs_of_words_are_not_shuffled_as_a_row_each(spark, monkeypatch):
     assert len(lines) <= max(shuffles) <= 2 * len(lines)
 
 
+def words_unfolded(rows):
+    """How many rows are made of single words, to form runs, while ``rows`` are computed."""
+
+    def below(step):
+        children, is_counted = step.children(), "posexplode(words" in step.simpleString(100)
+        own = step.metrics().apply("numOutputRows").value() if is_counted else 0
+        return own + sum(below(children.apply(at)) for at in range(children.size()))
+
+    plan = rows._jdf.queryExecution().executedPlan()
+    if "posexplode(words" not in plan.toString():
+        return 0
+    plan.execute().count()
+    return below(plan)
+
+
+def test_more_passes_do_not_go_through_all_words_again(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_LINES_PER_PASS", 100)
+    # Each line has a partner that is as short as can be, so some pairs lie across any cut by size.
+    texts = []
+    for size in sorted({round(5 * 1.05**step) for step in range(100)}):
+        for copy in range(700 // size):
+            words = prose(1_000 * size + copy, size).split()
+            texts += [words, [word for at, word in enumerate(words) if at % 5 != 4]]
+    docs = corpora.documents(spark, enumerate(map(" ".join, texts)))
+    unfolded = watch_stored(monkeypatch, words_unfolded)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        cleaned = line_dedup.drop_repeated_lines(docs)
+    assert values_of(cleaned.where("text <> ''"), "doc_id") == list(range(0, len(texts), 2))
+    assert 1 < sum(unfolded) / sum(map(len, texts)) < 1.5
+
+
+def test_lines_of_one_size_are_grouped_exactly_in_several_passes(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_LINES_PER_PASS", 100)
+    lines = [edited(prose(seed, 20), seed, edits) for seed in range(80) for edits in (0, 4)]
+    cleaned = line_dedup.drop_repeated_lines(corpora.documents(spark, enumerate(lines)))
+    assert values_of(cleaned.where("text <> ''"), "doc_id") == list(range(0, len(lines), 2))
+
+
 def test_hot_runs_and_runs_in_many_cells_are_counted_exactly(spark, monkeypatch):
     # Many blocks and cells, as a large corpus has. The run of zeros would fill several.
     monkeypatch.setattr(line_runs, "_RUNS_PER_ARRAY", 300)
