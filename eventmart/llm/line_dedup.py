@@ -59,9 +59,7 @@ def drop_repeated_lines(docs: DataFrame, *, min_similarity: float = MIN_SIMILARI
         lines, count = _numbered(_distinct_lines(docs, min_similarity))
         components = _Search(min_similarity).components(lines, count)
         survivors = result.store(
-            with_group(lines, "line", components)
-            .groupBy("group")
-            .agg(F.min("first").alias("first"))
+            _first_places(lines, components)
             .groupBy("first.document")
             .agg(F.collect_list("first.number").alias("numbers"))
         )
@@ -111,6 +109,14 @@ def _numbered(lines: DataFrame) -> tuple[DataFrame, int]:
     return lines, totals["partitions"] * totals["longest"]
 
 
+def _first_places(lines: DataFrame, components: DataFrame) -> DataFrame:
+    """The ``first`` place of each group. Most lines are alone in theirs, and need no grouping."""
+    linked = components.union(components.select("root").distinct().select("root", "root"))
+    linked = linked.toDF("line", "group")
+    of_groups = lines.join(linked, "line").groupBy("group").agg(F.min("first")).drop("group")
+    return lines.join(linked, "line", "left_anti").select("first").union(of_groups)
+
+
 @dataclass(frozen=True)
 class _Search:
     """Finds the connected groups of similar lines.
@@ -126,17 +132,19 @@ class _Search:
         runs, totals = self._rarest_runs(lines, count)
         involved = runs.groupBy("line").agg(F.max(F.isnull("bucket")).alias("crowded"))
         candidates = materialize(lines.select("line", "words").join(involved, "line"))
+        sizes = "this.size", "other.size"
         pairs = (
             runs.alias("this")
             .join(runs.alias("other"), "bucket")
             .where(F.col("this.line") > F.col("other.line"))
             .where(F.least("this.rest", "other.rest") >= F.greatest("this.kept", "other.kept"))
+            .where(self._is_enough(F.least(*sizes), F.greatest(*sizes)))
             .select("this.line", F.col("other.line").alias("partner"))
         )
         if not totals["crowded"]:
             return connected_components(self._verified(pairs, candidates))
 
-        crowded = candidates.where("crowded")
+        crowded = materialize(candidates.where("crowded"))
         members = materialize(self._rarest_words(crowded))
         pairs = pairs.union(self._neighbours(members))
         components = connected_components(self._verified(pairs, candidates))
@@ -170,7 +178,7 @@ class _Search:
                 .select(F.explode("lines").alias("line"), "band", "count", "bucket", "runs")
                 .repartition("line")
                 .select("line", "bucket", F.sum("runs").over(commonest_first).alias("rest"))
-                .join(lines.select("line", kept.alias("kept")), "line")
+                .join(lines.select("line", "size", kept.alias("kept")), "line")
                 .where(F.col("rest") >= F.col("kept"))
                 .distinct(),
                 crowded=F.count_if(F.isnull("bucket")),
@@ -181,13 +189,16 @@ class _Search:
 
         ``rest`` counts that word and all commoner ones, which is the most that the two then share.
         """
-        words = lines.select(
-            "line", F.size("words").alias("size"), F.explode("words").alias("bucket")
+        words = materialize(
+            lines.select("line", F.size("words").alias("size"), F.explode("words").alias("bucket"))
+            .groupBy("line", "size", "bucket")
+            .agg(F.count("*").alias("times"))
         )
+        counts = words.groupBy("bucket").agg(F.sum("times").alias("count"))
         commonest_first = Window.partitionBy("line").orderBy(F.desc("count"), "bucket")
         return (
-            join_lookup(words, words.groupBy("bucket").count(), "bucket", spread_by="line")
-            .select("line", "size", "bucket", F.count("*").over(commonest_first).alias("rest"))
+            join_lookup(words, counts, "bucket", spread_by="line")
+            .select("line", "size", "bucket", F.sum("times").over(commonest_first).alias("rest"))
             .where(self._is_enough(F.col("rest"), F.col("size")))
             .distinct()
         )

@@ -12,6 +12,7 @@ WORD = r"[\p{LD}\p{M}]+"
 _FIRST_SYMBOL = 0x10000
 _SYMBOLS = 2**20
 _WORDS_PER_STRETCH = 256
+_FEW_WORDS = 16
 
 
 def normal_words(line: Column) -> Column:
@@ -59,7 +60,70 @@ def as_symbols(words: Column) -> Column:
 def are_similar(left: Column, right: Column, min_similarity: float) -> Column:
     """Whether 1 - edits / length of the longer text reaches ``min_similarity``."""
     longer = F.greatest(F.length(left), F.length(right))
-    allowed = allowed_edits(longer, min_similarity)
+    return _are_within(left, right, allowed_edits(longer, min_similarity))
+
+
+def are_similar_words(left: Column, right: Column, min_similarity: float) -> Column:
+    """:func:`are_similar` for arrays of words, sparing the pairs that a simple bound decides.
+
+    A common start and end need no edits, so the costlier steps see only the words between them.
+    """
+    allowed = allowed_edits(F.greatest(F.size(left), F.size(right)), min_similarity)
+    shorter, gap = F.least(F.size(left), F.size(right)), F.abs(F.size(left) - F.size(right))
+
+    def ends_agree(rest: Column) -> Column:
+        ends = (F.slice(side, F.size(side) - rest + 1, rest) for side in (left, right))
+        return _agreements(*ends)
+
+    def by_middles(start: Column, end: Column) -> Column:
+        middles = (F.slice(side, start + 1, F.size(side) - start - end) for side in (left, right))
+        return once(F.array(*middles), lambda both: _words_are_within(both[0], both[1], allowed))
+
+    def verdict(agreements: Column) -> Column:
+        # One way to edit is to add or leave out words only where the lines first differ.
+        with_one_gap = gap + F.size(F.array_remove(agreements, True))
+        start, end = shorter - F.size(agreements), _leading(F.reverse(agreements))
+        return (with_one_gap <= allowed) | once(end, lambda end: by_middles(start, end))
+
+    rest = shorter - _leading(_agreements(left, right))
+    return F.when(gap > allowed, False).otherwise(once(once(rest, ends_agree), verdict))
+
+
+def _words_are_within(left: Column, right: Column, allowed: Column) -> Column:
+    """:func:`_are_within` for arrays of words, unless they share too few."""
+    longer = F.greatest(F.size(left), F.size(right))
+    spelt = F.array(as_symbols(left), as_symbols(right))
+
+    def search(this: Column, other: Column, fewest: Column) -> Column:
+        # The search costs in proportion to the edits it allows, so it first tries with few.
+        is_promising = (4 * fewest <= allowed) & (longer <= 2 * _WORDS_PER_STRETCH)
+        with_few = F.call_function("levenshtein", this, other, 2 * fewest) >= 0
+        return (is_promising & with_few) | _are_within(this, other, allowed)
+
+    def verdict(fewest: Column) -> Column:
+        return (fewest <= allowed) & once(spelt, lambda both: search(both[0], both[1], fewest))
+
+    return once(longer - F.least(_most_shared(left, right), _most_shared(right, left)), verdict)
+
+
+def _most_shared(words: Column, others: Column) -> Column:
+    """A bound above the number of ``words`` that are among the ``others``.
+
+    Where few different words are missing, their repeats count too, which tells apart lines that
+    say one phrase over and over.
+    """
+
+    def without(missing: Column) -> Column:
+        exactly = F.size(F.filter(words, lambda word: ~F.array_contains(missing, word)))
+        is_few = F.size(missing) <= _FEW_WORDS
+        return F.when(is_few, exactly).otherwise(F.size(words) - F.size(missing))
+
+    return once(F.array_except(words, others), without)
+
+
+def _are_within(left: Column, right: Column, allowed: Column) -> Column:
+    """Whether the ``allowed`` number of edits can turn one text into the other."""
+    longer = F.greatest(F.length(left), F.length(right))
 
     def add_stretch(edits: Column, start: Column) -> Column:
         stretches = (F.substring(side, start, _WORDS_PER_STRETCH) for side in (left, right))
@@ -73,32 +137,10 @@ def are_similar(left: Column, right: Column, min_similarity: float) -> Column:
     return ((longer > 2 * _WORDS_PER_STRETCH) & by_stretches) | exactly
 
 
-def are_similar_words(left: Column, right: Column, min_similarity: float) -> Column:
-    """:func:`are_similar` for arrays of words, sparing the pairs that a simple bound decides."""
-    longer = F.greatest(F.size(left), F.size(right))
-    allowed = allowed_edits(longer, min_similarity)
-    most_shared = F.least(
-        F.size(left) - F.size(F.array_except(left, right)),
-        F.size(right) - F.size(F.array_except(right, left)),
-    )
-    spelt = F.array(as_symbols(left), as_symbols(right))
-    return (
-        F.when(_edits_with_one_gap(left, right) <= allowed, True)
-        .when(longer - most_shared > allowed, False)
-        .otherwise(once(spelt, lambda both: are_similar(both[0], both[1], min_similarity)))
-    )
-
-
-def _edits_with_one_gap(left: Column, right: Column) -> Column:
-    """The edits it takes if words are added or left out only where the lines first differ."""
-
-    def replacements(rest: Column) -> Column:
-        ends = (F.slice(side, F.size(side) - rest + 1, rest) for side in (left, right))
-        return F.size(F.array_remove(_agreements(*ends), True))
-
-    common = F.greatest(F.array_position(_agreements(left, right), False) - 1, F.lit(0))
-    rest = F.least(F.size(left), F.size(right)) - common.cast("int")
-    return F.abs(F.size(left) - F.size(right)) + once(rest, replacements)
+def _leading(agreements: Column) -> Column:
+    """How many words agree before the first that does not."""
+    first = F.array_position(F.concat(agreements, F.array(F.lit(False))), False)
+    return first.cast("int") - 1
 
 
 def _agreements(left: Column, right: Column) -> Column:
