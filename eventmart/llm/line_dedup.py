@@ -24,7 +24,7 @@ from eventmart.llm import line_similarity
 from eventmart.llm.columns import document_key, once, unused_name, with_fields
 from eventmart.llm.groups import with_group
 from eventmart.llm.line_runs import sharers_by_band
-from eventmart.llm.line_similarity import WORD, allowed_edits, normal_words
+from eventmart.llm.line_similarity import allowed_edits, has_words, normal_words
 from eventmart.operators.components import connected_components
 from eventmart.operators.skew import HotKeys, join_lookup
 from eventmart.sources import scratch
@@ -39,6 +39,10 @@ _MOST_PASSES = 4
 # ``monotonically_increasing_id`` counts a partition's rows in so many low bits.
 _ROW_BITS = 33
 
+# The large tables hold hashes and line numbers, for which a dictionary costs much and saves little.
+# Small pages let a scan skip the sizes of lines that it does not need.
+_PLAIN_PAGES = {"parquet.enable.dictionary": "false", "parquet.page.row.count.limit": "2000"}
+
 
 def drop_repeated_lines(docs: DataFrame, *, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Every row of ``docs`` with repeated lines cut from its ``text``, and ``n_lines_removed``.
@@ -64,7 +68,7 @@ def drop_repeated_lines(docs: DataFrame, *, min_similarity: float = MIN_SIMILARI
             .agg(F.collect_list("first.number").alias("numbers"))
         )
     key, numbers = unused_name(docs, "document"), unused_name(docs, "numbers")
-    joined = docs.join(survivors.toDF(key, numbers), document_key() == F.col(key), "left")
+    joined = docs.join(_hashed(survivors.toDF(key, numbers)), document_key() == F.col(key), "left")
     return with_fields(joined, _rewritten(F.col(numbers))).drop(key, numbers)
 
 
@@ -72,6 +76,15 @@ def _lines() -> Column:
     return F.split("text", "\n")
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    return scratch.Slot(_PLAIN_PAGES).store(rows)
+
+
+def _hashed(lookup: DataFrame) -> DataFrame:
+    """A narrow table with one row per key, to be joined without sorting the other, larger side."""
+    return lookup.hint("shuffle_hash")
+
+
 def _is_searched(size: Column, min_similarity: float) -> Column:
     """Whether a line of ``size`` words can be similar to one that differs from it."""
     return allowed_edits(size + 1, min_similarity) > 0
@@ -85,13 +98,15 @@ def _distinct_lines(docs: DataFrame, min_similarity: float) -> DataFrame:
     # Longer ones are compared by their codes anyway.
     is_long = _is_searched(F.size("words"), min_similarity)
     wording = F.when(is_long, F.xxhash64("words")).otherwise(F.xxhash64(words))
+    # Grouping sorts by this number first, which leaves each partition in order of size.
+    order = F.shiftleft(F.size("words").cast("long"), 32) + F.hash("wording")
     return (
         docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
         .select("doc_id", "text_hash", F.posexplode(_lines()).alias("number", "written"))
-        .where(F.col("written").rlike(WORD))
+        .where(has_words(F.col("written")))
         .withColumn("words", line_similarity.word_codes(words))
         .select(wording.alias("wording"), "words", place.alias("place"))
-        .groupBy("wording", "words")
+        .groupBy(order, "wording", "words")
         .agg(F.min("place").alias("first"))
         .select("words", F.size("words").alias("size"), "first")
     )
@@ -100,19 +115,21 @@ def _distinct_lines(docs: DataFrame, min_similarity: float) -> DataFrame:
 def _numbered(lines: DataFrame) -> tuple[DataFrame, int]:
     """The lines stored with small numbers as ``line``, and a bound above those."""
     partition, row = F.shiftright("line", _ROW_BITS), F.col("line") % 2**_ROW_BITS
-    lines, totals = materialize_measured(
-        lines.withColumn("line", F.monotonically_increasing_id()),
-        partitions=F.zeroifnull(F.max(partition)) + 1,
-        longest=F.zeroifnull(F.max(row)) + 1,
-    )
-    lines = lines.withColumn("line", partition * totals["longest"] + row)
+    with scratch.flat_arrays(lines.sparkSession):
+        lines, totals = scratch.Slot(_PLAIN_PAGES).store_measured(
+            lines.withColumn("line", F.monotonically_increasing_id()),
+            partitions=F.zeroifnull(F.max(partition)) + 1,
+            longest=F.zeroifnull(F.max(row)) + 1,
+        )
+    # Joins add no filter for a number that cannot be null, so they can share one shuffle.
+    lines = lines.withColumn("line", F.zeroifnull(partition * totals["longest"] + row))
     return lines, totals["partitions"] * totals["longest"]
 
 
 def _first_places(lines: DataFrame, components: DataFrame) -> DataFrame:
     """The ``first`` place of each group. Most lines are alone in theirs, and need no grouping."""
     linked = components.union(components.select("root").distinct().select("root", "root"))
-    linked = linked.toDF("line", "group")
+    linked = _hashed(linked.toDF("line", "group"))
     of_groups = lines.join(linked, "line").groupBy("group").agg(F.min("first")).drop("group")
     return lines.join(linked, "line", "left_anti").select("first").union(of_groups)
 
@@ -131,7 +148,7 @@ class _Search:
         """The root of each line that is not itself the root of its group."""
         runs, totals = self._rarest_runs(lines, count)
         involved = runs.groupBy("line").agg(F.max(F.isnull("bucket")).alias("crowded"))
-        candidates = materialize(lines.select("line", "words").join(involved, "line"))
+        candidates = _stored(lines.select("line", "words").join(_hashed(involved), "line"))
         sizes = "this.size", "other.size"
         pairs = (
             runs.alias("this")
@@ -166,13 +183,16 @@ class _Search:
         kept = line_similarity.kept_runs(F.col("size"), self.min_similarity)
         passes = min(1 + count // _LINES_PER_PASS, _MOST_PASSES)
         is_small = F.size("lines") > 1
+        # A run that repeats within one line only is as good as unique. The lines are in order.
+        is_private = is_small & (F.element_at("lines", 1) == F.element_at("lines", -1))
         in_band = Window.partitionBy("line", "band")
         commonest_first = in_band.orderBy(F.desc_nulls_first("count"), "bucket")
-        result = scratch.Slot()
+        result = scratch.Slot(_PLAIN_PAGES)
         with scratch.scope():
-            parts = map(materialize, sharers_by_band(lines, count, passes, self.min_similarity))
+            parts = map(_stored, sharers_by_band(lines, count, passes, self.min_similarity))
             return result.store_measured(
                 reduce(DataFrame.union, parts)
+                .where(~is_private)
                 .withColumn("count", F.when(is_small, F.size("lines")))
                 .withColumn("bucket", F.when(is_small, F.xxhash64("band", "lines")))
                 .select(F.explode("lines").alias("line"), "band", "count", "bucket", "runs")
@@ -241,12 +261,12 @@ class _Search:
 
     def _verified(self, pairs: DataFrame, lines: DataFrame) -> DataFrame:
         """The distinct pairs of ``line`` and ``partner`` whose words are similar enough."""
-        words = lines.select("line", "words")
-        left, right = F.col("left"), F.col("right")
+        words = lines.select(F.col("line").alias("number"), "words")
+        left, right = F.col("left.words"), F.col("right.words")
         return (
             pairs.distinct()
-            .join(words.toDF("line", "left"), "line")
-            .join(words.toDF("partner", "right"), "partner")
+            .join(words.alias("left"), F.col("line") == F.col("left.number"))
+            .join(words.alias("right"), F.col("partner") == F.col("right.number"))
             .where(line_similarity.are_similar_words(left, right, self.min_similarity))
             .select("line", "partner")
         )
@@ -264,7 +284,7 @@ def _rewritten(survivors: Column) -> Column:
     """The ``text`` with only its wordless and its surviving lines, and ``n_lines_removed``."""
 
     def rewrite(lines: Column) -> Column:
-        wordless = F.transform(lines, lambda line, at: F.when(~line.rlike(WORD), at))
+        wordless = F.transform(lines, lambda line, at: F.when(~has_words(line), at))
         numbers = F.concat(F.coalesce(survivors, F.array()), F.filter(wordless, F.isnotnull))
         return once(
             F.sort_array(numbers),

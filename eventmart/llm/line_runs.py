@@ -29,6 +29,10 @@ _SAMPLED_LINES = 20_000
 # A block or cell holds about so many runs.
 _RUNS_PER_ARRAY = 250_000
 _ARRAYS_PER_TASK = 4
+# So many entries join a block at a time. Many more would make a loop too long for Java to compile.
+_RUNS_PER_ROW = 8
+
+_NO_ENTRY = -(2**63)
 
 # The steps of a binary search. No array of long numbers has 2^28 elements.
 _STRIDES = [2**power for power in reversed(range(28))]
@@ -113,12 +117,16 @@ class SharedRuns:
         self._lines, self._passes = lines.select("line", "words"), passes
         # The other bits are the hash's. Runs with the same hash only add a candidate.
         self._line_bits = count.bit_length()
-        self._run = line_similarity.run_at(F.col("words"), F.col("pos"), min_similarity)
+        self._runs = [
+            line_similarity.run_at(F.col("words"), F.col("pos"), min_similarity, ahead)
+            for ahead in range(_RUNS_PER_ROW)
+        ]
         self._arrays = max(math.ceil(words / passes / _RUNS_PER_ARRAY), 1)
         spread = min(self._arrays, shuffle_partitions(lines.sparkSession))
         self._tasks = max(spread, self._arrays // _ARRAYS_PER_TASK)
         sample = _sample(self._lines, count) if sample is None else sample
-        self._is_hot = HotKeys(self._dealt(sample), "run", self._arrays * passes).is_hot
+        runs = sample.select("words", F.posexplode("words")).withColumn("run", self._runs[0])
+        self._hot_runs = HotKeys(runs, "run", self._arrays * passes).keys
 
     def sharers(self, turn: int) -> DataFrame:
         """Each list of ``lines`` that share runs in one pass, and how many ``runs`` those are.
@@ -127,7 +135,10 @@ class SharedRuns:
         """
         entries = F.col("entries")
         mask = 2**self._line_bits - 1
-        together = F.array(F.transform(entries, lambda entry: entry.bitwiseAND(mask)))
+        # Most repeated runs occur twice, and those are spared the slower lambda.
+        two = F.array(entries[0].bitwiseAND(mask), entries[1].bitwiseAND(mask))
+        more = F.transform(entries, lambda entry: entry.bitwiseAND(mask))
+        together = F.array(F.when(F.size(entries) == 2, two).otherwise(more))
         alone = F.transform(entries, lambda entry: F.array(entry.bitwiseAND(mask)))
         is_crowded = (F.size(entries) >= _CROWD) | (entries[0] < 0)
         return (
@@ -137,23 +148,36 @@ class SharedRuns:
             .agg(F.count("*").alias("runs"))
         )
 
-    def _dealt(self, lines: DataFrame) -> DataFrame:
-        return lines.select("*", F.posexplode("words")).withColumn("run", self._run)
+    def _entry(self, ahead: int, turn: int) -> Column:
+        """The entry of the run so far ``ahead`` of a position, if there is one in this pass.
+
+        It is never null, so that Spark sorts plain numbers instead of objects.
+        """
+        run = F.col(f"run_{ahead}")
+        hashed = F.shiftrightunsigned(run, self._line_bits + 1)
+        hashed = F.when(run.isin(self._hot_runs), -1).otherwise(hashed)
+        entry = F.shiftleft(hashed, self._line_bits).bitwiseOR(F.zeroifnull("line"))
+        is_due = F.pmod(F.get("words", F.col("pos") + ahead), self._passes) == turn
+        return F.when(is_due, entry).otherwise(_NO_ENTRY)
 
     def _hash_at(self, at: Column) -> Column:
         return F.shiftright(F.get("entries", at), self._line_bits)
 
     def _blocks(self, turn: int) -> DataFrame:
         """The sorted ``entries`` of each ``block``. Those of all hot runs have the hash -1."""
-        run = F.when(self._is_hot, -1).otherwise(F.shiftrightunsigned("run", self._line_bits + 1))
-        entry = F.shiftleft(run, self._line_bits) + F.col("line")
+        entries = F.array(*(self._entry(ahead, turn) for ahead in range(_RUNS_PER_ROW)))
+        entries = F.array_remove(entries, _NO_ENTRY)
         lines = self._lines.withColumn("block", F.pmod(F.xxhash64("line"), self._arrays))
+        # Without the second explode Spark would form the entries inside the aggregate, and copy the
+        # whole line into each of its rows.
         return (
-            self._dealt(lines.repartition(self._tasks, "block"))
-            .where(F.pmod("col", self._passes) == turn)
-            .select("block", entry.alias("entry"))
+            lines.repartition(self._tasks, "block")
+            .select("*", F.posexplode("words"))
+            .where(F.col("pos") % _RUNS_PER_ROW == 0)
+            .withColumns({f"run_{ahead}": run for ahead, run in enumerate(self._runs)})
+            .select("block", F.explode(F.array(entries)).alias("entries"))
             .groupBy("block")
-            .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+            .agg(F.sort_array(F.flatten(F.collect_list("entries"))).alias("entries"))
         )
 
     def _cells(self, blocks: DataFrame) -> DataFrame:
@@ -193,11 +217,12 @@ class SharedRuns:
             return F.shiftright(entry, self._line_bits) == run
 
         reach = F.coalesce(*(F.when(differs(step), step) for step in _REACHES), F.size("entries"))
+        only_same = F.when(is_same(F.element_at("ahead", -1)), F.col("ahead"))
         # The second explode keeps the lambda apart from the steps before it. Spark then compiles
         # those into one loop over the cell, instead of copying the cell into each row.
         return (
             cells.select("entries", F.posexplode("entries"))
             .where(differs(-1) & (~differs(1) | (run < 0)))
             .select("col", F.explode(F.array(F.slice("entries", at + 1, reach))).alias("ahead"))
-            .select(F.filter("ahead", is_same).alias("entries"))
+            .select(only_same.otherwise(F.filter("ahead", is_same)).alias("entries"))
         )

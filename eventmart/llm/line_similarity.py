@@ -13,6 +13,12 @@ _FIRST_SYMBOL = 0x10000
 _SYMBOLS = 2**20
 _WORDS_PER_STRETCH = 256
 _FEW_WORDS = 16
+_FIRST_CHARACTERS = 4
+
+
+def has_words(line: Column) -> Column:
+    """Whether a line has a word. Its start mostly tells, which spares decoding the rest."""
+    return F.substring(line, 1, _FIRST_CHARACTERS).rlike(WORD) | line.rlike(WORD)
 
 
 def normal_words(line: Column) -> Column:
@@ -30,10 +36,10 @@ def allowed_edits(longer: Column, min_similarity: float) -> Column:
     return F.floor(longer * (1 - min_similarity) + 1e-9).cast("int")
 
 
-def run_at(words: Column, at: Column, min_similarity: float) -> Column:
-    """A hash of the run of words around a position. The runs at the ends of a line are shorter."""
+def run_at(words: Column, at: Column, min_similarity: float, ahead: int = 0) -> Column:
+    """A hash of the run of words around ``at + ahead``. Runs at the ends of a line are shorter."""
     width = _run_width(min_similarity)
-    return F.xxhash64(*(F.get(words, at + (step - width // 2)) for step in range(width)))
+    return F.xxhash64(*(F.get(words, at + (ahead + step - width // 2)) for step in range(width)))
 
 
 def kept_runs(size: Column, min_similarity: float) -> Column:
@@ -68,7 +74,8 @@ def are_similar_words(left: Column, right: Column, min_similarity: float) -> Col
 
     A common start and end need no edits, so the costlier steps see only the words between them.
     """
-    allowed = allowed_edits(F.greatest(F.size(left), F.size(right)), min_similarity)
+    longer = F.greatest(F.size(left), F.size(right))
+    allowed = allowed_edits(longer, min_similarity)
     shorter, gap = F.least(F.size(left), F.size(right)), F.abs(F.size(left) - F.size(right))
 
     def ends_agree(rest: Column) -> Column:
@@ -86,7 +93,10 @@ def are_similar_words(left: Column, right: Column, min_similarity: float) -> Col
         return (with_one_gap <= allowed) | once(end, lambda end: by_middles(start, end))
 
     rest = shorter - _leading(_agreements(left, right))
-    return F.when(gap > allowed, False).otherwise(once(once(rest, ends_agree), verdict))
+    # Spark compiles these bounds, whereas it interprets everything inside ``once``.
+    most_shared = F.size(left) - F.size(F.array_except(left, right))
+    is_hopeless = (gap > allowed) | (longer - most_shared > allowed)
+    return F.when(is_hopeless, False).otherwise(once(once(rest, ends_agree), verdict))
 
 
 def _words_are_within(left: Column, right: Column, allowed: Column) -> Column:

@@ -50,7 +50,7 @@ class HotKeys:
 
     Attributes:
         join_keys: The columns on which salted rows are joined to a repeated lookup table.
-        is_hot: Whether a row has a hot key.
+        keys: The hot keys.
     """
 
     def __init__(self, rows: DataFrame, key: str, pieces: int | None = None):
@@ -63,7 +63,7 @@ class HotKeys:
         choices = (F.when(F.col(key).isin(keys), salts) for salts, keys in keys_by_salts.items())
         self._salts = F.coalesce(*choices, F.lit(1))
         self.join_keys = [key, SALT] if keys_by_salts else [key]
-        self.is_hot = self._salts > 1
+        self.keys = [value for values in keys_by_salts.values() for value in values]
 
     def join(
         self, rows: DataFrame, lookup: DataFrame, spread_by: str, how: str = "inner"

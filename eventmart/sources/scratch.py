@@ -6,8 +6,8 @@ the hot keys of a join between written tables, which it cannot where a side is a
 """
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from typing import Any
 
@@ -17,6 +17,7 @@ from eventmart.errors import WarehouseError
 from eventmart.sources.files import TemporaryFolder
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FLAT_ARRAYS = "spark.sql.parquet.writeLegacyFormat"
 
 _folders_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch folders")
 
@@ -46,28 +47,39 @@ def scope() -> Iterator[None]:
             folder.remove()
 
 
-@contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark free the shuffle files of each action in the block as soon as it ends.
 
     Otherwise they stay on the executors' disks until a garbage collection happens to find them.
     """
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
+    return _switched_on(spark, _FREE_SHUFFLES)
+
+
+def flat_arrays(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the block write arrays without nulls in Parquet's two-level form, which is faster."""
+    return _switched_on(spark, _FLAT_ARRAYS)
+
+
+@contextmanager
+def _switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
     try:
         yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        spark.conf.set(setting, before)
 
 
 class Slot:
     """A place for one table at a time: storing the next frees the one before.
 
     A loop that stores each iteration here holds two at most. The table belongs to the scope in
-    which the slot was made, so a slot also carries a result out of an inner scope.
+    which the slot was made, so a slot also carries a result out of an inner scope. Any ``options``
+    go to the Parquet writer.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, options: Mapping[str, str] | None = None) -> None:
+        self._options = options or {}
         self._scope = _folders_in_scope.get([])
         self._held: TemporaryFolder | None = None
 
@@ -79,7 +91,8 @@ class Slot:
         spark = rows.sparkSession
         folder = _make_folder(spark, "rows")
         self._scope.append(folder)
-        rows.write.mode("append").parquet(folder.location, partitionBy=partition_by or None)
+        writer = rows.write.mode("append").options(**self._options)
+        writer.parquet(folder.location, partitionBy=partition_by or None)
         if self._held:
             self._held.remove()
         self._held = folder

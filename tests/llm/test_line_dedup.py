@@ -189,6 +189,45 @@ def test_a_word_that_a_line_repeats_is_ranked_once(spark, monkeypatch):
     assert max(shuffles) <= 10 * len(lines)
 
 
+def rows_gathered(rows):
+    """The most rows that one aggregate gathers into lists while ``rows`` are computed."""
+
+    def made(step):
+        count = step.metrics().get("numOutputRows")
+        return count.get().value() if count.isDefined() else made(step.children().apply(0))
+
+    def below(step):
+        children = step.children()
+        own = made(children.apply(0)) if step.nodeName() == "ObjectHashAggregate" else 0
+        return max([own, *(below(children.apply(at)) for at in range(children.size()))])
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
+def test_runs_of_words_are_gathered_several_at_a_time(spark):
+    # Two lines of each size, so that lines end at every place within a row of runs.
+    sizes = range(40, 60)
+    lines = [list(range(100 * size, 101 * size)) for size in sizes for _ in range(2)]
+    words = sum(map(len, lines))
+    coded = spark.createDataFrame(enumerate(lines), "line long, words array<int>")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        shared = line_runs.SharedRuns(coded, len(lines), words, 1, 0.8).sharers(0)
+        assert 0 < rows_gathered(shared) < words / 4
+    expected = [([2 * at, 2 * at + 1], size) for at, size in enumerate(sizes)]
+    assert sorted(map(tuple, shared.collect())) == expected
+
+
+def test_runs_that_only_one_line_repeats_are_not_ranked(spark, monkeypatch):
+    lines = [" ".join([prose(seed, 10)] * 30) for seed in range(20)]
+    shuffles = watch_stored(monkeypatch, largest_shuffle)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        cleaned = line_dedup.drop_repeated_lines(corpora.documents(spark, enumerate(lines)))
+    assert rows_of(cleaned, "doc_id", "text") == list(enumerate(lines))
+    assert max(shuffles) <= 2 * len(lines)
+    assert spark.conf.get("spark.sql.parquet.writeLegacyFormat") == "false"
+
+
 def test_a_common_start_and_end_never_change_a_verdict(spark):
     chance, pairs = random.Random(5), []
     for _ in range(500):
