@@ -34,7 +34,9 @@ def load_export(
     ``_prepared`` as a record of the delivery; RAW gets the same rows without parsing them again.
     """
     with scratch.scope(), warehouse.publishing() as draft:
-        users, events = prepare.read_export(warehouse.spark, export_path, first_id, form)
+        users, events = prepare.read_export(
+            warehouse.spark, export_path, first_id, form, nulls_apart="user_id"
+        )
         size = prepare.write_output(users, events, prepared_folder(warehouse)).events
         ids = IdRange(size, first_id, first_id + size - 1)
         raw.load_prepared(draft, users, events, ids, export_path)

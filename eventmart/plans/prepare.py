@@ -49,12 +49,20 @@ def split_export(
 
 
 def read_export(
-    spark: SparkSession, export_path: str, first_id: int = 1, form: CsvFormat = PLAIN_CSV
+    spark: SparkSession,
+    export_path: str,
+    first_id: int = 1,
+    form: CsvFormat = PLAIN_CSV,
+    nulls_apart: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """An export's users, and its events numbered in file order. All of it is checked at once."""
+    """An export's users, and its events numbered in file order. All of it is checked at once.
+
+    The events with a null in the column ``nulls_apart`` can be fetched without reading the others.
+    """
     export = csv_files.scan(spark, export_path, PREPARATION_LAYOUT, form)
-    events = number_in_file_order(project_events(export, *SPLIT_COLUMNS), "event_id", first_id)
-    users = project_users(scratch.materialize(activity_spans(events)))
+    tagged = project_events(export, *SPLIT_COLUMNS)
+    events = number_in_file_order(tagged, "event_id", first_id, nulls_apart)
+    users = project_users(scratch.materialize(activity_spans(events).drop("events")))
     return users, events.select(*EVENT_COLUMNS)
 
 

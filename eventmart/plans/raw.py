@@ -105,7 +105,9 @@ def load_prepared(
     """
     draft.create(RAW_USERS, RAW_EVENTS)
     merged = merge.upsert(draft.read(RAW_USERS), users, [RAW_USERS.key])
-    feed = events.withColumns({"batch_no": F.lit(1), "row_pos": F.col("event_id")})
+    # Only the user can be missing, and unlike the computed event id it can be tested in the scan.
+    anonymous = events.where(F.isnull("user_id"))
+    feed = anonymous.withColumns({"batch_no": F.lit(1), "row_pos": F.col("event_id")})
     accepted = events.where(has_ids(events))
     if draft.folders(RAW_EVENTS):
         accepted = merge.unseen(accepted, draft.read(RAW_EVENTS), RAW_EVENTS.key, ids=ids)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventmart.sources.scratch import materialize, materialize_measured
+from eventmart.sources.scratch import materialize, materialize_measured, materialize_nulls_apart
 
 FILE = "_file"
 _ARRIVAL = "_arrival"
@@ -32,15 +32,19 @@ def with_split(scan: DataFrame) -> DataFrame:
     )
 
 
-def number_in_file_order(tagged: DataFrame, name: str, first: int = 1) -> DataFrame:
+def number_in_file_order(
+    tagged: DataFrame, name: str, first: int = 1, nulls_apart: str | None = None
+) -> DataFrame:
     """Number rows from :func:`with_split` consecutively, however Spark splits the files.
 
     The files are read once, into scratch space, and each task counts its rows as it goes. What
     turns those counters into row numbers is one shift per split, found from the splits' sizes.
+    The rows with a null in the column ``nulls_apart`` can be fetched without reading the others.
     """
     counter = F.col(name)
     split = {"_task": F.shiftright(name, _COUNTER_BITS), "_split": F.xxhash64(*SPLIT_COLUMNS)}
-    rows = materialize(tagged.withColumn(name, F.monotonically_increasing_id()).withColumns(split))
+    counted = tagged.withColumn(name, F.monotonically_increasing_id()).withColumns(split)
+    rows = materialize_nulls_apart(counted, nulls_apart) if nulls_apart else materialize(counted)
     # One row per split is left, so a single task can take the running total.
     rows_before = F.sum("size").over(Window.orderBy(*SPLIT_COLUMNS)) - F.col("size")
     shifts, found = materialize_measured(
@@ -51,8 +55,9 @@ def number_in_file_order(tagged: DataFrame, name: str, first: int = 1) -> DataFr
     )
     if found["splits"] <= _BROADCAST_SPLITS:
         shifts = F.broadcast(shifts)
+    # Every row has a shift. Spark can leave out an outer join where the numbers are not used.
     return (
-        rows.join(shifts, list(split))
+        rows.join(shifts, list(split), "left")
         .withColumn(name, counter + F.col("_shift"))
         .drop("_shift", *split, *SPLIT_COLUMNS)
     )

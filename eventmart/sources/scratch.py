@@ -14,10 +14,13 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from eventmart.errors import WarehouseError
+from eventmart.functions.nulls import null_indicator
 from eventmart.sources.files import TemporaryFolder
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _FLAT_ARRAYS = "spark.sql.parquet.writeLegacyFormat"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+_HALF_ROW_GROUPS = {"parquet.block.size": str(64 * 2**20)}
 
 _folders_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch folders")
 
@@ -115,6 +118,23 @@ def materialize_measured(rows: DataFrame, **totals: Column) -> tuple[DataFrame,
     return Slot().store_measured(rows, **totals)
 
 
+def materialize_nulls_apart(rows: DataFrame, column: str) -> DataFrame:
+    """Like :func:`materialize`, giving the rows where ``column`` is null files of their own.
+
+    A filter for those rows then skips all other files by their Parquet statistics.
+    """
+    marked = rows.withColumn("_is_null", null_indicator(rows[column]))
+    settings = rows.sparkSession.conf
+    before = settings.get(_OPEN_FILES)
+    # A task sorts its rows only once it has this many files open, and it opens two at most. With
+    # row groups of half the usual size, the two buffer no more than a single file would.
+    settings.set(_OPEN_FILES, "3")
+    try:
+        return Slot(_HALF_ROW_GROUPS).store(marked, "_is_null").drop("_is_null")
+    finally:
+        settings.set(_OPEN_FILES, before)
+
+
 def _make_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     return TemporaryFolder(spark, _shared_root(spark), f"eventmart-{purpose}")
 

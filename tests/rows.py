@@ -1,10 +1,11 @@
 """Shorthands for building and reading small tables."""
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -69,3 +70,23 @@ def store(warehouse: Warehouse, table: Table, rows) -> None:
     """Make ``rows`` the content of a table."""
     with warehouse.publishing() as draft:
         draft.replace(table, frame(warehouse.spark, table.columns, rows), check_key=False)
+
+
+def stages_of(spark: SparkSession, job: Callable[[], object]) -> list:
+    """Run ``job`` and return Spark's counters for each of its stages."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    try:
+        job()
+    finally:
+        context.removeJobTag(tag)
+    scheduler, tracker = context._jsc.sc(), context.statusTracker()
+    scheduler.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, scheduler.statusTracker().getJobIdsForTag(tag))
+    stages = sorted({stage for info in jobs for stage in info.stageIds})
+    return [scheduler.statusStore().lastStageAttempt(stage) for stage in stages]
+
+
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run ``job`` and count the rows that its scans take from files."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, job))
