load_successive_exports: share work between the load and its account

Symptom: The load and its per-export account each counted the numbered events and searched them for new ids, so those events were scanned nine times.
Evidence: For 3,000,000 export rows, the id range, the id sets and the first row of each id were all computed twice, and the quarantine read every event to write 18,000.
Fix: A feed is counted while it is stored, with its rows without a user in their own files. The new events are picked once and serve both the account and the load.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 580 -> 471 s, shuffle 1.73 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 1.81 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 1622 -> 1575 s, shuffle 10.64 -> 8.92 GB, spill 0.00 -> 0.00 GB, read 19.38 -> 10.77 GB, longest task 9 -> 15 s, peak JVM execution memory of a task 772 -> 705 MB; with hot keys, at 1 GB of input CPU 580 -> 548 s, shuffle 1.72 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 1.79 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -6,8 +6,9 @@ the last row of a user and the first row of an event win, so loading a feed agai
 
 import logging
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventmart.concurrency import together
@@ -42,6 +43,23 @@ class LoadCounts:
     inserted: int
 
 
+class Tally(NamedTuple):
+    """A feed's rows without an id, and the number and the range of keys of the others.
+
+    A caller that has it from :func:`materialize_feed` spares a load the pass that counts them.
+    """
+
+    rejected: int
+    submitted: int
+    low: int | None
+    high: int | None
+
+    @property
+    def ids(self) -> IdRange:
+        """The keys of the submitted rows."""
+        return IdRange(self.submitted, self.low, self.high)
+
+
 def load_csv(
     warehouse: Warehouse, users_path: str, events_path: str, form: CsvFormat = PLAIN_CSV
 ) -> dict[str, LoadCounts]:
@@ -75,10 +93,20 @@ def as_feed(scanned: DataFrame, batch_no: int = 1) -> DataFrame:
     return number_in_file_order(scanned, "row_pos").withColumn("batch_no", F.lit(batch_no))
 
 
-def load_users(draft: Draft, feed: DataFrame, origin: str) -> LoadCounts:
+def materialize_feed(feed: DataFrame, table: Table) -> tuple[DataFrame, Tally]:
+    """Compute a feed once, counting it as it is written and keeping rows without a user apart."""
+    observation = Observation()
+    totals = (total.alias(name) for total, name in zip(_tally(feed, table), Tally._fields))
+    stored = scratch.materialize_nulls_apart(feed.observe(observation, *totals), "user_id")
+    return stored, Tally(**observation.get)
+
+
+def load_users(
+    draft: Draft, feed: DataFrame, origin: str, tally: Tally | None = None
+) -> LoadCounts:
     """Upsert a feed of users. A delivered row replaces the stored one even with nulls."""
     draft.create(RAW_USERS)
-    rejected, submitted, *_ = feed.agg(*_tally(feed, RAW_USERS)).first()
+    rejected, submitted, *_ = tally or feed.agg(*_tally(feed, RAW_USERS)).first()
     _reject(draft, quarantine.REJECTED_USERS, feed, rejected, origin)
     inserted = 0
     if submitted:
@@ -87,12 +115,22 @@ def load_users(draft: Draft, feed: DataFrame, origin: str) -> LoadCounts:
     return _reported(RAW_USERS, LoadCounts(rejected, submitted, inserted))
 
 
-def load_events(draft: Draft, feed: DataFrame, origin: str) -> LoadCounts:
-    """Add the unseen events of a feed. A stored event never changes, whatever is delivered."""
-    rejected, *bounds = feed.agg(*_tally(feed, RAW_EVENTS)).first()
+def load_events(
+    draft: Draft,
+    feed: DataFrame,
+    origin: str,
+    tally: Tally | None = None,
+    new_rows: DataFrame | None = None,
+) -> LoadCounts:
+    """Add the unseen events of a feed. A stored event never changes, whatever is delivered.
+
+    A caller that has already picked the first row of each unseen id passes those as ``new_rows``.
+    """
+    rejected, *bounds = tally or feed.agg(*_tally(feed, RAW_EVENTS)).first()
     _reject(draft, quarantine.REJECTED_EVENTS, feed, rejected, origin)
     ids = IdRange(*bounds)
-    inserted = writes.insert_unseen(draft, RAW_EVENTS, feed.where(has_ids(feed)), FEED_ORDER, ids)
+    rows, first_by = (feed.where(has_ids(feed)), FEED_ORDER) if new_rows is None else (new_rows, ())
+    inserted = writes.insert_unseen(draft, RAW_EVENTS, rows, first_by, ids)
     return _reported(RAW_EVENTS, LoadCounts(rejected, ids.size, inserted))
 
 
@@ -174,18 +212,25 @@ class EventBacklog:
         return inserted
 
 
-def account_for(feed: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
+def first_delivered(
+    feed: DataFrame, stored: DataFrame, table: Table, ids: IdRange | None = None
+) -> DataFrame:
+    """For each key that ``stored`` lacks, a row of the first delivery that submits it."""
+    return merge.unseen(feed.where(has_ids(feed)), stored, table.key, ["batch_no"], ids=ids)
+
+
+def account_for(
+    feed: DataFrame, stored: DataFrame, table: Table, new_rows: DataFrame | None = None
+) -> DataFrame:
     """What loading ``feed`` on top of ``stored`` does in each delivery, without loading it.
 
-    A key is inserted by the first delivery that submits it, so one pass settles all deliveries.
+    A key is inserted by the first delivery that submits it, so one pass settles all deliveries. A
+    caller that already has the :func:`first_delivered` rows passes them as ``new_rows``.
     """
     accepted = has_ids(feed)
-    submitted = feed.where(accepted).select(table.key, "batch_no")
-    inserted = (
-        merge.unseen(submitted, stored, table.key, first_by=["batch_no"])
-        .groupBy("batch_no")
-        .agg(F.count("*").alias("rows_inserted"))
-    )
+    if new_rows is None:
+        new_rows = first_delivered(feed, stored, table)
+    inserted = new_rows.groupBy("batch_no").agg(F.count("*").alias("rows_inserted"))
     per_delivery = (
         feed.groupBy(F.lit(table.name).alias("table_name"), "batch_no")
         .agg(

@@ -22,19 +22,24 @@ def load_with_restarting_ids(warehouse: Warehouse, exports: DataFrame) -> DataFr
     Each export numbers its events from 1, so a later export's rows are ignored wherever an earlier
     one took the id. ``events_ignored`` shows that loss; :func:`append_with_new_ids` avoids it.
     """
-    events = scratch.materialize(
-        number_rows(_as_event_feed(exports), ["batch_no"], ["row_pos"], "event_id")
-    )
+    numbered = number_rows(_as_event_feed(exports), ["batch_no"], ["row_pos"], "event_id")
+    events, event_tally = raw.materialize_feed(numbered, RAW_EVENTS)
     # An export brings a user only once, so its users need no order among themselves.
     spans = prepare.activity_spans(events, "batch_no").withColumn("row_pos", F.lit(0))
-    users = scratch.materialize(prepare.project_users(spans, *FEED_ORDER))
+    users, user_tally = raw.materialize_feed(prepare.project_users(spans, *FEED_ORDER), RAW_USERS)
 
     with warehouse.publishing() as draft:
         draft.create(RAW_USERS, RAW_EVENTS)
-        of_users = raw.account_for(users, draft.read(RAW_USERS), RAW_USERS)
-        of_events = raw.account_for(events, draft.read(RAW_EVENTS), RAW_EVENTS)
-        raw.load_users(draft, users, _ORIGIN)
-        raw.load_events(draft, events, _ORIGIN)
+        stored_users, stored_events = draft.read(RAW_USERS), draft.read(RAW_EVENTS)
+        new_users = raw.first_delivered(users, stored_users, RAW_USERS, user_tally.ids)
+        # An export also brings an event id only once, so the rows to count are those to load.
+        new_events = scratch.materialize(
+            raw.first_delivered(events.drop("row_pos"), stored_events, RAW_EVENTS, event_tally.ids)
+        )
+        of_users = raw.account_for(users, stored_users, RAW_USERS, new_users)
+        of_events = raw.account_for(events, stored_events, RAW_EVENTS, new_events)
+        raw.load_users(draft, users, _ORIGIN, user_tally)
+        raw.load_events(draft, events, _ORIGIN, event_tally, new_events)
 
     inserted = F.col("rows_inserted")
     not_inserted = F.col("rows_submitted") - inserted

@@ -4,13 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventmart.functions.cells import EVENTS_LAYOUT
-from eventmart.plans import end_to_end, prepare, quarantine
+from eventmart.plans import end_to_end, prepare, quarantine, raw_exports
 from eventmart.sources import csv_files, scratch
 from eventmart.tables import RAW_EVENTS, RAW_USERS
-from tests.rows import at, rows_of, rows_read, stages_of, values_of, write_lines
+from tests.rows import at, frame, rows_of, rows_read, stages_of, store, values_of, write_lines
 
 HEADER = "timestamp,visitorid,event,itemid,transactionid"
 ROWS = 4000
+CLICKS = {"export_no": "int", "row_pos": "bigint", "visitorid": "bigint", "event": "string"}
 
 
 def export_of(tmp_path, visitors):
@@ -19,6 +20,12 @@ def export_of(tmp_path, visitors):
     return write_lines(tmp_path / "export.csv", HEADER, *lines)
 
 
+def load_successively(warehouse, clicks):
+    """Load ``clicks``, all at the same time, and return the account of each export."""
+    exports = clicks.withColumn("timestamp", F.lit(1704067200000))
+    return rows_of(raw_exports.load_with_restarting_ids(warehouse, exports))
+
+
 def test_the_quarantine_takes_no_pass_over_the_whole_export(spark, warehouse, tmp_path):
     export = export_of(tmp_path, [7 if number % 100 else None for number in range(ROWS)])
     passes = rows_read(spark, lambda: end_to_end.load_export(warehouse, export)) / ROWS
@@ -51,3 +58,44 @@ def test_events_without_a_user_keep_their_ids_and_are_held_once(
     assert values_of(warehouse.read(RAW_USERS), "user_id") == sorted(set(visitors) - {None})
     held = rows_of(warehouse.read(quarantine.REJECTED_EVENTS), *EVENTS_LAYOUT, "row_pos", "problem")
     assert held == [(*event, event[0], "missing_user_id") for event in events if not event[1]]
+
+
+def test_successive_exports_are_searched_for_new_events_only_once(spark, warehouse):
+    clicks = [(number % 40, number, 7 if number % 101 else None, "view") for number in range(ROWS)]
+    stored = scratch.materialize(frame(spark, CLICKS, clicks))
+    passes = rows_read(spark, lambda: load_successively(warehouse, stored)) / ROWS
+    # Four passes number the events, one finds the users, one the new events, and one counts.
+    assert round(passes) == 7
+
+
+def test_successive_exports_with_nulls_and_copies_leave_stored_events_alone(spark, warehouse):
+    store(warehouse, RAW_USERS, [(8, None, "DE", None, None)])
+    store(warehouse, RAW_EVENTS, [(3, 8, "stored", None)])
+    first = [(1, 10, None, "a"), (1, 20, 7, None), (1, 20, 7, None)]
+    second = [(2, 5, 8, "b"), (2, 6, 7, "c"), (2, 7, 7, "d"), (2, 8, 9, "e")]
+    clicks = frame(spark, CLICKS, [(3, 1, None, "f"), *second, *first])
+
+    assert load_successively(warehouse, clicks) == [
+        (1, 3, 1, 1, 1, 1, 0),
+        (2, 4, 0, 2, 2, 1, 2),
+        (3, 1, 1, 0, 0, 0, 0),
+    ]
+    assert rows_of(warehouse.read(RAW_EVENTS)) == [
+        (1, 8, "b", at()),
+        (2, 7, None, at()),
+        (3, 8, "stored", None),
+        (4, 9, "e", at()),
+    ]
+    assert rows_of(warehouse.read(RAW_USERS)) == [(no, None, None, at(), at()) for no in (7, 8, 9)]
+    held = warehouse.read(quarantine.REJECTED_EVENTS)
+    assert rows_of(held, "batch_no", "row_pos", "event_id") == [(1, 10, 1), (3, 1, 1)]
+
+
+@pytest.mark.parametrize(
+    ("clicks", "accounts"),
+    [([], []), ([(1, 1, None, "view")], [(1, 1, 1, 0, 0, 0, 0)])],
+    ids=["empty", "no_user"],
+)
+def test_successive_exports_without_users_add_nothing(spark, warehouse, clicks, accounts):
+    assert load_successively(warehouse, frame(spark, CLICKS, clicks)) == accounts
+    assert warehouse.read(RAW_USERS).isEmpty() and warehouse.read(RAW_EVENTS).isEmpty()
