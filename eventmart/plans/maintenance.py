@@ -134,10 +134,13 @@ def free_expired(
     return removed
 
 
-def rows_on_storage(warehouse: Warehouse, table: Table) -> DataFrame:
-    """The rows in all files of a table that are still on storage, whether current or replaced."""
+def rows_on_storage(warehouse: Warehouse, table: Table, skip_current: bool = False) -> DataFrame:
+    """The rows in all files of a table that are still on storage, whether current or replaced.
+
+    A caller that reads the current rows anyway leaves them out with ``skip_current``.
+    """
     spark, snapshot = warehouse.spark, warehouse.snapshot()
-    rows = snapshot.read(table)
+    rows = snapshot.read(table, skip=snapshot.folders(table) if skip_current else ())
     written = files.matches(spark, f"{snapshot.home(table)}/{RUN_PREFIX}*")
     if others := sorted(set(written).difference(snapshot.folders(table))):
         reader = spark.read.schema(table.schema).option("recursiveFileLookup", True)
